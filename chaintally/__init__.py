@@ -1 +1,13 @@
-"""Ledger analytics for EVM-style chains on Apache Spark."""
+"""Ledger analytics for EVM-style chains on Apache Spark.
+
+`chaintally.plans` holds the ready-made jobs. `Ledger` gives the decoded relations for analyses of your
+own, and `Store` reads what the jobs have written.
+"""
+
+from chaintally.ledger import Ledger
+from chaintally.operators.decode import InvalidRecordError
+from chaintally.settings import BlockRange, Settings
+from chaintally.sources.replies import FailedCallError
+from chaintally.sources.store import Store
+
+__all__ = ["BlockRange", "FailedCallError", "InvalidRecordError", "Ledger", "Settings", "Store"]

@@ -15,7 +15,7 @@ TOKEN_AMOUNT = "decimal(38, 2)"
 
 
 def coin_amount(text: str, decimals: int) -> Column:
-    """The double nearest to the hex quantity `text` divided by 10^decimals."""
+    """The double nearest to the hex quantity `text` divided by 10^decimals. Check the text with `is_amount`."""
     return F.concat(amount_digits(text), F.lit(f"e-{decimals}")).cast("double")
 
 

@@ -1,7 +1,7 @@
 """Validate and decode the `0x` hex text in which a node reports hashes, addresses and quantities.
 
-Text is well formed if it is `0x` followed by hex digits only, in any case and untrimmed. The
-predicates are never null, and the decoders give null for text that is not well formed.
+Text is well formed if it is `0x` followed by hex digits only, in any case and untrimmed. As a
+quantity, a bare `0x` is 0. The predicates are never null.
 """
 
 from __future__ import annotations
@@ -13,45 +13,46 @@ from pyspark.sql import functions as F
 _AMOUNT_LIMIT = format(10**38, "x")
 
 
-def _matches(text: str, digits: str) -> str:
-    return rf"coalesce({text} rlike r'^0[xX]{digits}\z', false)"
+def _has_digits(text: str, count: int) -> Column:
+    """`unhex` gives null for anything but hex digits, and is several times faster than a pattern."""
+    shaped = f"octet_length({text}) = {count + 2} and substr({text}, 1, 2) in ('0x', '0X')"
+    return F.expr(f"{shaped} and unhex(substr({text}, 3)) is not null")
 
 
-def _is_amount(text: str) -> str:
-    fits_128_bits = _matches(text, r"0*+\p{XDigit}{0,32}")
-    return f"({fits_128_bits} and (length({text}) < 34 or lower(right({text}, 32)) < '{_AMOUNT_LIMIT}'))"
+def _fits(text: str, significant_digits: int) -> str:
+    return rf"{text} rlike r'^0[xX]0*+\p{{XDigit}}{{0,{significant_digits}}}\z'"
 
 
 def is_hash(text: str) -> Column:
     """Whether `text` is a hash or a topic: 64 digits."""
-    return F.expr(_matches(text, r"\p{XDigit}{64}"))
+    return _has_digits(text, 64)
 
 
 def is_address(text: str) -> Column:
     """Whether `text` is an address: 40 digits."""
-    return F.expr(_matches(text, r"\p{XDigit}{40}"))
+    return _has_digits(text, 40)
 
 
 def is_amount(text: str) -> Column:
     """Whether `text` is a quantity below 10^38, with any number of leading zeros."""
-    return F.expr(_is_amount(text))
+    below_limit = f"octet_length({text}) < 34 or lower(substr({text}, -32)) < '{_AMOUNT_LIMIT}'"
+    return F.expr(f"{text} is not null and {_fits(text, 32)} and ({below_limit})")
 
 
 def small_quantity(text: str) -> Column:
-    """A quantity below 2^32, such as a block time or an amount of gas, as a bigint. A bare `0x` is 0."""
-    fits = _matches(text, r"0*+\p{XDigit}{0,8}")
-    return F.expr(f"if({fits}, bigint(conv('0' || right(substr({text}, 3), 8), 16, 10)), null)")
+    """A quantity below 2^32, such as a block time or an amount of gas, as a bigint; null for any other text."""
+    return F.expr(f"if({_fits(text, 8)}, bigint(conv(substr('0' || substr({text}, 3), -8), 16, 10)), null)")
 
 
 def amount_digits(text: str) -> Column:
-    """A quantity below 10^38 as decimal text. `conv` stops at 64 bits, so long ones go in two halves."""
-    padded = f"lpad(right(substr({text}, 3), 32), 32, '0')"
-    high, low = (f"cast(conv(substr({padded}, {start}, 16), 16, 10) as decimal(20, 0))" for start in (1, 17))
-    return F.expr(
-        f"""case when not {_is_amount(text)} then null
-                 when length({text}) <= 18 then conv('0' || substr({text}, 3), 16, 10)
-                 else string({high} * {2**64} + {low}) end"""
-    )
+    """The decimal digits of text that passes `is_amount`. Other text gives a meaningless result, but no error.
+
+    `conv` stops at 64 bits, so long quantities are converted in two halves.
+    """
+    padded = f"'{'0' * 32}' || substr({text}, 3)"
+    high, low = (f"cast(conv('0' || substr({padded}, {start}, 16), 16, 10) as decimal(20, 0))" for start in (-32, -16))
+    short, long = f"conv('0' || substr({text}, 3), 16, 10)", f"string(try_add(try_multiply({high}, {2**64}), {low}))"
+    return F.expr(f"if(octet_length({text}) <= 18, {short}, {long})")
 
 
 def bare_hash(text: str) -> Column:
@@ -61,4 +62,4 @@ def bare_hash(text: str) -> Column:
 
 def topic_address(topic: str) -> Column:
     """The lower-case address held in the last 20 bytes of a topic."""
-    return F.expr(f"'0x' || lower(right({topic}, 40))")
+    return F.expr(f"'0x' || lower(substr({topic}, -40))")

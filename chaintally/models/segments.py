@@ -25,7 +25,7 @@ def _standardised(profiles: DataFrame, scaling: Scaling) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segmenter:
-    """The mean and inverse deviation of each feature, and the cluster centres; none if there were no addresses."""
+    """The mean and inverse deviation of each feature, and the cluster centres; none if no two addresses differed."""
 
     scaling: Scaling
     centres: KMeansModel | None
@@ -40,7 +40,7 @@ class Segmenter:
         )
         n_addresses, *fitted = profiles.selectExpr("count(*)", *moments).first()
         scaling = dict(zip(FEATURES, fitted))
-        if not n_addresses:
+        if not any(factor for _, factor in fitted):
             return cls(scaling, None)
         points = _standardised(in_repeatable_order(profiles, n_addresses, "address"), scaling)
         return cls(scaling, KMeans(k=n_segments, predictionCol="segment", tol=0.01, seed=SEED).fit(points))

@@ -39,55 +39,54 @@ class InvalidRecordError(ValueError):
     """Raised in strict mode. The message names the record's block and, if it has one, its hash."""
 
 
-def unnest_transactions(blocks: DataFrame) -> DataFrame:
-    """One row per element of `txs`, with its `position` and the block's other columns."""
-    elements = blocks.selectExpr("*", "posexplode(txs) as (place, tx)")
-    return elements.selectExpr("*", "bigint(place) as position", "tx.*").drop("txs", "place", "tx")
+def unnest_transactions(blocks: DataFrame, *block_columns: str) -> DataFrame:
+    """One row per element of `txs`, as the struct `tx`, with its `position` and the given columns of its block."""
+    return blocks.selectExpr(*block_columns, "posexplode(txs) as (position, tx)")
 
 
 def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join each transaction of the current `blocks` to its current receipt, judge it and decode it."""
+    """Decode each transaction of the current `blocks`, join it to its current receipt and judge it.
+
+    Fields are checked and decoded before the join, so a query shuffles only the typed columns that it uses.
+    """
     fields_ok = (
-        is_hash("tx_hash")
-        & is_address("from_address")
-        & (F.expr("to_address is null") | is_address("to_address"))
-        & is_amount("value_wei")
-        & is_amount("gas_price")
+        is_hash("tx.tx_hash")
+        & is_address("tx.from_address")
+        & (F.expr("tx.to_address is null") | is_address("tx.to_address"))
+        & is_amount("tx.value_wei")
+        & is_amount("tx.gas_price")
     )
-    headed = blocks.select("block_number", "block_time", small_quantity("block_time").alias("timestamp"), "txs")
-    elements = unnest_transactions(headed).withColumns({"fields_ok": fields_ok, "tx_hash": F.expr("lower(tx_hash)")})
-    outcomes = receipts.withColumns({"gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)})
-    judged = elements.join(outcomes, "tx_hash", "left").selectExpr(
-        "*",
-        """case when timestamp is null then 'bad_block_time'
-                when not fields_ok then 'bad_field'
-                when has_receipt is null then 'no_receipt'
-                when gas_units is null then 'bad_receipt' end as reason""",
-    )
-    raw_fields = "block_time, tx_hash, from_address, to_address, value_wei, gas_price, gas_used, tx_status"
-    decoded = judged.withColumns(
+    timed = blocks.withColumn("timestamp", small_quantity("block_time"))
+    elements = unnest_transactions(timed, "block_number", "block_time", "timestamp").withColumns(
         {
-            "raw_fields": F.expr(f"if(reason is null, null, to_json(struct({raw_fields})))"),
-            "value": coin_amount("value_wei", settings.native_decimals),
-            "price": coin_amount("gas_price", settings.native_decimals),
-            "transaction_hash": bare_hash("tx_hash"),
+            "fields_ok": fields_ok,
+            "tx_hash": F.expr("lower(tx.tx_hash)"),
+            "from_address": F.expr("lower(tx.from_address)"),
+            "to_address": F.expr("lower(tx.to_address)"),
+            "value": coin_amount("tx.value_wei", settings.native_decimals),
+            "gas_price": coin_amount("tx.gas_price", settings.native_decimals),
         }
     )
-    return decoded.selectExpr(
+    outcomes = receipts.withColumns({"gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)})
+    valid = "timestamp is not null and fields_ok and gas_units is not null"
+    return elements.join(outcomes, "tx_hash", "left").selectExpr(
         "block_number",
         "timestamp",
-        "lower(from_address) as from_address",
-        "lower(to_address) as to_address",
+        "from_address",
+        "to_address",
         "value",
-        "transaction_hash",
-        "price as gas_price",
+        "substr(tx_hash, 3) as transaction_hash",
+        "gas_price",
         "gas_units as gas_used",
-        "price * gas_units as gas_fee",
+        "gas_price * gas_units as gas_fee",
         "lower(tx_status) <=> '0x0' as failed",
-        "position",
-        "reason",
-        "if(reason is null, null, tx_hash) as rejected_hash",
-        "raw_fields",
+        "bigint(position) as position",
+        """case when timestamp is null then 'bad_block_time'
+                when not fields_ok then 'bad_field'
+                when has_receipt is null then 'no_receipt'
+                when gas_units is null then 'bad_receipt' end as reason""",
+        f"if({valid}, null, tx_hash) as rejected_hash",
+        f"if({valid}, null, to_json(struct(block_time, tx.*, gas_used, tx_status))) as raw_fields",
     )
 
 
@@ -103,25 +102,24 @@ def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
         "transaction_hash": bare_hash("tx_hash"),
         "raw_amount": amount_digits("payload").cast("decimal(38, 0)"),
     }
-    rows, scaled = logs.withColumns(decoded), []
     fields_ok = is_hash("tx_hash") & is_hash("get(topics, 1)") & is_hash("get(topics, 2)") & is_amount("payload")
+    judgement = {}
+    bad_field = "not fields_ok"
     if token_decimals is not None:
-        rows, scaled = rows.withColumn("value_usdt", token_amount("raw_amount", token_decimals)), ["value_usdt"]
-        if token_decimals < 2:
-            fields_ok &= F.col("value_usdt").isNotNull()
-    judged = rows.withColumn("fields_ok", fields_ok).selectExpr(
-        "*",
-        """case when not has_block then 'no_block'
-                when timestamp is null then 'bad_block_time'
-                when not fields_ok then 'bad_field' end as reason""",
+        judgement["value_usdt"] = token_amount("raw_amount", token_decimals)
+        bad_field += f" or raw_amount >= {10 ** (36 + token_decimals)}" if token_decimals < 2 else ""
+    judgement["reason"] = F.expr(
+        f"""case when not has_block then 'no_block'
+                 when timestamp is null then 'bad_block_time'
+                 when {bad_field} then 'bad_field' end"""
     )
+    judged = logs.withColumns(decoded | {"fields_ok": fields_ok}).withColumns(judgement)
     return judged.selectExpr(
         "block_number",
         "lower(contract_address) as contract_address",
         *decoded,
-        *scaled,
+        *judgement,
         "log_index as position",
-        "reason",
         "if(reason is null, null, lower(tx_hash)) as rejected_hash",
         "if(reason is null, null, to_json(struct(block_time, contract_address, tx_hash, topics, payload))) raw_fields",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators import analyses
@@ -104,9 +104,19 @@ def preview(report: Report) -> DataFrame:
     return union_all(_first_rows(name, result) for name, result in report.items())
 
 
+def in_order(name: str, result: DataFrame) -> DataFrame:
+    """Sort a result that was read back from files into the order of its analysis."""
+    return result.orderBy(*_order(name, result.columns))
+
+
+def _order(name: str, columns: list[str]) -> list[Column]:
+    return [F.asc(columns[0])] if name in _LISTINGS else analyses.ranking_order(columns)
+
+
 def _first_rows(name: str, result: DataFrame) -> DataFrame:
+    """The window that numbers the rows comes after the limit, so it holds only those."""
     columns = result.columns
-    order = [F.asc(columns[0])] if name in _LISTINGS else analyses.ranking_order(columns)
+    order = _order(name, columns)
     shown = result.orderBy(*order).limit(SHORT_PREVIEWS.get(name, PREVIEW_ROWS))
     subject = f"`{columns[0]}`" if len(columns) > 1 else "null"
     return shown.withColumn("position", F.row_number().over(Window.orderBy(*order))).selectExpr(

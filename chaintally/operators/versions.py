@@ -26,7 +26,8 @@ def chain_head(blocks: DataFrame) -> int | None:
 
 def latest_per_block(fetches: DataFrame) -> DataFrame:
     """The row with the latest `fetched_at` for each `block_number`, with all its columns."""
-    return fetches.groupBy("block_number").agg(F.expr("max_by(struct(*), fetched_at) as version")).select("version.*")
+    winners = fetches.groupBy("block_number").agg(F.expr("max_by(struct(*), fetched_at) as version"))
+    return winners.selectExpr("version.*")
 
 
 def block_outlines(blocks: DataFrame) -> DataFrame:
@@ -123,12 +124,8 @@ def latest_logs(logs: DataFrame, wanted: Column) -> DataFrame:
 def on_current_chain(logs: DataFrame, headers: DataFrame) -> DataFrame:
     """Drop the logs of replaced blocks, and give the others their block's `block_time` and `has_block`."""
     current = headers.selectExpr("block_number", "lower(block_hash) as current_hash", "block_time")
-    return (
-        logs.join(current, "block_number", "left")
-        .where("current_hash is null or current_hash = block_hash")
-        .withColumn("has_block", F.expr("current_hash is not null"))
-        .drop("current_hash")
-    )
+    kept = logs.join(current, "block_number", "left").where("current_hash is null or current_hash = block_hash")
+    return kept.selectExpr("* except (current_hash)", "current_hash is not null as has_block")
 
 
 def receipts_for(blocks: DataFrame, receipts: DataFrame) -> DataFrame:

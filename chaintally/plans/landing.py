@@ -71,14 +71,7 @@ def latest_blocks(
     """List the raw transactions of the newest `window_blocks` block numbers, valid or not."""
     fetches = CollectedRecords.open(spark, data_dir, settings).block_fetches
     window = BlockRange.ending_at(versions.chain_head(fetches), window_blocks)
-    return decode.unnest_transactions(versions.latest_per_block(fetches.where(window.condition()))).selectExpr(
-        "block_number",
-        f"{window.last} - block_number as depth",
-        "position",
-        "block_time",
-        "tx_hash",
-        "from_address",
-        "to_address",
-        "value_wei",
-        "gas_price",
+    blocks = versions.latest_per_block(fetches.where(window.condition()))
+    return decode.unnest_transactions(blocks, "block_number", "block_time").selectExpr(
+        "block_number", f"{window.last} - block_number as depth", "bigint(position) as position", "block_time", "tx.*"
     )

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # The sketches of all tasks are first merged in this many groups, so that no one task merges them all.
 MERGE_GROUPS = 64
 
-_ROLE_COLUMNS = {"tx_from": "from_address", "tx_to": "to_address"}
-
 
 def frequent_addresses(transactions: DataFrame, min_share: float = 0.005, max_error: float = 0.0005) -> DataFrame:
     """The senders and receivers with at least `min_share` of the transactions, with estimated counts.
@@ -26,18 +24,15 @@ def frequent_addresses(transactions: DataFrame, min_share: float = 0.005, max_er
     tracked = math.ceil(0.75 * 3.5 / max_error)
     reportable = math.ceil(1 / max(cutoff - max_error, max_error)) + 1
 
-    groups = transactions.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
-    partial = groups.agg(
-        F.count("*").alias("n"),
-        *(F.expr(f"approx_top_k_accumulate({column}, {tracked}) as {role}") for role, column in _ROLE_COLUMNS.items()),
-    )
-    merged = partial.agg(
-        F.sum("n").alias("n_total"),
-        *(F.expr(f"approx_top_k_combine({role}, {tracked}) as {role}") for role in _ROLE_COLUMNS),
+    roles = transactions.selectExpr(
+        "stack(2, 'tx_from', from_address, 'tx_to', to_address) as (role, address)",
+        f"spark_partition_id() % {MERGE_GROUPS} as merge_group",
     )
-    roles = ", ".join(f"'{role}', approx_top_k_estimate({role}, {reportable})" for role in _ROLE_COLUMNS)
     return (
-        merged.selectExpr("n_total", f"stack({len(_ROLE_COLUMNS)}, {roles}) as (role, items)")
-        .selectExpr("role", "inline(items) as (address, n_estimate)", "n_total")
+        roles.groupBy("role", "merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(address, {tracked}) as sketch"))
+        .groupBy("role")
+        .agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
+        .selectExpr("role", f"inline(approx_top_k_estimate(sketch, {reportable})) as (address, n_estimate)", "n_total")
         .where(f"address is not null and n_estimate >= {cutoff}d * n_total")
     )
