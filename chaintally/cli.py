@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from chaintally import plans
 from chaintally.operators import reporting
 from chaintally.operators.decode import InvalidRecordError
+from chaintally.runtime import SESSION_OPTIONS
 from chaintally.settings import BlockRange, Settings
 from chaintally.sources.node import HttpTransport, LiveNode, RpcClient
 from chaintally.sources.replies import FailedCallError
@@ -44,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name in plans.__all__:
         job = getattr(plans, name)
         description, hints = inspect.getdoc(job), get_type_hints(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the raw tables")
         if "out_dir" in hints:
             command.add_argument("out_dir", nargs="?", help="folder to store tables in; temporary if left out")
@@ -94,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     if arguments.get("live") and NODE_URL_VARIABLE not in os.environ:
         parser.error(f"--live needs the node's URL in ${NODE_URL_VARIABLE}")
-    spark = SparkSession.builder.appName(f"chaintally {arguments['job']}").getOrCreate()
+    spark = SparkSession.builder.appName(f"chaintally {arguments['job']}").config(map=SESSION_OPTIONS).getOrCreate()
     try:
         run(spark, arguments)
     except (InvalidRecordError, FailedCallError) as error:

@@ -26,10 +26,9 @@ def token_amount(units: str, decimals: str | int) -> Column:
     half-up, so an amount exactly halfway above an even cent is first lowered by one unit.
     """
     half_cent = f"cast('5' || repeat('0', {decimals} - 3) as decimal(38, 0))"
-    untied = f"{units} - case when {decimals} < 3 then 0 when {units} % (4 * {half_cent}) = {half_cent} then 1 else 0 end"
-    return F.expr(
-        f"if({decimals} between 0 and 38, try_cast(string({untied}) || 'e-' || {decimals} as {TOKEN_AMOUNT}), null)"
-    )
+    is_even_tie = f"{decimals} >= 3 and {units} % (4 * {half_cent}) = {half_cent}"
+    scientific = f"string({units} - if({is_even_tie}, 1, 0)) || 'e-' || {decimals}"
+    return F.expr(f"if({decimals} between 0 and 38, try_cast({scientific} as {TOKEN_AMOUNT}), null)")
 
 
 def token_total(amount: str) -> Column:

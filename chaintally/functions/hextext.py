@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 _AMOUNT_LIMIT = format(10**38, "x")
 
 
-def _has_digits(text: str, count: int) -> Column:
-    """`unhex` gives null for anything but hex digits, and is several times faster than a pattern."""
-    shaped = f"octet_length({text}) = {count + 2} and substr({text}, 1, 2) in ('0x', '0X')"
-    return F.expr(f"{shaped} and unhex(substr({text}, 3)) is not null")
+def _as_bytes(text: str, digits: int) -> str:
+    """Null unless `text` has exactly that many digits. `unhex` checks them several times faster than a pattern."""
+    shaped = f"octet_length({text}) = {digits + 2} and substr({text}, 1, 2) in ('0x', '0X')"
+    return f"unhex(if({shaped}, substr({text}, 3), null))"
 
 
 def _fits(text: str, significant_digits: int) -> str:
@@ -25,12 +25,12 @@ def _fits(text: str, significant_digits: int) -> str:
 
 def is_hash(text: str) -> Column:
     """Whether `text` is a hash or a topic: 64 digits."""
-    return _has_digits(text, 64)
+    return F.expr(f"{_as_bytes(text, 64)} is not null")
 
 
 def is_address(text: str) -> Column:
     """Whether `text` is an address: 40 digits."""
-    return _has_digits(text, 40)
+    return F.expr(f"{_as_bytes(text, 40)} is not null")
 
 
 def is_amount(text: str) -> Column:
@@ -55,6 +55,11 @@ def amount_digits(text: str) -> Column:
     return F.expr(f"if(octet_length({text}) <= 18, {short}, {long})")
 
 
+def hash_bytes(text: str) -> Column:
+    """A hash as 32 bytes, a join key without case and half the size of the text; null for any other text."""
+    return F.expr(_as_bytes(text, 64))
+
+
 def bare_hash(text: str) -> Column:
     """A hash as the decoded tables spell it: lower case, without `0x`."""
     return F.expr(f"lower(substr({text}, 3))")

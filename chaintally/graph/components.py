@@ -22,6 +22,7 @@ def connected_components(flows: DataFrame) -> DataFrame:
         lowest = ", ".join(f"struct(xxhash64({end}, {len(levels)}), {end} as node)" for end in edges.columns)
         labels = edges.groupBy(F.expr("from_address as node")).agg(F.expr(f"min(least({lowest})).node as label"))
         levels.append(materialize(labels))
-        edges, n_edges = materialize_counting(relabelled(edges, levels[-1]).where("from_address != to_address").distinct())
+        contracted = relabelled(edges, levels[-1]).where("from_address != to_address").distinct()
+        edges, n_edges = materialize_counting(contracted)
         if not n_edges:
             return final_groups(levels, "component")

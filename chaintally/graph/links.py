@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.joins import fits_broadcast
 from chaintally.runtime import materialize
 
@@ -20,7 +21,10 @@ _SENDER_BYTES = 160
 
 def neighbour_pairs(flows: DataFrame) -> DataFrame:
     """Each pair of addresses with a flow between them, once in each direction."""
-    both_ways = "stack(2, from_address, to_address, to_address, from_address) as (from_address, to_address)"
+    both_ways = one_row_each(
+        {"from_address": "from_address", "to_address": "to_address"},
+        {"from_address": "to_address", "to_address": "from_address"},
+    )
     return flows.selectExpr(both_ways).distinct()
 
 

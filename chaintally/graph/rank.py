@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
 from chaintally.graph.links import Links
 from chaintally.runtime import materialize, materialize_counting, materialize_measuring
 
@@ -14,26 +15,28 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A score is what the address was passed along links plus a base that is the same for all. Scores add
     up to 1, so the base, which includes the share of addresses without receivers, follows from the total
-    passed. A link of weight 0 from each receiver to itself and from each sender to itself keeps every
-    address in every step.
+    passed. A link of weight 0 from each address to itself keeps every address in every step.
     """
-    links_and_loops = """stack(3, from_address, to_address, 1, from_address, from_address, 0, to_address, to_address, 0)
-                         as (from_address, to_address, weight)"""
-    weights = flows.selectExpr(links_and_loops).groupBy("from_address", "to_address").agg(F.sum("weight").alias("weight"))
-    weights = materialize(weights)
+    links_and_loops = one_row_each(
+        {"from_address": "from_address", "to_address": "to_address", "weight": "1"},
+        {"from_address": "from_address", "to_address": "from_address", "weight": "0"},
+        {"from_address": "to_address", "to_address": "to_address", "weight": "0"},
+    )
+    pairs = flows.selectExpr(links_and_loops).groupBy("from_address", "to_address")
+    weights = materialize(pairs.agg(F.sum("weight").alias("weight")))
     senders, n_addresses = materialize_counting(weights.groupBy("from_address").agg(F.sum("weight").alias("sent")))
     shares = weights.join(senders, "from_address").selectExpr(
         "from_address", "to_address", f"{damping}d * weight / greatest(sent, 1) as share"
     )
 
     def scored(passed: DataFrame, total: float) -> DataFrame:
-        return passed.withColumn("score", F.expr(f"passed + {(1 - total) / max(n_addresses, 1)!r}d")).drop("passed")
+        return passed.selectExpr("from_address", f"passed + {(1 - total) / max(n_addresses, 1)!r}d as score")
 
     scores = scored(senders.selectExpr("from_address", "0d as passed"), 0.0)
     with Links(shares, ["from_address"]) as links:
         for _ in range(iterations if n_addresses else 0):
-            parcels = links.leaving(scores, n_addresses).selectExpr("to_address as from_address", "score * share parcel")
-            received = parcels.groupBy("from_address").agg(F.expr("sum(parcel) as passed"))
+            receivers = links.leaving(scores, n_addresses).groupBy(F.expr("to_address as from_address"))
+            received = receivers.agg(F.expr("sum(score * share) as passed"))
             passed, measured = materialize_measuring(received, total=F.expr("sum(passed)"))
             scores = scored(passed, measured["total"])
     return scores.withColumnRenamed("from_address", "address")

@@ -20,8 +20,9 @@ def _spread(links: Links, seeds: DataFrame, offers: Callable[[DataFrame], DataFr
     """
     labels, n_improved = materialize_counting(seeds.selectExpr("*", "true as improved"))
     while n_improved:
-        offered = offers(links.leaving(labels.where("improved").drop("improved"), n_improved))
-        candidates = labels.withColumn("improved", F.lit(False)).unionByName(offered.selectExpr("*", "true as improved"))
+        frontier = labels.where("improved").drop("improved")
+        offered = offers(links.leaving(frontier, n_improved)).selectExpr("*", "true as improved")
+        candidates = labels.withColumn("improved", F.lit(False)).unionByName(offered)
         best = candidates.groupBy(*links.keys).agg(F.expr("min(struct(label, improved)) as best"))
         labels, n_improved = materialize_counting(best.selectExpr(*links.keys, "best.*"), "improved")
     return labels
@@ -31,7 +32,9 @@ def hops_from_listed(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each reachable address with the fewest payments that lead to it from a listed address, and that address."""
 
     def one_further(edges: DataFrame) -> DataFrame:
-        return edges.selectExpr("to_address as from_address", "struct(label.hops + 1 as hops, label.nearest_source) label")
+        return edges.selectExpr(
+            "to_address as from_address", "struct(label.hops + 1 as hops, label.nearest_source) as label"
+        )
 
     with Links(flows.select("from_address", "to_address").distinct(), ["from_address"]) as links:
         ends = links.edges.selectExpr("explode(array(from_address, to_address)) as from_address")

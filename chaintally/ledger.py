@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators import analyses, decode, enrich, flows, versions
+from chaintally.operators import analyses, decode, enrich, flows, tokens, versions
 from chaintally.runtime import materialize, run_together
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.raw import RawFolder, RawTables
@@ -35,14 +36,11 @@ class CollectedRecords:
 
     @cached_property
     def block_fetches(self) -> DataFrame:
-        return self.raw["chain_blocks"].where(self.settings.blocks.condition())
+        return self.settings.blocks.select(self.raw["chain_blocks"])
 
     @cached_property
     def log_fetches(self) -> DataFrame:
-        logs = self.raw["event_logs"]
-        if self.settings.blocks.is_everything:
-            return logs
-        return versions.with_rival_fetches(logs.where(self.settings.blocks.condition()), logs)
+        return self.raw["event_logs"]
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -61,8 +59,29 @@ class CollectedRecords:
 
     @cached_property
     def transfer_logs(self) -> DataFrame:
-        logs = versions.latest_logs(self.log_fetches, versions.is_token_transfer(self.settings))
-        return versions.on_current_chain(logs, self.headers)
+        return self._current_logs(self.log_fetches.where(versions.is_token_transfer(self.settings)))
+
+    @cached_property
+    def known_token_logs(self) -> DataFrame:
+        """Like `transfer_logs`, for every token in `token_contracts`."""
+        return self._current_logs(tokens.of_known_tokens(self.log_fetches, self.raw["token_contracts"], self.settings))
+
+    def _current_logs(self, candidates: DataFrame) -> DataFrame:
+        """Those of `candidates`, some of `log_fetches`, that are in range, current and not of a replaced block."""
+        rivals = self.log_fetches
+        if not self.settings.blocks.is_everything:
+            candidates = self.settings.blocks.select(candidates)
+            rivals = versions.rivals_of(candidates, rivals)
+        return versions.on_current_chain(versions.latest_logs(candidates, rivals), self.headers)
+
+
+@dataclass(frozen=True)
+class GivenRecords:
+    """Current records that a job has put together itself."""
+
+    blocks: DataFrame
+    receipts: DataFrame
+    transfer_logs: DataFrame
 
 
 @dataclass
@@ -99,17 +118,22 @@ class Ledger:
     def token_transfers(self) -> DataFrame:
         return decode.valid_transfers(self.checked_logs)
 
+    @cached_property
+    def both_sides(self) -> list[DataFrame]:
+        """`transactions` and `token_transfers`, prepared at the same time."""
+        return self._side_by_side(lambda: self.transactions, lambda: self.token_transfers)
+
     @cached_property
     def enriched(self) -> DataFrame:
         return self.token_rows.unionByName(self.non_token_rows, allowMissingColumns=True)
 
     @cached_property
     def token_rows(self) -> DataFrame:
-        return enrich.with_transfers(self.transactions, self.token_transfers, self.settings)
+        return enrich.with_transfers(*self.both_sides, self.settings)
 
     @cached_property
     def non_token_rows(self) -> DataFrame:
-        return enrich.without_transfers(self.transactions, self.token_transfers, self.settings)
+        return enrich.without_transfers(*self.both_sides, self.settings)
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -136,14 +160,16 @@ class Ledger:
 
     def rejected_transactions(self) -> DataFrame:
         """The invalid blocks and transactions, with their reason and raw fields."""
-        transactions = decode.rejected(self.checked_transactions, "transaction")
-        return decode.rejected_blocks(self.records.blocks).unionByName(transactions)
+        return decode.rejected_transactions(self.checked_transactions)
 
     def rejected_logs(self) -> DataFrame:
         """The invalid transfer logs, with their reason and raw fields."""
-        return decode.rejected(self.checked_logs, "log")
+        return decode.rejected_logs(self.checked_logs)
 
     def quarantine(self) -> dict[str, DataFrame]:
-        """The invalid records of both sides, by table name. A pinned ledger validates the two side by side."""
+        """The invalid records of both sides, by table name."""
         sides = {"rejected_transactions": self.rejected_transactions, "rejected_logs": self.rejected_logs}
-        return dict(zip(sides, run_together(self.records.blocks.sparkSession, sides.values())))
+        return dict(zip(sides, self._side_by_side(*sides.values())))
+
+    def _side_by_side(self, *relations: Callable[[], DataFrame]) -> list[DataFrame]:
+        return run_together(self.records.blocks.sparkSession, relations)

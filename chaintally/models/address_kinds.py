@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model
+from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model, with_vector
 from chaintally.operators.joins import splittable
 from chaintally.sources.store import Store
 
+MAX_KINDS = 1000
+
 _OUT, _IN = "role in ('sent', 'token_sent')", "role in ('received', 'token_received')"
 
 # Aggregates over an address's dealings: one row per role and peer, with `n` events.
@@ -82,10 +83,6 @@ def results_per_kind(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-
-
 @dataclass(frozen=True)
 class KindClassifier:
     """A random forest and the kinds that its classes stand for. With fewer than two kinds there is no forest."""
@@ -96,15 +93,17 @@ class KindClassifier:
     @classmethod
     def fit(cls, training: DataFrame) -> KindClassifier:
         """Learn from labelled `behaviour` rows. Each kind weighs the same in total, however rare it is."""
-        counts = dict(sorted(training.groupBy("label").count().collect()))
+        counts = dict(sorted(training.groupBy("label").count().take(MAX_KINDS + 1)))
         kinds = list(counts)
+        if len(kinds) > MAX_KINDS:
+            raise ValueError(f"the labels hold more than {MAX_KINDS} kinds; map them to a fixed set first")
         if len(kinds) < 2:
             return cls(kinds, None)
         # Whole-numbered weights add up exactly, so the order of tasks cannot tip a split.
         weights = [float(round(4 * max(counts.values()) / count)) for count in counts.values()]
         index = (F.array_position(F.lit(kinds), F.col("label")) - 1).cast("int")
         rows = in_repeatable_order(training, sum(counts.values()), "address")
-        rows = _with_vector(rows).select(
+        rows = with_vector(rows, FEATURES).select(
             "features",
             index.alias("class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(kinds)}}),
             F.get(F.lit(weights), index).alias("weight"),
@@ -124,6 +123,9 @@ class KindClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_kind` to `behaviour` rows."""
-        classes = self.forest.transform(_with_vector(rows)) if self.forest else rows.withColumn("prediction", F.lit(0))
+        if self.forest:
+            classes = self.forest.transform(with_vector(rows, FEATURES))
+        else:
+            classes = rows.withColumn("prediction", F.lit(0))
         kind = F.get(F.lit(self.kinds).cast("array<string>"), F.col("prediction").cast("int"))
         return classes.select(*rows.columns, kind.alias("predicted_kind"))

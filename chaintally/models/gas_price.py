@@ -6,12 +6,12 @@ the time of day. A ridge regression learns both effects on the logarithm of the
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.clock import DAY_SECONDS
+from chaintally.models.training import with_vector
 from chaintally.operators.gas import price_distribution
 from chaintally.operators.ordered import greatest_of, over_earlier
 
@@ -61,18 +61,14 @@ def examples(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-
-
 def fit(training: DataFrame) -> LinearRegressionModel | None:
     """Learn from `examples`. None if the price never changed in them."""
     if training.where("change != 0").isEmpty():
         return None
-    return LinearRegression(labelCol="change", regParam=0.001, solver="normal").fit(_with_vector(training))
+    return LinearRegression(labelCol="change", regParam=0.001, solver="normal").fit(with_vector(training, FEATURES))
 
 
 def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Add `predicted_price` to `examples`. Without a model it is the previous price."""
-    changes = model.transform(_with_vector(rows)) if model else rows.withColumn("prediction", F.lit(0.0))
+    changes = model.transform(with_vector(rows, FEATURES)) if model else rows.withColumn("prediction", F.lit(0.0))
     return changes.selectExpr(*rows.columns, f"previous_price * exp({_clamped('prediction')}) as predicted_price")

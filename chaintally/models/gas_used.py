@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
+
 _CALL_KIND = "case when to_address is null then 'creation' when value > 0 then 'payment' else 'call' end"
 
 
@@ -20,11 +22,13 @@ def fit(transactions: DataFrame) -> DataFrame:
     however busy the receiver, and is the same under any partitioning.
     """
     step = "power(10, greatest(length(string(gas_used)) - 3, 0))"
-    contexts = f"stack(3, 2, {_CALL_KIND}, to_address, 1, {_CALL_KIND}, null, 0, null, null)"
-    examples = transactions.selectExpr(
-        f"{contexts} as (detail, call_kind, receiver)", f"rint(gas_used / {step}) * {step} as gas"
+    contexts = one_row_each(
+        {"applies": "to_address is not null", "call_kind": _CALL_KIND, "receiver": "to_address"},
+        {"applies": "true", "call_kind": _CALL_KIND},
+        {"applies": "true"},
     )
-    histograms = examples.where("detail < 2 or receiver is not null").groupBy("call_kind", "receiver", "gas").count()
+    examples = transactions.selectExpr(contexts, f"rint(gas_used / {step}) * {step} as gas").where("applies")
+    histograms = examples.groupBy("call_kind", "receiver", "gas").count()
     return histograms.groupBy("call_kind", "receiver").agg(
         F.percentile("gas", 0.5, F.col("count")).alias("median_gas"), F.sum("count").alias("n_examples")
     )

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model
+from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model, with_vector
+from chaintally.runtime import run_together
 from chaintally.sources.store import Store
 
 FEATURES = ("n_sent", "n_received", "eth_sent", "eth_received", "n_token_sent", "n_token_received")
 
+# k-means finds only a local optimum, so it is started this many times and the tightest fit is kept.
+STARTS = 3
+
 Scaling = dict[str, list[float]]
 
 
 def _standardised(profiles: DataFrame, scaling: Scaling) -> DataFrame:
     """Each address with ln(1 + x) of its `FEATURES`, shifted and scaled, as columns and as one vector."""
     columns = (f"(log1p({name}) - {mean!r}d) * {factor!r}d as {name}" for name, (mean, factor) in scaling.items())
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(profiles.selectExpr("address", *columns))
+    return with_vector(profiles.selectExpr("address", *columns), FEATURES)
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,10 @@ class Segmenter:
         if not any(factor for _, factor in fitted):
             return cls(scaling, None)
         points = _standardised(in_repeatable_order(profiles, n_addresses, "address"), scaling)
-        return cls(scaling, KMeans(k=n_segments, predictionCol="segment", tol=0.01, seed=SEED).fit(points))
+        starts = (KMeans(k=n_segments, predictionCol="segment", tol=0.01, seed=SEED + n) for n in range(STARTS))
+        fits = run_together(profiles.sparkSession, [partial(start.fit, points) for start in starts])
+        # Costs are compared to six digits, so that rounding noise cannot choose between equally good fits.
+        return cls(scaling, min(fits, key=lambda fit: float(f"{fit.summary.trainingCost + 1:.5e}")))
 
     @classmethod
     def load(cls, store: Store) -> Segmenter:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from chaintally.runtime import materialize_counting
 from chaintally.sources.store import Store
 
 SEED = 17
+MIN_TRAINING_TASKS = 8
 ROWS_PER_TRAINING_TASK = 250_000
 
 
@@ -25,7 +29,12 @@ def with_time_split(rows: DataFrame, train_percent: int = 80) -> DataFrame:
 
 def in_repeatable_order(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
     """Arrange rows by their unique `key` alone. Spark ML draws its random numbers per partition and place."""
-    return rows.repartition(n_rows // ROWS_PER_TRAINING_TASK + 1, key).sortWithinPartitions(key)
+    return rows.repartition(MIN_TRAINING_TASKS + n_rows // ROWS_PER_TRAINING_TASK, key).sortWithinPartitions(key)
+
+
+def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add the vector column `features` that Spark ML reads."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def held_out_errors(scored: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.joins import splittable
 
 TRANSFER_COLUMNS = (
@@ -62,8 +63,7 @@ def with_traits(token_rows: DataFrame) -> DataFrame:
 
 def fit(described: DataFrame) -> DataFrame:
     """The model: the number of transfers per `trait` and `bin`."""
-    traits = ", ".join(f"'{name}', {name}" for name in TRAITS)
-    bins = described.selectExpr(f"stack({len(TRAITS)}, {traits}) as (trait, bin)")
+    bins = described.selectExpr(one_row_each(*({"trait": f"'{name}'", "bin": name} for name in TRAITS)))
     return bins.groupBy("trait", "bin").agg(F.count("*").alias("n_transfers"))
 
 

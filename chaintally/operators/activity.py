@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import token_total
 from chaintally.functions.clock import local_time, period_start
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.runtime import materialize, union_all
 from chaintally.settings import DEFAULTS, Settings
@@ -16,7 +17,9 @@ ROLES = ("tx_from", "tx_to", "log_from", "log_to")
 
 
 def _at_every_level(hourly: DataFrame) -> DataFrame:
-    periods = [F.struct(F.lit(level).alias("level"), period_start("hour", level).alias("period_start")) for level in LEVELS]
+    periods = [
+        F.struct(F.lit(level).alias("level"), period_start("hour", level).alias("period_start")) for level in LEVELS
+    ]
     return hourly.select("*", F.inline(F.array(*periods))).drop("hour")
 
 
@@ -56,9 +59,9 @@ def rollup(transactions: DataFrame, token_rows: DataFrame, settings: Settings =
 
 def daily_leaders(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's most frequent addresses in each role. Spark applies the rank limit before it shuffles a day."""
-    roles = ", ".join(f"'{role}', {role}_address" for role in ROLES)
+    roles = one_row_each(*({"role": f"'{role}'", "address": f"{role}_address"} for role in ROLES))
     counts = (
-        enriched.selectExpr("date(timestamp) as day", f"stack({len(ROLES)}, {roles}) as (role, address)")
+        enriched.selectExpr("date(timestamp) as day", roles)
         .where("address is not null or role = 'tx_to'")
         .groupBy("day", "role", "address")
         .agg(F.count("*").alias("n_transactions"))
@@ -97,7 +100,8 @@ def bursts(transactions: DataFrame, max_pause_seconds: int = 60, min_transaction
     """
     moment = ["from_address", "timestamp"]
     calls = materialize(transactions.select(*moment, "to_address", "gas_fee"))
-    times = over_earlier(calls.select(*moment).distinct(), ["from_address"], "timestamp", previous=greatest_of("timestamp"))
+    times = calls.select(*moment).distinct()
+    times = over_earlier(times, ["from_address"], "timestamp", previous=greatest_of("timestamp"))
     opening = f"if(timestamp - previous <= {max_pause_seconds}, null, timestamp)"
     times = over_earlier(times, ["from_address"], "timestamp", last_opening=greatest_of(opening))
     starts = times.selectExpr(*moment, f"coalesce({opening}, last_opening) as start_time")

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_start
-from chaintally.operators.ordered import greatest_of, least_of, over_earlier
+from chaintally.functions.clock import local_day
+from chaintally.functions.hextext import small_quantity
 from chaintally.operators.joins import splittable
-from chaintally.operators.versions import block_headers, block_outlines, latest_per_block
+from chaintally.operators.ordered import greatest_of, least_of, over_earlier
+from chaintally.operators.versions import block_outlines, latest_per_block
 from chaintally.runtime import union_all
+from chaintally.settings import DEFAULTS, Settings
 
 
 def missing_ranges(block_fetches: DataFrame) -> DataFrame:
@@ -39,21 +42,18 @@ def missing_ranges(block_fetches: DataFrame) -> DataFrame:
 
 def replacements(block_fetches: DataFrame) -> DataFrame:
     """Each replaced version of a block, with how many of its transactions stayed, moved or were dropped."""
-    fetches = block_fetches.selectExpr("block_number", "block_hash", "txs.tx_hash as hashes", "fetched_at")
     each_hash = "explode_outer(array_distinct(transform(hashes, text -> lower(text)))) as tx_hash"
-
-    current = latest_per_block(block_headers(block_fetches)).selectExpr("block_number", "lower(block_hash) as new_hash")
-    version = ["block_number", "old_hash", "new_hash"]
-    old = (
-        fetches.withColumn("old_hash", F.lower("block_hash"))
-        .join(current, "block_number")
-        .where("old_hash != new_hash")
-        .groupBy(*version)
-        .agg(F.max_by("hashes", "fetched_at").alias("hashes"))
-        .selectExpr(*version, each_hash)
+    versions = splittable(
+        block_fetches.groupBy("block_number", F.lower("block_hash").alias("old_hash")).agg(
+            F.max_by("txs.tx_hash", "fetched_at").alias("hashes"), F.max("fetched_at").alias("fetched_at")
+        )
     )
+    current = latest_per_block(versions).withColumnRenamed("old_hash", "new_hash")
+    version = ["block_number", "old_hash", "new_hash"]
+    old = versions.join(current.select("block_number", "new_hash"), "block_number").where("old_hash != new_hash")
+    old = old.selectExpr(*version, each_hash)
 
-    in_block = latest_per_block(fetches).selectExpr("block_number", each_hash, "true as stayed")
+    in_block = current.selectExpr("block_number", each_hash, "true as stayed")
     on_chain = in_block.selectExpr("tx_hash", "true as found").distinct()
     return (
         old.join(in_block, ["block_number", "tx_hash"], "left")
@@ -67,6 +67,28 @@ def replacements(block_fetches: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(
+    headers: DataFrame, fetches: dict[str, DataFrame], late_seconds: int = 600, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per local day of the block and raw table in `fetches`: how long after their block's time rows were fetched.
+
+    Every stored row counts whose block has a usable time in `headers`. Rows shrink to one per block and
+    second of arrival before they meet their block.
+    """
+    arrivals = union_all(
+        rows.selectExpr(f"'{name}' as raw_table", "block_number", "unix_seconds(fetched_at) as arrived")
+        for name, rows in fetches.items()
+    )
+    times = headers.select("block_number", small_quantity("block_time").alias("mined")).where("mined is not null")
+    delays = arrivals.groupBy(*arrivals.columns).count().join(times, "block_number")
+    return delays.groupBy(local_day("mined", settings.time_zone).alias("day"), "raw_table").agg(
+        F.expr("sum(count) as n_fetches"),
+        F.expr(f"sum(if(arrived - mined > {late_seconds}, count, 0)) as n_late"),
+        F.expr("sum(double(arrived - mined) * count) / sum(count) as mean_delay_seconds"),
+        F.expr("max(arrived - mined) as max_delay_seconds"),
+    )
+
+
 def range_verdicts(
     blocks: DataFrame, rejected: DataFrame, transactions: DataFrame, transfers: DataFrame, range_blocks: int
 ) -> DataFrame:

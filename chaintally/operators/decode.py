@@ -13,12 +13,14 @@ from chaintally.functions.amounts import coin_amount, token_amount
 from chaintally.functions.hextext import (
     amount_digits,
     bare_hash,
+    hash_bytes,
     is_address,
     is_amount,
     is_hash,
     small_quantity,
     topic_address,
 )
+from chaintally.functions.rows import one_row_each
 from chaintally.settings import DEFAULTS, Settings
 
 TRANSACTION_COLUMNS = (
@@ -33,21 +35,18 @@ TRANSACTION_COLUMNS = (
     "gas_fee",
 )
 TRANSFER_COLUMNS = ("block_number", "timestamp", "from_address", "to_address", "value_usdt", "transaction_hash")
+QUARANTINE_COLUMNS = ("entity", "block_number", "position", "tx_hash", "reason", "raw_fields")
 
 
 class InvalidRecordError(ValueError):
     """Raised in strict mode. The message names the record's block and, if it has one, its hash."""
 
 
-def unnest_transactions(blocks: DataFrame, *block_columns: str) -> DataFrame:
-    """One row per element of `txs`, as the struct `tx`, with its `position` and the given columns of its block."""
-    return blocks.selectExpr(*block_columns, "posexplode(txs) as (position, tx)")
-
-
 def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Decode each transaction of the current `blocks`, join it to its current receipt and judge it.
 
     Fields are checked and decoded before the join, so a query shuffles only the typed columns that it uses.
+    A damaged block without transactions gives one row with a null `position`.
     """
     fields_ok = (
         is_hash("tx.tx_hash")
@@ -57,35 +56,40 @@ def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Setting
         & is_amount("tx.gas_price")
     )
     timed = blocks.withColumn("timestamp", small_quantity("block_time"))
-    elements = unnest_transactions(timed, "block_number", "block_time", "timestamp").withColumns(
+    timed = timed.where("timestamp is null or not array_size(txs) <=> 0")
+    elements = timed.selectExpr("block_number", "block_time", "timestamp", "posexplode_outer(txs) as (position, tx)")
+    elements = elements.withColumns(
         {
             "fields_ok": fields_ok,
-            "tx_hash": F.expr("lower(tx.tx_hash)"),
+            "hash_key": hash_bytes("tx.tx_hash"),
             "from_address": F.expr("lower(tx.from_address)"),
             "to_address": F.expr("lower(tx.to_address)"),
             "value": coin_amount("tx.value_wei", settings.native_decimals),
             "gas_price": coin_amount("tx.gas_price", settings.native_decimals),
         }
     )
-    outcomes = receipts.withColumns({"gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)})
+    outcomes = receipts.withColumns(
+        {"hash_key": hash_bytes("tx_hash"), "gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)}
+    )
     valid = "timestamp is not null and fields_ok and gas_units is not null"
-    return elements.join(outcomes, "tx_hash", "left").selectExpr(
+    return elements.join(outcomes, "hash_key", "left").selectExpr(
         "block_number",
         "timestamp",
         "from_address",
         "to_address",
         "value",
-        "substr(tx_hash, 3) as transaction_hash",
+        "lower(hex(hash_key)) as transaction_hash",
         "gas_price",
         "gas_units as gas_used",
         "gas_price * gas_units as gas_fee",
         "lower(tx_status) <=> '0x0' as failed",
         "bigint(position) as position",
         """case when timestamp is null then 'bad_block_time'
+                when position is null then 'no_txs'
                 when not fields_ok then 'bad_field'
                 when has_receipt is null then 'no_receipt'
                 when gas_units is null then 'bad_receipt' end as reason""",
-        f"if({valid}, null, tx_hash) as rejected_hash",
+        f"if({valid}, null, lower(tx.tx_hash)) as rejected_hash",
         f"if({valid}, null, to_json(struct(block_time, tx.*, gas_used, tx_status))) as raw_fields",
     )
 
@@ -135,23 +139,33 @@ def valid_transfers(checked: DataFrame) -> DataFrame:
     return checked.where("reason is null").selectExpr(*TRANSFER_COLUMNS)
 
 
-def rejected(checked: DataFrame, entity: str) -> DataFrame:
-    """The invalid rows of a check, in the layout that all quarantine tables share."""
-    return checked.where("reason is not null").selectExpr(
-        f"'{entity}' as entity", "block_number", "position", "rejected_hash as tx_hash", "reason", "raw_fields"
+def rejected_transactions(checked: DataFrame) -> DataFrame:
+    """The invalid blocks and transactions in the result of `check_transactions`, in the quarantine layout.
+
+    The first row of a damaged block also stands for the block, which saves a second pass over all blocks.
+    """
+    entities = one_row_each(
+        {
+            "entity": "'transaction'",
+            "applies": "position is not null",
+            "position": "position",
+            "tx_hash": "rejected_hash",
+            "raw_fields": "raw_fields",
+        },
+        {
+            "entity": "'block'",
+            "applies": "reason in ('bad_block_time', 'no_txs') and coalesce(position, 0) = 0",
+            "raw_fields": "to_json(from_json(raw_fields, 'block_time string'))",
+        },
     )
+    candidates = checked.where("reason is not null").selectExpr("block_number", "reason", entities)
+    return candidates.where("applies").selectExpr(*QUARANTINE_COLUMNS)
 
 
-def rejected_blocks(blocks: DataFrame) -> DataFrame:
-    """The current `blocks` that lack a usable time or a list of transactions, in the quarantine layout."""
-    checked = blocks.withColumn("timestamp", small_quantity("block_time")).selectExpr(
-        "block_number",
-        "bigint(null) as position",
-        "string(null) as rejected_hash",
-        "case when timestamp is null then 'bad_block_time' when txs is null then 'no_txs' end as reason",
-        "to_json(struct(block_hash, block_time)) as raw_fields",
-    )
-    return rejected(checked, "block")
+def rejected_logs(checked: DataFrame) -> DataFrame:
+    """The invalid logs in the result of `check_logs`, in the quarantine layout."""
+    invalid = checked.where("reason is not null").selectExpr("*", "'log' as entity", "rejected_hash as tx_hash")
+    return invalid.selectExpr(*QUARANTINE_COLUMNS)
 
 
 def raise_if_any(quarantined: DataFrame) -> None:

@@ -24,6 +24,9 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     execution splits a skewed partition only if both sides of the join read a shuffle of their own.
     Passing each row through a generator returns the same rows with no known partitioning. The
     aggregated side, the smaller one, is then shuffled for the join, or broadcast if it proves small.
+
+    No filter or projection moves below the generator either. So if one query reads the result in
+    several places, they all share the same scans and shuffles.
     """
     return aggregated.selectExpr("inline(array(struct(*)))")
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintally.operators.joins import splittable
+
 SLICE_BITS = 16
 
 Fold = tuple[Callable[[str], Column], str]
@@ -38,7 +40,7 @@ def over_earlier(points: DataFrame, keys: Sequence[str], position: str, **folds:
     for block numbers. The running total of earlier slices then enters each slice as an extra first row.
     """
     values = {name: F.expr(value) for name, (_, value) in folds.items()}
-    sliced = points.withColumns({"_slice": F.shiftright(position, SLICE_BITS), **values})
+    sliced = splittable(points).withColumns({"_slice": F.shiftright(position, SLICE_BITS), **values})
 
     def earlier(partition: Sequence[str], order: str) -> dict[str, Column]:
         frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

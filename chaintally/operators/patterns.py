@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.ordered import greatest_of, over_earlier
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.joins import splittable
+from chaintally.operators.ordered import greatest_of, over_earlier
 from chaintally.runtime import materialize
 
 
@@ -14,15 +15,20 @@ def pass_throughs(token_flows: DataFrame, max_held_seconds: int = 600, min_perce
     """The flows that forward nearly all of the last flow into their sender, soon after it came.
 
     This is an as-of join: each time at which an address is active learns the latest receipt before it.
+    Of receipts at the same time the largest counts.
     """
     flows = materialize(token_flows)
-    receipt = "struct(-token_amount as negated, transaction_hash, from_address)"
+    sides = one_row_each(
+        {"address": "to_address", "receipt": "struct(-token_amount as negated, transaction_hash, from_address)"},
+        {"address": "from_address"},
+    )
     moments = (
-        flows.selectExpr("time", f"stack(2, to_address, {receipt}, from_address, null) as (address, receipt)")
+        flows.selectExpr("time", sides)
         .groupBy("address", "time")
         .agg(F.min("receipt").alias("receipt"))
     )
-    linked = over_earlier(moments, ["address"], "time", last=greatest_of("if(receipt is null, null, struct(time, receipt))"))
+    timed_receipt = "if(receipt is null, null, struct(time, receipt))"
+    linked = over_earlier(moments, ["address"], "time", last=greatest_of(timed_receipt))
     recent = linked.selectExpr(
         "address as from_address",
         "time",
@@ -62,10 +68,11 @@ def round_trips(token_flows: DataFrame, max_seconds: int = 3600) -> DataFrame:
     )
     two_legs = _legs(legs, "a", "b").join(_legs(legs, "b", "a"), ["window", "a", "b"])
     two_legs = two_legs.selectExpr("a as origin", "b as first_stop", "b as last_stop", "array(ab, ba) as legs")
-    three_legs = _rings(legs).selectExpr(
-        """stack(3, a, b, c, array(ab, bc, ca), b, c, a, array(bc, ca, ab), c, a, b, array(ca, ab, bc))
-           as (origin, first_stop, last_stop, legs)"""
-    )
+    rotations = [
+        {"origin": x, "first_stop": y, "last_stop": z, "legs": f"array({x}{y}, {y}{z}, {z}{x})"}
+        for x, y, z in ("abc", "bca", "cab")
+    ]
+    three_legs = _rings(legs).selectExpr(one_row_each(*rotations))
     # From a given start, taking each further leg at its next time gives the earliest return.
     back_home = """aggregate(slice(legs, 2, 2), start,
                              (now, times) -> array_min(filter(times, time -> time > now)))"""
@@ -81,7 +88,9 @@ def round_trips(token_flows: DataFrame, max_seconds: int = 3600) -> DataFrame:
 
 def _legs(legs: DataFrame, sender: str, receiver: str) -> DataFrame:
     """Name the two ends of the legs, and their times after both ends."""
-    return legs.selectExpr("window", f"from_address as {sender}", f"to_address as {receiver}", f"times as {sender}{receiver}")
+    return legs.selectExpr(
+        "window", f"from_address as {sender}", f"to_address as {receiver}", f"times as {sender}{receiver}"
+    )
 
 
 def _rings(legs: DataFrame) -> DataFrame:
@@ -96,6 +105,7 @@ def _rings(legs: DataFrame) -> DataFrame:
     for end in ("from", "to"):
         load = loads.selectExpr("window", f"address as {end}_address", f"struct(count, address) as {end}_load")
         ranked = ranked.join(load, ["window", f"{end}_address"])
-    from_busier = _legs(ranked.where("from_load > to_load"), "a", "b")
-    to_busier = _legs(ranked.where("from_load < to_load"), "b", "c")
+    ranked = splittable(ranked.selectExpr(*legs.columns, "from_load < to_load as uphill"))
+    from_busier = _legs(ranked.where("not uphill"), "a", "b")
+    to_busier = _legs(ranked.where("uphill"), "b", "c")
     return from_busier.join(to_busier, ["window", "b"]).join(_legs(legs, "c", "a"), ["window", "c", "a"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
+
 
 def address_events(transactions: DataFrame, token_rows: DataFrame) -> DataFrame:
     """Each transaction and transfer twice, as seen by its sender and by its receiver.
@@ -13,8 +15,10 @@ def address_events(transactions: DataFrame, token_rows: DataFrame) -> DataFrame:
     """
 
     def both_sides(prefix: str, sender: str, receiver: str) -> str:
-        sides = f"'{prefix}sent', {sender}, {receiver}, '{prefix}received', {receiver}, {sender}"
-        return f"stack(2, {sides}) as (role, address, peer)"
+        return one_row_each(
+            {"role": f"'{prefix}sent'", "address": sender, "peer": receiver},
+            {"role": f"'{prefix}received'", "address": receiver, "peer": sender},
+        )
 
     coin = transactions.selectExpr(
         both_sides("", "from_address", "to_address"), "timestamp as time", "value as amount", "gas_fee", "gas_used"

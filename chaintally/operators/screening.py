@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.clock import DAY_SECONDS
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.operators.watchlist import with_listed_ends
 from chaintally.runtime import materialize, union_all
@@ -16,13 +17,18 @@ _POOL = ["asset", "mixer_address", "amount", "token_amount"]
 
 def exposure(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per asset and unlisted address: its direct dealings with listed addresses, and their share of its volume."""
-    sides = with_listed_ends(flows, watchlist).selectExpr(
-        "asset",
-        "amount",
-        """stack(2, from_address, from_listed, if(to_listed, to_address, null), true,
-                    to_address, to_listed, if(from_listed, from_address, null), false)
-           as (address, is_listed, listed_peer, outgoing)""",
+    both_sides = one_row_each(
+        *(
+            {
+                "address": f"{own}_address",
+                "is_listed": f"{own}_listed",
+                "listed_peer": f"if({other}_listed, {other}_address, null)",
+                "outgoing": outgoing,
+            }
+            for own, other, outgoing in (("from", "to", "true"), ("to", "from", "false"))
+        )
     )
+    sides = with_listed_ends(flows, watchlist).selectExpr("asset", "amount", both_sides)
     totals = (
         sides.where("not is_listed")
         .groupBy("asset", "address")
@@ -49,16 +55,21 @@ def payout_candidates(flows: DataFrame, watchlist: DataFrame, lookback_seconds:
     payouts = touching.where("from_listed").withColumnRenamed("from_address", "mixer_address")
     deposits = touching.where("to_listed").withColumnRenamed("to_address", "mixer_address")
 
-    entering_and_leaving = f"stack(2, time, 1, from_address, time + {lookback_seconds}, -1, null)"
+    entering_and_leaving = one_row_each(
+        {"time": "time", "deposits": "1", "depositor": "from_address"},
+        {"time": f"time + {lookback_seconds}", "deposits": "-1"},
+    )
     changes = union_all(
         [
-            deposits.selectExpr(*_POOL, f"{entering_and_leaving} as (time, deposits, depositor)"),
+            deposits.selectExpr(*_POOL, entering_and_leaving),
             _depositor_changes(deposits, lookback_seconds),
             payouts.select(*_POOL, "time"),
         ]
     )
     moments = changes.groupBy(*_POOL, "time").agg(
-        F.sum("deposits").alias("deposits"), F.sum("depositors").alias("depositors"), F.max("depositor").alias("depositor")
+        F.sum("deposits").alias("deposits"),
+        F.sum("depositors").alias("depositors"),
+        F.max("depositor").alias("depositor"),
     )
     pools = over_earlier(
         moments,
@@ -88,18 +99,18 @@ def _depositor_changes(deposits: DataFrame, lookback: int) -> DataFrame:
     deposit of the period before expires, and again `since` its first deposit of this one. If those two
     spans meet, nothing changes.
     """
-    period = f"time div {lookback}"
+    this_and_next = one_row_each(
+        {"period": f"time div {lookback}", "since": "time"},
+        {"period": f"time div {lookback} + 1", "until": f"time + {lookback}"},
+    )
     spans = (
-        deposits.selectExpr(
-            *_POOL,
-            "from_address",
-            f"stack(2, {period}, time, null, {period} + 1, null, time + {lookback}) as (period, since, until)",
-        )
+        deposits.selectExpr(*_POOL, "from_address", this_and_next)
         .groupBy(*_POOL, "from_address", "period")
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         .where("since is null or until is null or until < since")
     )
-    return spans.selectExpr(*_POOL, "stack(2, since, 1, until, -1) as (time, depositors)").where("time is not null")
+    changes = one_row_each({"time": "since", "depositors": "1"}, {"time": "until", "depositors": "-1"})
+    return spans.selectExpr(*_POOL, changes).where("time is not null")
 
 
 def taint_shares(flows: DataFrame, watchlist: DataFrame, intermediaries: int = 5) -> DataFrame:
@@ -124,11 +135,14 @@ def taint_shares(flows: DataFrame, watchlist: DataFrame, intermediaries: int = 5
 
 def _tainted_holdings(shares: DataFrame) -> DataFrame:
     """For each time at which an address pays: the tainted share of its earlier receipts, if above 0."""
-    sides = "stack(2, to_address, amount, amount * share, false, from_address, null, null, true)"
+    sides = one_row_each(
+        {"address": "to_address", "inflow": "amount", "tainted_inflow": "amount * share"},
+        {"address": "from_address", "pays": "true"},
+    )
     moments = (
-        shares.selectExpr("asset", "time", f"{sides} as (address, inflow, tainted_inflow, pays)")
+        shares.selectExpr("asset", "time", sides)
         .groupBy("asset", "address", "time")
-        .agg(F.sum("inflow").alias("inflow"), F.sum("tainted_inflow").alias("tainted_inflow"), F.max("pays").alias("pays"))
+        .agg(*(F.sum(name).alias(name) for name in ("inflow", "tainted_inflow")), F.max("pays").alias("pays"))
     )
     held = over_earlier(
         moments, ["asset", "address"], "time", received=total_of("inflow"), tainted=total_of("tainted_inflow")

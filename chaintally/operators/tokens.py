@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import TOKEN_AMOUNT, token_amount, token_total
-from chaintally.operators import decode, versions
+from chaintally.functions.clock import local_day
+from chaintally.functions.rows import one_row_each
 from chaintally.operators.analyses import IS_BURN, IS_MINT
-from chaintally.settings import DEFAULTS, Settings
+from chaintally.operators.versions import has_transfer_topic
+from chaintally.settings import DEFAULTS, ZERO_ADDRESS, Settings
 
 
 def daily_positions(token_rows: DataFrame) -> DataFrame:
@@ -16,9 +18,12 @@ def daily_positions(token_rows: DataFrame) -> DataFrame:
 
     The window holds one row per day of an address. Block times end at 2^32, so that is under 50,000 rows.
     """
-    sides = "stack(2, log_to_address, log_value_usdt, null, log_from_address, null, log_value_usdt)"
+    sides = one_row_each(
+        {"address": "log_to_address", "received": "log_value_usdt"},
+        {"address": "log_from_address", "sent": "log_value_usdt"},
+    )
     days = (
-        token_rows.selectExpr("date(timestamp) as day", f"{sides} as (address, received, sent)")
+        token_rows.selectExpr("date(timestamp) as day", sides)
         .groupBy("address", "day")
         .agg(token_total("received").alias("received"), token_total("sent").alias("sent"))
     )
@@ -38,17 +43,15 @@ def supply_changes(token_rows: DataFrame) -> DataFrame:
     return days.withColumn("supply_change_to_date", change.cast(TOKEN_AMOUNT))
 
 
-def check_known_tokens(
-    log_fetches: DataFrame, headers: DataFrame, contracts: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """`decode.check_logs` over the current transfer logs of every token in `contracts`."""
-    logs = versions.latest_logs(log_fetches, versions.has_transfer_topic(settings))
-    known = logs.withColumn("contract_address", F.lower("contract_address")).join(contracts, "contract_address", "semi")
-    return decode.check_logs(versions.on_current_chain(known, headers))
+def of_known_tokens(log_fetches: DataFrame, contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw logs that are transfer events of a token in `contracts`."""
+    known = contracts.selectExpr("contract_address as known_contract")
+    transfers = log_fetches.where(has_transfer_topic(settings))
+    return transfers.join(known, F.expr("lower(contract_address) = known_contract"), "left_semi")
 
 
 def scaled_transfers(checked: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The valid rows of `check_known_tokens`, each with its token's symbol and scaled by its token's decimals."""
+    """The valid rows of `decode.check_logs`, each with its token's symbol and scaled by its token's decimals."""
     return (
         checked.where("reason is null")
         .join(contracts, "contract_address")
@@ -65,3 +68,16 @@ def scaled_transfers(checked: DataFrame, contracts: DataFrame) -> DataFrame:
             token_amount("raw_amount", "token_decimals").alias("amount"),
         )
     )
+
+
+def daily_volumes(transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per local day and token of `scaled_transfers`: transfers, burns, distinct senders and volume.
+
+    The volume is a double, since any token can claim amounts whose exact sum would overflow.
+    """
+    return transfers.groupBy(local_day("timestamp", settings.time_zone).alias("day"), "contract_address", "symbol").agg(
+        F.count("*").alias("n_transfers"),
+        F.expr(f"count_if(to_address = '{ZERO_ADDRESS}' and from_address != to_address) as n_burns"),
+        F.count_distinct("from_address").alias("n_senders"),
+        F.expr("sum(double(amount)) as volume"),
+    )

@@ -1,9 +1,7 @@
 """Reduce repeated fetches to the current version of each block, receipt and log.
 
 The current version is the one fetched last, even if it is damaged. All reductions are aggregations,
-so the copies of a record shrink to one per task before they are shuffled. Each key is read back
-from the winning row: a later join then gets an exchange of its own, which adaptive execution needs
-on both sides before it will split a hot key.
+so the copies of a record shrink to one per task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.hextext import small_quantity
-from chaintally.operators.joins import prefilter
+from chaintally.operators.joins import prefilter, splittable
 from chaintally.settings import Settings
 
+LOG_FIELDS = ("block_number", "log_index", "contract_address", "tx_hash", "topics", "payload")
+
+_RUN_BITS = 4
+
 # As the first field of a struct this makes `min` pick the latest fetch, and later fields break ties.
 NEWEST_FIRST = "-unix_micros(fetched_at) as age"
 
@@ -25,7 +27,10 @@ def chain_head(blocks: DataFrame) -> int | None:
 
 
 def latest_per_block(fetches: DataFrame) -> DataFrame:
-    """The row with the latest `fetched_at` for each `block_number`, with all its columns."""
+    """The row with the latest `fetched_at` for each `block_number`, with all its columns.
+
+    The number is read back from the winning row, which has the same effect as `joins.splittable`.
+    """
     winners = fetches.groupBy("block_number").agg(F.expr("max_by(struct(*), fetched_at) as version"))
     return winners.selectExpr("version.*")
 
@@ -47,19 +52,17 @@ def block_headers(blocks: DataFrame) -> DataFrame:
 
 def landed_blocks(blocks: DataFrame) -> DataFrame:
     """The current blocks with their transactions, a decoded header, and how often each was fetched."""
-    fetches = blocks.groupBy("block_number").agg(F.count_distinct("fetched_at").alias("n_fetches"))
-    return (
-        latest_per_block(blocks)
-        .join(fetches, "block_number")
-        .select(
-            "block_number",
-            F.lower("block_hash").alias("block_hash"),
-            small_quantity("block_time").alias("unix_timestamp"),
-            F.array_size("txs").cast("bigint").alias("n_transactions"),
-            "fetched_at",
-            "n_fetches",
-            "txs",
-        )
+    fetches = blocks.groupBy("block_number")
+    winners = fetches.agg(F.expr("max_by(struct(block_hash, block_time, txs), fetched_at) as version"))
+    history = fetches.agg(F.max("fetched_at").alias("fetched_at"), F.count_distinct("fetched_at").alias("n_fetches"))
+    return winners.join(history, "block_number").select(
+        "block_number",
+        F.lower("version.block_hash").alias("block_hash"),
+        small_quantity("version.block_time").alias("unix_timestamp"),
+        F.array_size("version.txs").cast("bigint").alias("n_transactions"),
+        "fetched_at",
+        "n_fetches",
+        "version.txs",
     )
 
 
@@ -72,7 +75,7 @@ def receipt_versions(receipts: DataFrame, *fields: str) -> DataFrame:
 def latest_receipts(receipts: DataFrame, fields: tuple[str, ...] = ("gas_used", "tx_status")) -> DataFrame:
     """The undecoded `fields` of the current receipt of each lower-cased `tx_hash`."""
     winners = receipt_versions(receipts, *fields).groupBy("tx_hash").agg(F.expr("min(version) as version"))
-    return winners.selectExpr("lower(version.spelling) as tx_hash", *(f"version.{field}" for field in fields))
+    return winners.selectExpr("tx_hash", *(f"version.{field}" for field in fields))
 
 
 def typed_receipts(receipts: DataFrame) -> DataFrame:
@@ -96,29 +99,27 @@ def is_token_transfer(settings: Settings) -> Column:
     return (F.expr("lower(contract_address)") == settings.token_contract.lower()) & has_transfer_topic(settings)
 
 
-def log_versions(logs: DataFrame, wanted: Column) -> DataFrame:
-    """Each fetch as its key (`block_hash`, `log_index`) and a `version`; the least version is the current one.
+def latest_logs(candidates: DataFrame, all_fetches: DataFrame) -> DataFrame:
+    """Those of the raw logs `candidates` that nothing in `all_fetches` supersedes, once each and undecoded.
 
-    A fetch that is not `wanted` can still supersede one that is. It therefore stays, but with a null
-    `version.log`, so that the long payloads of other events never enter a shuffle.
+    A later fetch supersedes a log even if it names another contract, event or block, so every fetch
+    has a say. But only its key and time are read, and those shrink before the shuffle to one row per
+    run of neighbouring logs, which holds the last fetch of each.
     """
-    content = F.expr("struct(block_number, log_index, contract_address, tx_hash, topics, payload)")
-    return logs.withColumn("log", F.when(wanted, content)).selectExpr(
-        f"struct({NEWEST_FIRST}, block_hash as spelling, log is null as unwanted, log) as version",
-        "lower(block_hash) as block_hash",
-        "log_index",
+    place = (f"shiftright(log_index, {_RUN_BITS}) as run", f"int(log_index & {2**_RUN_BITS - 1}) as slot", "fetched_at")
+    slots = ", ".join(f"max(if(slot = {number}, fetched_at, null))" for number in range(2**_RUN_BITS))
+    rivals = (
+        all_fetches.selectExpr("block_hash as rival_spelling", *place)
+        .groupBy("rival_spelling", "run")
+        .agg(F.expr("lower(rival_spelling) as block_hash"), F.expr(f"array({slots}) as last_fetches"))
     )
-
-
-def wanted_logs(winners: DataFrame) -> DataFrame:
-    """Unpack the winning `version` of each log, and drop the logs whose winner is not wanted."""
-    return winners.where("version.log is not null").selectExpr("block_hash", "version.log.*")
-
-
-def latest_logs(logs: DataFrame, wanted: Column) -> DataFrame:
-    """The logs whose current version is `wanted`, undecoded."""
-    versions = log_versions(logs, wanted)
-    return wanted_logs(versions.groupBy("block_hash", "log_index").agg(F.expr("min(version) as version")))
+    logs = candidates.selectExpr("lower(block_hash) as block_hash", "block_hash as spelling", *LOG_FIELDS, *place)
+    superseded = F.expr(
+        """log.block_hash = rival.block_hash and log.run = rival.run
+           and (last_fetches[slot] > fetched_at or last_fetches[slot] = fetched_at and rival_spelling < spelling)"""
+    )
+    current = logs.distinct().alias("log").join(rivals.alias("rival"), superseded, "left_anti")
+    return splittable(current.selectExpr("block_hash", *LOG_FIELDS))
 
 
 def on_current_chain(logs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -133,7 +134,6 @@ def receipts_for(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
     return prefilter(receipts, "lower(tx_hash)", blocks.selectExpr("explode(txs.tx_hash) as tx_hash"))
 
 
-def with_rival_fetches(some_logs: DataFrame, all_logs: DataFrame) -> DataFrame:
-    """`some_logs` plus the bare keys of fetches that are filed under other blocks but may supersede them."""
-    rivals = prefilter(all_logs.select("block_hash", "log_index", "fetched_at"), "lower(block_hash)", some_logs)
-    return some_logs.unionByName(rivals, allowMissingColumns=True)
+def rivals_of(candidates: DataFrame, logs: DataFrame) -> DataFrame:
+    """The log fetches that can supersede one of `candidates`. Only the block hash decides, not the block number."""
+    return prefilter(logs, "lower(block_hash)", candidates)

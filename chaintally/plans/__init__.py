@@ -4,7 +4,7 @@ Those that store tables also take an `out_dir`. Without one they write to a temp
 `spark.checkpoint.dir`.
 """
 
-from chaintally.plans.audits import missing_block_ranges, orphan_transfers, replaced_blocks
+from chaintally.plans.audits import collection_delays, missing_block_ranges, orphan_transfers, replaced_blocks
 from chaintally.plans.estimates import (
     approx_active_addresses,
     approx_frequent_addresses,
@@ -45,6 +45,7 @@ from chaintally.plans.metrics import (
     counterparty_flows,
     daily_frequent_addresses,
     daily_gas_fee_comparison,
+    daily_token_volumes,
     gas_overpayments,
     receiver_gas_costs,
     sender_bursts,
@@ -59,6 +60,7 @@ from chaintally.plans.node import (
     node_fetch_token_transfers,
     node_fetch_transactions,
     node_report,
+    unanswered_node_calls,
 )
 from chaintally.plans.reports import (
     full_report,
@@ -119,12 +121,14 @@ __all__ = [
     "backfill_merge",
     "block_gas_prices",
     "block_intervals",
+    "collection_delays",
     "counterparty_flows",
     "current_blocks",
     "current_receipts",
     "current_transfer_logs",
     "daily_frequent_addresses",
     "daily_gas_fee_comparison",
+    "daily_token_volumes",
     "duplicate_hashes",
     "enriched_transactions",
     "frequent_receivers",
@@ -181,6 +185,7 @@ __all__ = [
     "transaction_grain_report",
     "transaction_summaries",
     "tx_count",
+    "unanswered_node_calls",
     "unusual_transfer_scores",
     "watchlist_exposure",
     "watchlist_fund_trace",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaintally.ledger import CollectedRecords, Ledger
 from chaintally.operators import audit, enrich
 from chaintally.settings import DEFAULTS, Settings
+from chaintally.sources.raw import FETCH_TABLES
 
 
 def missing_block_ranges(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -21,5 +22,11 @@ def replaced_blocks(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def orphan_transfers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the valid transfers that reach no analysis because no valid transaction matches them."""
-    ledger = Ledger.open(spark, data_dir, settings)
-    return enrich.orphans(ledger.transactions, ledger.token_transfers)
+    return enrich.orphans(*Ledger.open(spark, data_dir, settings).both_sides)
+
+
+def collection_delays(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure per day how far the collector lags behind the chain, which says when a report can be called final."""
+    records = CollectedRecords.open(spark, data_dir, settings)
+    fetches = {name: records.raw[name] for name in FETCH_TABLES}
+    return audit.arrival_delays(records.headers, fetches, settings=settings)

@@ -1,9 +1,9 @@
 """Keep the enriched table up to date from increments of the raw tables, without rebuilding history.
 
 An increment is what was fetched after the `loaded_through` mark, up to a cut. Its rows are appended to
-held copies of the raw tables, where a record can wait for its block or receipt. Only the blocks that it
-touches are decoded again. Rows, held records and the mark move in one commit, so a stop loses nothing
-and doubles nothing.
+held tables, where a record can wait for its block or receipt. Only the blocks that it touches are decoded
+again; of the rest of history only keys are scanned, and nothing is shuffled or rewritten. Rows, held
+records and the mark move in one commit, so a stop loses nothing and doubles nothing.
 """
 
 from __future__ import annotations
@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import token_total
-from chaintally.ledger import CollectedRecords, Ledger
+from chaintally.ledger import CollectedRecords, GivenRecords, Ledger
 from chaintally.operators import versions
-from chaintally.operators.joins import prefilter
+from chaintally.operators.joins import prefilter, splittable
 from chaintally.runtime import materialize_measuring, run_together, union_all
 from chaintally.settings import DEFAULTS, Settings
-from chaintally.sources.raw import RawFolder, RawTables
+from chaintally.sources.raw import FETCH_TABLES, RawFolder, RawTables
 from chaintally.sources.store import Change, Store, Table
 
-_BLOCKS, _RECEIPTS, _LOGS = _RAW_TABLES = ("chain_blocks", "tx_receipts", "event_logs")
-
 
 def incremental_ingest(
     spark: SparkSession,
@@ -34,20 +32,21 @@ def incremental_ingest(
     """Load what was fetched since the last run into `enriched`, and return control totals per block.
 
     The new rows are loaded in `increments` steps of equal duration. A collector must not add rows with a
-    `fetched_at` that an earlier run has passed; `stream_transactions` has no such condition.
+    `fetched_at` that an earlier run has passed; the streaming jobs have no such condition.
     """
     if settings.strict or not settings.blocks.is_everything or increments < 1:
         raise ValueError("an incremental load takes all blocks, in at least one step, and has no strict mode")
-    store, raw = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
-    times = union_all(_not_yet_loaded(raw[name], store).select("fetched_at") for name in _RAW_TABLES)
+    store, folder = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
+    raw = {name: folder[name] for name in FETCH_TABLES}
+    times = union_all(_not_yet_loaded(fetches, store).select("fetched_at") for fetches in raw.values())
     first, last = times.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
     if first is not None:
         for step in range(1, increments + 1):
             load_increment(store, raw, first + (last - first) * step // increments, settings)
     elif "enriched" not in store:
-        nothing = Ledger(CollectedRecords(raw, settings), settings).enriched
-        store.commit(Change(Table.by_block("enriched", settings.live_part_blocks), nothing))
-    return store.read("enriched").groupBy("block_number").agg(
+        store.commit(_first_load(raw, settings))
+    blocks = store.read("enriched").groupBy("block_number")
+    return blocks.agg(
         F.count("*").alias("n_rows"),
         F.count("log_value_usdt").alias("n_token_rows"),
         token_total("log_value_usdt").alias("usdt_total"),
@@ -57,36 +56,14 @@ def incremental_ingest(
 
 def load_increment(store: Store, raw: RawTables, cut_micros: int, settings: Settings = DEFAULTS) -> None:
     """Load the rows fetched up to `cut_micros`, in epoch microseconds. A cut that is already loaded changes nothing."""
-    if cut_micros <= store.progress.get("loaded_through", cut_micros - 1):
+    mark = store.progress.get("loaded_through")
+    if mark is not None and cut_micros <= mark:
         return
     up_to_cut = f"fetched_at <= timestamp_micros({cut_micros})"
-    fresh = {name: _not_yet_loaded(raw[name], store).where(up_to_cut) for name in _RAW_TABLES}
-    fresh[_LOGS] = _without_foreign_content(fresh[_LOGS], settings)
-    held = {name: Table.by_block(f"held_{name}", settings.live_part_blocks) for name in (_BLOCKS, _LOGS)}
-    held[_RECEIPTS] = Table(f"held_{_RECEIPTS}")
-    enriched = Table.by_block("enriched", settings.live_part_blocks)
-
-    if "loaded_through" in store.progress:
-        earlier = {name: store.read(table.name) for name, table in held.items()}
-        touched, found = materialize_measuring(_touched_blocks(fresh, earlier), parts=F.collect_set(enriched.part()))
-        blocks, logs = (
-            store.merged(held[name], fresh[name], found["parts"]).join(touched, "block_number", "left_semi")
-            for name in (_BLOCKS, _LOGS)
-        )
-        receipts, logs = run_together(
-            store.spark,
-            [
-                lambda: versions.receipts_for(blocks, store.merged(held[_RECEIPTS], fresh[_RECEIPTS])),
-                lambda: versions.with_rival_fetches(logs, store.merged(held[_LOGS], fresh[_LOGS])),
-            ],
-        )
-        ledger = Ledger(CollectedRecords({_BLOCKS: blocks, _RECEIPTS: receipts, _LOGS: logs}, settings), settings)
-        update = store.upsert(enriched, ledger.enriched, touched, found["parts"])
-    else:
-        update = Change(enriched, Ledger(CollectedRecords(fresh, settings), settings).enriched)
-
-    appends = (Change(table, fresh[name], replaces=()) for name, table in held.items())
-    store.commit(update, *appends, loaded_through=cut_micros)
+    fresh = {name: _not_yet_loaded(raw[name], store).where(up_to_cut) for name in FETCH_TABLES}
+    increment = _Increment(store, fresh, settings)
+    update = _first_load(fresh, settings) if mark is None else increment.update()
+    store.commit(update, *increment.appends.values(), loaded_through=cut_micros)
 
 
 def _not_yet_loaded(fetches: DataFrame, store: Store) -> DataFrame:
@@ -94,23 +71,61 @@ def _not_yet_loaded(fetches: DataFrame, store: Store) -> DataFrame:
     return fetches if mark is None else fetches.where(f"fetched_at > timestamp_micros({mark})")
 
 
-def _without_foreign_content(logs: DataFrame, settings: Settings) -> DataFrame:
-    """Of other contracts and events only the key is held, since all they can do is supersede a transfer."""
-    wanted = versions.is_token_transfer(settings)
-    content = ("contract_address", "topics", "payload", "tx_hash")
-    return logs.withColumns({name: F.when(wanted, F.col(name)) for name in content})
+def _enriched_table(settings: Settings) -> Table:
+    return Table.by_block("enriched", settings.live_part_blocks)
 
 
-def _touched_blocks(fresh: dict[str, DataFrame], earlier: dict[str, DataFrame]) -> DataFrame:
-    """The blocks that were fetched, or gained or lost a transfer log, or hold a transaction with a new receipt."""
-    hashes = earlier[_BLOCKS].selectExpr("block_number", "explode(txs.tx_hash) as tx_hash")
-    transfers = earlier[_LOGS].where("contract_address is not null")
-    revisited = run_together(
-        hashes.sparkSession,
-        [
-            lambda: prefilter(hashes, "lower(tx_hash)", fresh[_RECEIPTS]),
-            lambda: prefilter(transfers, "lower(block_hash)", fresh[_LOGS]),
-        ],
-    )
-    sources = [fresh[_BLOCKS], fresh[_LOGS].where("contract_address is not null"), *revisited]
-    return union_all(rows.select("block_number") for rows in sources).distinct()
+def _first_load(raw: RawTables, settings: Settings) -> Change:
+    return Change(_enriched_table(settings), Ledger(CollectedRecords(raw, settings), settings).enriched)
+
+
+class _Increment:
+    """Fresh raw rows, seen together with those that the store already holds."""
+
+    def __init__(self, store: Store, fresh: RawTables, settings: Settings) -> None:
+        self.store, self.settings = store, settings
+        logs, width = fresh["event_logs"], settings.live_part_blocks
+        held = {
+            Table.by_block("held_blocks", width): fresh["chain_blocks"],
+            Table("held_receipts"): fresh["tx_receipts"],
+            Table.by_block("held_transfers", width): logs.where(versions.is_token_transfer(settings)),
+            Table("held_log_keys"): logs.select("block_hash", "log_index", "fetched_at"),
+        }
+        self.appends = {table.name: Change(table, rows, replaces=()) for table, rows in held.items()}
+
+    def update(self) -> Change:
+        """The change that replaces the enriched rows of every touched block."""
+        table = _enriched_table(self.settings)
+        touched, found = materialize_measuring(self._touched_blocks(), parts=F.collect_set(table.part()))
+        blocks, transfers = (
+            self._known(name, found["parts"]).join(touched, "block_number", "left_semi")
+            for name in ("held_blocks", "held_transfers")
+        )
+        receipts, rivals = run_together(
+            self.store.spark,
+            [
+                lambda: versions.receipts_for(blocks, self._known("held_receipts")),
+                lambda: versions.rivals_of(transfers, self._known("held_log_keys")),
+            ],
+        )
+        current = versions.latest_per_block(splittable(blocks))
+        logs = versions.on_current_chain(versions.latest_logs(transfers, rivals), current)
+        ledger = Ledger(GivenRecords(current, versions.latest_receipts(receipts), logs), self.settings, pinned=True)
+        return self.store.upsert(table, ledger.enriched, touched, found["parts"])
+
+    def _known(self, name: str, parts: list[int] | None = None) -> DataFrame:
+        return self.store.merged(self.appends[name].table, self.appends[name].rows, parts)
+
+    def _touched_blocks(self) -> DataFrame:
+        """The blocks that were fetched, may have gained or lost a transfer, or hold a hash with a new receipt."""
+        fresh = {name: change.rows for name, change in self.appends.items()}
+        hashes = self.store.read("held_blocks").selectExpr("block_number", "explode(txs.tx_hash) as tx_hash")
+        revisited = run_together(
+            self.store.spark,
+            [
+                lambda: prefilter(hashes, "lower(tx_hash)", fresh["held_receipts"]),
+                lambda: prefilter(self.store.read("held_transfers"), "lower(block_hash)", fresh["held_log_keys"]),
+            ],
+        )
+        sources = [fresh["held_blocks"], fresh["held_transfers"], *revisited]
+        return union_all(rows.select("block_number") for rows in sources).distinct()

@@ -83,8 +83,8 @@ def all_token_transfers(
     """
     records, store = CollectedRecords.open(spark, data_dir, settings), Store(spark, out_dir)
     contracts = records.raw["token_contracts"]
-    checked = materialize(tokens.check_known_tokens(records.log_fetches, records.headers, contracts, settings))
-    quarantine = enforce_strictness({"all_rejected_logs": decode.rejected(checked, "log")}, settings)
+    checked = materialize(decode.check_logs(records.known_token_logs))
+    quarantine = enforce_strictness({"all_rejected_logs": decode.rejected_logs(checked)}, settings)
     table = Table("all_token_transfers", "block_number", settings.part_blocks, cluster_by="contract_address")
     transfers = store.replace_blocks(table, tokens.scaled_transfers(checked, contracts), settings.blocks)
     write_blocks(store, quarantine, settings, transfers)
@@ -124,13 +124,13 @@ def strict_range_ingest(
     for start in range(0, max(len(open_parts), 1), parts_per_commit):
         parts = open_parts[start : start + parts_per_commit]
         span = statuses.span_of(parts)
-        judged = verdicts.where(span.condition("first_block"))
+        judged = span.select(verdicts, "first_block")
         sound = judged.where("status = 'done'").select("first_block")
         in_sound_range = bucket_start("block_number", range_blocks) == sound["first_block"]
         additions = [
             Change(
                 Table.by_block(name, settings.part_blocks),
-                rows.where(span.condition()).join(sound, in_sound_range, "left_semi"),
+                span.select(rows).join(sound, in_sound_range, "left_semi"),
                 replaces=(),
             )
             for name, rows in tables.items()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.ledger import CollectedRecords
-from chaintally.operators import decode, versions
+from chaintally.operators import versions
 from chaintally.operators.joins import prefilter
 from chaintally.settings import DEFAULTS, BlockRange, Settings
 from chaintally.sources.raw import RawFolder
@@ -42,9 +42,9 @@ def current_receipts(
     """
     fetches = RawFolder(spark, data_dir, settings.file_format)["tx_receipts"]
     if not settings.blocks.is_everything:
-        fetches = prefilter(fetches, "lower(tx_hash)", fetches.where(settings.blocks.condition()))
+        fetches = prefilter(fetches, "lower(tx_hash)", settings.blocks.select(fetches))
     store = Store(spark, out_dir)
-    store.commit(Change(Table("current_receipts"), versions.typed_receipts(fetches).where(settings.blocks.condition())))
+    store.commit(Change(Table("current_receipts"), settings.blocks.select(versions.typed_receipts(fetches))))
     return store.read("current_receipts")
 
 
@@ -71,7 +71,7 @@ def latest_blocks(
     """List the raw transactions of the newest `window_blocks` block numbers, valid or not."""
     fetches = CollectedRecords.open(spark, data_dir, settings).block_fetches
     window = BlockRange.ending_at(versions.chain_head(fetches), window_blocks)
-    blocks = versions.latest_per_block(fetches.where(window.condition()))
-    return decode.unnest_transactions(blocks, "block_number", "block_time").selectExpr(
+    blocks = versions.latest_per_block(window.select(fetches))
+    return blocks.selectExpr("*", "posexplode(txs) as (position, tx)").selectExpr(
         "block_number", f"{window.last} - block_number as depth", "bigint(position) as position", "block_time", "tx.*"
     )

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.ledger import Ledger
+from chaintally.ledger import CollectedRecords, Ledger
 from chaintally.operators import activity, decode, enrich, flows, gas, profiles, tokens
 from chaintally.settings import DEFAULTS, Settings
 
 
 def transaction_summaries(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each transaction once, with the totals of its token transfers."""
-    ledger = Ledger.open(spark, data_dir, settings)
-    return enrich.with_transfer_totals(ledger.transactions, ledger.token_transfers)
+    return enrich.with_transfer_totals(*Ledger.open(spark, data_dir, settings).both_sides)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,3 +75,10 @@ def token_daily_positions(spark: SparkSession, data_dir: str, *, settings: Setti
 def token_supply_changes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track the token's daily mints and burns and the running change in supply."""
     return tokens.supply_changes(Ledger.open(spark, data_dir, settings).token_rows)
+
+
+def daily_token_volumes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare all known tokens day by day, by transfers, burns, distinct senders and volume."""
+    records = CollectedRecords.open(spark, data_dir, settings)
+    transfers = tokens.scaled_transfers(decode.check_logs(records.known_token_logs), records.raw["token_contracts"])
+    return tokens.daily_volumes(transfers, settings)

@@ -114,11 +114,16 @@ def export_results(store: Store, report: Report, quarantine: dict[str, DataFrame
     store.commit(*exports, *(Change(Table(name), rows) for name, rows in quarantine.items()))
     totals = reporting.control_totals({export.table.name: store.read(export.table.name) for export in exports})
     return totals.selectExpr(
-        "split_part(analysis, '/', 1) as file_format", "split_part(analysis, '/', 2) as analysis", "n_rows", "control_total"
+        "split_part(analysis, '/', 1) as file_format",
+        "split_part(analysis, '/', 2) as analysis",
+        "n_rows",
+        "control_total",
     )
 
 
-def sql_views(spark: SparkSession, data_dir: str, *, sql: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def sql_views(
+    spark: SparkSession, data_dir: str, *, sql: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Register the five ledger views and answer `sql` over them; without it, summarise each view.
 
     The views are `transactions`, `token_transfers`, `enriched`, `token_rows` and `block_times`. They are

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from typing import Any, TypeVar
 
@@ -21,6 +21,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Options for a new session that shorten the planning of jobs with many steps. No result depends on them.
+SESSION_OPTIONS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 _scoped_root: ContextVar[files.TemporaryFolder | None] = ContextVar("scoped_root", default=None)
 
 
@@ -48,7 +55,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, what this thread materialized inside. Jobs that never end need this to stay tidy."""
+    """Remove, on leaving, what was materialized inside. Jobs that never end need this to stay tidy."""
     root = files.TemporaryFolder(spark, shared_folder(spark))
     token = _scoped_root.set(root)
     try:
@@ -88,7 +95,7 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The token that is followed by default, the topic of the ERC-20 Transfer event,
@@ -49,6 +49,10 @@ class BlockRange:
             inside &= F.col(column) <= self.last
         return inside
 
+    def select(self, rows: DataFrame, column: str = "block_number") -> DataFrame:
+        """The rows inside the range. A range without bounds also keeps those whose `column` is null."""
+        return rows if self.is_everything else rows.where(self.condition(column))
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.rows import one_row_each
+
 # The sketches of all tasks are first merged in this many groups, so that no one task merges them all.
 MERGE_GROUPS = 64
 
@@ -25,7 +27,7 @@ def frequent_addresses(transactions: DataFrame, min_share: float = 0.005, max_er
     reportable = math.ceil(1 / max(cutoff - max_error, max_error)) + 1
 
     roles = transactions.selectExpr(
-        "stack(2, 'tx_from', from_address, 'tx_to', to_address) as (role, address)",
+        one_row_each({"role": "'tx_from'", "address": "from_address"}, {"role": "'tx_to'", "address": "to_address"}),
         f"spark_partition_id() % {MERGE_GROUPS} as merge_group",
     )
     return (

@@ -88,7 +88,9 @@ def _candidates(members: DataFrame, min_percent: int) -> DataFrame:
         bands = _band_keys(members.join(splittable(crowded.select("set_id").distinct()), "set_id", "left_semi"))
         buckets = materialize(buckets.unionByName(crowded.join(bands, "set_id")))
 
-    first, second = (buckets.selectExpr("to_address", "band", f"set_id as set_{end}", f"size as size_{end}") for end in "ab")
+    first, second = (
+        buckets.selectExpr("to_address", "band", f"set_id as set_{end}", f"size as size_{end}") for end in "ab"
+    )
     return (
         first.join(second, ["to_address", "band"])
         .where(f"set_a < set_b and least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {min_percent}")

@@ -24,6 +24,8 @@ SCHEMAS = {
     "watchlist": "address string",
 }
 
+FETCH_TABLES = ("chain_blocks", "tx_receipts", "event_logs")
+
 # A line that is not JSON means a broken file, not a bad record: fail instead of reading it as nulls.
 READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
@@ -43,7 +45,8 @@ class RawFolder:
         return f"{self.folder}/{table}.{self.file_format}"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.load(self.path(table), self.file_format, SCHEMAS[table], **READ_OPTIONS[self.file_format])
+        options = READ_OPTIONS[self.file_format]
+        return self.spark.read.load(self.path(table), self.file_format, SCHEMAS[table], **options)
 
 
 RawTables = RawFolder | dict[str, DataFrame]

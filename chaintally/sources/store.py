@@ -8,6 +8,7 @@ so a job that stops leaves the previous state intact, and a reader never sees ha
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
@@ -92,11 +93,24 @@ class Store:
         return Table(**self._tables[name]["layout"])
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that make up a table now. Other folders under it are superseded."""
+        """The folders that make up a table now, for readers other than this class."""
         wanted = None if parts is None else set(parts)
         listed = self._tables[name]["folders"]
         return [f"{self.root}/{folder}" for part, folder in listed if wanted is None or part in wanted]
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of a table that this version no longer needs. Remove them once no reader uses an older one."""
+        current = set(self.folders(name))
+        partly_current = {folder.rpartition("/part=")[0] for folder in current}
+        superseded = []
+        for version in files.subfolders(self.spark, f"{self.root}/{name}"):
+            folder, numbered = f"{self.root}/{name}/{version}", re.fullmatch(r"v(\d+)-\w+", version)
+            if folder in partly_current:
+                superseded += [f"{folder}/{part}" for part in files.subfolders(self.spark, folder)]
+            elif numbered and int(numbered[1]) <= self.version:
+                superseded.append(folder)
+        return [folder for folder in superseded if folder not in current]
+
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
         schema, file_format = StructType.fromJson(self._tables[name]["schema"]), self.layout(name).file_format
@@ -106,7 +120,7 @@ class Store:
     def read_blocks(self, name: str, blocks: BlockRange) -> DataFrame:
         """The rows of a block range; folders outside it are not opened."""
         table = self.layout(name)
-        return self.read(name, self._parts_in(table, blocks)).where(blocks.condition(table.key))
+        return blocks.select(self.read(name, self._parts_in(table, blocks)), table.key)
 
     def merged(
         self, table: Table, rows: DataFrame, parts: Collection[int] | None = None, drop: DataFrame | None = None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.clock import DAY_SECONDS
 from chaintally.functions.hextext import bare_hash, is_address, is_hash, small_quantity, topic_address
+from chaintally.functions.rows import one_row_each
 from chaintally.operators import versions
 from chaintally.operators.ordered import greatest_of, over_earlier
 from chaintally.operators.watchlist import only_listed
@@ -34,7 +35,8 @@ def follow_slow_blocks(blocks: DataFrame, settings: Settings = DEFAULTS) -> Main
         renewed = alerts.part().isin(parts)
 
         current = versions.latest_per_block(store.merged(outlines, batch.of("block"), parts))
-        timed = current.where("unix_timestamp is not null and n_transactions > 0").select("block_number", "unix_timestamp")
+        timed = current.where("unix_timestamp is not null and n_transactions > 0")
+        timed = timed.select("block_number", "unix_timestamp")
         if ends.name in store:
             timed = timed.unionByName(store.read(ends.name).where(~renewed))
         block = "struct(block_number, unix_timestamp)"
@@ -69,7 +71,8 @@ def follow_activity_windows(blocks: DataFrame, window_seconds: int = 300, slide_
     def apply(store: Store, batch: Batch) -> list[Change]:
         changed = batch.of("block")
         arrived = changed.where("n_transactions is not null").withColumn("window_start", F.explode(starts))
-        arrived = arrived.where(members.part() == F.col("home")).select("window_start", "block_number", "n_transactions")
+        arrived = arrived.where(members.part() == F.col("home"))
+        arrived = arrived.select("window_start", "block_number", "n_transactions")
         current = store.merged(members, arrived, batch.parts, drop=changed.select("block_number"))
         totals = current.groupBy("window_start").agg(
             F.count("*").alias("n_blocks"),
@@ -78,7 +81,8 @@ def follow_activity_windows(blocks: DataFrame, window_seconds: int = 300, slide_
         )
         return [Change(members, current, batch.parts), Change(windows, totals, batch.parts)]
 
-    events = versions.block_outlines(blocks).withColumn("window_start", F.explode(starts)).withColumn("home", members.part())
+    events = versions.block_outlines(blocks).withColumn("window_start", F.explode(starts))
+    events = events.withColumn("home", members.part())
     latest = F.expr("max(struct(fetched_at, unix_timestamp, n_transactions)) as version")
     changes = routed(events, ["block_number"], latest).select("home", "block_number", "version.*")
     return Maintenance(tagged(changes, "block", F.col("home")), apply)
@@ -97,25 +101,31 @@ def follow_overdue_receipts(blocks: DataFrame, receipts: DataFrame, patience_sec
         waiting = changed.where(table.part() == F.col("home")).where(overdue).drop("home")
         return [store.upsert(table, waiting, changed.select("transaction_hash"), batch.parts)]
 
-    seen = blocks.selectExpr("explode(txs.tx_hash) as tx_hash", "fetched_at as seen_at").withColumn("home", table.part())
+    seen = blocks.selectExpr("explode(txs.tx_hash) as tx_hash", "fetched_at as seen_at")
     answered = receipts.where(small_quantity("gas_used").isNotNull()).selectExpr("tx_hash", "fetched_at as receipt_at")
     events = seen.unionByName(answered, allowMissingColumns=True).where(is_hash("tx_hash"))
-    events = events.withColumn("transaction_hash", bare_hash("tx_hash"))
+    events = events.withColumns({"transaction_hash": bare_hash("tx_hash"), "home": table.part()})
     firsts = (F.min(name).alias(name) for name in ("seen_at", "receipt_at"))
     return Maintenance(tagged(routed(events, ["transaction_hash"], *firsts), "transaction", F.col("home")), apply)
 
 
-def watchlist_alerts(blocks: DataFrame, logs: DataFrame, watchlist: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def watchlist_alerts(
+    blocks: DataFrame, logs: DataFrame, watchlist: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row for each transaction, role and listed address in any fetch, superseded or not.
 
     Alerts are never withdrawn, so this is an append-only stream whose state holds just the alerts raised.
     """
-    calls = blocks.selectExpr("inline(txs)").selectExpr(
-        "tx_hash", "stack(2, 'tx_from', from_address, 'tx_to', to_address) as (role, text)"
-    )
-    transfers = logs.where(versions.is_token_transfer(settings)).selectExpr(
-        "tx_hash", "stack(2, 'log_from', get(topics, 1), 'log_to', get(topics, 2)) as (role, text)"
+
+    def offers(rows: DataFrame, **text_by_role: str) -> DataFrame:
+        roles = ({"role": f"'{role}'", "text": text} for role, text in text_by_role.items())
+        return rows.selectExpr("tx_hash", one_row_each(*roles))
+
+    calls = offers(blocks.selectExpr("inline(txs)"), tx_from="from_address", tx_to="to_address")
+    transfer_logs = logs.where(versions.is_token_transfer(settings))
+    transfers = offers(transfer_logs, log_from="get(topics, 1)", log_to="get(topics, 2)")
+    well_formed = calls.where(is_address("text")).unionByName(transfers.where(is_hash("text")))
+    named = well_formed.where(is_hash("tx_hash")).select(
+        bare_hash("tx_hash").alias("transaction_hash"), "role", topic_address("text").alias("address")
     )
-    offers = calls.where(is_address("text")).unionByName(transfers.where(is_hash("text"))).where(is_hash("tx_hash"))
-    named = offers.select(bare_hash("tx_hash").alias("transaction_hash"), "role", topic_address("text").alias("address"))
     return only_listed(named, "address", watchlist).dropDuplicates()

@@ -42,15 +42,25 @@ def receipt_changes(block_fetches: DataFrame, receipt_fetches: DataFrame, settin
 
 
 def log_changes(fetches: DataFrame, settings: Settings) -> DataFrame:
-    """The current version of a log, sent to each part in which it has ever been a transfer of the token."""
-    events = versions.log_versions(fetches, versions.is_token_transfer(settings))
-    events = events.withColumn("home", _part("version.log.block_number", settings))
+    """The current version of a log, sent to each part in which it has ever been a transfer of the token.
+
+    A fetch of another contract or event can still supersede a transfer, so it is remembered too, but
+    with a null `version.log`.
+    """
+    content = F.when(versions.is_token_transfer(settings), F.struct(*versions.LOG_FIELDS))
+    events = fetches.withColumn("log", content).select(
+        F.expr(f"struct({versions.NEWEST_FIRST}, block_hash as spelling, log) as version"),
+        F.lower("block_hash").alias("block_hash"),
+        "log_index",
+        _part("log.block_number", settings).alias("home"),
+    )
     return tagged(routed(events, LOG_KEY, F.min("version").alias("version")), "log", F.col("home"))
 
 
 def arrived_logs(batch: Batch, settings: Settings) -> DataFrame:
     """The changed logs that are now transfers of the token, once each."""
-    return versions.wanted_logs(batch.of("log").where(F.col("home") == _part("version.log.block_number", settings)))
+    at_home = batch.of("log").where(F.col("home") == _part("version.log.block_number", settings))
+    return at_home.selectExpr("block_hash", "version.log.*")
 
 
 @dataclass

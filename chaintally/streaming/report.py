@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from chaintally.ledger import Ledger
+from chaintally.ledger import GivenRecords, Ledger
 from chaintally.operators import reporting, versions
 from chaintally.runtime import union_all
 from chaintally.settings import DEFAULTS, BlockRange, Settings
@@ -17,13 +15,6 @@ from chaintally.streaming.maintenance import Batch, Maintenance
 _BLOCKS, _RECEIPTS, _LOGS = Table("window_blocks"), Table("window_receipts"), Table("window_logs")
 
 
-@dataclass(frozen=True)
-class _WindowRecords:
-    blocks: DataFrame
-    receipts: DataFrame
-    transfer_logs: DataFrame
-
-
 def follow_latest_report(
     blocks: DataFrame,
     receipts: DataFrame,
@@ -53,7 +44,7 @@ def follow_latest_report(
         held_logs = store.merged(_LOGS, records.arrived_logs(batch, settings), drop=changed_logs)
         held_logs = held_logs.where(onward.condition())
 
-        window = _WindowRecords(current, held_receipts, versions.on_current_chain(held_logs, current))
+        window = GivenRecords(current, held_receipts, versions.on_current_chain(held_logs, current))
         report = reporting.all_results(Ledger(window, settings).views(), watchlist, settings)
         held = [Change(_BLOCKS, current), Change(_RECEIPTS, held_receipts), Change(_LOGS, held_logs)]
         return held + [Change(Table(name), result) for name, result in report.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import TOKEN_AMOUNT, token_total
+from chaintally.functions.rows import one_row_each
 from chaintally.ledger import Ledger
 from chaintally.operators import decode, versions
 from chaintally.runtime import materialize_measuring, union_all
@@ -78,10 +79,11 @@ def _entries(logs: DataFrame, headers: DataFrame, sign: int, settings: Settings)
     """What the valid ones of `logs` add to (`sign` 1) or take from (-1) the totals of their two addresses."""
     checked = decode.check_logs(versions.on_current_chain(logs, headers), settings.token_decimals)
     amount = "value_usdt" if sign > 0 else "-value_usdt"
-    return decode.valid_transfers(checked).selectExpr(
-        f"""stack(2, to_address, {sign}, 0, {amount}, null, from_address, 0, {sign}, null, {amount})
-            as (address, n_in, n_out, received, sent)"""
+    sides = one_row_each(
+        {"address": "to_address", "n_in": str(sign), "n_out": "0", "received": amount},
+        {"address": "from_address", "n_in": "0", "n_out": str(sign), "sent": amount},
     )
+    return decode.valid_transfers(checked).selectExpr(sides)
 
 
 def _summed(entries: DataFrame) -> DataFrame:

@@ -178,13 +178,15 @@ A, B, C, MIXER = address(10), address(11), address(12), address(1)
 def worked_example() -> Chain:
     """Seven transactions in five blocks around a clock change, small enough to analyse by hand."""
     chain, token, zero = Chain(), DEFAULT_TOKEN, ZERO_ADDRESS
-    chain.block(100, AUTUMN, [transaction(1, A, B, 1005 * 10**15, 10 * GWEI), transaction(2, A, token, 0, 20 * GWEI)])
-    chain.block(
-        101, AUTUMN + 12, [transaction(3, B, None, 0, 10 * GWEI), transaction(4, shouted(MIXER), B, 20 * ETH, 30 * GWEI)]
-    )
-    chain.block(102, AUTUMN + 24, [])
-    chain.block(103, AUTUMN + 36, [transaction(5, C, MIXER, 4 * 10**15, 10 * GWEI), transaction(6, C, None, 0, 10 * GWEI)])
-    chain.block(104, AUTUMN + 3600, [transaction(7, B, token, 0, 10 * GWEI)])
+    blocks = {
+        0: [transaction(1, A, B, 1005 * 10**15, 10 * GWEI), transaction(2, A, token, 0, 20 * GWEI)],
+        12: [transaction(3, B, None, 0, 10 * GWEI), transaction(4, shouted(MIXER), B, 20 * ETH, 30 * GWEI)],
+        24: [],
+        36: [transaction(5, C, MIXER, 4 * 10**15, 10 * GWEI), transaction(6, C, None, 0, 10 * GWEI)],
+        3600: [transaction(7, B, token, 0, 10 * GWEI)],
+    }
+    for number, (seconds, txs) in enumerate(blocks.items(), start=100):
+        chain.block(number, AUTUMN + seconds, txs)
     for number, gas in enumerate([21_000, 60_000, 500_000, 21_000, 21_000, 400_000, 50_000], start=1):
         chain.receipt(number, gas)
     chain.transfer(100, 2, A, B, 125_000)
@@ -253,7 +255,8 @@ class _MessyChain(Chain):
             self.add("token_contracts", {"contract_address": contract, "symbol": symbol, "token_decimals": decimals})
         for _ in range(120):
             kind = self.chance.choice(["holder", "holder", "bot", "Bot's", None])
-            self.add("address_tags", {"address": self.spelled(address(self.chance.randrange(220))), "address_kind": kind})
+            tagged = self.spelled(address(self.chance.randrange(220)))
+            self.add("address_tags", {"address": tagged, "address_kind": kind})
         return self
 
     def version(self, number: int, time: int, at: float, version: int) -> None:
@@ -274,7 +277,8 @@ class _MessyChain(Chain):
         fields = {"block_hash": self.spelled(block_hash(number, version)), "block_time": block_time}
         block = self.block(number, time, None if self.sometimes(0.03) else txs, at, **fields)
         if self.sometimes(0.15) and not version:
-            self.block(number, time + self.chance.choice([0, 0, 86_400]), txs[1:], at + self.chance.choice([9, 300_000]))
+            corrected_time = time + self.chance.choice([0, 0, 86_400])
+            self.block(number, corrected_time, txs[1:], at + self.chance.choice([9, 300_000]))
         if self.sometimes(0.4):
             self.call(GET_BLOCK, number, block_result(block))
             self.call(GET_LOGS, number, [log_result(log) for log in logs])

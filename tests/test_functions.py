@@ -56,7 +56,8 @@ def test_token_amounts_round_once_and_half_even(spark):
     for decimals in [None, -(2**31), -1, *range(40), 255, 2**31 - 1]:
         half = 5 * 10 ** min(max((decimals or 0) - 3, 0), 35)
         ties = [odd * half + offset for odd in (1, 3, 5, 7) for offset in (-1, 0, 1)]
-        others = [0, 10**36 - 1, 10**36, 10**38 - 1, *(chance.randrange(10 ** chance.randrange(1, 39)) for _ in range(20))]
+        others = [0, 10**36 - 1, 10**36, 10**38 - 1]
+        others += [chance.randrange(10 ** chance.randrange(1, 39)) for _ in range(20)]
         cases += [(Decimal(units), decimals) for units in ties + others]
     rows = spark.createDataFrame(cases, "units decimal(38, 0), decimals int")
     for units, decimals, amount in rows.select("*", token_amount("units", "decimals")).collect():
@@ -69,7 +70,8 @@ def test_wall_clock_ignores_the_session_zone(spark):
     instants = [0, AUTUMN, AUTUMN + 3600, skipped_in_session_zone, 2**31, 2**32 - 1]
     rows = spark.createDataFrame([(instant,) for instant in instants], "instant bigint")
     rows = rows.withColumn("clock", local_time("instant", "Europe/Madrid"))
-    for instant, clock, hour, month in rows.select("*", period_start("clock", "hour"), period_start("clock", "month")).collect():
+    rows = rows.select("*", period_start("clock", "hour"), period_start("clock", "month"))
+    for instant, clock, hour, month in rows.collect():
         assert clock == datetime.fromtimestamp(instant, ZoneInfo("Europe/Madrid")).replace(tzinfo=None)
         assert hour == clock.replace(minute=0, second=0)
         assert month == hour.replace(day=1, hour=0)

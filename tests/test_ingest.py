@@ -51,7 +51,8 @@ def test_quarantine_keeps_raw_fields_and_empties_once_they_are_repaired(spark, t
     assert json.loads(record.raw_fields)["gas_used"] == "500000"
 
     chain.receipt(3, at=20)
-    plans.ingest_transactions(spark, chain.write(tmp_path), out_dir, settings=Settings(BlockRange(101, 101), strict=True))
+    repaired_block = Settings(BlockRange(101, 101), strict=True)
+    plans.ingest_transactions(spark, chain.write(tmp_path), out_dir, settings=repaired_block)
     store = Store(spark, out_dir)
     assert (store.read("transactions").count(), store.read("rejected_transactions").count()) == (7, 0)
 
@@ -76,7 +77,8 @@ def test_strict_ranges_resume_and_retry_only_what_is_open(spark, tmp_path):
     chain.receipt(45)
 
     def run():
-        rows = plans.strict_range_ingest(spark, chain.write(tmp_path), out_dir, parts_per_commit=2, settings=SMALL_PARTS)
+        data_dir = chain.write(tmp_path)
+        rows = plans.strict_range_ingest(spark, data_dir, out_dir, parts_per_commit=2, settings=SMALL_PARTS)
         return sorted(as_tuples(rows.select("first_block", "status", "failed_block")))
 
     def published(table):

@@ -34,7 +34,8 @@ def test_gas_model_beats_the_overall_median(spark, samples, tmp_path):
 
 
 def test_price_forecast_beats_the_previous_price(spark, samples, tmp_path):
-    rows = trained_and_reloaded(plans.gas_price_forecast, spark, samples / "sf0.1", tmp_path).sort_values("block_number")
+    rows = trained_and_reloaded(plans.gas_price_forecast, spark, samples / "sf0.1", tmp_path)
+    rows = rows.sort_values("block_number")
     medians = expected("block_gas_prices", str(samples / "sf0.1")).sort_by("block_number")["median_price"].to_pylist()
     assert (list(rows.previous_price), list(rows.median_price)) == (medians[:-1], medians[1:])
 

@@ -39,7 +39,8 @@ def test_over_earlier_equals_a_plain_scan(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["activity_spikes", "missing_block_ranges", "mixer_payout_candidates", "sender_bursts", "token_pass_throughs"]
+    "name",
+    ["activity_spikes", "missing_block_ranges", "mixer_payout_candidates", "sender_bursts", "token_pass_throughs"],
 )
 def test_answers_do_not_depend_on_where_slices_end(spark, messy_dir, monkeypatch, name):
     monkeypatch.setattr(ordered, "SLICE_BITS", 2)

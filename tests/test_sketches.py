@@ -22,11 +22,12 @@ def test_active_addresses_and_their_stored_sketches(spark, samples, tmp_path):
 
     sketches = Store(spark, str(tmp_path)).read("daily_address_sketches")
     fifth_day, *_, up_to_fifth_day = exact[4]
-    assert active.active_between(sketches, exact[0][0], fifth_day).first().active == pytest.approx(up_to_fifth_day, 0.03)
+    span = active.active_between(sketches, exact[0][0], fifth_day).first()
+    assert span.active == pytest.approx(up_to_fifth_day, 0.03)
 
 
 def test_day_with_only_contract_creations_counts_its_senders(spark):
-    rows = spark.createDataFrame([(0, address(1), None)] * 2, "timestamp bigint, from_address string, to_address string")
+    rows = spark.range(2).selectExpr("id as timestamp", f"'{address(1)}' as from_address", "string(null) as to_address")
     assert [row[1:] for row in as_tuples(active.trailing_estimates(active.daily_sketches(rows)))] == [(2, 1, 1)]
 
 
@@ -84,7 +85,8 @@ def families(spark):
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 8 and 10 * len(one & other) >= 7 * len(one | other)
     ]
-    return spark.createDataFrame([*calls, *calls[:50], (address(0), None)], "from_address string, to_address string"), pairs
+    calls += [*calls[:50], (address(0), None)]
+    return spark.createDataFrame(calls, "from_address string, to_address string"), pairs
 
 
 def test_similar_senders_are_exact_without_crowds(families, monkeypatch):

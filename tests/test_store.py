@@ -32,6 +32,18 @@ def test_range_replacement_cuts_through_parts_and_can_empty_them(spark, tmp_path
     assert labels(reopened.read_blocks("numbers", BlockRange(3, 12))) == "aabb"
 
 
+def test_superseded_folders_leave_out_current_and_unfinished_ones(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(Change(NUMBERS, numbered(spark, 0, 29, "a")))
+    store.commit(Change(NUMBERS, numbered(spark, 8, 11, "b")))
+    store.commit(Change(NUMBERS, numbered(spark, 12, 13, "c"), replaces=[1]))
+    (tmp_path / store.new_folder("numbers")).mkdir()
+
+    first, second, _, _ = sorted((tmp_path / "numbers").iterdir())
+    assert store.superseded_folders("numbers") == [str(first), str(second / "part=1")]
+    assert labels(store.read("numbers")) == "bbcc"
+
+
 def test_tables_of_a_failed_commit_stay_as_they_were(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit(Change(NUMBERS, numbered(spark, 0, 2, "a")), step=1)
