@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.graph.links import Links, neighbour_pairs
-from chaintally.runtime import materialize_counting
+from chaintally.runtime import materialize, materialize_counting
 
 
 def k_core(flows: DataFrame, k: int = 3) -> DataFrame:
@@ -16,7 +16,7 @@ def k_core(flows: DataFrame, k: int = 3) -> DataFrame:
     of the neighbours of those just removed; the edges are never rewritten.
     """
     too_few = f"core_degree < {k}"
-    with Links(neighbour_pairs(flows), ["from_address"]) as links:
+    with Links(materialize(neighbour_pairs(flows)), ["from_address"]) as links:
         degrees = links.edges.groupBy("from_address").agg(F.expr("count(*) core_degree"), F.expr("count(*) degree"))
         members, n_leaving = materialize_counting(degrees, too_few)
         while n_leaving:

@@ -29,14 +29,14 @@ def neighbour_pairs(flows: DataFrame) -> DataFrame:
 
 
 class Links:
-    """Edges that end in a `to_address` and are looked up by `keys`. Use it as a context manager.
+    """Materialized edges that end in a `to_address` and are looked up by `keys`. Use it as a context manager.
 
     No step of an algorithm shuffles the edges. A few senders are broadcast to them. For many senders
     the edges are partitioned once and kept, with each hub split into shards of about `SHARD_EDGES`.
     """
 
     def __init__(self, edges: DataFrame, keys: list[str]) -> None:
-        self.edges = materialize(edges)
+        self.edges = edges
         self.keys = keys
 
     def __enter__(self) -> Self:

@@ -33,7 +33,7 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return passed.selectExpr("from_address", f"passed + {(1 - total) / max(n_addresses, 1)!r}d as score")
 
     scores = scored(senders.selectExpr("from_address", "0d as passed"), 0.0)
-    with Links(shares, ["from_address"]) as links:
+    with Links(materialize(shares), ["from_address"]) as links:
         for _ in range(iterations if n_addresses else 0):
             receivers = links.leaving(scores, n_addresses).groupBy(F.expr("to_address as from_address"))
             received = receivers.agg(F.expr("sum(score * share) as passed"))

@@ -2,45 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.graph.links import Links
+from chaintally.operators.joins import splittable
 from chaintally.operators.watchlist import only_listed, only_unlisted
-from chaintally.runtime import materialize_counting
+from chaintally.runtime import materialize, materialize_counting, union_all
 
+# A search that is still running after this many steps, and again after twice as many, sheds what is settled.
+FIRST_PRUNING_STEP = 8
+MIN_EDGES_TO_PRUNE = 1_000_000
 
-def _spread(links: Links, seeds: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The least `label` that each node can get, starting from `seeds`.
 
-    `offers` turns edges joined to their sender's label into labels for the receivers. Only nodes whose
-    label just improved make offers, and the loop ends when none does, however long the paths are.
+@dataclass(frozen=True)
+class _Search:
+    """Finds the least `label` that each node can get. A node is named by `keys`, its address as `from_address`.
+
+    `offer` is the label that an edge gives its receiver, in terms of the sender's `label`; null for none.
+    `still_useful` says whether an edge could yet improve on its receiver's `label`.
     """
-    labels, n_improved = materialize_counting(seeds.selectExpr("*", "true as improved"))
-    while n_improved:
-        frontier = labels.where("improved").drop("improved")
-        offered = offers(links.leaving(frontier, n_improved)).selectExpr("*", "true as improved")
-        candidates = labels.withColumn("improved", F.lit(False)).unionByName(offered)
-        best = candidates.groupBy(*links.keys).agg(F.expr("min(struct(label, improved)) as best"))
-        labels, n_improved = materialize_counting(best.selectExpr(*links.keys, "best.*"), "improved")
-    return labels
+
+    keys: list[str]
+    offer: str
+    still_useful: str
+
+    def run(self, edges: DataFrame, n_edges: int, seeds: DataFrame) -> DataFrame:
+        """Only nodes whose label just improved make offers, and the search ends when none does, at any depth."""
+        labels, n_improved = materialize_counting(seeds.selectExpr("*", "true as improved"))
+        settled, steps = [], FIRST_PRUNING_STEP
+        while n_improved:
+            with Links(edges, self.keys) as links:
+                for _ in range(steps):
+                    labels, n_improved = materialize_counting(self._step(links, labels, n_improved), "improved")
+                    if not n_improved:
+                        break
+            if n_improved and n_edges >= MIN_EDGES_TO_PRUNE:
+                edges, n_edges = materialize_counting(self._useful(edges, labels))
+                labels, final = self._open_and_final(labels, edges)
+                settled.append(final)
+            steps *= 2
+        return union_all([labels, *settled])
+
+    def _step(self, links: Links, labels: DataFrame, n_improved: int) -> DataFrame:
+        taken = links.leaving(labels.where("improved").drop("improved"), n_improved)
+        receiver = ["to_address as from_address" if key == "from_address" else key for key in self.keys]
+        offers = taken.selectExpr(*receiver, f"{self.offer} as label", "true as improved").where("label is not null")
+        candidates = labels.selectExpr(*self.keys, "label", "false as improved").unionByName(offers)
+        best = candidates.groupBy(*self.keys).agg(F.expr("min(struct(label, improved)) as best"))
+        return best.selectExpr(*self.keys, "best.*")
+
+    def _useful(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
+        receivers = labels.select(*self.keys, "label").withColumnRenamed("from_address", "to_address")
+        labelled = edges.join(receivers, receivers.columns[:-1], "left")
+        return labelled.where(f"label is null or {self.still_useful}").select(*edges.columns)
+
+    def _open_and_final(self, labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A label is final once it has made its offers and no useful edge leads to its node."""
+        receivers = edges.drop("from_address").withColumnRenamed("to_address", "from_address")
+        targets = splittable(receivers.selectExpr(*self.keys, "true as is_target").distinct())
+        marked = materialize(labels.join(targets, self.keys, "left"))
+        is_open = F.expr("improved or is_target is not null")
+        return marked.where(is_open).drop("is_target"), marked.where(~is_open).drop("is_target")
 
 
 def hops_from_listed(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each reachable address with the fewest payments that lead to it from a listed address, and that address."""
-
-    def one_further(edges: DataFrame) -> DataFrame:
-        return edges.selectExpr(
-            "to_address as from_address", "struct(label.hops + 1 as hops, label.nearest_source) as label"
-        )
-
-    with Links(flows.select("from_address", "to_address").distinct(), ["from_address"]) as links:
-        ends = links.edges.selectExpr("explode(array(from_address, to_address)) as from_address")
-        sources = only_listed(ends, "from_address", watchlist).distinct()
-        seeds = sources.selectExpr("from_address", "struct(0 as hops, from_address as nearest_source) as label")
-        return _spread(links, seeds, one_further).selectExpr("from_address as address", "label.*")
+    edges, n_edges = materialize_counting(flows.select("from_address", "to_address").distinct())
+    ends = edges.selectExpr("explode(array(from_address, to_address)) as from_address")
+    sources = only_listed(ends, "from_address", watchlist).distinct()
+    seeds = sources.selectExpr("from_address", "struct(0 as hops, from_address as nearest_source) as label")
+    search = _Search(["from_address"], "struct(label.hops + 1 as hops, label.nearest_source)", still_useful="false")
+    return search.run(edges, n_edges, seeds).selectExpr("from_address as address", "label.*")
 
 
 def earliest_arrivals(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -48,15 +83,14 @@ def earliest_arrivals(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Flows into listed addresses are left out: whatever leaves those starts a trail of its own anyway.
     """
-
-    def paid_on_later(edges: DataFrame) -> DataFrame:
-        return edges.where("time > label.first_reached").selectExpr(
-            "asset", "struct(time as first_reached, from_address as via_address) as label", "to_address as from_address"
-        )
-
     payments = only_unlisted(flows.select("asset", "from_address", "to_address", "time"), "to_address", watchlist)
-    with Links(payments.distinct(), ["asset", "from_address"]) as links:
-        sources = only_listed(links.edges.select(*links.keys), "from_address", watchlist).distinct()
-        seeds = sources.selectExpr("*", "struct(-1L as first_reached, from_address as via_address) as label")
-        reached = _spread(links, seeds, paid_on_later).selectExpr("asset", "from_address as address", "label.*")
-        return reached.where("first_reached >= 0")
+    edges, n_edges = materialize_counting(payments.distinct())
+    search = _Search(
+        ["asset", "from_address"],
+        offer="if(time > label.first_reached, struct(time as first_reached, from_address as via_address), null)",
+        still_useful="(time, from_address) < (label.first_reached, label.via_address)",
+    )
+    sources = only_listed(edges.select(*search.keys), "from_address", watchlist).distinct()
+    seeds = sources.selectExpr("*", "struct(-1L as first_reached, from_address as via_address) as label")
+    reached = search.run(edges, n_edges, seeds).selectExpr("asset", "from_address as address", "label.*")
+    return reached.where("first_reached >= 0")

@@ -6,13 +6,15 @@ Each job works on `settings.blocks` and replaces exactly that range in its outpu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_start
-from chaintally.ledger import CollectedRecords, Ledger
+from chaintally.ledger import CollectedRecords, GivenRecords, Ledger
 from chaintally.operators import audit, decode, tokens
 from chaintally.plans.landing import write_blocks
 from chaintally.runtime import materialize, union_all
 from chaintally.settings import DEFAULTS, Settings
+from chaintally.sources.raw import FETCH_TABLES, RawFolder
 from chaintally.sources.store import Change, Store, Table
 
 
@@ -104,21 +106,28 @@ def strict_range_ingest(
 
     A range with an invalid record publishes nothing and names that record; the others go ahead. All
     ranges are judged in one pass and then published `parts_per_commit` folders at a time, each time with
-    transactions, transfers and statuses in a single commit. A later run leaves the ranges that are done
-    alone and tries the others again.
+    transactions, transfers and statuses in a single commit. A later run neither decodes nor writes the
+    ranges that are done, and tries the others again. So do not select blocks that are still arriving.
     """
     _require_whole_ranges(range_blocks, settings)
-    ledger, store = Ledger.open(spark, data_dir, settings, pinned=True), Store(spark, out_dir)
-    statuses = Table("range_status", "first_block", settings.part_blocks)
+    store, raw = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
     if store.progress.get("range_blocks", range_blocks) != range_blocks:
         raise ValueError(f"{store.root} was ingested in ranges of {store.progress['range_blocks']} blocks")
+    statuses = Table("range_status", "first_block", settings.part_blocks)
+    in_range = bucket_start("block_number", range_blocks) == F.col("first_block")
+
+    def not_yet_done(rows: DataFrame) -> DataFrame:
+        if statuses.name not in store:
+            return rows
+        return rows.join(store.read(statuses.name).where("status = 'done'"), in_range, "left_anti")
 
+    fetches = {name: raw[name] for name in FETCH_TABLES}
+    records = CollectedRecords(fetches | {"chain_blocks": not_yet_done(fetches["chain_blocks"])}, settings)
+    open_records = GivenRecords(records.blocks, records.receipts, not_yet_done(records.transfer_logs))
+    ledger = Ledger(open_records, settings, pinned=True)
     rejected = union_all(ledger.quarantine().values())
     tables = {"transactions": ledger.transactions, "token_transfers": ledger.token_transfers}
-    verdicts = audit.range_verdicts(ledger.records.block_fetches, rejected, *tables.values(), range_blocks)
-    if statuses.name in store:
-        verdicts = verdicts.join(store.read(statuses.name).where("status = 'done'"), "first_block", "left_anti")
-    verdicts = materialize(verdicts)
+    verdicts = materialize(audit.range_verdicts(records.block_fetches, rejected, *tables.values(), range_blocks))
 
     open_parts = statuses.parts_of(verdicts)
     for start in range(0, max(len(open_parts), 1), parts_per_commit):
@@ -126,11 +135,10 @@ def strict_range_ingest(
         span = statuses.span_of(parts)
         judged = span.select(verdicts, "first_block")
         sound = judged.where("status = 'done'").select("first_block")
-        in_sound_range = bucket_start("block_number", range_blocks) == sound["first_block"]
         additions = [
             Change(
                 Table.by_block(name, settings.part_blocks),
-                span.select(rows).join(sound, in_sound_range, "left_semi"),
+                span.select(rows).join(sound, in_range, "left_semi"),
                 replaces=(),
             )
             for name, rows in tables.items()

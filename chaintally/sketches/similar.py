@@ -112,7 +112,12 @@ def _verified(candidates: DataFrame, members: DataFrame, min_percent: int) -> Da
 
 
 def _sender_pairs(set_pairs: DataFrame, senders: DataFrame) -> DataFrame:
-    """Expand pairs of sets to the pairs of their senders. A set with many copies is expanded in shards."""
+    """Expand pairs of sets to the pairs of their senders.
+
+    The last join can return far more rows than it reads, which adaptive execution cannot foresee. So a
+    set with many copies is cut into shards, and these are spread over a fixed number of tasks.
+    """
+    n_tasks = int(senders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = f"ceil(copies / {SHARD_SENDERS})"
     shards = senders.where("from_address = set_id").selectExpr(
         "set_id as set_b", f"explode(sequence(0L, {n_shards} - 1)) as shard"
@@ -121,6 +126,7 @@ def _sender_pairs(set_pairs: DataFrame, senders: DataFrame) -> DataFrame:
     return (
         set_pairs.join(shards, "set_b")
         .join(senders.selectExpr("set_id as set_a", "from_address as a"), "set_a")
+        .repartition(n_tasks, "set_b", "shard")
         .join(second, ["set_b", "shard"])
         .where("set_a != set_b or a < b")
         .selectExpr("least(a, b) as address_a", "greatest(a, b) as address_b", "n_shared", "similarity")

@@ -7,6 +7,7 @@ tables each key has appeared in, so a correction is sent to just those parts and
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chaintally.runtime import materialize_measuring, scratch_scope
+from chaintally.runtime import is_local, materialize_measuring, scratch_scope
 from chaintally.sources.store import Change, Store
 
 # State grows with history, so it belongs on disk rather than on the executors' heaps.
@@ -24,6 +25,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,29 @@ def routed(events: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame
     return state.withColumn("home", F.explode("homes")).drop("homes")
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    """What the session leaves open. On one machine, more state stores than cores would only add commits."""
+    options = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    """Start `writer` with its checkpoint in `out_dir`. It runs `every` interval, or else ends once it has caught up."""
+    """Start `writer` with its checkpoint in `out_dir`. It runs `every` interval, or else ends once it has caught up.
+
+    A stream copies the session's options as it starts, so the session gets its own back right away.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/_checkpoint").start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        options = _state_options(spark)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/_checkpoint").start()
+        finally:
+            for key in options:
+                spark.conf.unset(key)
 
 
 def wait_for(query: StreamingQuery) -> None:

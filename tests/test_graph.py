@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from chaintally import plans
-from chaintally.graph import links
+from chaintally.graph import links, reach
 from chaintally.graph.communities import modularity_communities
 from chaintally.graph.components import connected_components
 from chaintally.graph.core import k_core
@@ -48,6 +48,15 @@ def test_longer_trail_that_arrives_sooner_opens_further_flows(spark):
     assert sorted(as_tuples(arrivals)) == [("eth", address(node), time, address(via)) for node, time, via in wanted]
 
 
+@pytest.mark.parametrize("name", ["watchlist_hops", "watchlist_fund_trace"])
+def test_search_is_the_same_when_pruned_and_sharded(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(reach, "FIRST_PRUNING_STEP", 1)
+    monkeypatch.setattr(reach, "MIN_EDGES_TO_PRUNE", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(links, "SHARD_EDGES", 5)
+    assert_same_rows(getattr(plans, name)(spark, messy_dir), expected(name, messy_dir))
+
+
 def test_core_peels_a_cascade(spark):
     clique = list(combinations(range(4), 2))
     tail = [(node, node - step) for node in range(4, 8) for step in (1, 2)]
