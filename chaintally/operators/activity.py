@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import token_total
 from chaintally.functions.clock import local_time, period_start
 from chaintally.functions.rows import one_row_each
+from chaintally.operators.enrich import with_aggregated_transfers
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.runtime import materialize, union_all
 from chaintally.settings import DEFAULTS, Settings
@@ -23,37 +24,35 @@ def _at_every_level(hourly: DataFrame) -> DataFrame:
     return hourly.select("*", F.inline(F.array(*periods))).drop("hour")
 
 
-def rollup(transactions: DataFrame, token_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rollup(transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts, volumes and fees per local hour, day and month.
 
     Rows are reduced to hours before they are repeated per level. Everything adds up from there, blocks
     included, except the distinct senders, which are counted from each hour's distinct senders.
     """
-    timed = transactions.withColumn("wall_clock", local_time("timestamp", settings.time_zone))
-    timed = timed.withColumn("hour", period_start("wall_clock", "hour"))
-    coin = timed.groupBy("hour").agg(
+    rows = with_aggregated_transfers(transactions, transfers, "count(*) as n_transfers", "sum(value_usdt) as usdt")
+    rows = rows.withColumn("wall_clock", local_time("timestamp", settings.time_zone))
+    measures = ("block_number", "from_address", "value", "gas_fee", "n_transfers", "usdt")
+    timed = materialize(rows.select(period_start("wall_clock", "hour").alias("hour"), *measures))
+
+    hours = timed.groupBy("hour").agg(
         F.count("*").alias("n_transactions"),
         F.count_distinct("block_number").alias("n_blocks"),
         F.sum("value").alias("eth_volume"),
         F.sum("gas_fee").alias("gas_fees"),
-    )
-    token = token_rows.groupBy(period_start("timestamp", "hour").alias("hour")).agg(
-        F.count("*").alias("n_transfers"), F.sum("log_value_usdt").alias("usdt_volume")
+        F.expr("coalesce(sum(n_transfers), 0) as n_transfers"),
+        F.sum("usdt").alias("usdt"),
     )
     senders = (
         _at_every_level(timed.select("hour", "from_address").distinct())
         .groupBy("level", "period_start")
         .agg(F.count_distinct("from_address").alias("n_senders"))
     )
-    additive = ("n_transactions", "n_blocks", "n_senders", "eth_volume", "gas_fees")
+    additive = ("n_transactions", "n_blocks", "n_senders", "eth_volume", "gas_fees", "n_transfers")
     return (
-        union_all([_at_every_level(union_all([coin, token])), senders])
+        union_all([_at_every_level(hours), senders])
         .groupBy("level", "period_start")
-        .agg(
-            *(F.sum(name).alias(name) for name in additive),
-            F.expr("coalesce(sum(n_transfers), 0) as n_transfers"),
-            token_total("usdt_volume").alias("usdt_volume"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in additive), token_total("usdt").alias("usdt_volume"))
     )
 
 

@@ -60,21 +60,27 @@ def without_transfers(transactions: DataFrame, transfers: DataFrame, settings: S
     return _presented(_keyed(transactions).join(_transfer_keys(transfers), MATCH_KEYS, "left_anti"), settings)
 
 
+def with_aggregated_transfers(transactions: DataFrame, transfers: DataFrame, *aggregates: str) -> DataFrame:
+    """Each transaction once, with the SQL `aggregates` of its transfers; null if it has none."""
+    totals = transfers.groupBy(*MATCH_KEYS).agg(*map(F.expr, aggregates))
+    return transactions.join(splittable(totals), MATCH_KEYS, "left")
+
+
 def once_per_transaction(transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One enriched row per transaction. Its `log_value_usdt` is its largest transfer, null if it has none."""
-    largest = transfers.groupBy(*MATCH_KEYS).agg(F.max("value_usdt").alias("log_value_usdt"))
-    return _presented(transactions.join(splittable(largest), MATCH_KEYS, "left"), settings, "log_value_usdt")
+    rows = with_aggregated_transfers(transactions, transfers, "max(value_usdt) as log_value_usdt")
+    return _presented(rows, settings, "log_value_usdt")
 
 
-def with_transfer_totals(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+def summaries(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each transaction once, with the count, distinct receivers, sum and maximum of its transfers."""
-    totals = transfers.groupBy(*MATCH_KEYS).agg(
-        F.count("*").alias("n_transfers"),
-        F.count_distinct("to_address").alias("n_token_receivers"),
-        F.sum("value_usdt").alias("usdt_total"),
-        F.max("value_usdt").alias("usdt_largest"),
+    totals = (
+        "count(*) as n_transfers",
+        "count(distinct to_address) as n_token_receivers",
+        "sum(value_usdt) as usdt_total",
+        "max(value_usdt) as usdt_largest",
     )
-    return transactions.join(splittable(totals), MATCH_KEYS, "left").selectExpr(
+    return with_aggregated_transfers(transactions, transfers, *totals).selectExpr(
         "block_number",
         "transaction_hash",
         "from_address",

@@ -17,18 +17,17 @@ def fits_broadcast(n_rows: int, row_bytes: int) -> bool:
     return n_rows * row_bytes <= MAX_BROADCAST_BYTES
 
 
-def splittable(aggregated: DataFrame) -> DataFrame:
-    """Prepare the result of an aggregation or window for a join against rows that may have a hot key.
+def splittable(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator so that Spark forgets how they are partitioned.
 
-    Spark would join straight on the partitioning that the aggregation left behind, and adaptive
-    execution splits a skewed partition only if both sides of the join read a shuffle of their own.
-    Passing each row through a generator returns the same rows with no known partitioning. The
-    aggregated side, the smaller one, is then shuffled for the join, or broadcast if it proves small.
+    Adaptive execution splits a hot key only if both sides of a join read a shuffle of their own, and
+    if no later step relies on the join's partitioning. So use this between a join that may be skewed
+    and an aggregation on the same key, before or after it.
 
-    No filter or projection moves below the generator either. So if one query reads the result in
-    several places, they all share the same scans and shuffles.
+    No filter or projection moves below the generator either. If one query reads the result in several
+    places, they therefore all share the same scans and shuffles.
     """
-    return aggregated.selectExpr("inline(array(struct(*)))")
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

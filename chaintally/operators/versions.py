@@ -119,14 +119,14 @@ def latest_logs(candidates: DataFrame, all_fetches: DataFrame) -> DataFrame:
            and (last_fetches[slot] > fetched_at or last_fetches[slot] = fetched_at and rival_spelling < spelling)"""
     )
     current = logs.distinct().alias("log").join(rivals.alias("rival"), superseded, "left_anti")
-    return splittable(current.selectExpr("block_hash", *LOG_FIELDS))
+    return current.selectExpr("block_hash", *LOG_FIELDS)
 
 
 def on_current_chain(logs: DataFrame, headers: DataFrame) -> DataFrame:
     """Drop the logs of replaced blocks, and give the others their block's `block_time` and `has_block`."""
     current = headers.selectExpr("block_number", "lower(block_hash) as current_hash", "block_time")
     kept = logs.join(current, "block_number", "left").where("current_hash is null or current_hash = block_hash")
-    return kept.selectExpr("* except (current_hash)", "current_hash is not null as has_block")
+    return splittable(kept.selectExpr("* except (current_hash)", "current_hash is not null as has_block"))
 
 
 def receipts_for(blocks: DataFrame, receipts: DataFrame) -> DataFrame:

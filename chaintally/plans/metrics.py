@@ -11,13 +11,12 @@ from chaintally.settings import DEFAULTS, Settings
 
 def transaction_summaries(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each transaction once, with the totals of its token transfers."""
-    return enrich.with_transfer_totals(*Ledger.open(spark, data_dir, settings).both_sides)
+    return enrich.summaries(*Ledger.open(spark, data_dir, settings).both_sides)
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the transactions, volumes and fees by local hour, day and month."""
-    ledger = Ledger.open(spark, data_dir, settings)
-    return activity.rollup(ledger.transactions, ledger.token_rows, settings)
+    return activity.rollup(*Ledger.open(spark, data_dir, settings).both_sides, settings)
 
 
 def daily_frequent_addresses(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

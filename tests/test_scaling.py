@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally import BlockRange, Ledger, Settings, plans
-from chaintally.operators import enrich, joins, ordered
+from chaintally.operators import enrich, joins, ordered, versions
 from chaintally.operators.ordered import greatest_of, least_of, over_earlier, total_of
 from tests.compare import as_tuples, assert_same_rows, assert_same_tuples, expected
 
@@ -86,6 +86,15 @@ def test_hot_key_is_split_when_joined_to_an_aggregate(spark, conf):
     assert "skew=true" in executed_plan(rows.join(joins.splittable(totals), "key"))
 
 
+def test_block_with_a_third_of_all_logs_is_split_even_if_grouped_by_block_next(spark, conf):
+    conf(NO_BROADCAST | TINY_PARTITIONS)
+    numbers = spark.range(30_000, numPartitions=8)
+    logs = numbers.selectExpr("if(id % 3 = 0, 0, id) as block_number", "'0x' as block_hash", "sha(string(id)) payload")
+    fetches = numbers.selectExpr("id as block_number", "'0x' as block_hash", "'0x1' as block_time", "id as fetched_at")
+    kept = versions.on_current_chain(logs, versions.latest_per_block(fetches))
+    assert "skew=true" in executed_plan(kept.groupBy("block_number").count())
+
+
 def test_transaction_with_a_third_of_all_transfers_is_split(spark, conf):
     conf(NO_BROADCAST | TINY_PARTITIONS)
 
