@@ -97,7 +97,8 @@ def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Setting
 def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
     """Judge and decode current transfer logs that carry `has_block` and `block_time`.
 
-    With `token_decimals` the rows also get `value_usdt`, and an amount too large for it is a bad field.
+    With `token_decimals` the rows also get `value_usdt`. With fewer than two decimals an amount can be too
+    large for that column, which makes it a bad field.
     """
     decoded = {
         "timestamp": small_quantity("block_time"),
@@ -107,23 +108,21 @@ def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
         "raw_amount": amount_digits("payload").cast("decimal(38, 0)"),
     }
     fields_ok = is_hash("tx_hash") & is_hash("get(topics, 1)") & is_hash("get(topics, 2)") & is_amount("payload")
-    judgement = {}
-    bad_field = "not fields_ok"
-    if token_decimals is not None:
-        judgement["value_usdt"] = token_amount("raw_amount", token_decimals)
-        bad_field += f" or raw_amount >= {10 ** (36 + token_decimals)}" if token_decimals < 2 else ""
-    judgement["reason"] = F.expr(
+    scaled = {} if token_decimals is None else {"value_usdt": token_amount("raw_amount", token_decimals)}
+    too_large = "value_usdt is null" if token_decimals in (0, 1) else "false"
+    reason = F.expr(
         f"""case when not has_block then 'no_block'
                  when timestamp is null then 'bad_block_time'
-                 when {bad_field} then 'bad_field' end"""
+                 when not fields_ok or {too_large} then 'bad_field' end"""
     )
-    judged = logs.withColumns(decoded | {"fields_ok": fields_ok}).withColumns(judgement)
+    judged = logs.withColumns(decoded | {"fields_ok": fields_ok}).withColumns(scaled).withColumn("reason", reason)
     return judged.selectExpr(
         "block_number",
         "lower(contract_address) as contract_address",
         *decoded,
-        *judgement,
+        *scaled,
         "log_index as position",
+        "reason",
         "if(reason is null, null, lower(tx_hash)) as rejected_hash",
         "if(reason is null, null, to_json(struct(block_time, contract_address, tx_hash, topics, payload))) raw_fields",
     )

@@ -19,7 +19,7 @@ def pass_throughs(token_flows: DataFrame, max_held_seconds: int = 600, min_perce
     """
     flows = materialize(token_flows)
     sides = one_row_each(
-        {"address": "to_address", "receipt": "struct(-token_amount as negated, transaction_hash, from_address)"},
+        {"address": "to_address", "receipt": "struct(0 - token_amount as negated, transaction_hash, from_address)"},
         {"address": "from_address"},
     )
     moments = (
@@ -34,7 +34,7 @@ def pass_throughs(token_flows: DataFrame, max_held_seconds: int = 600, min_perce
         "time",
         "last.receipt.from_address as source_address",
         "last.receipt.transaction_hash as in_hash",
-        "-last.receipt.negated as in_amount",
+        "0 - last.receipt.negated as in_amount",
         "time - last.time as held_seconds",
     ).where(F.col("held_seconds") <= max_held_seconds)
     return (

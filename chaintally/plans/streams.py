@@ -20,14 +20,31 @@ from chaintally.streaming import maintenance, monitors, report, tables
 from chaintally.streaming.feed import open_feed
 
 
-def _raw_folder(spark: SparkSession, data_dir: str, settings: Settings) -> RawFolder:
-    if settings.strict or not settings.blocks.is_everything:
-        raise ValueError("a stream follows all blocks and never stops at an invalid record")
-    return RawFolder(spark, data_dir, settings.file_format)
-
-
-def _feeds(raw: RawFolder, store: Store, batches: int, *names: str) -> list[DataFrame]:
-    return run_together(raw.spark, [partial(open_feed, raw, name, f"{store.root}/_feed", batches) for name in names])
+class _Run:
+    """The input, output and pace of one run of a streaming job."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        batches: int,
+        every: str | None,
+        settings: Settings,
+    ) -> None:
+        if settings.strict or not settings.blocks.is_everything:
+            raise ValueError("a stream follows all blocks and never stops at an invalid record")
+        self.raw, self.store = RawFolder(spark, data_dir, settings.file_format), Store(spark, out_dir)
+        # A job that keeps running takes all new files in each batch, or it could fall behind for good.
+        self.batches, self.every = 1 if every else batches, every
+
+    def feeds(self, *names: str) -> list[DataFrame]:
+        work_dir = f"{self.store.root}/_feed"
+        openers = [partial(open_feed, self.raw, name, work_dir, self.batches) for name in names]
+        return run_together(self.raw.spark, openers)
+
+    def maintain(self, job: maintenance.Maintenance) -> Store:
+        return job.run(self.store, self.every)
 
 
 def stream_transactions(
@@ -40,9 +57,9 @@ def stream_transactions(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep `transactions` current as blocks and receipts arrive, late or corrected."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    blocks, receipts = _feeds(raw, store, batches, "chain_blocks", "tx_receipts")
-    return tables.follow_transactions(blocks, receipts, settings).run(store, every).read("transactions")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    blocks, receipts = run.feeds("chain_blocks", "tx_receipts")
+    return run.maintain(tables.follow_transactions(blocks, receipts, settings)).read("transactions")
 
 
 def stream_token_transfers(
@@ -55,9 +72,9 @@ def stream_token_transfers(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep `token_transfers` current as logs and blocks arrive, and withdraw the transfers of replaced blocks."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    blocks, logs = _feeds(raw, store, batches, "chain_blocks", "event_logs")
-    return tables.follow_token_transfers(blocks, logs, settings).run(store, every).read("token_transfers")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    blocks, logs = run.feeds("chain_blocks", "event_logs")
+    return run.maintain(tables.follow_token_transfers(blocks, logs, settings)).read("token_transfers")
 
 
 def stream_token_net_flows(
@@ -65,19 +82,19 @@ def stream_token_net_flows(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    address_parts: int = 8,
+    address_parts: int | None = None,
     batches: int = 3,
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep each address's token totals in `token_totals` as logs arrive; `chain_blocks` must be complete.
 
-    A batch rewrites only the folders that hold a changed address, so raise `address_parts` with their number.
+    The table has `address_parts` folders, and a batch rewrites those that hold a changed address.
     """
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    (logs,) = _feeds(raw, store, batches, "event_logs")
-    job = tables.follow_net_flows(raw["chain_blocks"], logs, settings, address_parts)
-    return job.run(store, every).read("token_totals")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    (logs,) = run.feeds("event_logs")
+    job = tables.follow_net_flows(run.raw["chain_blocks"], logs, settings, address_parts)
+    return run.maintain(job).read("token_totals")
 
 
 def stream_latest_report(
@@ -91,9 +108,9 @@ def stream_latest_report(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Refresh all 18 analyses of the newest blocks as the head moves, and return the last control totals."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    feeds = _feeds(raw, store, batches, "chain_blocks", "tx_receipts", "event_logs")
-    report.follow_latest_report(*feeds, raw["watchlist"], window_blocks, settings).run(store, every)
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    feeds = run.feeds("chain_blocks", "tx_receipts", "event_logs")
+    store = run.maintain(report.follow_latest_report(*feeds, run.raw["watchlist"], window_blocks, settings))
     return reporting.control_totals({name: store.read(name) for name in reporting.ANALYSES})
 
 
@@ -107,9 +124,9 @@ def stream_slow_blocks(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep `slow_block_alerts` current; a late or replaced block revises or withdraws alerts."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    (blocks,) = _feeds(raw, store, batches, "chain_blocks")
-    return monitors.follow_slow_blocks(blocks, settings).run(store, every).read("slow_block_alerts")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    (blocks,) = run.feeds("chain_blocks")
+    return run.maintain(monitors.follow_slow_blocks(blocks, settings)).read("slow_block_alerts")
 
 
 def stream_activity_windows(
@@ -122,9 +139,9 @@ def stream_activity_windows(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep transaction counts over sliding five-minute windows of block time in `activity_windows`."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    (blocks,) = _feeds(raw, store, batches, "chain_blocks")
-    return monitors.follow_activity_windows(blocks).run(store, every).read("activity_windows")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    (blocks,) = run.feeds("chain_blocks")
+    return run.maintain(monitors.follow_activity_windows(blocks)).read("activity_windows")
 
 
 def stream_overdue_receipts(
@@ -137,9 +154,9 @@ def stream_overdue_receipts(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep the transactions whose receipt took over ten minutes, or has not come, in `overdue_receipts`."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    blocks, receipts = _feeds(raw, store, batches, "chain_blocks", "tx_receipts")
-    return monitors.follow_overdue_receipts(blocks, receipts).run(store, every).read("overdue_receipts")
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    blocks, receipts = run.feeds("chain_blocks", "tx_receipts")
+    return run.maintain(monitors.follow_overdue_receipts(blocks, receipts)).read("overdue_receipts")
 
 
 def stream_watchlist_alerts(
@@ -152,10 +169,10 @@ def stream_watchlist_alerts(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append one alert to the Parquet folder `watchlist_alerts` when a fetch first touches a listed address."""
-    store, raw = Store(spark, out_dir), _raw_folder(spark, data_dir, settings)
-    blocks, logs = _feeds(raw, store, batches, "chain_blocks", "event_logs")
-    alerts = monitors.watchlist_alerts(blocks, logs, raw["watchlist"], settings)
-    folder = f"{store.root}/watchlist_alerts"
+    run = _Run(spark, data_dir, out_dir, batches, every, settings)
+    blocks, logs = run.feeds("chain_blocks", "event_logs")
+    alerts = monitors.watchlist_alerts(blocks, logs, run.raw["watchlist"], settings)
+    folder = f"{run.store.root}/watchlist_alerts"
     writer = alerts.writeStream.format("parquet").option("path", folder)
-    maintenance.wait_for(maintenance.start(spark, writer, store.root, every))
+    maintenance.wait_for(maintenance.start(spark, writer, run.store.root, every))
     return spark.read.schema(alerts.schema).parquet(folder)

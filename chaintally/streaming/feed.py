@@ -11,7 +11,7 @@ from chaintally.sources.raw import READ_OPTIONS, SCHEMAS, RawFolder
 
 
 def open_feed(raw: RawFolder, table: str, work_dir: str, batches: int) -> DataFrame:
-    """Stream a raw table so that what it holds now takes about `batches` micro-batches.
+    """Stream a raw table so that what it holds now takes about `batches` micro-batches. With 1, no batch is limited.
 
     A directory is read in place, and files that are added later follow. A stream cannot take a part of
     a file, so a table that is one single file is first cut by `fetched_at` into pieces under `work_dir`.
@@ -22,8 +22,10 @@ def open_feed(raw: RawFolder, table: str, work_dir: str, batches: int) -> DataFr
     if signature := files.file_signature(spark, path):
         _cut_once(raw[table], f"{work_dir}/{table}/{signature}", batches)
         path, file_format = f"{work_dir}/{table}/*", "parquet"
-    n_files = len(spark.read.load(path, file_format, SCHEMAS[table]).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
+    reader = spark.readStream
+    if batches > 1:
+        n_files = len(spark.read.load(path, file_format, SCHEMAS[table]).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
     return reader.load(path, file_format, SCHEMAS[table], **READ_OPTIONS[file_format])
 
 

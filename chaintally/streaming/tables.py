@@ -9,13 +9,16 @@ from chaintally.functions.amounts import TOKEN_AMOUNT, token_total
 from chaintally.functions.rows import one_row_each
 from chaintally.ledger import Ledger
 from chaintally.operators import decode, versions
-from chaintally.runtime import materialize_measuring, union_all
+from chaintally.runtime import is_local, materialize_measuring, union_all
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.store import Change, Store, Table
 from chaintally.streaming import records
 from chaintally.streaming.maintenance import Batch, Maintenance
 from chaintally.streaming.records import LOG_KEY, LiveRecords, live_table
 
+# Default numbers of folders for the per-address totals.
+LOCAL_ADDRESS_PARTS, CLUSTER_ADDRESS_PARTS = 8, 4096
+
 
 def _rewriting(tables: dict[str, DataFrame], live: LiveRecords) -> list[Change]:
     derived = [Change(live_table(name, live.settings), rows, live.batch.parts) for name, rows in tables.items()]
@@ -48,13 +51,14 @@ def follow_token_transfers(blocks: DataFrame, logs: DataFrame, settings: Setting
 
 
 def follow_net_flows(
-    all_blocks: DataFrame, logs: DataFrame, settings: Settings = DEFAULTS, address_parts: int = 8
+    all_blocks: DataFrame, logs: DataFrame, settings: Settings = DEFAULTS, address_parts: int | None = None
 ) -> Maintenance:
     """Maintain `token_totals`, spread over `address_parts` folders. `all_blocks` is a complete, static table.
 
     A changed log takes back what its stored version added and adds what its new version says, so only
-    the addresses in those two versions are touched.
+    the addresses in those two versions are touched, and only their folders are rewritten.
     """
+    address_parts = address_parts or (LOCAL_ADDRESS_PARTS if is_local(logs.sparkSession) else CLUSTER_ADDRESS_PARTS)
     totals = Table("token_totals", f"pmod(xxhash64(address), {address_parts})")
     held_logs, held_headers = live_table("held_logs", settings), live_table("held_headers", settings)
 
@@ -78,7 +82,7 @@ def follow_net_flows(
 def _entries(logs: DataFrame, headers: DataFrame, sign: int, settings: Settings) -> DataFrame:
     """What the valid ones of `logs` add to (`sign` 1) or take from (-1) the totals of their two addresses."""
     checked = decode.check_logs(versions.on_current_chain(logs, headers), settings.token_decimals)
-    amount = "value_usdt" if sign > 0 else "-value_usdt"
+    amount = f"{sign} * value_usdt"
     sides = one_row_each(
         {"address": "to_address", "n_in": str(sign), "n_out": "0", "received": amount},
         {"address": "from_address", "n_in": "0", "n_out": str(sign), "sent": amount},

@@ -160,7 +160,8 @@ class Chain:
         for table in ARROW_SCHEMAS:
             directory = folder / f"{table}.parquet"
             directory.mkdir(parents=True, exist_ok=True)
-            pq.write_table(self.arrow(table), directory / f"{len(list(directory.iterdir()))}.parquet")
+            pq.write_table(self.arrow(table), directory / ".unfinished")
+            (directory / ".unfinished").rename(directory / f"{len(list(directory.iterdir()))}.parquet")
         return str(folder)
 
     def shuffled_into(self, n_pieces: int, seed: int = 1) -> list[Chain]:

@@ -68,6 +68,16 @@ def test_strict_mode_minds_only_the_tokens_own_logs(spark, tmp_path):
         plans.ingest_token_transfers(spark, chain.write(tmp_path), settings=strict)
 
 
+def test_amount_too_large_for_a_token_without_decimals_is_quarantined(spark, tmp_path):
+    chain, out_dir = chains.worked_example(), str(tmp_path / "out")
+    chain.transfer(103, 5, A, B, 10**36 - 1)
+    chain.transfer(103, 6, A, B, 10**36)
+    rows = plans.ingest_token_transfers(spark, chain.write(tmp_path), out_dir, settings=Settings(token_decimals=0))
+    assert max(row.value_usdt for row in rows.collect()) == 10**36 - 1
+    rejected = Store(spark, out_dir).read("rejected_logs")
+    assert as_tuples(rejected.select("tx_hash", "reason")) == [(tx_hash(6), "bad_field")]
+
+
 def test_strict_ranges_resume_and_retry_only_what_is_open(spark, tmp_path):
     chain, out_dir = Chain(), str(tmp_path / "out")
     for number in (5, 25, 45):

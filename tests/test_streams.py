@@ -6,6 +6,9 @@ import pytest
 
 from chaintally import Settings, Store, plans
 from chaintally.operators.reporting import ANALYSES
+from chaintally.sources.raw import RawFolder
+from chaintally.streaming.feed import open_feed
+from chaintally.streaming.monitors import follow_slow_blocks
 from tests import chains
 from tests.chains import AUTUMN, A, B, Chain, transaction
 from tests.compare import as_tuples, assert_same_rows, expected
@@ -89,6 +92,19 @@ def test_late_block_withdraws_the_alert_in_a_far_part(spark, tmp_path):
     assert Store(spark, out_dir).folders("held_blocks", [0]) == untouched
 
 
+def test_running_stream_takes_all_files_that_arrive_later(spark, tmp_path):
+    data_dir, store = Chain().deliver(tmp_path / "raw"), Store(spark, str(tmp_path / "out"))
+    blocks = open_feed(RawFolder(spark, data_dir), "chain_blocks", str(tmp_path / "work"), batches=1)
+    query = follow_slow_blocks(blocks).start(store, every="1 second")
+    try:
+        for piece in chains.worked_example().shuffled_into(3):
+            piece.deliver(tmp_path / "raw")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.read("slow_block_alerts"), expected("stream_slow_blocks", data_dir))
+
+
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     for table in ("chain_blocks", "tx_receipts"):
         (tmp_path / f"{table}.parquet").mkdir()
