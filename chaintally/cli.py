@@ -66,12 +66,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: dict) -> None:
+def _settings(arguments: dict) -> Settings:
+    blocks = BlockRange(arguments["first_block"], arguments["last_block"])
+    return Settings(blocks, **{field.name: arguments[field.name] for field in _SETTING_FLAGS})
+
+
+def run(spark: SparkSession, arguments: dict, settings: Settings) -> None:
     """Run the job that the parsed `arguments` describe and print its result."""
     job = getattr(plans, arguments["job"])
-    blocks = BlockRange(arguments["first_block"], arguments["last_block"])
-    options = {option.name: arguments[option.name] for option in _own_options(job)}
-    options["settings"] = Settings(blocks, **{field.name: arguments[field.name] for field in _SETTING_FLAGS})
+    options = {"settings": settings} | {option.name: arguments[option.name] for option in _own_options(job)}
     if arguments.get("live"):
         client = RpcClient(HttpTransport(os.environ[NODE_URL_VARIABLE]))
         options["node"] = LiveNode(spark, client, arguments["connections"])
@@ -96,9 +99,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     if arguments.get("live") and NODE_URL_VARIABLE not in os.environ:
         parser.error(f"--live needs the node's URL in ${NODE_URL_VARIABLE}")
+    try:
+        settings = _settings(arguments)
+    except ValueError as error:
+        parser.error(str(error))
     spark = SparkSession.builder.appName(f"chaintally {arguments['job']}").config(map=SESSION_OPTIONS).getOrCreate()
     try:
-        run(spark, arguments)
+        run(spark, arguments, settings)
     except (InvalidRecordError, FailedCallError) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1

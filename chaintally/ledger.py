@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,15 @@ from chaintally.sources.raw import RawFolder, RawTables
 
 
 class Records(Protocol):
-    """The current, still undecoded records of a chain, from whatever source."""
+    """The current, still undecoded records of a chain, from whatever source.
+
+    `bounded_blocks` is true only if it is certain that no block has an extraordinary number of logs.
+    """
 
     blocks: DataFrame
     receipts: DataFrame
     transfer_logs: DataFrame
+    bounded_blocks: bool
 
 
 @dataclass
@@ -61,6 +65,10 @@ class CollectedRecords:
     def transfer_logs(self) -> DataFrame:
         return self._current_logs(self.log_fetches.where(versions.is_token_transfer(self.settings)))
 
+    @cached_property
+    def bounded_blocks(self) -> bool:
+        return versions.blocks_are_bounded(self.settings.blocks.select(self.log_fetches))
+
     @cached_property
     def known_token_logs(self) -> DataFrame:
         """Like `transfer_logs`, for every token in `token_contracts`."""
@@ -82,6 +90,7 @@ class GivenRecords:
     blocks: DataFrame
     receipts: DataFrame
     transfer_logs: DataFrame
+    bounded_blocks: bool = False
 
 
 @dataclass
@@ -125,7 +134,8 @@ class Ledger:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.token_rows.unionByName(self.non_token_rows, allowMissingColumns=True)
+        sides, bounded = self._side_by_side(lambda: self.both_sides, lambda: self.records.bounded_blocks)
+        return enrich.enriched(*sides, self.settings, bounded=bounded)
 
     @cached_property
     def token_rows(self) -> DataFrame:
@@ -171,5 +181,5 @@ class Ledger:
         sides = {"rejected_transactions": self.rejected_transactions, "rejected_logs": self.rejected_logs}
         return dict(zip(sides, self._side_by_side(*sides.values())))
 
-    def _side_by_side(self, *relations: Callable[[], DataFrame]) -> list[DataFrame]:
-        return run_together(self.records.blocks.sparkSession, relations)
+    def _side_by_side(self, *steps: Callable[[], Any]) -> list:
+        return run_together(self.records.blocks.sparkSession, steps)

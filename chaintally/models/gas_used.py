@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.rows import one_row_each
+from chaintally.operators.joins import splittable
 
 _CALL_KIND = "case when to_address is null then 'creation' when value > 0 then 'payment' else 'call' end"
 
 
+def training_rows(rows: DataFrame) -> DataFrame:
+    """The `train` rows, less any whose hash also stands in a `test` block, since the two share one receipt."""
+    held_out = rows.where("split = 'test'").select("transaction_hash").distinct()
+    return rows.where("split = 'train'").join(splittable(held_out), "transaction_hash", "left_anti")
+
+
 def fit(transactions: DataFrame) -> DataFrame:
     """The `median_gas` per `call_kind` and `receiver`; a null stands for any receiver, or for any kind.
 

@@ -1,8 +1,8 @@
 """Join transactions to their token transfers.
 
-One transaction can hold any share of all transfers. Adaptive execution cannot split a hot key on
-the right of a left join, so no left join here has single transfers on its right: it is either an
-inner join plus an anti join, or the transfers are aggregated first.
+One transaction could hold any share of all transfers, and adaptive execution cannot split a hot key on
+the right of a left join. So transfers are left-joined only after they are aggregated, or when a limit
+on their number per transaction has been checked.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from chaintally.settings import DEFAULTS, Settings
 
 MATCH_KEYS = ["transaction_hash", "block_number", "timestamp"]
 
-_TRANSFER_SIDE = ("log_from_address", "log_to_address", "log_value_usdt")
+_TRANSFER_SIDE = ("from_address", "to_address", "value_usdt")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -47,12 +47,29 @@ def _presented(rows: DataFrame, settings: Settings, *extra_columns: str) -> Data
     )
 
 
+def _joined(transactions: DataFrame, transfers: DataFrame, how: str, settings: Settings) -> DataFrame:
+    logs = transfers.selectExpr(*MATCH_KEYS, *(f"{name} as log_{name}" for name in _TRANSFER_SIDE))
+    pairs = _keyed(transactions).join(logs, MATCH_KEYS, how)
+    return _presented(pairs, settings, *(f"log_{name}" for name in _TRANSFER_SIDE))
+
+
+def enriched(
+    transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS, *, bounded: bool = False
+) -> DataFrame:
+    """One row per transfer of a transaction, or one row if it has none.
+
+    Pass `bounded` if no transaction has more transfers than a task can take. Otherwise the rows come from
+    an inner and an anti join, which costs about a quarter more but can be split on either side.
+    """
+    if bounded:
+        return _joined(transactions, transfers, "left", settings)
+    unmatched = without_transfers(transactions, transfers, settings)
+    return with_transfers(transactions, transfers, settings).unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_transfers(transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One enriched row per matching pair of a transaction and a transfer."""
-    logs = transfers.selectExpr(
-        *MATCH_KEYS, "from_address as log_from_address", "to_address as log_to_address", "value_usdt as log_value_usdt"
-    )
-    return _presented(_keyed(transactions).join(logs, MATCH_KEYS), settings, *_TRANSFER_SIDE)
+    return _joined(transactions, transfers, "inner", settings)
 
 
 def without_transfers(transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,6 +15,8 @@ from chaintally.settings import Settings
 
 LOG_FIELDS = ("block_number", "log_index", "contract_address", "tx_hash", "topics", "payload")
 
+MAX_ORDINARY_LOGS = 50_000
+
 _RUN_BITS = 4
 
 # As the first field of a struct this makes `min` pick the latest fetch, and later fields break ties.
@@ -99,6 +101,14 @@ def is_token_transfer(settings: Settings) -> Column:
     return (F.expr("lower(contract_address)") == settings.token_contract.lower()) & has_transfer_topic(settings)
 
 
+def blocks_are_bounded(logs: DataFrame) -> bool:
+    """Whether no block, and so no transaction, can have more than `MAX_ORDINARY_LOGS` current logs.
+
+    A block has one current log per `log_index`, so Parquet's column statistics usually settle this.
+    """
+    return logs.where(f"log_index < 0 or log_index >= {MAX_ORDINARY_LOGS}").count() == 0
+
+
 def latest_logs(candidates: DataFrame, all_fetches: DataFrame) -> DataFrame:
     """Those of the raw logs `candidates` that nothing in `all_fetches` supersedes, once each and undecoded.
 

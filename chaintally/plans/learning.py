@@ -32,7 +32,7 @@ def gas_used_model(
     store, transactions = Store(spark, out_dir), Ledger.open(spark, data_dir, settings).transactions
     rows = materialize(transactions.select("block_number", "transaction_hash", "to_address", "value", "gas_used"))
     rows = with_time_split(rows)
-    model = materialize(gas_used.fit(rows.where("split = 'train'"))) if retrain else store.read("gas_used_medians")
+    model = materialize(gas_used.fit(gas_used.training_rows(rows))) if retrain else store.read("gas_used_medians")
     scored = gas_used.predict(model, rows)
     if retrain:
         errors = held_out_errors(scored, "gas_used", "predicted_gas", "baseline_gas")

@@ -74,6 +74,7 @@ class LiveRecords:
     batch: Batch
     settings: Settings
     changes: list[Change] = field(default_factory=list)
+    bounded_blocks: bool = False
 
     def _kept(self, table: Table, rows: DataFrame) -> DataFrame:
         self.changes.append(Change(table, rows, self.batch.parts))

@@ -33,6 +33,12 @@ def test_strict_stop_is_an_error_message_not_a_traceback(spark, messy_dir, capsy
     assert "stopped: block " in capsys.readouterr().err
 
 
+def test_impossible_range_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["tx_count", "anywhere", "--first-block", "9", "--last-block", "3"])
+    assert "ends before it starts" in capsys.readouterr().err
+
+
 def test_live_needs_a_url(monkeypatch, capsys):
     monkeypatch.delenv(cli.NODE_URL_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="2"):

@@ -51,7 +51,8 @@ def test_outcome_of_the_last_block_changes_no_prediction(spark, tmp_path, job):
         chain = Chain()
         for number in range(10):
             gas, price = (last_gas, last_price) if number == 9 else (30_000 + 100 * number, (5 + number % 3) * GWEI)
-            chain.block(number, AUTUMN + 12 * number, [transaction(number, A, B, 0, price)])
+            repeated_hash = [transaction(9, A, address(50))] if number == 0 else []
+            chain.block(number, AUTUMN + 12 * number, [transaction(number, A, B, 0, price), *repeated_hash])
             chain.receipt(number, gas)
         rows = job(spark, chain.write(tmp_path))
         return rows.select("block_number", rows.columns[-1]).toArrow()
@@ -128,6 +129,16 @@ def test_single_transaction_leaves_nothing_to_learn(spark, tmp_path, job, wanted
     assert as_tuples(job(spark, chain.write(tmp_path))) == wanted
 
 
+@pytest.mark.parametrize("n_blocks", [2, 3, 4])
+def test_forecast_copes_with_a_few_blocks_of_one_instant(spark, tmp_path, n_blocks):
+    chain = Chain()
+    for number in range(n_blocks):
+        chain.block(number, AUTUMN, [transaction(number, A, B, 0, (number + 1) * GWEI)])
+        chain.receipt(number)
+    prices = [row.predicted_price for row in plans.gas_price_forecast(spark, chain.write(tmp_path)).collect()]
+    assert len(prices) == n_blocks - 1 and all(0 < price < 1e-8 for price in prices)
+
+
 def test_forecasts_stay_finite_on_free_and_erratic_blocks(spark, messy_dir):
     prices = [row.predicted_price for row in plans.gas_price_forecast(spark, messy_dir).collect()]
     assert prices and all(math.isfinite(price) and price >= 0 for price in prices)

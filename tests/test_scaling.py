@@ -52,9 +52,14 @@ def test_baseline_forgets_blocks_beyond_its_history(spark, samples):
     assert_same_rows(plans.activity_spikes(spark, data_dir), expected("activity_spikes", data_dir))
 
 
-def test_ranking_stays_in_the_jvm_and_decodes_transactions_once(spark, messy_dir, conf):
+@pytest.mark.parametrize("giant_blocks", [False, True])
+def test_ranking_stays_in_the_jvm_and_decodes_transactions_once(spark, messy_dir, conf, monkeypatch, giant_blocks):
     conf(NO_BROADCAST)
+    if giant_blocks:
+        monkeypatch.setattr(versions, "MAX_ORDINARY_LOGS", 10)
+    assert_same_rows(Ledger.open(spark, messy_dir).enriched, expected("enriched_transactions", messy_dir))
     plan = executed_plan(plans.top_tx_by_value(spark, messy_dir))
+    assert ("Union" in plan) is giant_blocks
     assert "TakeOrderedAndProject" in plan
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert len(re.findall(r"FileScan parquet \[tx_hash#\d+,gas_used", plan)) == 1
@@ -105,4 +110,4 @@ def test_transaction_with_a_third_of_all_transfers_is_split(spark, conf):
 
     transactions = keyed("id", "1d as value", "1d as gas_price", "1L as gas_used", "1d as gas_fee")
     transfers = keyed("if(id % 3 = 0, 0, id)", "1.00 as value_usdt")
-    assert "skew=true" in executed_plan(enrich.with_transfers(transactions, transfers))
+    assert "skew=true" in executed_plan(enrich.enriched(transactions, transfers))
