@@ -19,15 +19,16 @@ def coin_amount(text: str, decimals: int) -> Column:
     return F.concat(amount_digits(text), F.lit(f"e-{decimals}")).cast("double")
 
 
-def token_amount(units: str, decimals: str | int) -> Column:
-    """The integer `units` divided by 10^decimals and rounded half-even to two places.
+def token_amount(digits: str, decimals: str | int) -> Column:
+    """The integer with the decimal text `digits`, divided by 10^decimals and rounded half-even to two places.
 
     Null if `decimals` is null or outside 0 to 38, or if the result does not fit. Parsing rounds
-    half-up, so an amount exactly halfway above an even cent is first lowered by one unit.
+    half-up, so an amount exactly halfway above an even cent is first cut off after that cent.
     """
-    half_cent = f"cast('5' || repeat('0', {decimals} - 3) as decimal(38, 0))"
-    is_even_tie = f"{decimals} >= 3 and {units} % (4 * {half_cent}) = {half_cent}"
-    scientific = f"string({units} - if({is_even_tie}, 1, 0)) || 'e-' || {decimals}"
+    is_halfway = f"{decimals} >= 3 and endswith({digits}, '5' || repeat('0', {decimals} - 3))"
+    cent_is_even = f"substr('0' || {digits}, 1 - {decimals}, 1) in ('0', '2', '4', '6', '8')"
+    whole_cents = f"'0' || substr({digits}, 1, length({digits}) + 2 - {decimals})"
+    scientific = f"if({is_halfway} and {cent_is_even}, {whole_cents} || 'e-2', {digits} || 'e-' || {decimals})"
     return F.expr(f"if({decimals} between 0 and 38, try_cast({scientific} as {TOKEN_AMOUNT}), null)")
 
 

@@ -50,9 +50,10 @@ def amount_digits(text: str) -> Column:
     `conv` stops at 64 bits, so long quantities are converted in two halves.
     """
     padded = f"'{'0' * 32}' || substr({text}, 3)"
-    high, low = (f"cast(conv('0' || substr({padded}, {start}, 16), 16, 10) as decimal(20, 0))" for start in (-32, -16))
-    short, long = f"conv('0' || substr({text}, 3), 16, 10)", f"string(try_add(try_multiply({high}, {2**64}), {low}))"
-    return F.expr(f"if(octet_length({text}) <= 18, {short}, {long})")
+    high, low = (f"conv(substr({padded}, {start}, 16), 16, 10)" for start in (-32, -16))
+    both = f"try_add(try_multiply(cast({high} as decimal(20, 0)), {2**64}), cast({low} as decimal(20, 0)))"
+    fits_64_bits = f"octet_length({text}) <= 18 or substr({padded}, -32, 16) = '{'0' * 16}'"
+    return F.expr(f"if({fits_64_bits}, {low}, string({both}))")
 
 
 def hash_bytes(text: str) -> Column:

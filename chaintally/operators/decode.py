@@ -105,10 +105,10 @@ def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
         "from_address": topic_address("get(topics, 1)"),
         "to_address": topic_address("get(topics, 2)"),
         "transaction_hash": bare_hash("tx_hash"),
-        "raw_amount": amount_digits("payload").cast("decimal(38, 0)"),
+        "amount_digits": amount_digits("payload"),
     }
     fields_ok = is_hash("tx_hash") & is_hash("get(topics, 1)") & is_hash("get(topics, 2)") & is_amount("payload")
-    scaled = {} if token_decimals is None else {"value_usdt": token_amount("raw_amount", token_decimals)}
+    scaled = {} if token_decimals is None else {"value_usdt": token_amount("amount_digits", token_decimals)}
     too_large = "value_usdt is null" if token_decimals in (0, 1) else "false"
     reason = F.expr(
         f"""case when not has_block then 'no_block'

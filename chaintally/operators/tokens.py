@@ -64,8 +64,8 @@ def scaled_transfers(checked: DataFrame, contracts: DataFrame) -> DataFrame:
             "from_address",
             "to_address",
             "transaction_hash",
-            "raw_amount",
-            token_amount("raw_amount", "token_decimals").alias("amount"),
+            F.col("amount_digits").cast("decimal(38, 0)").alias("raw_amount"),
+            token_amount("amount_digits", "token_decimals").alias("amount"),
         )
     )
 

@@ -58,8 +58,8 @@ def test_token_amounts_round_once_and_half_even(spark):
         ties = [odd * half + offset for odd in (1, 3, 5, 7) for offset in (-1, 0, 1)]
         others = [0, 10**36 - 1, 10**36, 10**38 - 1]
         others += [chance.randrange(10 ** chance.randrange(1, 39)) for _ in range(20)]
-        cases += [(Decimal(units), decimals) for units in ties + others]
-    rows = spark.createDataFrame(cases, "units decimal(38, 0), decimals int")
+        cases += [(str(units), decimals) for units in ties + others]
+    rows = spark.createDataFrame(cases, "units string, decimals int")
     for units, decimals, amount in rows.select("*", token_amount("units", "decimals")).collect():
         cents = round(Fraction(int(units) * 100, 10**decimals)) if decimals in range(39) else 10**38
         assert amount == (Decimal(f"{cents}e-2") if cents < 10**38 else None), (units, decimals)
