@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import TOKEN_AMOUNT
+from chaintally.operators.joins import splittable
 from chaintally.settings import ZERO_ADDRESS
 
 
@@ -32,17 +33,17 @@ def coin_flows(transactions: DataFrame) -> DataFrame:
 
 def token_flows(token_rows: DataFrame) -> DataFrame:
     """The transfers that pay the token. `amount` is a double; `token_amount` keeps it exact for comparisons."""
-    return _real_payments(
-        token_rows.selectExpr(
-            "'usdt' as asset",
-            "log_from_address as from_address",
-            "log_to_address as to_address",
-            "unix_timestamp as time",
-            "transaction_hash",
-            "double(log_value_usdt) as amount",
-            "log_value_usdt as token_amount",
-        )
+    transfers = token_rows.selectExpr(
+        "'usdt' as asset",
+        "log_from_address as from_address",
+        "log_to_address as to_address",
+        "unix_timestamp as time",
+        "transaction_hash",
+        "double(log_value_usdt) as amount",
+        "log_value_usdt as token_amount",
     )
+    # Nearly all transfers pass this filter. Pushed down, it would only decode each amount several times over.
+    return _real_payments(splittable(transfers))
 
 
 def payment_flows(transactions: DataFrame, token_rows: DataFrame) -> DataFrame:
