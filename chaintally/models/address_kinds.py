@@ -1,4 +1,4 @@
-"""Learn from analysts' labels what kind of account an address is, judging only by its behaviour."""
+"""Learn from analysts' labels what kind of account an address is, from its behaviour alone."""
 
 from __future__ import annotations
 

@@ -92,7 +92,7 @@ def arrival_delays(
 def range_verdicts(
     blocks: DataFrame, rejected: DataFrame, transactions: DataFrame, transfers: DataFrame, range_blocks: int
 ) -> DataFrame:
-    """Judge each range of `range_blocks` numbers: `done` with its row counts, or `failed` with its first bad record.
+    """Each range of `range_blocks` numbers as `done`, with its row counts, or `failed`, with its first bad record.
 
     Invalid blocks and transactions are named before invalid logs, which are often only their consequence.
     """

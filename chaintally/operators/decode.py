@@ -43,7 +43,7 @@ class InvalidRecordError(ValueError):
 
 
 def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Decode each transaction of the current `blocks`, join it to its current receipt and judge it.
+    """Decode each transaction of the current `blocks`, join it to its current receipt and validate it.
 
     Fields are checked and decoded before the join, so a query shuffles only the typed columns that it uses.
     A damaged block without transactions gives one row with a null `position`.
@@ -95,7 +95,7 @@ def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Setting
 
 
 def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
-    """Judge and decode current transfer logs that carry `has_block` and `block_time`.
+    """Validate and decode current transfer logs that carry `has_block` and `block_time`.
 
     With `token_decimals` the rows also get `value_usdt`. With fewer than two decimals an amount can be too
     large for that column, which makes it a bad field.
@@ -115,8 +115,8 @@ def check_logs(logs: DataFrame, token_decimals: int | None = None) -> DataFrame:
                  when timestamp is null then 'bad_block_time'
                  when not fields_ok or {too_large} then 'bad_field' end"""
     )
-    judged = logs.withColumns(decoded | {"fields_ok": fields_ok}).withColumns(scaled).withColumn("reason", reason)
-    return judged.selectExpr(
+    checked = logs.withColumns(decoded | {"fields_ok": fields_ok}).withColumns(scaled).withColumn("reason", reason)
+    return checked.selectExpr(
         "block_number",
         "lower(contract_address) as contract_address",
         *decoded,

@@ -105,14 +105,14 @@ def strict_range_ingest(
     """Ingest history in all-or-nothing ranges, and return the status of every range.
 
     A range with an invalid record publishes nothing and names that record; the others go ahead. All
-    ranges are judged in one pass and then published `parts_per_commit` folders at a time, each time with
+    ranges are checked in one pass and then published `parts_per_commit` folders at a time, each time with
     transactions, transfers and statuses in a single commit. A later run neither decodes nor writes the
     ranges that are done, and tries the others again. So do not select blocks that are still arriving.
     """
     _require_whole_ranges(range_blocks, settings)
     store, raw = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
-    if store.progress.get("range_blocks", range_blocks) != range_blocks:
-        raise ValueError(f"{store.root} was ingested in ranges of {store.progress['range_blocks']} blocks")
+    if ("transactions" in store or "token_transfers" in store) and store.progress.get("range_blocks") != range_blocks:
+        raise ValueError(f"{store.root} holds tables that were not ingested in ranges of {range_blocks} blocks")
     statuses = Table("range_status", "first_block", settings.part_blocks)
     in_range = bucket_start("block_number", range_blocks) == F.col("first_block")
 
@@ -133,8 +133,8 @@ def strict_range_ingest(
     for start in range(0, max(len(open_parts), 1), parts_per_commit):
         parts = open_parts[start : start + parts_per_commit]
         span = statuses.span_of(parts)
-        judged = span.select(verdicts, "first_block")
-        sound = judged.where("status = 'done'").select("first_block")
+        decided = span.select(verdicts, "first_block")
+        sound = decided.where("status = 'done'").select("first_block")
         additions = [
             Change(
                 Table.by_block(name, settings.part_blocks),
@@ -143,7 +143,7 @@ def strict_range_ingest(
             )
             for name, rows in tables.items()
         ]
-        outcomes = store.upsert(statuses, judged, judged.select("first_block"), parts)
+        outcomes = store.upsert(statuses, decided, decided.select("first_block"), parts)
         store.commit(*additions, outcomes, range_blocks=range_blocks)
     return store.read_blocks(statuses.name, settings.blocks)
 

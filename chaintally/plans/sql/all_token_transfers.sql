@@ -2,7 +2,7 @@
 WITH cut AS (
     SELECT *, CASE WHEN token_decimals BETWEEN 0 AND 38 THEN lpad(units::VARCHAR, 38, '0') || '00' END AS digits,
            try_cast(digits[:40 - token_decimals] AS HUGEINT) AS whole, rtrim(digits[41 - token_decimals:], '0') AS rest
-    FROM judged_logs JOIN token_contracts USING (contract_address)
+    FROM checked_logs JOIN token_contracts USING (contract_address)
     WHERE reason IS NULL
 ), rounded AS (
     SELECT *, '00' || (whole + (rest > '5' OR (rest = '5' AND whole % 2 = 1))::INT) AS cents FROM cut

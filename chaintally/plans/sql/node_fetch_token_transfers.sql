@@ -1,6 +1,6 @@
 -- The token's valid transfers in the node's replies.
 WITH answers AS (
-    SELECT block_number, body FROM judged_calls
+    SELECT block_number, body FROM checked_calls
     WHERE outcome = 'ok' AND rpc_method = 'eth_getLogs'
     QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY request_id DESC) = 1
 ), logs AS (

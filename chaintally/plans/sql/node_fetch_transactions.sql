@@ -7,7 +7,7 @@ WITH elements AS (
     SELECT lower(body ->> '$.result.transactionHash') AS tx_hash, body ->> '$.result.gasUsed' AS gas,
            CASE WHEN regexp_full_match(lower(gas), '0x0*[0-9a-f]{0,8}')
                 THEN ('0x0' || ltrim(gas[3:], '0'))::BIGINT END AS gas_used
-    FROM judged_calls
+    FROM checked_calls
     WHERE outcome = 'ok' AND rpc_method = 'eth_getTransactionReceipt'
     QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY request_id DESC) = 1
 ), amounts AS (

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -168,12 +168,11 @@ class Store:
             added = [(0, folder)]
         else:
             # A rebalance, unlike a repartition, spreads a part that holds most of the rows over many tasks.
-            written = Observation()
             rows = change.rows.withColumn("part", table.part()).hint("rebalance", "part")
-            rows = rows.observe(written, F.collect_set("part").alias("parts"))
             order = [F.expr(column) for column in ("part", table.cluster_by, table.key) if column]
             rows.sortWithinPartitions(*order).write.save(partitionBy="part", **target)
-            added = [(part, f"{folder}/part={part}") for part in written.get["parts"]]
+            written = [name for name in files.subfolders(self.spark, target["path"]) if name.startswith("part=")]
+            added = [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in written]
         return {"layout": asdict(table), "schema": change.rows.schema.jsonValue(), "folders": sorted(kept + added)}
 
     def _folders_kept_by(self, change: Change) -> list[tuple[int, str]]:

@@ -33,7 +33,7 @@ def follow_latest_report(
         fetches = store.merged(_BLOCKS, batch.of("block"))
         head = versions.chain_head(fetches)
         onward = BlockRange() if head is None else BlockRange(BlockRange.ending_at(head, window_blocks).first)
-        current = versions.latest_per_block(fetches.where(onward.condition()))
+        current = versions.latest_per_block(onward.select(fetches))
 
         hashes = current.selectExpr("explode(txs.tx_hash) as text").selectExpr("lower(text) as tx_hash").distinct()
         answered = batch.of("receipt").drop("home")
@@ -42,7 +42,7 @@ def follow_latest_report(
 
         changed_logs = batch.of("log").select(*records.LOG_KEY)
         held_logs = store.merged(_LOGS, records.arrived_logs(batch, settings), drop=changed_logs)
-        held_logs = held_logs.where(onward.condition())
+        held_logs = onward.select(held_logs)
 
         window = GivenRecords(current, held_receipts, versions.on_current_chain(held_logs, current))
         report = reporting.all_results(Ledger(window, settings).views(), watchlist, settings)

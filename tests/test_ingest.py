@@ -113,6 +113,12 @@ def test_strict_ranges_refuse_to_cut_a_range(spark, worked_dir):
         plans.strict_range_ingest(spark, worked_dir, settings=Settings(BlockRange(100, 104)))
 
 
+def test_strict_ranges_refuse_to_add_to_a_plain_ingest(spark, worked_dir, tmp_path):
+    plans.ingest_transactions(spark, worked_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="not ingested in ranges"):
+        plans.strict_range_ingest(spark, worked_dir, str(tmp_path))
+
+
 def test_each_increment_gives_the_table_of_the_rows_so_far(spark, messy_dir, tmp_path):
     raw, out_dir = RawFolder(spark, messy_dir), str(tmp_path / "out")
     blocks = sorted(row["fetched_at"] for row in chains.messy_chain().tables["chain_blocks"])
