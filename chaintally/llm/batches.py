@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -10,6 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 TEXT_BYTES_PER_BATCH = 4 * 2**20
 
@@ -60,6 +63,26 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tup
         yield key, (rows for _, rows in group)
 
 
+def map_groups(rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str, order: Sequence[str] = ()) -> DataFrame:
+    """Bring equal `keys` together, sorted by `order`, and stream each partition through `function`.
+
+    Unlike with `applyInArrow`, a group need not fit in memory. Small results are joined into larger batches.
+    """
+
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
+        for batch in function(batches):
+            waiting.append(batch)
+            n_bytes += batch.get_total_buffer_size()
+            if n_bytes > TEXT_BYTES_PER_BATCH or len(waiting) == 1024:
+                yield pa.concat_batches(waiting)
+                waiting, n_bytes = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(joined, schema)
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive parts of the given lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
