@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.llm.jaccard import similar_documents
+from chaintally.llm.language_model import fit_kneser_ney, score_texts
+from chaintally.llm.line_dedup import dedup_lines
 from chaintally.llm.mixing import plan_copies
 from chaintally.llm.packing import Limits, pack_examples
 from chaintally.llm.quality import fit_quality_model, judge_quality
 from chaintally.llm.secret_scan import SHAPES, scan_secrets
+from chaintally.llm.substring_dedup import remove_repeats
 from chaintally.llm.top_k import quantize, top_k_search
 from chaintally.llm.url_filter import UrlRule, fit_url_model, judge_urls
 
@@ -61,6 +65,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that stand, exactly or nearly, at an earlier place in the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed checks and the rules learned from `labels` keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -69,6 +78,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) as n_removed",
+        "cast(size(spans) as long) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.9 between sets of 3-word shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"), n_words=3, threshold=0.9)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model. A seventh, chosen by id, is `held_out` of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(cast(cast(doc_id as string) as binary)) % 7 <=> 2")
+    model = fit_kneser_ney(docs.where(~held_out))
+    scores = score_texts(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the 5 others with the highest quantized inner product."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
