@@ -16,15 +16,11 @@ from chaintally.sources.raw import RawFolder, RawTables
 
 
 class Records(Protocol):
-    """The current, still undecoded records of a chain, from whatever source.
-
-    `bounded_blocks` is true only if it is certain that no block has an extraordinary number of logs.
-    """
+    """The current, still undecoded records of a chain, from whatever source. Receipts carry a `hash_key`."""
 
     blocks: DataFrame
     receipts: DataFrame
     transfer_logs: DataFrame
-    bounded_blocks: bool
 
 
 @dataclass
@@ -65,10 +61,6 @@ class CollectedRecords:
     def transfer_logs(self) -> DataFrame:
         return self._current_logs(self.log_fetches.where(versions.is_token_transfer(self.settings)))
 
-    @cached_property
-    def bounded_blocks(self) -> bool:
-        return versions.blocks_are_bounded(self.settings.blocks.select(self.log_fetches))
-
     @cached_property
     def known_token_logs(self) -> DataFrame:
         """Like `transfer_logs`, for every token in `token_contracts`."""
@@ -90,7 +82,6 @@ class GivenRecords:
     blocks: DataFrame
     receipts: DataFrame
     transfer_logs: DataFrame
-    bounded_blocks: bool = False
 
 
 @dataclass
@@ -134,8 +125,7 @@ class Ledger:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        sides, bounded = self._side_by_side(lambda: self.both_sides, lambda: self.records.bounded_blocks)
-        return enrich.enriched(*sides, self.settings, bounded=bounded)
+        return enrich.enriched(*self.both_sides, self.settings)
 
     @cached_property
     def token_rows(self) -> DataFrame:

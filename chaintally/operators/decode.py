@@ -61,16 +61,15 @@ def check_transactions(blocks: DataFrame, receipts: DataFrame, settings: Setting
     elements = elements.withColumns(
         {
             "fields_ok": fields_ok,
-            "hash_key": hash_bytes("tx.tx_hash"),
+            # Malformed hashes get keys that match no receipt but spread over all tasks.
+            "hash_key": F.coalesce(hash_bytes("tx.tx_hash"), F.expr("binary(concat_ws(':', block_number, position))")),
             "from_address": F.expr("lower(tx.from_address)"),
             "to_address": F.expr("lower(tx.to_address)"),
             "value": coin_amount("tx.value_wei", settings.native_decimals),
             "gas_price": coin_amount("tx.gas_price", settings.native_decimals),
         }
     )
-    outcomes = receipts.withColumns(
-        {"hash_key": hash_bytes("tx_hash"), "gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)}
-    )
+    outcomes = receipts.withColumns({"gas_units": small_quantity("gas_used"), "has_receipt": F.lit(True)})
     valid = "timestamp is not null and fields_ok and gas_units is not null"
     return elements.join(outcomes, "hash_key", "left").selectExpr(
         "block_number",

@@ -1,8 +1,7 @@
 """Join transactions to their token transfers.
 
 One transaction could hold any share of all transfers, and adaptive execution cannot split a hot key on
-the right of a left join. So transfers are left-joined only after they are aggregated, or when a limit
-on their number per transaction has been checked.
+the right of a left join. So transfers are left-joined only after they are aggregated.
 """
 
 from __future__ import annotations
@@ -53,16 +52,12 @@ def _joined(transactions: DataFrame, transfers: DataFrame, how: str, settings: S
     return _presented(pairs, settings, *(f"log_{name}" for name in _TRANSFER_SIDE))
 
 
-def enriched(
-    transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS, *, bounded: bool = False
-) -> DataFrame:
+def enriched(transactions: DataFrame, transfers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per transfer of a transaction, or one row if it has none.
 
-    Pass `bounded` if no transaction has more transfers than a task can take. Otherwise the rows come from
-    an inner and an anti join, which costs about a quarter more but can be split on either side.
+    This left join is made of an inner and an anti join, which share one shuffle of the transactions and
+    can both be split.
     """
-    if bounded:
-        return _joined(transactions, transfers, "left", settings)
     unmatched = without_transfers(transactions, transfers, settings)
     return with_transfers(transactions, transfers, settings).unionByName(unmatched, allowMissingColumns=True)
 

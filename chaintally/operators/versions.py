@@ -1,7 +1,7 @@
 """Reduce repeated fetches to the current version of each block, receipt and log.
 
-The current version is the one fetched last, even if it is damaged. All reductions are aggregations,
-so the copies of a record shrink to one per task before they are shuffled.
+The current version is the one fetched last, even if it is damaged. Blocks and receipts are aggregated,
+so their copies shrink to one per task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.hextext import small_quantity
+from chaintally.functions.hextext import hash_bytes, small_quantity
 from chaintally.operators.joins import prefilter, splittable
 from chaintally.settings import Settings
 
 LOG_FIELDS = ("block_number", "log_index", "contract_address", "tx_hash", "topics", "payload")
 
-MAX_ORDINARY_LOGS = 50_000
-
 _RUN_BITS = 4
 
 # As the first field of a struct this makes `min` pick the latest fetch, and later fields break ties.
@@ -74,15 +72,25 @@ def receipt_versions(receipts: DataFrame, *fields: str) -> DataFrame:
     return receipts.selectExpr(f"{version} as version", "lower(tx_hash) as tx_hash")
 
 
-def latest_receipts(receipts: DataFrame, fields: tuple[str, ...] = ("gas_used", "tx_status")) -> DataFrame:
-    """The undecoded `fields` of the current receipt of each lower-cased `tx_hash`."""
-    winners = receipt_versions(receipts, *fields).groupBy("tx_hash").agg(F.expr("min(version) as version"))
-    return winners.selectExpr("tx_hash", *(f"version.{field}" for field in fields))
+def with_hash_key(receipts: DataFrame) -> DataFrame:
+    """The receipts with a well-formed `tx_hash`, with its bytes as `hash_key`. Transactions find them by that."""
+    return receipts.withColumn("hash_key", hash_bytes("tx_hash")).where("hash_key is not null")
+
+
+def latest_receipts(receipts: DataFrame) -> DataFrame:
+    """The undecoded gas and status of each `hash_key`. The join with transactions reuses this one shuffle."""
+    return _winners(with_hash_key(receipt_versions(receipts, "gas_used", "tx_status")), "hash_key")
+
+
+def _winners(fetches: DataFrame, key: str) -> DataFrame:
+    winners = fetches.groupBy(key).agg(F.expr("min(version) as version"))
+    return winners.selectExpr(key, "version.*").drop("age", "spelling")
 
 
 def typed_receipts(receipts: DataFrame) -> DataFrame:
-    """The current receipts with gas and status decoded; whatever is damaged becomes null."""
-    return latest_receipts(receipts, ("block_number", "gas_used", "tx_status", "fetched_at")).select(
+    """The current receipt of each lower-cased hash, with gas and status decoded; whatever is damaged becomes null."""
+    fetches = receipt_versions(receipts, "block_number", "gas_used", "tx_status", "fetched_at")
+    return _winners(fetches, "tx_hash").select(
         "tx_hash",
         "block_number",
         small_quantity("gas_used").alias("gas_used"),
@@ -101,20 +109,12 @@ def is_token_transfer(settings: Settings) -> Column:
     return (F.expr("lower(contract_address)") == settings.token_contract.lower()) & has_transfer_topic(settings)
 
 
-def blocks_are_bounded(logs: DataFrame) -> bool:
-    """Whether no block, and so no transaction, can have more than `MAX_ORDINARY_LOGS` current logs.
-
-    A block has one current log per `log_index`, so Parquet's column statistics usually settle this.
-    """
-    return logs.where(f"log_index < 0 or log_index >= {MAX_ORDINARY_LOGS}").count() == 0
-
-
 def latest_logs(candidates: DataFrame, all_fetches: DataFrame) -> DataFrame:
     """Those of the raw logs `candidates` that nothing in `all_fetches` supersedes, once each and undecoded.
 
     A later fetch supersedes a log even if it names another contract, event or block, so every fetch
     has a say. But only its key and time are read, and those shrink before the shuffle to one row per
-    run of neighbouring logs, which holds the last fetch of each.
+    run of neighbouring logs, which holds the last fetch of each. Copies are dropped within the join's partitions.
     """
     place = (f"shiftright(log_index, {_RUN_BITS}) as run", f"int(log_index & {2**_RUN_BITS - 1}) as slot", "fetched_at")
     slots = ", ".join(f"max(if(slot = {number}, fetched_at, null))" for number in range(2**_RUN_BITS))
@@ -128,8 +128,8 @@ def latest_logs(candidates: DataFrame, all_fetches: DataFrame) -> DataFrame:
         """log.block_hash = rival.block_hash and log.run = rival.run
            and (last_fetches[slot] > fetched_at or last_fetches[slot] = fetched_at and rival_spelling < spelling)"""
     )
-    current = logs.distinct().alias("log").join(rivals.alias("rival"), superseded, "left_anti")
-    return current.selectExpr("block_hash", *LOG_FIELDS)
+    current = logs.alias("log").join(rivals.alias("rival"), superseded, "left_anti")
+    return current.distinct().selectExpr("block_hash", *LOG_FIELDS)
 
 
 def on_current_chain(logs: DataFrame, headers: DataFrame) -> DataFrame:

@@ -74,7 +74,6 @@ class LiveRecords:
     batch: Batch
     settings: Settings
     changes: list[Change] = field(default_factory=list)
-    bounded_blocks: bool = False
 
     def _kept(self, table: Table, rows: DataFrame) -> DataFrame:
         self.changes.append(Change(table, rows, self.batch.parts))
@@ -90,7 +89,7 @@ class LiveRecords:
     def receipts(self) -> DataFrame:
         table, arrived = Table("held_receipts", "home"), self.batch.of("receipt")
         held = self.store.merged(table, arrived, self.batch.parts, drop=arrived.select("home", "tx_hash"))
-        return splittable(self._kept(table, held).drop("home").distinct())
+        return versions.with_hash_key(splittable(self._kept(table, held).drop("home").distinct()))
 
     @cached_property
     def transfer_logs(self) -> DataFrame:

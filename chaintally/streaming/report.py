@@ -44,7 +44,8 @@ def follow_latest_report(
         held_logs = store.merged(_LOGS, records.arrived_logs(batch, settings), drop=changed_logs)
         held_logs = onward.select(held_logs)
 
-        window = GivenRecords(current, held_receipts, versions.on_current_chain(held_logs, current))
+        current_logs = versions.on_current_chain(held_logs, current)
+        window = GivenRecords(current, versions.with_hash_key(held_receipts), current_logs)
         report = reporting.all_results(Ledger(window, settings).views(), watchlist, settings)
         held = [Change(_BLOCKS, current), Change(_RECEIPTS, held_receipts), Change(_LOGS, held_logs)]
         return held + [Change(Table(name), result) for name, result in report.items()]

@@ -52,17 +52,26 @@ def test_baseline_forgets_blocks_beyond_its_history(spark, samples):
     assert_same_rows(plans.activity_spikes(spark, data_dir), expected("activity_spikes", data_dir))
 
 
-@pytest.mark.parametrize("giant_blocks", [False, True])
-def test_ranking_stays_in_the_jvm_and_decodes_transactions_once(spark, messy_dir, conf, monkeypatch, giant_blocks):
+def test_ranking_stays_in_the_jvm_and_shuffles_receipts_once(spark, messy_dir, conf):
     conf(NO_BROADCAST)
-    if giant_blocks:
-        monkeypatch.setattr(versions, "MAX_ORDINARY_LOGS", 10)
     assert_same_rows(Ledger.open(spark, messy_dir).enriched, expected("enriched_transactions", messy_dir))
     plan = executed_plan(plans.top_tx_by_value(spark, messy_dir))
-    assert ("Union" in plan) is giant_blocks
     assert "TakeOrderedAndProject" in plan
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert len(re.findall(r"FileScan parquet \[tx_hash#\d+,gas_used", plan)) == 1
+    # One shuffle of the transactions and one of the receipts.
+    assert len(re.findall(r"- Exchange hashpartitioning\((?:hash_key|tx_hash)", plan)) == 2
+
+
+def test_building_an_analysis_starts_no_job(spark, messy_dir):
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=None)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    before = last_job()
+    plans.tx_count(spark, messy_dir)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert last_job() == before
 
 
 def test_block_range_reaches_the_scan(spark, messy_dir, conf):
