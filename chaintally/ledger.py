@@ -66,6 +66,13 @@ class CollectedRecords:
         """Like `transfer_logs`, for every token in `token_contracts`."""
         return self._current_logs(tokens.of_known_tokens(self.log_fetches, self.raw["token_contracts"], self.settings))
 
+    def known_token_transfers(self) -> DataFrame:
+        """The valid ones of `known_token_logs`, decoded and scaled. In strict mode an invalid one raises."""
+        checked = decode.check_logs(self.known_token_logs)
+        if self.settings.strict:
+            decode.raise_if_any(decode.rejected_logs(checked))
+        return tokens.scaled_transfers(checked, self.raw["token_contracts"])
+
     def _current_logs(self, candidates: DataFrame) -> DataFrame:
         """Those of `candidates`, some of `log_fetches`, that are in range, current and not of a replaced block."""
         rivals = self.log_fetches
@@ -90,6 +97,8 @@ class Ledger:
 
     With `pinned`, each side is validated once into the shared folder when it is first used. That suits
     jobs that run several actions on it, such as writing a table and its quarantine.
+
+    With `settings.strict`, the first use of a side raises `InvalidRecordError` if that side has an invalid record.
     """
 
     records: Records
@@ -112,10 +121,18 @@ class Ledger:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return decode.valid_transactions(self.checked_transactions)
+        return self.transactions_with()
+
+    def transactions_with(self, *extra_columns: str) -> DataFrame:
+        """`transactions` with further columns of `checked_transactions`."""
+        if self.settings.strict:
+            decode.raise_if_any(self.rejected_transactions())
+        return decode.valid_transactions(self.checked_transactions, *extra_columns)
 
     @cached_property
     def token_transfers(self) -> DataFrame:
+        if self.settings.strict:
+            decode.raise_if_any(self.rejected_logs())
         return decode.valid_transfers(self.checked_logs)
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.ledger import CollectedRecords, Ledger
-from chaintally.operators import activity, decode, enrich, flows, gas, profiles, tokens
+from chaintally.operators import activity, enrich, flows, gas, profiles, tokens
 from chaintally.settings import DEFAULTS, Settings
 
 
@@ -51,8 +51,7 @@ def gas_overpayments(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def receiver_gas_costs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all receivers by the gas spent on calling them, with the fees lost on failed transactions."""
-    checked = Ledger.open(spark, data_dir, settings).checked_transactions
-    return gas.receiver_costs(decode.valid_transactions(checked, "failed"))
+    return gas.receiver_costs(Ledger.open(spark, data_dir, settings).transactions_with("failed"))
 
 
 def address_profiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,6 +77,4 @@ def token_supply_changes(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def daily_token_volumes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare all known tokens day by day, by transfers, burns, distinct senders and volume."""
-    records = CollectedRecords.open(spark, data_dir, settings)
-    transfers = tokens.scaled_transfers(decode.check_logs(records.known_token_logs), records.raw["token_contracts"])
-    return tokens.daily_volumes(transfers, settings)
+    return tokens.daily_volumes(CollectedRecords.open(spark, data_dir, settings).known_token_transfers(), settings)

@@ -141,3 +141,15 @@ def test_each_increment_gives_the_table_of_the_rows_so_far(spark, messy_dir, tmp
     totals = plans.incremental_ingest(spark, messy_dir, out_dir, settings=SMALL_PARTS)
     assert_same_rows(totals, expected("incremental_ingest", messy_dir))
     assert Store(spark, out_dir).version == commits
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("tx_count", "receiver_gas_costs", "daily_token_volumes", "watchlist_hops"),
+        *("address_core", "approx_frequent_addresses", "gas_used_model", "token_report"),
+    ],
+)
+def test_strict_mode_holds_in_every_kind_of_job(spark, messy_dir, name):
+    with pytest.raises(InvalidRecordError):
+        getattr(plans, name)(spark, messy_dir, settings=Settings(strict=True))
