@@ -72,7 +72,7 @@ def arrival_delays(
 ) -> DataFrame:
     """Per local day of the block and raw table in `fetches`: how long after their block's time rows were fetched.
 
-    Every stored row counts whose block has a usable time in `headers`. Rows shrink to one per block and
+    Every row counts whose block has a usable time in `headers`. Rows shrink to one per block and
     second of arrival before they meet their block.
     """
     arrivals = union_all(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaintally.ledger import CollectedRecords, Ledger
 from chaintally.operators import audit, enrich
 from chaintally.settings import DEFAULTS, Settings
-from chaintally.sources.raw import FETCH_TABLES
+from chaintally.sources.raw import FETCH_KEYS
 
 
 def missing_block_ranges(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,5 +28,5 @@ def orphan_transfers(spark: SparkSession, data_dir: str, *, settings: Settings =
 def collection_delays(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per day how far the collector lags behind the chain, which says when a report can be called final."""
     records = CollectedRecords.open(spark, data_dir, settings)
-    fetches = {name: records.raw[name] for name in FETCH_TABLES}
+    fetches = {name: records.raw[name].dropDuplicates(key) for name, key in FETCH_KEYS.items()}
     return audit.arrival_delays(records.headers, fetches, settings=settings)

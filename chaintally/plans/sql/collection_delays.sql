@@ -1,8 +1,8 @@
 -- Whole seconds from a block's time to each fetch that belongs to it, per day and raw table.
 WITH fetches AS (
-    SELECT 'chain_blocks' AS raw_table, block_number, fetched_at FROM chain_blocks
-    UNION ALL SELECT 'tx_receipts', block_number, fetched_at FROM tx_receipts
-    UNION ALL SELECT 'event_logs', block_number, fetched_at FROM event_logs
+    SELECT 'chain_blocks' AS raw_table, block_number, fetched_at FROM (SELECT DISTINCT * FROM chain_blocks)
+    UNION ALL SELECT 'tx_receipts', block_number, fetched_at FROM (SELECT DISTINCT * FROM tx_receipts)
+    UNION ALL SELECT 'event_logs', block_number, fetched_at FROM (SELECT DISTINCT * FROM event_logs)
 )
 SELECT day, raw_table, count(*) AS n_fetches, count(*) FILTER (delay > 600) AS n_late,
        avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds

@@ -22,9 +22,17 @@ SCHEMAS = {
     "address_tags": "address string, address_kind string",
     "token_contracts": "contract_address string, symbol string, token_decimals int",
     "watchlist": "address string",
+    "exchange_wallets": "address string, exchange_name string",
+    "tx_reviews": "tx_hash string, verdict string",
 }
 
-FETCH_TABLES = ("chain_blocks", "tx_receipts", "event_logs")
+# The columns that identify one fetch. Rows that agree in them are copies.
+FETCH_KEYS = {
+    "chain_blocks": ["block_number", "fetched_at"],
+    "tx_receipts": ["tx_hash", "fetched_at"],
+    "event_logs": ["block_hash", "log_index", "fetched_at"],
+}
+FETCH_TABLES = tuple(FETCH_KEYS)
 
 # A line that is not JSON means a broken file, not a bad record: fail instead of reading it as nulls.
 READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
