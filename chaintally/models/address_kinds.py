@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model, with_vector
 from chaintally.operators.joins import splittable
+from chaintally.runtime import materialize
 from chaintally.sources.store import Store
 
-MAX_KINDS = 1000
-
 _OUT, _IN = "role in ('sent', 'token_sent')", "role in ('received', 'token_received')"
 
 # Aggregates over an address's dealings: one row per role and peer, with `n` events.
@@ -91,12 +90,11 @@ class KindClassifier:
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, training: DataFrame) -> KindClassifier:
-        """Learn from labelled `behaviour` rows. Each kind weighs the same in total, however rare it is."""
-        counts = dict(sorted(training.groupBy("label").count().take(MAX_KINDS + 1)))
+    def fit(cls, labelled: DataFrame, max_labelled: int) -> KindClassifier:
+        """Learn from up to `max_labelled` labelled `behaviour` rows. Each kind weighs the same, however rare it is."""
+        training = materialize(labelled.orderBy(F.xxhash64("address"), "address").limit(max_labelled))
+        counts = dict(sorted(training.groupBy("label").count().collect()))
         kinds = list(counts)
-        if len(kinds) > MAX_KINDS:
-            raise ValueError(f"the labels hold more than {MAX_KINDS} kinds; map them to a fixed set first")
         if len(kinds) < 2:
             return cls(kinds, None)
         # Whole-numbered weights add up exactly, so the order of tasks cannot tip a split.

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.rows import one_row_each
 from chaintally.operators.joins import splittable
+from chaintally.runtime import materialize
+
+# What a plain payment costs. It is the estimate when all train rows share their receipts with test rows.
+PAYMENT_GAS = 21_000
 
 _CALL_KIND = "case when to_address is null then 'creation' when value > 0 then 'payment' else 'call' end"
 
@@ -22,7 +26,16 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'").join(splittable(held_out), "transaction_hash", "left_anti")
 
 
-def fit(transactions: DataFrame) -> DataFrame:
+def fit(rows: DataFrame) -> DataFrame:
+    """The model of the `train` rows. It is empty only if there are none."""
+    model = materialize(_medians(training_rows(rows)))
+    if not model.isEmpty():
+        return model
+    prior = ("string(null) call_kind", "string(null) receiver", f"{PAYMENT_GAS}d median_gas", "0L n_examples")
+    return rows.where("split = 'train'").selectExpr(*prior).distinct()
+
+
+def _medians(transactions: DataFrame) -> DataFrame:
     """The `median_gas` per `call_kind` and `receiver`; a null stands for any receiver, or for any kind.
 
     Gas is first rounded to three digits. A median then rests on a few thousand distinct values at most,

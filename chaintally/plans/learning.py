@@ -32,7 +32,7 @@ def gas_used_model(
     store, transactions = Store(spark, out_dir), Ledger.open(spark, data_dir, settings).transactions
     rows = materialize(transactions.select("block_number", "transaction_hash", "to_address", "value", "gas_used"))
     rows = with_time_split(rows)
-    model = materialize(gas_used.fit(gas_used.training_rows(rows))) if retrain else store.read("gas_used_medians")
+    model = gas_used.fit(rows) if retrain else store.read("gas_used_medians")
     scored = gas_used.predict(model, rows)
     if retrain:
         errors = held_out_errors(scored, "gas_used", "predicted_gas", "baseline_gas")
@@ -67,13 +67,17 @@ def address_kind_classifier(
     out_dir: str | None = None,
     *,
     retrain: bool = True,
+    max_labelled: int = 500_000,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Learn from the labels in `address_tags` what kind of account an address is, and label every address."""
+    """Learn from the labels in `address_tags` what kind of account an address is, and label every address.
+
+    The forest is fitted on at most `max_labelled` train addresses, chosen by hash.
+    """
     store, ledger = Store(spark, out_dir), Ledger.open(spark, data_dir, settings)
     events = materialize(profiles.address_events(ledger.transactions, ledger.token_rows))
     rows = materialize(address_kinds.with_labels(address_kinds.behaviour(events), ledger.records.raw["address_tags"]))
-    model = KindClassifier.fit(rows.where("split = 'train'")) if retrain else KindClassifier.load(store)
+    model = KindClassifier.fit(rows.where("split = 'train'"), max_labelled) if retrain else KindClassifier.load(store)
     scored = model.predict(rows).select("address", "split", "label", "predicted_kind")
     if retrain:
         store.commit(Change(Table("kind_test_results"), address_kinds.results_per_kind(scored)), **model.save(store))

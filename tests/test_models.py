@@ -142,3 +142,12 @@ def test_forecast_copes_with_a_few_blocks_of_one_instant(spark, tmp_path, n_bloc
 def test_forecasts_stay_finite_on_free_and_erratic_blocks(spark, messy_dir):
     prices = [row.predicted_price for row in plans.gas_price_forecast(spark, messy_dir).collect()]
     assert prices and all(math.isfinite(price) and price >= 0 for price in prices)
+
+
+def test_gas_is_predicted_even_if_every_train_hash_is_also_a_test_hash(spark, tmp_path):
+    chain = Chain()
+    for number in (1, 2):
+        chain.block(number, AUTUMN + number, [transaction(1, A, B)])
+    chain.receipt(1, 99_000)
+    rows = trained_and_reloaded(plans.gas_used_model, spark, chain.write(tmp_path), tmp_path / "out")
+    assert list(rows.predicted_gas) == [21_000, 21_000]
