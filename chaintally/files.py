@@ -24,6 +24,26 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below `folder`."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is still unused."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

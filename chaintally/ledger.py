@@ -158,15 +158,8 @@ class Ledger:
 
     def views(self) -> dict[str, DataFrame]:
         """The five relations that reports and ad hoc SQL read. The two sides are joined now, once for all readers."""
-        enriched = materialize(self.enriched)
-        timed_blocks = enriched.selectExpr("block_number", "unix_timestamp as timestamp")
-        return {
-            "transactions": self.transactions,
-            "token_transfers": self.token_transfers,
-            "enriched": enriched,
-            "token_rows": enriched.where("log_value_usdt is not null"),
-            "block_times": analyses.block_times(timed_blocks, self.settings),
-        }
+        derived = views_of(materialize(self.enriched), self.settings)
+        return {"transactions": self.transactions, "token_transfers": self.token_transfers, **derived}
 
     def register_views(self) -> dict[str, DataFrame]:
         """Make `views` available to the session's SQL under their names, replacing earlier ones, and return them."""
@@ -190,3 +183,12 @@ class Ledger:
 
     def _side_by_side(self, *steps: Callable[[], Any]) -> list:
         return run_together(self.records.blocks.sparkSession, steps)
+
+
+def views_of(enriched: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """`enriched` and the two relations that follow from it, by view name."""
+    return {
+        "enriched": enriched,
+        "token_rows": enriched.where("log_value_usdt is not null"),
+        "block_times": analyses.block_times(enriched.selectExpr("block_number", "unix_timestamp timestamp"), settings),
+    }

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.ledger import Ledger
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sketches import active, frequent, quantiles, similar
-from chaintally.sources.store import Change, Store, Table
+from chaintally.sources.store import Store, Table
 
 
 def approx_active_addresses(
@@ -16,12 +18,14 @@ def approx_active_addresses(
     """Estimate each day's active addresses and those of the 30 days up to it.
 
     The daily sketches are stored as `daily_address_sketches`; `sketches.active.active_between` answers
-    any other span of days from them.
+    any other span of days from them. A run on a block range renews the whole parts of `live_part_blocks`
+    that the range touches, keeps all others, and returns the estimates of all stored days.
     """
-    store = Store(spark, out_dir)
+    store, table = Store(spark, out_dir), Table("daily_address_sketches", "first_block", settings.part_blocks)
+    settings = replace(settings, blocks=settings.blocks.widened(settings.live_part_blocks))
     sketches = active.daily_sketches(Ledger.open(spark, data_dir, settings).transactions, settings)
-    store.commit(Change(Table("daily_address_sketches"), sketches))
-    return active.trailing_estimates(store.read("daily_address_sketches"))
+    store.commit(store.replace_blocks(table, sketches, settings.blocks))
+    return active.trailing_estimates(store.read(table.name))
 
 
 def approx_gas_fee_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.ledger import CollectedRecords
 from chaintally.operators import versions
 from chaintally.operators.joins import prefilter
+from chaintally.runtime import materialize
 from chaintally.settings import DEFAULTS, BlockRange, Settings
 from chaintally.sources.raw import RawFolder
 from chaintally.sources.store import Change, Store, Table
@@ -37,15 +38,17 @@ def current_receipts(
 ) -> DataFrame:
     """Store the current receipt of each transaction, with gas and status decoded.
 
-    A block range selects by the block that the current receipt names. The table is replaced as a whole,
-    because a receipt can name another block, or none, each time it is fetched.
+    A block range selects by the block that the current receipt names. A receipt can name another block, or
+    none, each time it is fetched, so a range replaces stored rows by hash and keeps all others.
     """
+    store, table, blocks = Store(spark, out_dir), Table("current_receipts"), settings.blocks
     fetches = RawFolder(spark, data_dir, settings.file_format)["tx_receipts"]
-    if not settings.blocks.is_everything:
-        fetches = prefilter(fetches, "lower(tx_hash)", settings.blocks.select(fetches))
-    store = Store(spark, out_dir)
-    store.commit(Change(Table("current_receipts"), settings.blocks.select(versions.typed_receipts(fetches))))
-    return store.read("current_receipts")
+    if blocks.is_everything:
+        store.commit(Change(table, versions.typed_receipts(fetches)))
+    else:
+        receipts = materialize(versions.typed_receipts(prefilter(fetches, "lower(tx_hash)", blocks.select(fetches))))
+        store.commit(store.amend(table, receipts, receipts.select("tx_hash"), parts=[0]))
+    return blocks.select(store.read(table.name))
 
 
 def current_transfer_logs(

@@ -5,18 +5,23 @@ A report is published in one commit: after a stop and a rerun, readers find one
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chaintally.ledger import CollectedRecords, Ledger
-from chaintally.operators import analyses, enrich, reporting, versions
+from chaintally.ledger import CollectedRecords, Ledger, views_of
+from chaintally.operators import analyses, decode, enrich, reporting, versions
+from chaintally.operators.joins import splittable
 from chaintally.operators.reporting import Report
 from chaintally.plans.ingest import enforce_strictness
-from chaintally.runtime import materialize
+from chaintally.runtime import materialize, scratch_scope, union_all
 from chaintally.settings import DEFAULTS, BlockRange, Settings
+from chaintally.sources.export import export
 from chaintally.sources.raw import RawFolder
-from chaintally.sources.store import FORMAT_OPTIONS, Change, Store, Table
+from chaintally.sources.store import Change, Store, Table
 
 _VIEW_SUMMARY = """
     SELECT '{view}' AS view_name, count(*) AS n_rows, count(DISTINCT block_number) AS n_blocks,
@@ -56,39 +61,66 @@ def full_report(
     return publish_full_report(Store(spark, out_dir), ledger, everything.raw["watchlist"])
 
 
+@contextmanager
+def _history(
+    spark: SparkSession, data_dir: str, settings: Settings, join: Callable[..., DataFrame] = enrich.enriched
+) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
+    """The `join` of transactions and transfers, and the quarantine, stored as one table until the block is left."""
+    ledger = Ledger.open(spark, data_dir, settings)
+    transactions, logs = splittable(ledger.checked_transactions), splittable(ledger.checked_logs)
+    parts = {
+        "joined": join(decode.valid_transactions(transactions), decode.valid_transfers(logs), settings),
+        "rejected_transactions": decode.rejected_transactions(transactions),
+        "rejected_logs": decode.rejected_logs(logs),
+    }
+    with scratch_scope(spark):
+        stored = materialize(union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items()))
+        tables = {kind: stored.where(F.col("kind") == kind).selectExpr(*rows.columns) for kind, rows in parts.items()}
+        yield tables.pop("joined"), enforce_strictness(tables, settings)
+
+
+def _token_rows_and_other_fees(transactions: DataFrame, transfers: DataFrame, settings: Settings) -> DataFrame:
+    """The enriched rows, of which those without a transfer keep only their fee."""
+    rows = splittable(enrich.enriched(transactions, transfers, settings))
+    unused = [name for name in rows.columns if name != "tx_gas_fee_eth"]
+    return rows.withColumns({name: F.expr(f"if(log_value_usdt is null, null, {name})") for name in unused})
+
+
 def general_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the eleven general analyses of the whole history, and return a preview of each."""
-    ledger = Ledger.open(spark, data_dir, settings, pinned=True)
-    quarantine = enforce_strictness(ledger.quarantine(), settings)
-    views = ledger.register_views()
-    report = reporting.transaction_results(views["enriched"], _watchlist(spark, data_dir, settings), settings)
-    report |= reporting.block_results(views["block_times"], settings)
-    return reporting.preview(_publish(Store(spark, out_dir), report, quarantine))
+    """Store the eleven general analyses of the whole history, register `block_times`, and return a preview of each."""
+    store = Store(spark, out_dir)
+    with _history(spark, data_dir, settings) as (enriched, quarantine):
+        report = reporting.transaction_results(enriched, _watchlist(spark, data_dir, settings), settings)
+        report |= reporting.block_results(views_of(enriched, settings)["block_times"], settings)
+        published = _publish(store, report, quarantine)
+    published["block_intervals"].createOrReplaceTempView("block_times")
+    return reporting.preview(published)
 
 
 def token_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the seven token analyses of the whole history, and return a preview of each."""
-    ledger = Ledger.open(spark, data_dir, settings, pinned=True)
-    quarantine = enforce_strictness(ledger.quarantine(), settings)
-    views = ledger.register_views()
-    report = reporting.token_results(views["enriched"], views["token_rows"], settings)
-    return reporting.preview(_publish(Store(spark, out_dir), report, quarantine))
+    """Store the seven token analyses of the whole history and their `token_rows`, and return a preview of each."""
+    store = Store(spark, out_dir)
+    with _history(spark, data_dir, settings, _token_rows_and_other_fees) as (rows, quarantine):
+        token_rows = rows.where("log_value_usdt is not null")
+        report = reporting.token_results(rows, token_rows, settings)
+        published = _publish(store, report, quarantine | {"token_rows": token_rows})
+    store.read("token_rows").createOrReplaceTempView("token_rows")
+    return reporting.preview(published)
 
 
 def transaction_grain_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the transaction analyses with each transaction counted once, and return a preview of each."""
-    ledger = Ledger.open(spark, data_dir, settings, pinned=True)
-    quarantine = enforce_strictness(ledger.quarantine(), settings)
-    rows = materialize(enrich.once_per_transaction(ledger.transactions, ledger.token_transfers, settings))
-    report = reporting.transaction_results(rows, _watchlist(spark, data_dir, settings), settings)
-    report["gas_fee_comparison"] = analyses.gas_fee_comparison(rows)
-    return reporting.preview(_publish(Store(spark, out_dir), report, quarantine))
+    store = Store(spark, out_dir)
+    with _history(spark, data_dir, settings, enrich.once_per_transaction) as (rows, quarantine):
+        report = reporting.transaction_results(rows, _watchlist(spark, data_dir, settings), settings)
+        report["gas_fee_comparison"] = analyses.gas_fee_comparison(rows)
+        return reporting.preview(_publish(store, report, quarantine))
 
 
 def report_export(
@@ -96,24 +128,14 @@ def report_export(
 ) -> DataFrame:
     """Export all 18 analyses of the whole history as Parquet, JSON and CSV; return control totals of the files.
 
-    Each analysis is computed once, and the three formats are written from that result.
+    Each analysis is computed once and written to the plain folders `<format>/<analysis>`, which a rerun replaces.
     """
-    ledger = Ledger.open(spark, data_dir, settings, pinned=True)
-    quarantine = enforce_strictness(ledger.quarantine(), settings)
-    report = reporting.all_results(ledger.views(), _watchlist(spark, data_dir, settings), settings)
-    return export_results(Store(spark, out_dir), _publish(Store(spark), report, {}), quarantine)
-
-
-def export_results(store: Store, report: Report, quarantine: dict[str, DataFrame]) -> DataFrame:
-    """Write each result to `<format>/<analysis>`, read the files back and return their control totals."""
-    exports = [
-        Change(Table(f"{file_format}/{name}", file_format=file_format), result)
-        for file_format in FORMAT_OPTIONS
-        for name, result in report.items()
-    ]
-    store.commit(*exports, *(Change(Table(name), rows) for name, rows in quarantine.items()))
-    totals = reporting.control_totals({export.table.name: store.read(export.table.name) for export in exports})
-    return totals.selectExpr(
+    store = Store(spark, out_dir)
+    with _history(spark, data_dir, settings) as (enriched, quarantine):
+        report = reporting.all_results(views_of(enriched, settings), _watchlist(spark, data_dir, settings), settings)
+        exported = export(spark, _publish(Store(spark), report, {}), store.root)
+        _publish(store, {}, quarantine)
+    return reporting.control_totals(exported).selectExpr(
         "split_part(analysis, '/', 1) as file_format",
         "split_part(analysis, '/', 2) as analysis",
         "n_rows",

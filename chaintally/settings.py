@@ -37,6 +37,16 @@ class BlockRange:
     def is_everything(self) -> bool:
         return self.first is None and self.last is None
 
+    def widened(self, width: int) -> BlockRange:
+        """The smallest range of whole, aligned runs of `width` numbers that holds this one."""
+        first = None if self.first is None else self.first // width * width
+        return BlockRange(first, None if self.last is None else (self.last // width + 1) * width - 1)
+
+    def within(self, first: int, last: int) -> BlockRange:
+        """What this range has in common with `first` to `last`, which it must overlap."""
+        first = first if self.first is None else max(first, self.first)
+        return BlockRange(first, last if self.last is None else min(last, self.last))
+
     def overlaps(self, first: int, last: int) -> bool:
         return (self.first is None or last >= self.first) and (self.last is None or first <= self.last)
 

@@ -1,4 +1,4 @@
-"""Distinct active addresses over any span of days, from one HyperLogLog sketch per day."""
+"""Distinct active addresses over any span of days, from daily HyperLogLog sketches."""
 
 from __future__ import annotations
 
@@ -7,29 +7,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.buckets import bucket_start
 from chaintally.functions.clock import local_day
 from chaintally.settings import DEFAULTS, Settings
 
-# 2^14 registers take at most 16 kB per day and have a standard error of 0.8%.
+# 2^14 registers take at most 16 kB per sketch and have a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
 def daily_sketches(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per local day: the exact number of transactions and a sketch of their senders and receivers."""
-    sides = transactions.groupBy(local_day("timestamp", settings.time_zone).alias("day")).agg(
+    """Per local day and part of the chain: the number of transactions and a sketch of their senders and receivers."""
+    keys = {
+        "day": local_day("timestamp", settings.time_zone),
+        "first_block": bucket_start("block_number", settings.live_part_blocks),
+    }
+    sides = transactions.withColumns(keys).groupBy(*keys).agg(
         F.count("*").alias("n_transactions"),
         F.hll_sketch_agg("from_address", REGISTER_BITS).alias("senders"),
         F.hll_sketch_agg("to_address", REGISTER_BITS).alias("receivers"),
     )
-    return sides.select("day", "n_transactions", F.hll_union("senders", "receivers").alias("addresses"))
+    return sides.select(*keys, "n_transactions", F.hll_union("senders", "receivers").alias("addresses"))
 
 
 def trailing_estimates(sketches: DataFrame, days: int = 30) -> DataFrame:
     """Per day: the estimated active addresses on that day, and over the `days` calendar days that end with it."""
     spans = sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) as age")
     estimates = spans.groupBy(F.date_add("day", "age").alias("day")).agg(
-        F.expr("max(if(age = 0, n_transactions, null)) as n_transactions"),
-        F.expr("max(if(age = 0, hll_sketch_estimate(addresses), null)) as active_day"),
+        F.expr("sum(if(age = 0, n_transactions, null)) as n_transactions"),
+        F.expr("hll_sketch_estimate(hll_union_agg(if(age = 0, addresses, null))) as active_day"),
         F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias(f"active_{days}_days"),
     )
     return estimates.where("n_transactions is not null")

@@ -1,8 +1,8 @@
 """An output folder whose tables change together or not at all.
 
-Spark writes every change as ordinary files into a new subfolder. A small numbered JSON file then
-says which subfolders are current and how far the job has come. Nothing is overwritten or removed,
-so a job that stops leaves the previous state intact, and a reader never sees half an update.
+Spark writes every change as ordinary Parquet files into a new subfolder. A small numbered JSON file then
+says which subfolders are current and how far the job has come. Nothing is overwritten, so a job that stops
+leaves the previous state intact, and a reader never sees half an update.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ from chaintally import files
 from chaintally.functions.buckets import bucket_number
 from chaintally.runtime import run_together, scratch_folder
 from chaintally.settings import BlockRange
+from chaintally.sources import patches
+from chaintally.sources.patches import Patch
 
-# Options under which each format reads back exactly what was written, nulls and empty text included.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false"},
-    "csv": {"header": "true", "nullValue": r"\N"},
-}
+# Patches are folded into their parts once they have this share of those parts' bytes.
+FOLDING_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -44,7 +42,6 @@ class Table:
     key: str | None = None
     width: int = 1
     cluster_by: str | None = None
-    file_format: str = "parquet"
 
     @classmethod
     def by_block(cls, name: str, width: int) -> Table:
@@ -72,19 +69,33 @@ class Change:
     replaces: Collection[int] | None = None
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """New rows for a table, in place of the stored rows that have one of `keys`. Both lie in `parts`."""
+
+    table: Table
+    rows: DataFrame
+    keys: DataFrame
+    parts: Collection[int]
+
+
 class Store:
     """The tables of one output folder, as of its latest commit. One job at a time may write to it.
 
-    Without a `root` the tables go to a temporary folder that lasts as long as the application.
+    Without a `root` the tables go to a temporary folder that lasts as long as the application. With
+    `keep_versions`, a folder that this very object wrote is removed so many commits after it was superseded.
+    Folders of earlier runs are never removed; `superseded_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
         self.version = self._latest_version()
         state = json.loads(files.read_text(spark, self._commit_path(self.version))) if self.version else {}
         self.progress: dict[str, Any] = state.get("progress", {})
         self._tables: dict[str, dict] = state.get("tables", {})
+        self._keep_versions = keep_versions
+        self._own_folders: dict[str, int] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -93,14 +104,14 @@ class Store:
         return Table(**self._tables[name]["layout"])
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that make up a table now, for readers other than this class."""
+        """The folders of a table's parts. Other readers than this class need the table `compacted` first."""
         wanted = None if parts is None else set(parts)
         listed = self._tables[name]["folders"]
         return [f"{self.root}/{folder}" for part, folder in listed if wanted is None or part in wanted]
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of a table that this version no longer needs. Remove them once no reader uses an older one."""
-        current = set(self.folders(name))
+        current = {*self.folders(name), *(f"{self.root}/{patch.folder}" for patch in self._patches(name))}
         partly_current = {folder.rpartition("/part=")[0] for folder in current}
         superseded = []
         for version in files.subfolders(self.spark, f"{self.root}/{name}"):
@@ -113,9 +124,9 @@ class Store:
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
-        schema, file_format = StructType.fromJson(self._tables[name]["schema"]), self.layout(name).file_format
-        reader = self.spark.read.options(mode="FAILFAST", **FORMAT_OPTIONS[file_format])
-        return reader.load(self.folders(name, parts), file_format, schema)
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        base = self.spark.read.load(self.folders(name, parts), "parquet", schema)
+        return patches.applied(base, self.root, self._patches(name), parts)
 
     def read_blocks(self, name: str, blocks: BlockRange) -> DataFrame:
         """The rows of a block range; folders outside it are not opened."""
@@ -137,6 +148,21 @@ class Store:
         """The change that puts `rows` in place of the stored rows with one of `keys`, all within `parts`."""
         return Change(table, self.merged(table, rows, parts, drop=keys), parts)
 
+    def amend(self, table: Table, rows: DataFrame, keys: DataFrame, parts: Collection[int]) -> Change | Amendment:
+        """Like `upsert`, but it writes only `rows` and `keys`, until enough has changed to be worth a rewrite."""
+        if table.name not in self:
+            return Change(table, rows)
+        earlier = self._patches(table.name)
+        patched = {part for patch in earlier for part in patch.parts}
+        n_bytes = sum(files.size(self.spark, folder) for folder in self.folders(table.name, patched))
+        if earlier and sum(patch.n_bytes for patch in earlier) >= FOLDING_SHARE * n_bytes:
+            return self.upsert(table, rows, keys, parts)
+        return Amendment(table, rows, keys, parts)
+
+    def compacted(self, name: str) -> Change:
+        """The change that folds a table's patches into its parts."""
+        return Change(self.layout(name), self.read(name, ()), replaces=())
+
     def replace_blocks(self, table: Table, rows: DataFrame, blocks: BlockRange) -> Change:
         """The change that puts `rows` in place of a block range and keeps the rest of the table."""
         if blocks.is_everything or table.name not in self:
@@ -149,7 +175,7 @@ class Store:
         """An unused folder for the next version of `name`, relative to the root."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, *changes: Change, **progress: Any) -> None:
+    def commit(self, *changes: Change | Amendment, **progress: Any) -> None:
         """Write the changes side by side, then make all of them and the `progress` marks visible in one step."""
         entries = run_together(self.spark, [partial(self._write, change) for change in changes])
         state = {
@@ -158,34 +184,64 @@ class Store:
         }
         files.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
         self.version, self.progress, self._tables = self.version + 1, state["progress"], state["tables"]
-
-    def _write(self, change: Change) -> dict:
-        table, folder = change.table, self.new_folder(change.table.name)
-        kept = self._folders_kept_by(change)
-        target = {"path": f"{self.root}/{folder}", "format": table.file_format, **FORMAT_OPTIONS[table.file_format]}
+        if self._keep_versions is not None:
+            self._remove_own_folders(self.version - self._keep_versions)
+
+    def _write(self, change: Change | Amendment) -> dict:
+        table, rows, kept = change.table, change.rows, []
+        if isinstance(change, Amendment):
+            return self._entry_for(table) | {"patches": self._write_patch(change)}
+        if change.replaces is not None and table.name in self:
+            replaced = set(change.replaces)
+            folded = {part for patch in self._patches(table.name) for part in patch.parts} - replaced
+            kept = [(part, at) for part, at in self._entry_for(table)["folders"] if part not in replaced | folded]
+            rows = rows.unionByName(self.read(table.name, folded)) if folded else rows
+        added = self._write_parts(table, rows)
+        self._own_folders |= {folder: self.version for _, folder in added}
+        return {"layout": asdict(table), "schema": rows.schema.jsonValue(), "folders": sorted(kept + added)}
+
+    def _write_parts(self, table: Table, rows: DataFrame) -> list[tuple[int, str]]:
+        folder = self.new_folder(table.name)
         if table.key is None:
-            change.rows.write.save(**target)
-            added = [(0, folder)]
-        else:
-            # A rebalance, unlike a repartition, spreads a part that holds most of the rows over many tasks.
-            rows = change.rows.withColumn("part", table.part()).hint("rebalance", "part")
-            order = [F.expr(column) for column in ("part", table.cluster_by, table.key) if column]
-            rows.sortWithinPartitions(*order).write.save(partitionBy="part", **target)
-            written = [name for name in files.subfolders(self.spark, target["path"]) if name.startswith("part=")]
-            added = [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in written]
-        return {"layout": asdict(table), "schema": change.rows.schema.jsonValue(), "folders": sorted(kept + added)}
-
-    def _folders_kept_by(self, change: Change) -> list[tuple[int, str]]:
-        entry = self._tables.get(change.table.name)
-        if entry is None or change.replaces is None:
-            return []
-        if entry["layout"] != asdict(change.table):
-            raise ValueError(f"{change.table.name} is stored as {entry['layout']}; replace all of it to change that")
-        replaced = set(change.replaces)
-        return [(part, folder) for part, folder in entry["folders"] if part not in replaced]
+            rows.write.parquet(f"{self.root}/{folder}")
+            return [(0, folder)]
+        # A rebalance, unlike a repartition, spreads a part that holds most of the rows over many tasks.
+        rows = rows.withColumn("part", table.part()).hint("rebalance", "part")
+        order = [F.expr(column) for column in ("part", table.cluster_by, table.key) if column]
+        rows.sortWithinPartitions(*order).write.parquet(f"{self.root}/{folder}", partitionBy="part")
+        written = [name for name in files.subfolders(self.spark, f"{self.root}/{folder}") if name.startswith("part=")]
+        return [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in written]
+
+    def _write_patch(self, change: Amendment) -> list[dict]:
+        table, folder = change.table, self.new_folder(change.table.name)
+        rows = change.rows.withColumn("part", table.part() if table.key else F.lit(0).cast("long"))
+        stack = patches.pushed(self.root, self._patches(table.name), folder, rows, change.keys, change.parts)
+        self._own_folders[folder] = self.version
+        return [asdict(patch) for patch in stack]
+
+    def _remove_own_folders(self, last_used_before: int) -> None:
+        """`_own_folders` maps each folder that this object wrote to the last version that used it."""
+        for name, entry in self._tables.items():
+            in_use = [*(folder for _, folder in entry["folders"]), *(patch.folder for patch in self._patches(name))]
+            self._own_folders |= {folder: self.version for folder in in_use if folder in self._own_folders}
+        for folder in [folder for folder, version in self._own_folders.items() if version < last_used_before]:
+            del self._own_folders[folder]
+            written = folder.partition("/part=")[0]
+            is_last = not any(other.startswith(f"{written}/") for other in self._own_folders)
+            files.remove(self.spark, f"{self.root}/{written if is_last else folder}")
+
+    def _entry_for(self, table: Table) -> dict:
+        entry = self._tables[table.name]
+        if entry["layout"] != asdict(table):
+            raise ValueError(f"{table.name} is stored as {entry['layout']}; replace all of it to change that")
+        return entry
+
+    def _patches(self, name: str) -> list[Patch]:
+        return [Patch(**fields) for fields in self._tables[name].get("patches", ())]
 
     def _parts_in(self, table: Table, blocks: BlockRange) -> set[int]:
         stored = {part for part, _ in self._tables[table.name]["folders"]}
+        stored.update(part for patch in self._patches(table.name) for part in patch.parts)
         return {part for part in stored if blocks.overlaps(part * table.width, (part + 1) * table.width - 1)}
 
     def _commit_path(self, version: int) -> str:

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from chaintally import BlockRange, InvalidRecordError, Settings, Store, plans
 from chaintally.plans.incremental import load_increment
@@ -153,3 +154,18 @@ def test_each_increment_gives_the_table_of_the_rows_so_far(spark, messy_dir, tmp
 def test_strict_mode_holds_in_every_kind_of_job(spark, messy_dir, name):
     with pytest.raises(InvalidRecordError):
         getattr(plans, name)(spark, messy_dir, settings=Settings(strict=True))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(plans.current_receipts, "current_receipts"), (plans.approx_active_addresses, "daily_address_sketches")],
+)
+def test_two_adjacent_ranges_store_what_one_run_does(spark, messy_dir, tmp_path, job, table):
+    def stored(folder, *ranges):
+        for blocks in ranges:
+            job(spark, messy_dir, str(tmp_path / folder), settings=replace(SMALL_PARTS, blocks=blocks))
+        rows = Store(spark, str(tmp_path / folder)).read(table)
+        return rows.withColumn("addresses", F.hll_sketch_estimate("addresses")) if "addresses" in rows.columns else rows
+
+    in_two = stored("two", BlockRange(0, 100_004), BlockRange(100_005, 200_000))
+    assert_same_rows(in_two, stored("one", BlockRange(0, 200_000)))

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 from statistics import stdev
 
 import pytest
 
-from chaintally import InvalidRecordError, Settings, Store, plans
+from chaintally import InvalidRecordError, Settings, Store, files, plans, runtime
 from chaintally.operators.reporting import ANALYSES, in_order
 from chaintally.settings import DEFAULT_TOKEN, ZERO_ADDRESS
+from chaintally.sources.export import FORMAT_OPTIONS
 from tests import chains
 from tests.chains import AUTUMN, MIXER, A, B, C, tx_hash
 from tests.compare import as_tuples, assert_same_rows, assert_same_tuples, expected
@@ -157,13 +157,15 @@ def test_transaction_grain_counts_each_transaction_once(spark, worked_dir, tmp_p
 
 
 def test_export_reads_back_the_same_in_every_format(spark, messy_dir, messy_results, tmp_path):
-    totals, store = plans.report_export(spark, messy_dir, str(tmp_path)), Store(spark, str(tmp_path))
+    totals = plans.report_export(spark, messy_dir, str(tmp_path))
     exports = [(file_format, name) for file_format in ("parquet", "json", "csv") for name in ANALYSES]
     wanted = [(file_format, name, *control_total(as_tuples(messy_results[name]))) for file_format, name in exports]
     assert_same_tuples(as_tuples(totals), wanted)
     for file_format, name in exports:
-        assert_same_rows(store.read(f"{file_format}/{name}"), messy_results[name])
-    (csv_file,) = Path(store.folders("csv/tx_count")[0]).glob("*.csv")
+        schema = spark.read.parquet(str(tmp_path / "parquet" / name)).schema
+        rows = spark.read.load(str(tmp_path / file_format / name), file_format, schema, **FORMAT_OPTIONS[file_format])
+        assert_same_rows(rows, messy_results[name])
+    (csv_file,) = (tmp_path / "csv" / "tx_count").glob("*.csv")
     assert csv_file.read_text().startswith("n_total_transactions\n")
 
 
@@ -172,3 +174,17 @@ def test_views_answer_sql_under_other_settings(spark, worked_dir):
     settings = Settings(token_contract=chains.shouted(C), token_decimals=0, time_zone="Asia/Tokyo", value_places=3)
     rows = plans.sql_views(spark, worked_dir, sql=sql, settings=settings)
     assert as_tuples(rows) == [(datetime(2024, 10, 27, 9, 30), 1.005, Decimal("1.00"))]
+
+
+@pytest.mark.parametrize("job", [plans.general_report, plans.token_report])
+def test_a_report_writes_history_once_and_releases_it(spark, worked_dir, tmp_path, monkeypatch, job):
+    folders, scratch_folder = [], runtime.scratch_folder
+
+    def recording(*arguments):
+        folders.append(scratch_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(runtime, "scratch_folder", recording)
+    preview = job(spark, worked_dir, str(tmp_path))
+    assert [files.exists(spark, folder) for folder in folders] == [False]
+    assert preview.count()

@@ -27,7 +27,8 @@ def test_active_addresses_and_their_stored_sketches(spark, samples, tmp_path):
 
 
 def test_day_with_only_contract_creations_counts_its_senders(spark):
-    rows = spark.range(2).selectExpr("id as timestamp", f"'{address(1)}' as from_address", "string(null) as to_address")
+    parties = (f"'{address(1)}' as from_address", "string(null) as to_address")
+    rows = spark.range(2).selectExpr("id * 50000 as block_number", "id as timestamp", *parties)
     assert [row[1:] for row in as_tuples(active.trailing_estimates(active.daily_sketches(rows)))] == [(2, 1, 1)]
 
 

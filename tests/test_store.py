@@ -1,5 +1,7 @@
 """The output folder and the shared scratch folder."""
 
+import random
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from chaintally import BlockRange, Store, runtime
+from chaintally.sources.export import export
 from chaintally.sources.store import Change, Table
 from tests.compare import assert_same_rows
 
@@ -76,16 +79,63 @@ def test_part_of_a_table_cannot_change_its_layout(spark, tmp_path):
         store.commit(Change(Table.by_block("numbers", 7), numbered(spark, 3, 4, "b"), replaces=()))
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
-def test_awkward_values_survive_each_format(spark, tmp_path, file_format):
+def test_awkward_values_survive_each_format(spark, tmp_path):
     rows = spark.sql(
         """VALUES ('', 0.1d + 0.2d, 999999999999999999999999999999999999.99, timestamp_ntz'2024-03-10 02:30:00'),
                   ('a,"b"', 1e-300d, 0.00, timestamp_ntz'2106-02-07 07:28:15'),
                   (null, null, null, null), (null, null, null, null)"""
     )
-    store = Store(spark, str(tmp_path))
-    store.commit(Change(Table("values", file_format=file_format), rows))
-    assert_same_rows(store.read("values"), rows, tolerance=0)
+    exported = export(spark, {"values": rows}, str(tmp_path))
+    for file_format in ("parquet", "json", "csv"):
+        assert_same_rows(exported[f"{file_format}/values"], rows, tolerance=0)
+
+
+def test_a_second_export_is_all_that_a_plain_reader_sees(spark, tmp_path):
+    for label in "ab":
+        export(spark, {"numbers": numbered(spark, 0, 1, label)}, str(tmp_path))
+    for file_format in ("parquet", "json", "csv"):
+        folder = str(tmp_path / file_format / "numbers")
+        assert labels(spark.read.load(folder, file_format, header=True, recursiveFileLookup=True)) == "bb"
+
+
+def test_amendments_write_little_and_stay_bounded_on_disk(spark, tmp_path):
+    def version(numbers, step):
+        return {number: sha256(f"{number}/{step}".encode()).hexdigest() for number in numbers}
+
+    def frame(rows):
+        return spark.createDataFrame(list(rows.items()), "block_number long, label string").coalesce(1)
+
+    def stored_bytes():
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    store, table = Store(spark, str(tmp_path), keep_versions=1), Table.by_block("numbers", 1000)
+    wanted, chance, rewrites = version(range(2000), 0), random.Random(3), 0
+    store.commit(Change(table, frame(wanted)))
+    at_first = stored_bytes()
+    for step in range(1, 21):
+        keys, before = chance.sample(range(1000, 2100), 60), store.folders("numbers", [1])
+        rows = version(keys[10:], step)
+        wanted = {number: label for number, label in wanted.items() if number not in keys} | rows
+        store.commit(store.amend(table, frame(rows), frame(version(keys, 0)).select("block_number"), [1, 2]))
+        rewrites += store.folders("numbers", [1]) != before
+        assert stored_bytes() < 2.5 * at_first
+    assert 1 <= rewrites <= 3
+
+    reopened = Store(spark, str(tmp_path))
+    assert sorted(reopened.read("numbers").collect()) == sorted(wanted.items())
+    assert reopened.read_blocks("numbers", BlockRange(2000)).count() == sum(number >= 2000 for number in wanted)
+    reopened.commit(reopened.compacted("numbers"))
+    assert sorted(spark.read.parquet(*reopened.folders("numbers")).collect()) == sorted(wanted.items())
+
+
+def test_retention_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
+    earlier = Store(spark, str(tmp_path))
+    earlier.commit(Change(NUMBERS, numbered(spark, 0, 2, "a")))
+    later = Store(spark, str(tmp_path), keep_versions=0)
+    for label in "bcd":
+        later.commit(Change(NUMBERS, numbered(spark, 0, 22, label)))
+    assert labels(earlier.read("numbers")) == "aaa"
+    assert len(list((tmp_path / "numbers").iterdir())) == 2
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
