@@ -3,9 +3,11 @@
 1. Senders with equal sets collapse into one set, so a farm of copies is compared once.
 2. Two similar sets must share one of their few rarest receivers (the prefix filter of Chaudhuri, Ganti
    and Kaushik, ICDE 2006). Busy receivers come last in that order and so pair nobody.
-3. Where even a rarest receiver is shared by a crowd of sets, MinHash bands split the crowd. This is the
-   only step that can miss a pair: about 2.5% of those at similarity 0.7, and fewer above.
+3. The sets that share such a receiver are compared in shards of bounded size, by their sizes, by how many
+   receivers can still follow (the positional filter of Xiao et al., WWW 2008) and by a 64-bit signature.
 4. The remaining candidates are verified exactly.
+
+No step can miss a pair, so the result is exact at every size.
 """
 
 from __future__ import annotations
@@ -14,10 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import splittable
-from chaintally.runtime import materialize, materialize_counting
+from chaintally.runtime import materialize
 
-CROWD_SETS = 200
-BANDS, BAND_HASHES = 20, 5
+SHARD_SETS = 1000
 SHARD_SENDERS = 1000
 
 _RARITY_SLICES = 256
@@ -27,8 +28,8 @@ def similar_senders(transactions: DataFrame, min_receivers: int = 8, min_percent
     """The pairs of senders with at least `min_receivers` receivers each and a Jaccard similarity of `min_percent`."""
     calls = materialize(transactions.where("to_address is not null").select("from_address", "to_address").distinct())
     senders = materialize(_senders_by_set(calls, min_receivers))
-    sets = senders.where("from_address = set_id").select("from_address", "size")
-    members = calls.join(sets, "from_address").selectExpr("from_address as set_id", "size", "to_address")
+    sets = senders.where("from_address = set_id").select("from_address", "size", "signature")
+    members = calls.join(sets, "from_address").withColumnRenamed("from_address", "set_id")
 
     candidates = _candidates(members, min_percent)
     equal = senders.where("from_address = set_id and copies > 1").selectExpr(
@@ -41,9 +42,14 @@ def _senders_by_set(calls: DataFrame, min_receivers: int) -> DataFrame:
     """Each sender with the `size` of its set, and the number of `copies` and smallest sender (`set_id`) of that set.
 
     Sets are told apart by a 128-bit digest that needs no sorting, so no set is ever gathered in one row.
+    Each receiver flips one bit of the `signature`, so two signatures differ in no more bits than their sets do.
     """
     halves = ", ".join(f"bit_xor(xxhash64({seed}, to_address))" for seed in (1, 2))
-    digests = calls.groupBy("from_address").agg(F.count("*").alias("size"), F.expr(f"array({halves}) as digest"))
+    digests = calls.groupBy("from_address").agg(
+        F.count("*").alias("size"),
+        F.expr(f"array({halves}) as digest"),
+        F.expr("bit_xor(shiftleft(1L, hash(to_address) & 63)) as signature"),
+    )
     digests = digests.where(F.col("size") >= min_receivers)
     sets = digests.groupBy("digest").agg(F.min("from_address").alias("set_id"), F.count("*").alias("copies"))
     return digests.join(splittable(sets), "digest").drop("digest")
@@ -52,48 +58,41 @@ def _senders_by_set(calls: DataFrame, min_receivers: int) -> DataFrame:
 def _rarest_receivers(members: DataFrame, min_percent: int) -> DataFrame:
     """For each set, enough of its rarest receivers that any similar set must share one of them.
 
+    `room` counts the set's receivers that are not rarer than this one.
+
     Receivers are ordered by `rarity`: the magnitude of their popularity, then a slice of their hash. That
     has a few thousand values, so the window over a set stays small however large the set is.
     """
     rarity = f"bigint(2 * log2(count(*))) * {_RARITY_SLICES} + pmod(xxhash64(to_address), {_RARITY_SLICES}) as rarity"
     rated = members.join(splittable(members.groupBy("to_address").agg(F.expr(rarity))), "to_address")
     rarer = F.sum("count").over(Window.partitionBy("set_id").orderBy("rarity")) - F.col("count")
-    cutoffs = (
+    levels = (
         rated.groupBy("set_id", "size", "rarity")
         .count()
-        .withColumn("rarer", rarer)
-        .where(f"rarer * 100 <= size * {100 - min_percent}")
-        .groupBy("set_id")
-        .agg(F.max("rarity").alias("cutoff"))
+        .withColumn("room", F.col("size") - rarer)
+        .where(f"room * 100 >= size * {min_percent}")
+        .select("set_id", "rarity", "room")
     )
-    return rated.join(splittable(cutoffs), "set_id").where("rarity <= cutoff").select(*members.columns)
-
-
-def _band_keys(members: DataFrame) -> DataFrame:
-    """One `band` key per set and MinHash band. Sets at similarity s share a given key with chance s^BAND_HASHES."""
-    minima = ", ".join(f"min(xxhash64(number, {seed}, to_address))" for seed in range(BAND_HASHES))
-    banded = members.selectExpr("*", f"explode(sequence(1, {BANDS})) as number")
-    return banded.groupBy("set_id", "number").agg(F.expr(f"xxhash64({minima}) as band")).drop("number")
+    return rated.join(splittable(levels), ["set_id", "rarity"]).drop("rarity")
 
 
 def _candidates(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of sets of compatible size that share a bucket: a rare receiver and, in a crowd, also a band."""
-    rarest = _rarest_receivers(members, min_percent)
-    crowds = rarest.groupBy("to_address").agg((F.count("*") > CROWD_SETS).alias("crowded"))
-    rarest, n_crowded = materialize_counting(rarest.join(splittable(crowds), "to_address"), "crowded")
-
-    buckets = rarest.where("not crowded").selectExpr("*", "0L as band")
-    if n_crowded:
-        crowded = rarest.where("crowded")
-        bands = _band_keys(members.join(splittable(crowded.select("set_id").distinct()), "set_id", "left_semi"))
-        buckets = materialize(buckets.unionByName(crowded.join(bands, "set_id")))
-
-    first, second = (
-        buckets.selectExpr("to_address", "band", f"set_id as set_{end}", f"size as size_{end}") for end in "ab"
-    )
+    """The pairs of sets that share a rare receiver and whose overlap can still be large enough."""
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rarest = materialize(_rarest_receivers(members, min_percent))
+    crowds = rarest.groupBy("to_address").count().where("count > 1")
+    shared = rarest.join(splittable(crowds.selectExpr("to_address", f"ceil(count / {SHARD_SETS}) as n")), "to_address")
+
+    def side(end: str, shard: str) -> DataFrame:
+        fields = (f"{name} as {name}_{end}" for name in ("size", "room", "signature"))
+        rows = shared.selectExpr("to_address", f"{shard} as shard", f"set_id as set_{end}", *fields)
+        return rows.repartition(n_tasks, "to_address", "shard")
+
+    most_shared = "least(room_a, room_b, (size_a + size_b - bit_count(signature_a ^ signature_b)) div 2)"
     return (
-        first.join(second, ["to_address", "band"])
-        .where(f"set_a < set_b and least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {min_percent}")
+        side("a", "explode(sequence(0L, n - 1))")
+        .join(side("b", "pmod(xxhash64(set_id), n)"), ["to_address", "shard"])
+        .where(f"{most_shared} * {100 + min_percent} >= (size_a + size_b) * {min_percent} and set_a < set_b")
         .selectExpr("set_a", "set_b", "size_a + size_b as both_sizes")
         .distinct()
     )

@@ -90,15 +90,22 @@ def families(spark):
     return spark.createDataFrame(calls, "from_address string, to_address string"), pairs
 
 
-def test_similar_senders_are_exact_without_crowds(families, monkeypatch):
+def test_similar_senders_are_exact_in_small_shards(families, monkeypatch):
     calls, pairs = families
     monkeypatch.setattr(similar, "SHARD_SENDERS", 1)
+    monkeypatch.setattr(similar, "SHARD_SETS", 3)
     assert_same_tuples(as_tuples(similar.similar_senders(calls)), pairs)
 
 
-def test_splitting_crowds_misses_few_pairs_and_no_equal_ones(families, monkeypatch):
-    calls, pairs = families
-    monkeypatch.setattr(similar, "CROWD_SETS", 1)
-    found = as_tuples(similar.similar_senders(calls))
-    assert len(set(found)) == len(found) >= 0.95 * len(pairs)
-    assert {pair for pair in pairs if pair[3] == 1} <= set(found) <= set(pairs)
+def test_a_crowd_with_farms_of_equal_senders_loses_no_pair(spark):
+    chance = random.Random(9)
+    sets = [frozenset(chance.sample(range(24), chance.randint(8, 11))) for _ in range(900)]
+    sets += chance.sample(sets, 15) * 20
+    calls = [(address(sender), address(receiver)) for sender, receivers in enumerate(sets) for receiver in receivers]
+    pairs = [
+        (address(a), address(b))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 10 * len(one & other) >= 7 * len(one | other)
+    ]
+    found = similar.similar_senders(spark.createDataFrame(calls, "from_address string, to_address string"))
+    assert sorted(as_tuples(found.select("address_a", "address_b"))) == pairs
