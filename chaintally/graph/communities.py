@@ -8,27 +8,27 @@ from pyspark.sql import functions as F
 from chaintally.graph.contraction import final_groups, relabelled
 from chaintally.graph.links import neighbour_pairs
 from chaintally.operators.joins import splittable
-from chaintally.runtime import materialize, materialize_counting, materialize_measuring
+from chaintally.runtime import compact, materialize_counting
 
 
-def modularity_communities(flows: DataFrame, tolerance: float = 0.03) -> DataFrame:
+def modularity_communities(flows: DataFrame) -> DataFrame:
     """Each `address` with its `degree`, the smallest address of its `community`, and the `community_size`.
 
     Every address starts alone. At each level a hash splits the communities into movers and stayers, each
     mover joins the neighbouring stayer that adds the most modularity, and the graph is contracted. So
-    communities are connected, and the same input gives the same result. Merging ends when pairing every
-    community with its best neighbour would add less than `tolerance`.
+    communities are connected, and the same input gives the same result. Merging ends only when no merge
+    of two communities adds modularity.
     """
     edges, total_volume = materialize_counting(neighbour_pairs(flows).selectExpr("*", "1L as weight"))
-    levels = []
+    levels, n_edges = [], total_volume
     while True:
-        merges = _best_merges(edges, total_volume, seed=len(levels))
-        level, measured = materialize_measuring(merges, open_gain=F.expr("coalesce(sum(best_gain) / 2, 0)"))
+        edges = compact(edges, n_edges)
+        level, n_open = materialize_counting(_best_merges(edges, total_volume, seed=len(levels)), "best_gain > 0")
         levels.append(level)
-        if measured["open_gain"] <= tolerance:
+        if not n_open:
             break
-        merged = relabelled(edges, level).groupBy("from_address", "to_address")
-        edges = materialize(merged.agg(F.expr("sum(weight) as weight")))
+        merged = relabelled(edges, compact(level, n_edges)).groupBy("from_address", "to_address")
+        edges, n_edges = materialize_counting(merged.agg(F.expr("sum(weight) as weight")))
     degrees = levels[0].selectExpr("node as address", "volume as degree")
     return degrees.join(final_groups(levels, "community"), "address")
 

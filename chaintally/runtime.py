@@ -20,6 +20,7 @@ from chaintally import files
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+ROWS_PER_TASK = 100_000
 
 # Options for a new session that shorten the planning of jobs with many steps. No result depends on them.
 SESSION_OPTIONS = {
@@ -97,6 +98,11 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, measured["n"]
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Counted, narrow rows in no more partitions than their number calls for. That keeps late, small steps short."""
+    return rows.coalesce(1 + n_rows // ROWS_PER_TASK)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -80,7 +80,13 @@ def test_planted_communities_are_found_under_any_partitioning(spark):
     cliques = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 5), 2)]
     graph = flows(spark, cliques)
     wanted = [(address(first + place), 4, address(first), 5) for first in (0, 10, 20) for place in range(5)]
-    assert sorted(as_tuples(modularity_communities(graph.repartition(5), tolerance=0))) == wanted
+    assert sorted(as_tuples(modularity_communities(graph.repartition(5)))) == wanted
+
+
+def test_ten_cliques_of_forty_are_ten_communities(spark):
+    cliques = [pair for first in range(0, 400, 40) for pair in combinations(range(first, first + 40), 2)]
+    found = modularity_communities(flows(spark, cliques))
+    assert sorted(as_tuples(found)) == [(address(node), 39, address(node // 40 * 40), 40) for node in range(400)]
 
 
 def test_communities_of_the_sample_are_modular(spark, samples):
