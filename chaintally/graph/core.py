@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chaintally.graph.links import Links, neighbour_pairs
-from chaintally.runtime import materialize, materialize_counting
+from chaintally.graph.links import Links, neighbour_pairs, step_budgets
+from chaintally.graph.states import NodeStates
+from chaintally.operators.joins import splittable
+from chaintally.runtime import compact, materialize_counting
 
 
 def k_core(flows: DataFrame, k: int = 3) -> DataFrame:
     """The core's addresses with their number of neighbours in the core and in the whole graph.
 
-    Addresses with too few neighbours are peeled off until none is left. A step only lowers the counts
-    of the neighbours of those just removed; the edges are never rewritten.
+    Addresses with too few neighbours are peeled off until none is left. A step writes only the losses of
+    the neighbours of those just removed. From time to time the edges of removed addresses are shed.
     """
-    too_few = f"core_degree < {k}"
-    with Links(materialize(neighbour_pairs(flows)), ["from_address"]) as links:
-        degrees = links.edges.groupBy("from_address").agg(F.expr("count(*) core_degree"), F.expr("count(*) degree"))
-        members, n_leaving = materialize_counting(degrees, too_few)
-        while n_leaving:
-            cut = links.leaving(members.where(too_few).select("from_address"), n_leaving)
-            losses = cut.selectExpr("to_address as from_address", "-1L as core_degree", "bigint(null) as degree")
-            remaining = (
-                members.where(f"not {too_few}")
-                .unionByName(losses)
-                .groupBy("from_address")
-                .agg(F.expr("sum(core_degree) as core_degree"), F.expr("max(degree) as degree"))
-                .where("degree is not null")
-            )
-            members, n_leaving = materialize_counting(remaining, too_few)
-    return members.withColumnRenamed("from_address", "address")
+    edges, n_edges = materialize_counting(neighbour_pairs(flows))
+    degrees = NodeStates(["from_address"], "sum(core_degree) as core_degree", "sum(degree) as degree")
+    degrees.add(*materialize_counting(degrees.combined(edges.selectExpr("from_address", "1L core_degree", "1L degree"))))
+    leaving, n_leaving = materialize_counting(degrees.everything().where(f"degree < {k}").select("from_address"))
+    for n_steps in step_budgets():
+        with Links(compact(edges, n_edges), ["from_address"]) as links:
+            for _ in range(n_steps):
+                if not n_leaving:
+                    return _members(degrees, k).withColumnRenamed("from_address", "address")
+                cut = links.leaving(leaving, n_leaving).selectExpr("to_address from_address", "-1L core_degree", "0L degree")
+                losses, n_losses = materialize_counting(degrees.combined(cut))
+                lost = compact(losses, n_losses).selectExpr("from_address", "-core_degree as lost")
+                falling = degrees.of(losses, n_losses).join(lost, "from_address")
+                falling = falling.where(f"core_degree >= {k} and core_degree - lost < {k}")
+                leaving, n_leaving = materialize_counting(falling.select("from_address"))
+                degrees.add(losses, n_losses)
+        members = splittable(_members(degrees, k).selectExpr("from_address as to_address"))
+        edges, n_edges = materialize_counting(edges.join(members, "to_address", "left_semi"))
+
+
+def _members(degrees: NodeStates, k: int) -> DataFrame:
+    return degrees.everything().where(f"core_degree >= {k}")

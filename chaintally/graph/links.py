@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import count
 from typing import Self
 
 from pyspark import StorageLevel
@@ -14,11 +16,17 @@ from chaintally.operators.joins import fits_broadcast
 from chaintally.runtime import materialize
 
 SHARD_EDGES = 1_000_000
+FIRST_PRUNING_STEP = 4
 
 # An upper bound on a sender's row: an asset, two addresses and a few numbers.
 _SENDER_BYTES = 160
 
 
+def step_budgets() -> Iterator[int]:
+    """The numbers of steps that a traversal takes between prunings of its edges. They double without end."""
+    return (FIRST_PRUNING_STEP << doublings for doublings in count())
+
+
 def neighbour_pairs(flows: DataFrame) -> DataFrame:
     """Each pair of addresses with a flow between them, once in each direction."""
     both_ways = one_row_each(

@@ -7,14 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.graph.links import Links
+from chaintally.graph.links import Links, step_budgets
+from chaintally.graph.states import NodeStates
 from chaintally.operators.joins import splittable
 from chaintally.operators.watchlist import only_listed, only_unlisted
-from chaintally.runtime import materialize, materialize_counting, union_all
-
-# A search that is still running after this many steps, and again after twice as many, sheds what is settled.
-FIRST_PRUNING_STEP = 8
-MIN_EDGES_TO_PRUNE = 1_000_000
+from chaintally.runtime import compact, materialize_counting
 
 
 @dataclass(frozen=True)
@@ -30,43 +27,36 @@ class _Search:
     still_useful: str
 
     def run(self, edges: DataFrame, n_edges: int, seeds: DataFrame) -> DataFrame:
-        """Only nodes whose label just improved make offers, and the search ends when none does, at any depth."""
-        labels, n_improved = materialize_counting(seeds.selectExpr("*", "true as improved"))
-        settled, steps = [], FIRST_PRUNING_STEP
-        while n_improved:
-            with Links(edges, self.keys) as links:
-                for _ in range(steps):
-                    labels, n_improved = materialize_counting(self._step(links, labels, n_improved), "improved")
+        """Only nodes whose label just improved make offers, and the search ends when none does, at any depth.
+
+        A step writes only its offers and the labels that they improve. From time to time the edges that can no
+        longer improve anything are shed, so a long, thin tail runs on what is left of the graph.
+        """
+        labels = NodeStates(self.keys, "min(label) as label")
+        frontier, n_improved = materialize_counting(seeds)
+        labels.add(frontier, n_improved)
+        for n_steps in step_budgets():
+            with Links(compact(edges, n_edges), self.keys) as links:
+                for _ in range(n_steps):
+                    offers, n_offers = materialize_counting(labels.combined(self._offers(links, frontier, n_improved)))
+                    known = labels.of(offers, n_offers).withColumnRenamed("label", "known")
+                    better = compact(offers, n_offers).join(known, self.keys, "left").where("nvl(label < known, true)")
+                    frontier, n_improved = materialize_counting(better.drop("known"))
                     if not n_improved:
-                        break
-            if n_improved and n_edges >= MIN_EDGES_TO_PRUNE:
-                edges, n_edges = materialize_counting(self._useful(edges, labels))
-                labels, final = self._open_and_final(labels, edges)
-                settled.append(final)
-            steps *= 2
-        return union_all([labels, *settled])
-
-    def _step(self, links: Links, labels: DataFrame, n_improved: int) -> DataFrame:
-        taken = links.leaving(labels.where("improved").drop("improved"), n_improved)
+                        return labels.everything()
+                    labels.add(frontier, n_improved)
+            edges, n_edges = materialize_counting(self._useful(edges, labels.everything()))
+
+    def _offers(self, links: Links, frontier: DataFrame, n_nodes: int) -> DataFrame:
         receiver = ["to_address as from_address" if key == "from_address" else key for key in self.keys]
-        offers = taken.selectExpr(*receiver, f"{self.offer} as label", "true as improved").where("label is not null")
-        candidates = labels.selectExpr(*self.keys, "label", "false as improved").unionByName(offers)
-        best = candidates.groupBy(*self.keys).agg(F.expr("min(struct(label, improved)) as best"))
-        return best.selectExpr(*self.keys, "best.*")
+        offers = links.leaving(frontier, n_nodes).selectExpr(*receiver, f"{self.offer} as label")
+        return offers.where("label is not null")
 
     def _useful(self, edges: DataFrame, labels: DataFrame) -> DataFrame:
-        receivers = labels.select(*self.keys, "label").withColumnRenamed("from_address", "to_address")
+        receivers = splittable(labels).withColumnRenamed("from_address", "to_address")
         labelled = edges.join(receivers, receivers.columns[:-1], "left")
         return labelled.where(f"label is null or {self.still_useful}").select(*edges.columns)
 
-    def _open_and_final(self, labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A label is final once it has made its offers and no useful edge leads to its node."""
-        receivers = edges.drop("from_address").withColumnRenamed("to_address", "from_address")
-        targets = splittable(receivers.selectExpr(*self.keys, "true as is_target").distinct())
-        marked = materialize(labels.join(targets, self.keys, "left"))
-        is_open = F.expr("improved or is_target is not null")
-        return marked.where(is_open).drop("is_target"), marked.where(~is_open).drop("is_target")
-
 
 def hops_from_listed(flows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each reachable address with the fewest payments that lead to it from a listed address, and that address."""

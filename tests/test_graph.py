@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.dataset
 import pytest
 
-from chaintally import plans
-from chaintally.graph import links, reach
+from chaintally import plans, runtime
+from chaintally.graph import links
 from chaintally.graph.communities import modularity_communities
 from chaintally.graph.components import connected_components
 from chaintally.graph.core import k_core
@@ -50,13 +51,45 @@ def test_longer_trail_that_arrives_sooner_opens_further_flows(spark):
 
 @pytest.mark.parametrize("name", ["watchlist_hops", "watchlist_fund_trace"])
 def test_search_is_the_same_when_pruned_and_sharded(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr(reach, "FIRST_PRUNING_STEP", 1)
-    monkeypatch.setattr(reach, "MIN_EDGES_TO_PRUNE", 0)
+    monkeypatch.setattr(links, "FIRST_PRUNING_STEP", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     monkeypatch.setattr(links, "SHARD_EDGES", 5)
     assert_same_rows(getattr(plans, name)(spark, messy_dir), expected(name, messy_dir))
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """Counts the rows that were materialized so far in the test."""
+    folders, scratch_folder = [], runtime.scratch_folder
+
+    def recording(*arguments):
+        folders.append(scratch_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr(runtime, "scratch_folder", recording)
+    return lambda: sum(pyarrow.dataset.dataset(folder).count_rows() for folder in folders)
+
+
+CROWD, TAIL = range(1000, 4000), 30
+
+
+@pytest.mark.parametrize(("search", "column"), [(hops_from_listed, "hops"), (earliest_arrivals, "first_reached")])
+def test_a_long_tail_is_followed_without_rewriting_settled_addresses(spark, rows_written, search, column):
+    edges = [(0, node, 1) for node in CROWD] + [(node, node + 1, node + 1) for node in range(TAIL)]
+    found = dict(search(flows(spark, edges), listing(spark, 0)).where(f"{column} > 0").select("address", column).collect())
+    assert found == {address(receiver): time for _, receiver, time in edges}
+    assert rows_written() < 4 * len(CROWD)
+
+
+def test_a_long_tail_is_peeled_without_rewriting_the_core(spark, rows_written):
+    edges = [(hub, node) for hub in range(3) for node in CROWD]
+    edges += [(node, node - step) for node in range(3, 3 + TAIL) for step in (1, 2)]
+    core = dict(k_core(flows(spark, edges)).select("address", "core_degree").collect())
+    assert core == {address(hub): len(CROWD) for hub in range(3)} | {address(node): 3 for node in CROWD}
+    # The edges, in both directions, are written at the start and at each of three prunings.
+    assert rows_written() < 4 * 2 * len(edges) + 2 * len(CROWD)
+
+
 def test_core_peels_a_cascade(spark):
     clique = list(combinations(range(4), 2))
     tail = [(node, node - step) for node in range(4, 8) for step in (1, 2)]
