@@ -34,7 +34,8 @@ class _Run:
     ) -> None:
         if settings.strict or not settings.blocks.is_everything:
             raise ValueError("a stream follows all blocks and never stops at an invalid record")
-        self.raw, self.store = RawFolder(spark, data_dir, settings.file_format), Store(spark, out_dir)
+        self.raw = RawFolder(spark, data_dir, settings.file_format)
+        self.store = Store(spark, out_dir, settings.keep_versions)
         # A job that keeps running takes all new files in each batch, or it could fall behind for good.
         self.batches, self.every = 1 if every else batches, every
 
@@ -82,14 +83,14 @@ def stream_token_net_flows(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    address_parts: int | None = None,
+    address_parts: int = tables.ADDRESS_PARTS,
     batches: int = 3,
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep each address's token totals in `token_totals` as logs arrive; `chain_blocks` must be complete.
 
-    The table has `address_parts` folders, and a batch rewrites those that hold a changed address.
+    The table has `address_parts` folders, and a batch writes only the addresses that it changes.
     """
     run = _Run(spark, data_dir, out_dir, batches, every, settings)
     (logs,) = run.feeds("event_logs")

@@ -83,8 +83,10 @@ class Settings:
         min_count: how often a hash or address must occur to count as repeated.
         max_gap_seconds: a block that comes later than this after its predecessor is slow.
         part_blocks: block numbers per folder in tables that are written in bulk.
-        live_part_blocks: the same for tables that are updated as records arrive. An update rewrites
+        live_part_blocks: the same for tables that are updated as records arrive. An update reads
             the folders it touches, so these are smaller.
+        keep_versions: a running stream removes the folders that it wrote itself so many batches after
+            it superseded them. A reader must finish within that time.
     """
 
     blocks: BlockRange = BlockRange()
@@ -102,6 +104,7 @@ class Settings:
     max_gap_seconds: int = 12
     part_blocks: int = 100_000
     live_part_blocks: int = 10_000
+    keep_versions: int = 50
 
     def __post_init__(self) -> None:
         if self.file_format not in ("parquet", "json"):
@@ -110,6 +113,8 @@ class Settings:
             raise ValueError("token_decimals and native_decimals must lie between 0 and 38")
         if min(self.top_k, self.part_blocks, self.live_part_blocks) < 1:
             raise ValueError("top_k, part_blocks and live_part_blocks must be positive")
+        if self.keep_versions < 0:
+            raise ValueError("keep_versions cannot be negative")
 
 
 DEFAULTS = Settings()

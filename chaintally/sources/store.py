@@ -79,6 +79,9 @@ class Amendment:
     parts: Collection[int]
 
 
+Update = Change | Amendment
+
+
 class Store:
     """The tables of one output folder, as of its latest commit. One job at a time may write to it.
 
@@ -148,7 +151,7 @@ class Store:
         """The change that puts `rows` in place of the stored rows with one of `keys`, all within `parts`."""
         return Change(table, self.merged(table, rows, parts, drop=keys), parts)
 
-    def amend(self, table: Table, rows: DataFrame, keys: DataFrame, parts: Collection[int]) -> Change | Amendment:
+    def amend(self, table: Table, rows: DataFrame, keys: DataFrame, parts: Collection[int]) -> Update:
         """Like `upsert`, but it writes only `rows` and `keys`, until enough has changed to be worth a rewrite."""
         if table.name not in self:
             return Change(table, rows)
@@ -175,7 +178,7 @@ class Store:
         """An unused folder for the next version of `name`, relative to the root."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, *changes: Change | Amendment, **progress: Any) -> None:
+    def commit(self, *changes: Update, **progress: Any) -> None:
         """Write the changes side by side, then make all of them and the `progress` marks visible in one step."""
         entries = run_together(self.spark, [partial(self._write, change) for change in changes])
         state = {
@@ -187,7 +190,7 @@ class Store:
         if self._keep_versions is not None:
             self._remove_own_folders(self.version - self._keep_versions)
 
-    def _write(self, change: Change | Amendment) -> dict:
+    def _write(self, change: Update) -> dict:
         table, rows, kept = change.table, change.rows, []
         if isinstance(change, Amendment):
             return self._entry_for(table) | {"patches": self._write_patch(change)}

@@ -1,8 +1,8 @@
 """Apply a stream of changes to stored tables, exactly once.
 
 Records may be corrected however late, so there are no watermarks. Lookups by hash live in Spark's state
-store, where a micro-batch costs only what it changes. The state also remembers which parts of the stored
-tables each key has appeared in, so a correction is sent to just those parts and only they are rewritten.
+store, where a micro-batch costs only what it changes. The state also remembers where in the stored tables
+each key has appeared, so a correction is sent to just those blocks or parts.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chaintally.runtime import is_local, materialize_measuring, scratch_scope
-from chaintally.sources.store import Change, Store
+from chaintally.runtime import materialize_measuring, scratch_scope
+from chaintally.sources.store import Store, Update
 
 # State grows with history, so it belongs on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -25,6 +25,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_STATE_STORES = 8
 _STARTING = threading.Lock()
 
 
@@ -55,10 +56,9 @@ def routed(events: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame
 
 
 def _state_options(spark: SparkSession) -> dict[str, str]:
-    """What the session leaves open. On one machine, more state stores than cores would only add commits."""
-    options = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    """What the session leaves open. More state stores than cores would only add commits to each batch."""
+    n_stores = max(MIN_STATE_STORES, spark.sparkContext.defaultParallelism)
+    options = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(n_stores)}
     return {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
 
 
@@ -92,7 +92,7 @@ class Maintenance:
     """A stream of `tagged` changes, and the function that turns each batch of them into changes to a store."""
 
     changes: DataFrame
-    apply: Callable[[Store, Batch], list[Change]]
+    apply: Callable[[Store, Batch], list[Update]]
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume. A batch's tables and its number are one commit, so a replayed batch is applied once."""

@@ -14,7 +14,7 @@ from chaintally.operators import versions
 from chaintally.operators.ordered import greatest_of, over_earlier
 from chaintally.operators.watchlist import only_listed
 from chaintally.settings import DEFAULTS, Settings
-from chaintally.sources.store import Change, Store, Table
+from chaintally.sources.store import Change, Store, Table, Update
 from chaintally.streaming.maintenance import Batch, Maintenance, routed, tagged
 from chaintally.streaming.records import block_changes, live_table
 
@@ -96,10 +96,10 @@ def follow_overdue_receipts(blocks: DataFrame, receipts: DataFrame, patience_sec
     table = Table("overdue_receipts", "unix_seconds(seen_at)", DAY_SECONDS)
     overdue = f"receipt_at is null or unix_micros(receipt_at) - unix_micros(seen_at) > {patience_seconds * 10**6}"
 
-    def apply(store: Store, batch: Batch) -> list[Change]:
+    def apply(store: Store, batch: Batch) -> list[Update]:
         changed = batch.of("transaction")
         waiting = changed.where(table.part() == F.col("home")).where(overdue).drop("home")
-        return [store.upsert(table, waiting, changed.select("transaction_hash"), batch.parts)]
+        return [store.amend(table, waiting, changed.select("transaction_hash"), batch.parts)]
 
     seen = blocks.selectExpr("explode(txs.tx_hash) as tx_hash", "fetched_at as seen_at")
     answered = receipts.where(small_quantity("gas_used").isNotNull()).selectExpr("tx_hash", "fetched_at as receipt_at")

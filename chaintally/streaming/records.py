@@ -1,4 +1,4 @@
-"""Keep the current blocks, receipts and transfer logs of a stream, part by part."""
+"""Keep the current blocks, receipts and transfer logs of a stream, block by block."""
 
 from __future__ import annotations
 
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_number
 from chaintally.operators import versions
-from chaintally.operators.joins import splittable
 from chaintally.settings import Settings
-from chaintally.sources.store import Change, Store, Table
+from chaintally.sources.store import Store, Table, Update
 from chaintally.streaming.maintenance import Batch, routed, tagged
 
 LOG_KEY = ["block_hash", "log_index"]
@@ -32,17 +31,18 @@ def block_changes(fetches: DataFrame, settings: Settings) -> DataFrame:
 
 
 def receipt_changes(block_fetches: DataFrame, receipt_fetches: DataFrame, settings: Settings) -> DataFrame:
-    """The current receipt of a hash, sent to each part that holds the hash whenever either side arrives."""
-    askers = block_fetches.select(_part("block_number", settings).alias("home"), F.explode("txs.tx_hash").alias("text"))
+    """The current receipt of a hash, sent to each block that holds the hash whenever either side arrives."""
+    askers = block_fetches.selectExpr("block_number as home", "explode(txs.tx_hash) as text")
     events = askers.selectExpr("home", "lower(text) as tx_hash").unionByName(
         versions.receipt_versions(receipt_fetches, "gas_used", "tx_status"), allowMissingColumns=True
     )
     matched = routed(events, ["tx_hash"], F.min("version").alias("version")).where("version is not null")
-    return tagged(matched.select("home", "tx_hash", "version.gas_used", "version.tx_status"), "receipt", F.col("home"))
+    receipts = matched.selectExpr("home as block_number", "tx_hash", "version.gas_used", "version.tx_status")
+    return tagged(receipts, "receipt", _part("block_number", settings))
 
 
 def log_changes(fetches: DataFrame, settings: Settings) -> DataFrame:
-    """The current version of a log, sent to each part in which it has ever been a transfer of the token.
+    """The current version of a log, sent to each block in which it has ever been a transfer of the token.
 
     A fetch of another contract or event can still supersede a transfer, so it is remembered too, but
     with a null `version.log`.
@@ -52,47 +52,61 @@ def log_changes(fetches: DataFrame, settings: Settings) -> DataFrame:
         F.expr(f"struct({versions.NEWEST_FIRST}, block_hash as spelling, log) as version"),
         F.lower("block_hash").alias("block_hash"),
         "log_index",
-        _part("log.block_number", settings).alias("home"),
+        F.col("log.block_number").alias("home"),
     )
-    return tagged(routed(events, LOG_KEY, F.min("version").alias("version")), "log", F.col("home"))
+    return tagged(routed(events, LOG_KEY, F.min("version").alias("version")), "log", _part("home", settings))
 
 
-def arrived_logs(batch: Batch, settings: Settings) -> DataFrame:
+def arrived_logs(batch: Batch) -> DataFrame:
     """The changed logs that are now transfers of the token, once each."""
-    at_home = batch.of("log").where(F.col("home") == _part("version.log.block_number", settings))
+    at_home = batch.of("log").where("home = version.log.block_number")
     return at_home.selectExpr("block_hash", "version.log.*")
 
 
 @dataclass
 class LiveRecords:
-    """The current records of the parts that a batch touches: the stored ones, updated by the batch.
+    """The current records of the blocks that a batch touches: the stored ones, updated by the batch.
 
-    Each kind that is read adds its updated rows to `changes`, to be committed with what is derived from them.
+    Each kind that is read adds its changed rows to `updates`, to be committed with what is derived from them.
     """
 
     store: Store
     batch: Batch
     settings: Settings
-    changes: list[Change] = field(default_factory=list)
+    updates: list[Update] = field(default_factory=list)
 
-    def _kept(self, table: Table, rows: DataFrame) -> DataFrame:
-        self.changes.append(Change(table, rows, self.batch.parts))
-        return rows
+    @cached_property
+    def touched(self) -> DataFrame:
+        """The `block_number` of each block that was fetched, or whose receipts or logs changed."""
+        homes = {"block": "block.block_number", "receipt": "receipt.block_number", "log": "log.home"}
+        number = F.coalesce(*(home for kind, home in homes.items() if kind in self.batch.rows.columns))
+        return self.batch.rows.select(number.alias("block_number")).distinct()
+
+    def amend(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> Update:
+        """The update that puts `rows` in place of those with `keys`, by default of all rows of the touched blocks."""
+        keys = self.touched if keys is None else keys
+        return self.store.amend(live_table(name, self.settings), rows, keys, self.batch.parts)
+
+    def _held(self, name: str, arrived: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
+        rows = self.store.merged(live_table(name, self.settings), arrived, self.batch.parts, drop=superseded)
+        return rows.join(self.touched, "block_number", "left_semi")
 
     @cached_property
     def blocks(self) -> DataFrame:
-        table = live_table("held_blocks", self.settings)
-        fetches = self.store.merged(table, self.batch.of("block"), self.batch.parts)
-        return self._kept(table, versions.latest_per_block(fetches))
+        current = versions.latest_per_block(self._held("held_blocks", self.batch.of("block")))
+        self.updates.append(self.amend("held_blocks", current))
+        return current
 
     @cached_property
     def receipts(self) -> DataFrame:
-        table, arrived = Table("held_receipts", "home"), self.batch.of("receipt")
-        held = self.store.merged(table, arrived, self.batch.parts, drop=arrived.select("home", "tx_hash"))
-        return versions.with_hash_key(splittable(self._kept(table, held).drop("home").distinct()))
+        arrived = self.batch.of("receipt")
+        changed = arrived.select("block_number", "tx_hash")
+        self.updates.append(self.amend("held_receipts", arrived, changed))
+        held = self._held("held_receipts", arrived, changed).drop("block_number")
+        return versions.with_hash_key(held).dropDuplicates(["hash_key"])
 
     @cached_property
     def transfer_logs(self) -> DataFrame:
-        table, changed = live_table("held_logs", self.settings), self.batch.of("log").select(*LOG_KEY)
-        held = self.store.merged(table, arrived_logs(self.batch, self.settings), self.batch.parts, drop=changed)
-        return versions.on_current_chain(self._kept(table, held), self.blocks)
+        arrived, changed = arrived_logs(self.batch), self.batch.of("log").select(*LOG_KEY)
+        self.updates.append(self.amend("held_logs", arrived, changed))
+        return versions.on_current_chain(self._held("held_logs", arrived, changed), self.blocks)

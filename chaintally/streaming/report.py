@@ -36,12 +36,12 @@ def follow_latest_report(
         current = versions.latest_per_block(onward.select(fetches))
 
         hashes = current.selectExpr("explode(txs.tx_hash) as text").selectExpr("lower(text) as tx_hash").distinct()
-        answered = batch.of("receipt").drop("home")
+        answered = batch.of("receipt").drop("block_number")
         held_receipts = store.merged(_RECEIPTS, answered, drop=answered.select("tx_hash"))
         held_receipts = held_receipts.join(hashes, "tx_hash", "left_semi").distinct()
 
         changed_logs = batch.of("log").select(*records.LOG_KEY)
-        held_logs = store.merged(_LOGS, records.arrived_logs(batch, settings), drop=changed_logs)
+        held_logs = store.merged(_LOGS, records.arrived_logs(batch), drop=changed_logs)
         held_logs = onward.select(held_logs)
 
         current_logs = versions.on_current_chain(held_logs, current)

@@ -9,30 +9,28 @@ from chaintally.functions.amounts import TOKEN_AMOUNT, token_total
 from chaintally.functions.rows import one_row_each
 from chaintally.ledger import Ledger
 from chaintally.operators import decode, versions
-from chaintally.runtime import is_local, materialize_measuring, union_all
+from chaintally.runtime import materialize_measuring, union_all
 from chaintally.settings import DEFAULTS, Settings
-from chaintally.sources.store import Change, Store, Table
+from chaintally.sources.store import Change, Store, Table, Update
 from chaintally.streaming import records
 from chaintally.streaming.maintenance import Batch, Maintenance
 from chaintally.streaming.records import LOG_KEY, LiveRecords, live_table
 
-# Default numbers of folders for the per-address totals.
-LOCAL_ADDRESS_PARTS, CLUSTER_ADDRESS_PARTS = 8, 4096
+ADDRESS_PARTS = 32
 
 
-def _rewriting(tables: dict[str, DataFrame], live: LiveRecords) -> list[Change]:
-    derived = [Change(live_table(name, live.settings), rows, live.batch.parts) for name, rows in tables.items()]
-    return derived + live.changes
+def _amending(tables: dict[str, DataFrame], live: LiveRecords) -> list[Update]:
+    return [live.amend(name, rows) for name, rows in tables.items()] + live.updates
 
 
 def follow_transactions(blocks: DataFrame, receipts: DataFrame, settings: Settings = DEFAULTS) -> Maintenance:
     """Maintain `transactions` and `rejected_transactions`. A transaction waits in the latter for its receipt."""
 
-    def apply(store: Store, batch: Batch) -> list[Change]:
+    def apply(store: Store, batch: Batch) -> list[Update]:
         live = LiveRecords(store, batch, settings)
-        ledger = Ledger(live, settings)
+        ledger = Ledger(live, settings, pinned=True)
         tables = {"transactions": ledger.transactions, "rejected_transactions": ledger.rejected_transactions()}
-        return _rewriting(tables, live)
+        return _amending(tables, live)
 
     changes = [records.block_changes(blocks, settings), records.receipt_changes(blocks, receipts, settings)]
     return Maintenance(union_all(changes), apply)
@@ -41,40 +39,43 @@ def follow_transactions(blocks: DataFrame, receipts: DataFrame, settings: Settin
 def follow_token_transfers(blocks: DataFrame, logs: DataFrame, settings: Settings = DEFAULTS) -> Maintenance:
     """Maintain `token_transfers` and `rejected_logs`. A log waits in the latter for its block."""
 
-    def apply(store: Store, batch: Batch) -> list[Change]:
+    def apply(store: Store, batch: Batch) -> list[Update]:
         live = LiveRecords(store, batch, settings)
-        ledger = Ledger(live, settings)
-        return _rewriting({"token_transfers": ledger.token_transfers, "rejected_logs": ledger.rejected_logs()}, live)
+        ledger = Ledger(live, settings, pinned=True)
+        return _amending({"token_transfers": ledger.token_transfers, "rejected_logs": ledger.rejected_logs()}, live)
 
     changes = [records.block_changes(versions.block_headers(blocks), settings), records.log_changes(logs, settings)]
     return Maintenance(union_all(changes), apply)
 
 
 def follow_net_flows(
-    all_blocks: DataFrame, logs: DataFrame, settings: Settings = DEFAULTS, address_parts: int | None = None
+    all_blocks: DataFrame, logs: DataFrame, settings: Settings = DEFAULTS, address_parts: int = ADDRESS_PARTS
 ) -> Maintenance:
     """Maintain `token_totals`, spread over `address_parts` folders. `all_blocks` is a complete, static table.
 
     A changed log takes back what its stored version added and adds what its new version says, so only
-    the addresses in those two versions are touched, and only their folders are rewritten.
+    the addresses in those two versions are summed and written.
     """
-    address_parts = address_parts or (LOCAL_ADDRESS_PARTS if is_local(logs.sparkSession) else CLUSTER_ADDRESS_PARTS)
-    totals = Table("token_totals", f"pmod(xxhash64(address), {address_parts})")
+    totals = Table("token_totals", f"pmod(xxhash64(address), {address_parts})", cluster_by="address")
     held_logs, held_headers = live_table("held_logs", settings), live_table("held_headers", settings)
 
-    def apply(store: Store, batch: Batch) -> list[Change]:
+    def apply(store: Store, batch: Batch) -> list[Update]:
         if held_headers.name not in store:
             store.commit(Change(held_headers, versions.latest_per_block(versions.block_headers(all_blocks))))
         headers = store.read(held_headers.name, batch.parts)
-        changed, arrived = batch.of("log").select(*LOG_KEY), records.arrived_logs(batch, settings)
+        changed, arrived = batch.of("log").select(*LOG_KEY), records.arrived_logs(batch)
 
         entries = _entries(arrived, headers, 1, settings)
         if held_logs.name in store:
             superseded = store.read(held_logs.name, batch.parts).join(changed, LOG_KEY, "left_semi")
             entries = entries.unionByName(_entries(superseded, headers, -1, settings))
         deltas, touched = materialize_measuring(_summed(entries), parts=F.collect_set(totals.part()))
-        updated = _summed(store.merged(totals, deltas, touched["parts"])).where("n_in + n_out > 0")
-        return [Change(totals, updated, touched["parts"]), store.upsert(held_logs, arrived, changed, batch.parts)]
+        addresses = deltas.select("address")
+        combined = _summed(store.merged(totals, deltas, touched["parts"]).join(addresses, "address", "left_semi"))
+        return [
+            store.amend(totals, combined.where("n_in + n_out > 0"), addresses, touched["parts"]),
+            store.amend(held_logs, arrived, changed, batch.parts),
+        ]
 
     return Maintenance(records.log_changes(logs, settings), apply)
 

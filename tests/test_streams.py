@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from chaintally import Settings, Store, plans
+from chaintally import Settings, Store, ledger, plans
 from chaintally.operators.reporting import ANALYSES
+from chaintally.runtime import materialize_counting
 from chaintally.sources.raw import RawFolder
 from chaintally.streaming.feed import open_feed
 from chaintally.streaming.monitors import follow_slow_blocks
@@ -111,3 +113,27 @@ def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     assert as_tuples(plans.stream_transactions(spark, str(tmp_path))) == []
     assert not spark.streams.active
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_one_more_block_in_a_full_part_costs_only_its_own_rows(spark, tmp_path, monkeypatch):
+    def blocks(numbers):
+        chain = Chain()
+        for number in numbers:
+            chain.block(number, AUTUMN + 12 * number, [transaction(number, A, B)])
+            chain.receipt(number)
+        return chain.deliver(tmp_path / "raw")
+
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").glob("[!_]*/**/*.parquet"))
+
+    def counting(checked):
+        stored, n_rows = materialize_counting(checked)
+        decoded.append(n_rows)
+        return stored
+
+    plans.stream_transactions(spark, blocks(range(2000)), str(tmp_path / "out"))
+    before, decoded = stored_rows(), []
+    monkeypatch.setattr(ledger, "materialize", counting)
+    assert plans.stream_transactions(spark, blocks([2000]), str(tmp_path / "out")).count() == 2001
+    assert decoded == [1]
+    assert stored_rows() - before <= 8
