@@ -17,8 +17,9 @@ from chaintally.operators import reporting
 from chaintally.operators.decode import InvalidRecordError
 from chaintally.runtime import SESSION_OPTIONS
 from chaintally.settings import BlockRange, Settings
-from chaintally.sources.node import HttpTransport, LiveNode, RpcClient
+from chaintally.sources.node import LiveNode
 from chaintally.sources.replies import FailedCallError
+from chaintally.sources.rpc import HttpTransport, RpcClient
 from chaintally.sources.store import Store
 
 # The endpoint usually holds a key, so it is read from the environment and stays out of process listings.
@@ -89,6 +90,8 @@ def run(spark: SparkSession, arguments: dict, settings: Settings) -> None:
         for name in reporting.ANALYSES:
             print(name)
             reporting.in_order(name, store.read(name)).show(arguments["show"], truncate=False)
+        if "unanswered_calls" in store and (n_calls := store.read("unanswered_calls").count()):
+            print(f"incomplete: {n_calls} calls never succeeded; see unanswered_calls", file=sys.stderr)
     else:
         result.show(arguments["show"], truncate=False)
 

@@ -39,11 +39,11 @@ def _publish(store: Store, report: Report, quarantine: dict[str, DataFrame]) ->
     return {name: store.read(name) for name in report}
 
 
-def publish_full_report(store: Store, ledger: Ledger, watchlist: DataFrame) -> DataFrame:
-    """Validate `ledger`, register its views, store all 18 analyses and return their control totals."""
+def publish_full_report(store: Store, ledger: Ledger, watchlist: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Validate `ledger`, register its views, store all 18 analyses with `tables`, and return their control totals."""
     quarantine = enforce_strictness(ledger.quarantine(), ledger.settings)
     report = reporting.all_results(ledger.register_views(), watchlist, ledger.settings)
-    return reporting.control_totals(_publish(store, report, quarantine))
+    return reporting.control_totals(_publish(store, report, quarantine | tables))
 
 
 def full_report(

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The token that is followed by default, the topic of the ERC-20 Transfer event,
-# and the address that mints come from and burns go to.
+# The tokens that are followed by default in stored tables and on a live node (mainnet's USDT), the topic of
+# the ERC-20 Transfer event, and the address that mints come from and burns go to.
 DEFAULT_TOKEN = "0x5ab1e0c0ffee4d2f9b7a6c3e81d05f47a9c2b6e3"
+MAINNET_TOKEN = "0xdac17f958d2ee523a2206206994597c13d831ec7"
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 ZERO_ADDRESS = "0x0000000000000000000000000000000000000000"
 

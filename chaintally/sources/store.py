@@ -174,6 +174,13 @@ class Store:
         outside = self.read(table.name, parts).where(~blocks.condition(table.key))
         return Change(table, rows.unionByName(outside), parts)
 
+    def amend_blocks(self, table: Table, rows: DataFrame, blocks: BlockRange) -> Update:
+        """Like `replace_blocks`, but a range that is narrower than a part becomes a patch."""
+        if blocks.first is None or blocks.last is None or blocks.last - blocks.first >= table.width:
+            return self.replace_blocks(table, rows, blocks)
+        keys = self.spark.range(blocks.first, blocks.last + 1).toDF(table.key)
+        return self.amend(table, rows, keys, range(blocks.first // table.width, blocks.last // table.width + 1))
+
     def new_folder(self, name: str) -> str:
         """An unused folder for the next version of `name`, relative to the root."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -58,6 +58,8 @@ ARROW_SCHEMAS = {
     "address_tags": {"address": _TEXT, "address_kind": _TEXT},
     "token_contracts": {"contract_address": _TEXT, "symbol": _TEXT, "token_decimals": pa.int32()},
     "watchlist": {"address": _TEXT},
+    "exchange_wallets": {"address": _TEXT, "exchange_name": _TEXT},
+    "tx_reviews": {"tx_hash": _TEXT, "verdict": _TEXT},
 }
 
 
@@ -105,7 +107,7 @@ def receipt_result(receipt: dict) -> dict:
 
 def log_result(log: dict) -> dict:
     members = {"address": "contract_address", "topics": "topics", "data": "payload", "transactionHash": "tx_hash"}
-    return {member: log[column] for member, column in members.items()}
+    return {member: log[column] for member, column in members.items()} | {"blockNumber": hex(log["block_number"])}
 
 
 class Chain:
@@ -251,6 +253,8 @@ class _MessyChain(Chain):
             self.tables[table] += self.chance.choices(self.tables[table], k=len(self.tables[table]) // 10)
             self.chance.shuffle(self.tables[table])
         self.watch(f" {shouted(address(1))} ", address(1), address(2), address(20), address(999), None, "", "to check")
+        for entry in (f" {shouted(address(3))}", address(3), address(4), None, ""):
+            self.add("exchange_wallets", {"address": entry})
         for contract, decimals in (_OTHER_TOKENS | {DEFAULT_TOKEN: 6}).items():
             symbol = self.chance.choice([None, "SAME", " é "])
             self.add("token_contracts", {"contract_address": contract, "symbol": symbol, "token_decimals": decimals})
