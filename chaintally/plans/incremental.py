@@ -2,8 +2,8 @@
 
 An increment is what was fetched after the `loaded_through` mark, up to a cut. Its rows are appended to
 held tables, where a record can wait for its block or receipt. Only the blocks that it touches are decoded
-again; of the rest of history only keys are scanned, and nothing is shuffled or rewritten. Rows, held
-records and the mark move in one commit, so a stop loses nothing and doubles nothing.
+again and written, as a patch; of the rest of history only keys are scanned, and nothing is shuffled. Rows,
+held records and the mark move in one commit, so a stop loses nothing and doubles nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from chaintally.operators.joins import prefilter, splittable
 from chaintally.runtime import materialize_measuring, run_together, union_all
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.raw import FETCH_TABLES, RawFolder, RawTables
-from chaintally.sources.store import Change, Store, Table
+from chaintally.sources.store import Change, Store, Table, Update
+
+# Eight bytes stand for a hash in the index from hashes to blocks. A collision only decodes one more block.
+_HASH_PRINT = "xxhash64(lower(tx_hash)) as hash_print"
 
 
 def incremental_ingest(
@@ -36,7 +39,7 @@ def incremental_ingest(
     """
     if settings.strict or not settings.blocks.is_everything or increments < 1:
         raise ValueError("an incremental load takes all blocks, in at least one step, and has no strict mode")
-    store, folder = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
+    store, folder = Store(spark, out_dir, settings.keep_versions), RawFolder(spark, data_dir, settings.file_format)
     raw = {name: folder[name] for name in FETCH_TABLES}
     times = union_all(_not_yet_loaded(fetches, store).select("fetched_at") for fetches in raw.values())
     first, last = times.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
@@ -63,7 +66,7 @@ def load_increment(store: Store, raw: RawTables, cut_micros: int, settings: Sett
     fresh = {name: _not_yet_loaded(raw[name], store).where(up_to_cut) for name in FETCH_TABLES}
     increment = _Increment(store, fresh, settings)
     update = _first_load(fresh, settings) if mark is None else increment.update()
-    store.commit(update, *increment.appends.values(), loaded_through=cut_micros)
+    store.commit(update, *increment.appends(), loaded_through=cut_micros)
 
 
 def _not_yet_loaded(fetches: DataFrame, store: Store) -> DataFrame:
@@ -85,15 +88,26 @@ class _Increment:
     def __init__(self, store: Store, fresh: RawTables, settings: Settings) -> None:
         self.store, self.settings = store, settings
         logs, width = fresh["event_logs"], settings.live_part_blocks
+        hashes = fresh["chain_blocks"].selectExpr("block_number", "explode(txs.tx_hash) as tx_hash")
         held = {
+            Table("held_hashes"): hashes.selectExpr("block_number", _HASH_PRINT),
             Table.by_block("held_blocks", width): fresh["chain_blocks"],
             Table("held_receipts"): fresh["tx_receipts"],
             Table.by_block("held_transfers", width): logs.where(versions.is_token_transfer(settings)),
             Table("held_log_keys"): logs.select("block_hash", "log_index", "fetched_at"),
         }
-        self.appends = {table.name: Change(table, rows, replaces=()) for table, rows in held.items()}
-
-    def update(self) -> Change:
+        self.tables = {table.name: table for table in held}
+        self.fresh = {table.name: rows for table, rows in held.items()}
+
+    def appends(self) -> list[Update]:
+        """The fresh rows as patches that replace nothing. Patches merge, so folders do not pile up."""
+        no_keys = {name: rows.select(rows.columns[0]).limit(0) for name, rows in self.fresh.items()}
+        return [
+            self.store.amend(table, self.fresh[name], no_keys[name], table.parts_of(self.fresh[name]))
+            for name, table in self.tables.items()
+        ]
+
+    def update(self) -> Update:
         """The change that replaces the enriched rows of every touched block."""
         table = _enriched_table(self.settings)
         touched, found = materialize_measuring(self._touched_blocks(), parts=F.collect_set(table.part()))
@@ -111,19 +125,18 @@ class _Increment:
         current = versions.latest_per_block(splittable(blocks))
         logs = versions.on_current_chain(versions.latest_logs(transfers, rivals), current)
         ledger = Ledger(GivenRecords(current, versions.latest_receipts(receipts), logs), self.settings, pinned=True)
-        return self.store.upsert(table, ledger.enriched, touched, found["parts"])
+        return self.store.amend(table, ledger.enriched, touched, found["parts"])
 
     def _known(self, name: str, parts: list[int] | None = None) -> DataFrame:
-        return self.store.merged(self.appends[name].table, self.appends[name].rows, parts)
+        return self.store.merged(self.tables[name], self.fresh[name], parts)
 
     def _touched_blocks(self) -> DataFrame:
         """The blocks that were fetched, may have gained or lost a transfer, or hold a hash with a new receipt."""
-        fresh = {name: change.rows for name, change in self.appends.items()}
-        hashes = self.store.read("held_blocks").selectExpr("block_number", "explode(txs.tx_hash) as tx_hash")
+        fresh, hashes = self.fresh, self.store.read("held_hashes")
         revisited = run_together(
             self.store.spark,
             [
-                lambda: prefilter(hashes, "lower(tx_hash)", fresh["held_receipts"]),
+                lambda: prefilter(hashes, "hash_print", fresh["held_receipts"].selectExpr(_HASH_PRINT)),
                 lambda: prefilter(self.store.read("held_transfers"), "lower(block_hash)", fresh["held_log_keys"]),
             ],
         )

@@ -5,14 +5,16 @@ Each job works on `settings.blocks` and replaces exactly that range in its outpu
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_start
 from chaintally.ledger import CollectedRecords, GivenRecords, Ledger
-from chaintally.operators import audit, decode, tokens
+from chaintally.operators import audit, decode, tokens, versions
 from chaintally.plans.landing import write_blocks
-from chaintally.runtime import materialize, union_all
+from chaintally.runtime import materialize, scratch_scope, union_all
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.raw import FETCH_TABLES, RawFolder
 from chaintally.sources.store import Change, Store, Table
@@ -99,53 +101,61 @@ def strict_range_ingest(
     out_dir: str | None = None,
     *,
     range_blocks: int = 10,
-    parts_per_commit: int = 500,
+    parts_per_commit: int = 4,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Ingest history in all-or-nothing ranges, and return the status of every range.
 
-    A range with an invalid record publishes nothing and names that record; the others go ahead. All
-    ranges are checked in one pass and then published `parts_per_commit` folders at a time, each time with
-    transactions, transfers and statuses in a single commit. A later run neither decodes nor writes the
-    ranges that are done, and tries the others again. So do not select blocks that are still arriving.
+    A range with an invalid record publishes nothing and names that record; the others go ahead. History
+    is decoded and published `parts_per_commit` folders at a time, each time with transactions, transfers and
+    statuses in a single commit. A later run neither decodes nor writes the ranges that are done, and tries
+    the others again. The range that held the head of the chain is loaded again once the head has moved on.
     """
     _require_whole_ranges(range_blocks, settings)
     store, raw = Store(spark, out_dir), RawFolder(spark, data_dir, settings.file_format)
     if ("transactions" in store or "token_transfers" in store) and store.progress.get("range_blocks") != range_blocks:
         raise ValueError(f"{store.root} holds tables that were not ingested in ranges of {range_blocks} blocks")
     statuses = Table("range_status", "first_block", settings.part_blocks)
+    numbers = union_all(raw[name].selectExpr("block_number as first_block") for name in ("chain_blocks", "event_logs"))
+    parts = statuses.parts_of(settings.blocks.select(numbers, "first_block"))
+    spans = [statuses.span_of(parts[at : at + parts_per_commit]) for at in range(0, len(parts), parts_per_commit)]
+    head = versions.chain_head(raw["chain_blocks"])
+    for blocks in [settings.blocks.within(span.first, span.last) for span in spans] or [settings.blocks]:
+        with scratch_scope(spark):
+            _ingest_ranges(store, raw, statuses, range_blocks, head, replace(settings, blocks=blocks, strict=False))
+    return store.read_blocks(statuses.name, settings.blocks).drop("head")
+
+
+def _ingest_ranges(
+    store: Store, raw: RawFolder, statuses: Table, range_blocks: int, head: int | None, settings: Settings
+) -> None:
+    """Validate and publish the open ranges of `settings.blocks`. A status notes the `head` that it was reached at."""
     in_range = bucket_start("block_number", range_blocks) == F.col("first_block")
+    earlier = store.read_blocks(statuses.name, settings.blocks).where("status = 'done'") if statuses.name in store else None
+    has_grown = F.col("head") < F.least(F.col("first_block") + range_blocks - 1, F.lit(head))
 
-    def not_yet_done(rows: DataFrame) -> DataFrame:
-        if statuses.name not in store:
-            return rows
-        return rows.join(store.read(statuses.name).where("status = 'done'"), in_range, "left_anti")
+    def still_open(rows: DataFrame) -> DataFrame:
+        return rows if earlier is None else rows.join(earlier.where(~has_grown), in_range, "left_anti")
 
     fetches = {name: raw[name] for name in FETCH_TABLES}
-    records = CollectedRecords(fetches | {"chain_blocks": not_yet_done(fetches["chain_blocks"])}, settings)
-    open_records = GivenRecords(records.blocks, records.receipts, not_yet_done(records.transfer_logs))
+    records = CollectedRecords(fetches | {"chain_blocks": still_open(fetches["chain_blocks"])}, settings)
+    open_records = GivenRecords(records.blocks, records.receipts, still_open(records.transfer_logs))
     ledger = Ledger(open_records, settings, pinned=True)
     rejected = union_all(ledger.quarantine().values())
     tables = {"transactions": ledger.transactions, "token_transfers": ledger.token_transfers}
-    verdicts = materialize(audit.range_verdicts(records.block_fetches, rejected, *tables.values(), range_blocks))
-
-    open_parts = statuses.parts_of(verdicts)
-    for start in range(0, max(len(open_parts), 1), parts_per_commit):
-        parts = open_parts[start : start + parts_per_commit]
-        span = statuses.span_of(parts)
-        decided = span.select(verdicts, "first_block")
-        sound = decided.where("status = 'done'").select("first_block")
-        additions = [
-            Change(
-                Table.by_block(name, settings.part_blocks),
-                span.select(rows).join(sound, in_range, "left_semi"),
-                replaces=(),
-            )
-            for name, rows in tables.items()
-        ]
-        outcomes = store.upsert(statuses, decided, decided.select("first_block"), parts)
-        store.commit(*additions, outcomes, range_blocks=range_blocks)
-    return store.read_blocks(statuses.name, settings.blocks)
+    verdicts = audit.range_verdicts(records.block_fetches, rejected, *tables.values(), range_blocks)
+    verdicts = materialize(verdicts.withColumn("head", F.lit(head).cast("bigint")))
+    sound = verdicts.where("status = 'done'").select("first_block")
+    reopened_parts = [] if earlier is None else statuses.parts_of(earlier.where(has_grown))
+
+    def publishing(name: str, rows: DataFrame) -> Change:
+        rows = rows.join(sound, in_range, "left_semi")
+        if reopened_parts:
+            rows = rows.unionByName(store.read(name, reopened_parts).join(verdicts, in_range, "left_anti"))
+        return Change(Table.by_block(name, settings.part_blocks), rows, reopened_parts)
+
+    outcomes = store.upsert(statuses, verdicts, verdicts.select("first_block"), statuses.parts_of(verdicts))
+    store.commit(*(publishing(name, rows) for name, rows in tables.items()), outcomes, range_blocks=range_blocks)
 
 
 def _require_whole_ranges(range_blocks: int, settings: Settings) -> None:

@@ -49,11 +49,11 @@ class Table:
 
     def part(self) -> Column:
         """The number of the part that a row belongs to."""
-        return bucket_number(self.key, self.width)
+        return bucket_number(self.key or "0L", self.width)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that `rows` fall into: one number per folder, however many rows there are."""
-        return sorted(row[0] for row in rows.select(self.part()).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.part()).distinct().collect()) if self.key else [0]
 
     def span_of(self, parts: Collection[int]) -> BlockRange:
         """The smallest range of key values that covers `parts`."""
@@ -224,7 +224,7 @@ class Store:
 
     def _write_patch(self, change: Amendment) -> list[dict]:
         table, folder = change.table, self.new_folder(change.table.name)
-        rows = change.rows.withColumn("part", table.part() if table.key else F.lit(0).cast("long"))
+        rows = change.rows.withColumn("part", table.part())
         stack = patches.pushed(self.root, self._patches(table.name), folder, rows, change.keys, change.parts)
         self._own_folders[folder] = self.version
         return [asdict(patch) for patch in stack]

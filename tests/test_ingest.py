@@ -109,6 +109,27 @@ def test_strict_ranges_resume_and_retry_only_what_is_open(spark, tmp_path):
     assert Store(spark, out_dir).folders("transactions", [0]) == finished
 
 
+def test_strict_ranges_keep_finished_spans_and_complete_the_head_range(spark, tmp_path):
+    chain, out_dir = Chain(), str(tmp_path / "out")
+
+    def grow(*numbers):
+        for number in numbers:
+            chain.block(number, AUTUMN + number, [transaction(number, A, B)])
+            chain.receipt(number)
+        plans.strict_range_ingest(spark, chain.write(tmp_path), out_dir)
+
+    def published():
+        return sorted(row.block_number for row in Store(spark, out_dir).read("transactions").collect())
+
+    history = [0, 100_000, 200_000, 300_000]
+    with stopped_at_commit(2):
+        grow(*history, 400_000, 400_012)
+    assert published() == history
+    grow()
+    grow(400_013)
+    assert published() == [*history, 400_000, 400_012, 400_013]
+
+
 def test_strict_ranges_refuse_to_cut_a_range(spark, worked_dir):
     with pytest.raises(ValueError, match="whole ranges"):
         plans.strict_range_ingest(spark, worked_dir, settings=Settings(BlockRange(100, 104)))
