@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import token_total
-from chaintally.functions.clock import local_time, period_start
+from chaintally.functions.clock import local_day, local_time, period_start
 from chaintally.functions.rows import one_row_each
 from chaintally.operators.enrich import with_aggregated_transfers
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.runtime import materialize, union_all
-from chaintally.settings import DEFAULTS, Settings
+from chaintally.settings import DEFAULTS, ZERO_ADDRESS, Settings
 
 LEVELS = ("hour", "day", "month")
 ROLES = ("tx_from", "tx_to", "log_from", "log_to")
@@ -115,3 +115,31 @@ def bursts(transactions: DataFrame, max_pause_seconds: int = 60, min_transaction
         )
         .where(F.col("n_transactions") >= min_transactions)
     )
+
+
+def retention(transactions: DataFrame, token_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each day's new senders, of transactions and of the token: how many are active on each later day.
+
+    Windows hold one row per day of a sender or of a role. Block times end at 2^32, so that is under 50,000 rows.
+    """
+    callers = transactions.select(
+        F.lit("tx_from").alias("role"), "from_address", local_day("timestamp", settings.time_zone).alias("day")
+    )
+    sent = callers.union(token_rows.selectExpr("'log_from'", "log_from_address", "date(timestamp)"))
+    active = sent.where(F.col("from_address") != ZERO_ADDRESS).distinct()
+    cohorts = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("role", "from_address")))
+    counts = materialize(cohorts.groupBy("role", "cohort_day", "day").count())
+
+    onward = Window.partitionBy("role").orderBy(F.desc("day"))
+    days = counts.groupBy("role", "day").agg(F.expr("sum(if(cohort_day = day, count, 0)) as cohort_size"))
+    starts = days.withColumn("later_days", F.collect_list("day").over(onward)).where("cohort_size > 0")
+    grid = starts.selectExpr("role", "day as cohort_day", "cohort_size", "explode(later_days) as day")
+    return grid.join(counts, ["role", "cohort_day", "day"], "left").selectExpr(
+        "role",
+        "cohort_day",
+        "day",
+        "datediff(`day`, cohort_day) as days_since",
+        "cohort_size",
+        "nvl(count, 0) as n_active",
+        "nvl(count, 0) / cohort_size as retention",
+    )

@@ -29,7 +29,9 @@ def least_of(value: str) -> Fold:
     return F.min, value
 
 
-def over_earlier(points: DataFrame, keys: Sequence[str], position: str, **folds: Fold) -> DataFrame:
+def over_earlier(
+    points: DataFrame, keys: Sequence[str], position: str, slice_by: str | None = None, **folds: Fold
+) -> DataFrame:
     """Add one column per fold: its aggregate over the rows of the same keys with a lower `position`.
 
     The column is null where there is no such row. `position` is a non-null integer column and must be
@@ -38,9 +40,11 @@ def over_earlier(points: DataFrame, keys: Sequence[str], position: str, **folds:
     Positions are cut into slices of 2^16 values, which bounds each window however hot a key is. Only
     one total per slice is ordered per key: at most 2^16 rows for block times, and one per 65,536 blocks
     for block numbers. The running total of earlier slices then enters each slice as an extra first row.
+    A position that is no integer needs `slice_by`, an SQL expression that never falls as the position rises.
     """
+    slices = F.expr(slice_by) if slice_by else F.shiftright(position, SLICE_BITS)
     values = {name: F.expr(value) for name, (_, value) in folds.items()}
-    sliced = splittable(points).withColumns({"_slice": F.shiftright(position, SLICE_BITS), **values})
+    sliced = splittable(points).withColumns({"_slice": slices, **values})
 
     def earlier(partition: Sequence[str], order: str) -> dict[str, Column]:
         frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -19,8 +19,10 @@ from chaintally.plans.ingest import (
     ingest_transactions,
     invalid_records,
     strict_range_ingest,
+    token_swaps,
 )
 from chaintally.plans.investigations import (
+    deposit_address_clusters,
     mixer_payout_candidates,
     token_pass_throughs,
     token_round_trips,
@@ -49,7 +51,10 @@ from chaintally.plans.metrics import (
     gas_overpayments,
     receiver_gas_costs,
     sender_bursts,
+    sender_retention,
     token_daily_positions,
+    token_holder_concentration,
+    token_holding_times,
     token_supply_changes,
     transaction_summaries,
 )
@@ -59,6 +64,7 @@ from chaintally.plans.node import (
     node_call_outcomes,
     node_fetch_token_transfers,
     node_fetch_transactions,
+    node_range_sync,
     node_report,
     unanswered_node_calls,
 )
@@ -129,6 +135,7 @@ __all__ = [
     "daily_frequent_addresses",
     "daily_gas_fee_comparison",
     "daily_token_volumes",
+    "deposit_address_clusters",
     "duplicate_hashes",
     "enriched_transactions",
     "frequent_receivers",
@@ -149,6 +156,7 @@ __all__ = [
     "node_call_outcomes",
     "node_fetch_token_transfers",
     "node_fetch_transactions",
+    "node_range_sync",
     "node_report",
     "non_token_rows",
     "orphan_transfers",
@@ -156,6 +164,7 @@ __all__ = [
     "replaced_blocks",
     "report_export",
     "sender_bursts",
+    "sender_retention",
     "slow_blocks",
     "sql_views",
     "stream_activity_windows",
@@ -174,11 +183,14 @@ __all__ = [
     "token_daily_positions",
     "token_frequent_receivers",
     "token_frequent_senders",
+    "token_holder_concentration",
+    "token_holding_times",
     "token_pass_throughs",
     "token_report",
     "token_round_trips",
     "token_rows",
     "token_supply_changes",
+    "token_swaps",
     "token_top_by_value",
     "top_tx_by_gas_fee",
     "top_tx_by_value",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_start
 from chaintally.ledger import CollectedRecords, GivenRecords, Ledger
-from chaintally.operators import audit, decode, tokens, versions
+from chaintally.operators import audit, decode, swaps, tokens, versions
 from chaintally.plans.landing import write_blocks
 from chaintally.runtime import materialize, scratch_scope, union_all
 from chaintally.settings import DEFAULTS, Settings
@@ -95,6 +95,16 @@ def all_token_transfers(
     return store.read_blocks(table.name, settings.blocks)
 
 
+def token_swaps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store as `token_swaps` the transactions in which the sender gave one known token and got another."""
+    records, store = CollectedRecords.open(spark, data_dir, settings), Store(spark, out_dir)
+    transfers = materialize(records.known_token_transfers().drop("symbol", "log_index", "timestamp", "amount"))
+    write_blocks(store, {"token_swaps": swaps.trades(Ledger(records, settings).transactions, transfers)}, settings)
+    return store.read_blocks("token_swaps", settings.blocks)
+
+
 def strict_range_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.graph import reach
 from chaintally.ledger import Ledger
-from chaintally.operators import flows, patterns, screening
+from chaintally.operators import deposits, flows, patterns, screening
+from chaintally.runtime import materialize
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.raw import RawFolder
+from chaintally.sources.store import Change, Store, Table
 
 
 def token_pass_throughs(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,3 +51,14 @@ def watchlist_fund_trace(spark: SparkSession, data_dir: str, *, settings: Settin
     """Trace forward in time where funds leaving watchlisted mixers could have gone, and how soon."""
     watchlist = RawFolder(spark, data_dir, settings.file_format)["watchlist"]
     return reach.earliest_arrivals(Ledger.open(spark, data_dir, settings).flows, watchlist)
+
+
+def deposit_address_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Group the senders that pay into the same exchange deposit addresses; store those as `deposit_addresses`."""
+    ledger = Ledger.open(spark, data_dir, settings)
+    found = materialize(deposits.deposit_counts(ledger.flows, ledger.records.raw["exchange_wallets"]))
+    senders, addresses = deposits.owners(found)
+    Store(spark, out_dir).commit(Change(Table("deposit_addresses"), addresses))
+    return senders

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.ledger import CollectedRecords, Ledger
-from chaintally.operators import activity, enrich, flows, gas, profiles, tokens
+from chaintally.operators import activity, enrich, flows, gas, holders, profiles, tokens
 from chaintally.settings import DEFAULTS, Settings
 
 
@@ -78,3 +78,19 @@ def token_supply_changes(spark: SparkSession, data_dir: str, *, settings: Settin
 def daily_token_volumes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare all known tokens day by day, by transfers, burns, distinct senders and volume."""
     return tokens.daily_volumes(CollectedRecords.open(spark, data_dir, settings).known_token_transfers(), settings)
+
+
+def sender_retention(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow each day's new senders, of transactions and of the token, and count those that come back."""
+    ledger = Ledger.open(spark, data_dir, settings)
+    return activity.retention(ledger.transactions, ledger.token_rows, settings)
+
+
+def token_holder_concentration(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Track day by day how many addresses hold the token, and how much of it the largest hold."""
+    return holders.concentration(token_daily_positions(spark, data_dir, settings=settings))
+
+
+def token_holding_times(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how long each address keeps the token before spending it, and what it still holds since when."""
+    return holders.holding_times(flows.token_flows(Ledger.open(spark, data_dir, settings).token_rows))
