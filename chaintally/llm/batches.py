@@ -63,7 +63,9 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tup
         yield key, (rows for _, rows in group)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str, order: Sequence[str] = ()) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str, order: Sequence[str] = ()
+) -> DataFrame:
     """Bring equal `keys` together, sorted by `order`, and stream each partition through `function`.
 
     Unlike with `applyInArrow`, a group need not fit in memory. Small results are joined into larger batches.

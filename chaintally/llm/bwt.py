@@ -72,7 +72,9 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     return Merged(interleave, common)
 
 
-def repeated_ranges(strings: Sequence[bytes], length: int, n_shards: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_ranges(
+    strings: Sequence[bytes], length: int, n_shards: int = 4
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where `length` bytes start that also start elsewhere in `strings`: as runs of string, first start and count."""
     shards = [range(shard, len(strings), n_shards) for shard in range(min(n_shards, len(strings)))]
     texts = [_shard_text([strings[index] for index in shard]) for shard in shards]

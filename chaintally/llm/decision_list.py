@@ -41,7 +41,9 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return F.lit(None).cast("string") if cases is None else cases
 
 
-def learn_rules(sample: Sample, is_positive: np.ndarray, min_precision: float = 0.8, min_support: int = 3) -> list[Rule]:
+def learn_rules(
+    sample: Sample, is_positive: np.ndarray, min_precision: float = 0.8, min_support: int = 3
+) -> list[Rule]:
     """Rules that cover the positive rows of `sample`, in the order in which they apply.
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.

@@ -62,7 +62,9 @@ def running_totals(values: Column) -> Column:
     def of_chunks(chunks: Column) -> Column:
         sums = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, value: total + value))
         starts = F.slice(_totals_from(F.lit(0), sums), 1, F.size(chunks))
-        return F.flatten(F.zip_with(starts, chunks, lambda start, chunk: F.slice(_totals_from(start, chunk), 2, _CHUNK)))
+        return F.flatten(
+            F.zip_with(starts, chunks, lambda start, chunk: F.slice(_totals_from(start, chunk), 2, _CHUNK))
+        )
 
     def chunks_of(array: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_CHUNK))

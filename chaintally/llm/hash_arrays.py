@@ -28,7 +28,9 @@ class ArrayFolder:
 
     def write(self, name: str, arrays: Mapping[str, np.ndarray]) -> None:
         """The file appears whole or not at all, so a task that is run again can write it again."""
-        row = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(values)], values) for key, values in arrays.items()})
+        row = pa.record_batch(
+            {key: pa.LargeListArray.from_arrays([0, len(values)], values) for key, values in arrays.items()}
+        )
         draft = f"{self._path}/{name}.{uuid.uuid4().hex}.draft"
         self._files.create_dir(self._path)
         with self._files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as writer:

@@ -58,7 +58,8 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     """
     firsts = _components(docs, n_words, threshold).where("version = first.version")
     staying = keep(firsts.groupBy("owner", "version").agg(F.count("*").alias("n_rows")))
-    rows = docs.select(*row_identity(), F.struct("*").alias("row")).join(staying.lookup(_SET_BYTES), ["owner", "version"])
+    rows = docs.select(*row_identity(), F.struct("*").alias("row"))
+    rows = rows.join(staying.lookup(_SET_BYTES), ["owner", "version"])
     once = rows.where("n_rows = 1").select("row")
     if not staying.rows.where("n_rows > 1").isEmpty():
         once = once.union(rows.where("n_rows > 1").dropDuplicates(["owner", "version"]).select("row"))
@@ -89,7 +90,7 @@ def _components(
             sets.compact()
             .join(labels.lookup(LABEL_BYTES), F.expr("set_key = node"), "left")
             .join(degrees.lookup(LABEL_BYTES), "set_key", "left")
-            .selectExpr("set_key", "first", "coalesce(label, set_key) as label", "copies - 1 + nvl(n_links, 0) as n_links")
+            .selectExpr("set_key", "first", "nvl(label, set_key) as label", "copies - 1 + nvl(n_links, 0) as n_links")
             .where("n_links > 0")
         )
         firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
@@ -135,7 +136,7 @@ def _places_in_tiles(segmented: DataFrame, similarity: Fraction, sets_per_block:
     hubs = prefixes.groupBy("shingle").agg(F.min("set_key").alias("right"))
     stars = prefixes.join(splittable(hubs), "shingle").selectExpr("set_key as left", "right").distinct()
     neighbourhoods = component_labels(stars, workspace)
-    sized = segmented.join(neighbourhoods.lookup(LABEL_BYTES), F.expr("set_key = node")).select("set_key", "size", "label")
+    sized = segmented.select("set_key", "size").join(neighbourhoods.lookup(LABEL_BYTES), F.expr("set_key = node"))
     n_blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("size") / SHINGLES_PER_BLOCK))
     cut = sized.join(splittable(sized.groupBy("label").agg(n_blocks.alias("n_blocks"))), "label")
     blocks = workspace.store(cut.selectExpr("set_key", "xxhash64(label, pmod(set_key, n_blocks)) as block"))
@@ -153,6 +154,6 @@ def _links(segmented: DataFrame, places: Table, similarity: Fraction) -> DataFra
         *("block", "set_key", "size", "copies"),
         "posexplode(segments) as (fragment, segment)",
     )
-    matrices = "low long, high long, n_low long, set_key array<long>, size array<long>, copies array<long>, overlaps binary"
-    partials = map_groups(segments, ["low", "high", "fragment"], shingles.count_partial_overlaps, matrices, ["block", "set_key"])
-    return map_groups(partials, ["low", "high"], partial(shingles.link_tiles, similarity), "set_key long, root long, n_links long")
+    tile, members = ["low", "high"], ["block", "set_key"]
+    partials = map_groups(segments, [*tile, "fragment"], shingles.count_partial_overlaps, shingles.OVERLAPS, members)
+    return map_groups(partials, tile, partial(shingles.link_tiles, similarity), "set_key long, root long, n_links long")

@@ -140,7 +140,9 @@ def _score(model: KneserNeyModel, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), **sums})
 
 
-def _unigram_probabilities(model: KneserNeyModel, folder: ArrayFolder, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unigram_probabilities(
+    model: KneserNeyModel, folder: ArrayFolder, tokens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token's continuation probability, interpolated with the uniform one, and its occurrences in training."""
     types, type_of = np.unique(tokens, return_inverse=True)
     counts, occurrences = np.zeros((2, len(types)), np.int64)
@@ -156,7 +158,9 @@ def _unigram_probabilities(model: KneserNeyModel, folder: ArrayFolder, tokens: n
     return probabilities[type_of], occurrences[type_of]
 
 
-def _interpolate(model: KneserNeyModel, folder: ArrayFolder, windows: list[np.ndarray], probabilities: np.ndarray) -> None:
+def _interpolate(
+    model: KneserNeyModel, folder: ArrayFolder, windows: list[np.ndarray], probabilities: np.ndarray
+) -> None:
     """Raise `probabilities` in place from the order below to that of `windows`. An unknown context changes nothing."""
     discounts = model.discounts(len(windows))
     contexts = counting.context_keys(windows[:-1])

@@ -51,7 +51,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5,
         groups = _fuzzy_groups(hashed, occurrences, min_similarity, workspace)
         removals = keep(_later_occurrences(occurrences.drop("line"), groups, workspace)).rows
     marked = rows.join(removals, ["owner", "version"], "left")
-    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), _without_removed))
+    shortened = let(F.split("row.text", "\n"), _without_removed)
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
     kept = [name for name in docs.columns if name.lower() != "n_removed_lines"]
     columns = [text.alias(name) if name.lower() == "text" else f"row.{quoted(name)}" for name in kept]
     return marked.select(*columns, F.expr("nvl(array_size(removed), 0) as n_removed_lines"))
@@ -63,10 +64,10 @@ def normalised(line: Column) -> Column:
 
 
 def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFrame:
-    """`line_id`, `length` and `blocks`: each bit is the majority vote of that bit in the hashes of the distinct words."""
+    """`line_id`, `length` and `blocks`: each bit is a majority vote among the hashes of the distinct words."""
     shifts, ones = range(block_bits // 3), sum(1 << lane for lane in _LANE_SHIFTS)
     words = lines.selectExpr("line_id", "length(line) as length", "array_distinct(split(line, ' ')) as words")
-    hashes = words.selectExpr("line_id", "length", "explode_outer(words) as word").withColumn("word", F.xxhash64("word"))
+    hashes = words.withColumn("word", F.explode_outer("words")).withColumn("word", F.xxhash64("word"))
     seeded = hashes.withColumns({f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)})
     votes = [
         F.expr(f"try_sum(shiftright(hash_{block}, {shift}) & {ones}) as votes_{block}_{shift}")

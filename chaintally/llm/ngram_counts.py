@@ -14,7 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chaintally.llm.batches import bounded, concatenated_ranges, offsets_of, run_starts, scramble, sequence_hashes, sorted_groups, split_words
+from chaintally.llm.batches import (
+    bounded,
+    concatenated_ranges,
+    offsets_of,
+    run_starts,
+    scramble,
+    sequence_hashes,
+    sorted_groups,
+    split_words,
+)
 from chaintally.llm.hash_arrays import ArrayFolder
 
 GRAMS = "shard long, grams binary"
@@ -84,7 +93,9 @@ def count_wave(layout: Layout, order: int, wave: int, batches: Iterable[pa.Recor
         yield from _addressed(layout, np.stack([*(words[chosen] for words in windows), once, once]))
 
 
-def store_shards(layout: Layout, order: int, min_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def store_shards(
+    layout: Layout, order: int, min_count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Sum and store each shard's n-grams. Pass each on without its first word, as one count for the order below."""
     folder = ArrayFolder(layout.folder)
     for (shard,), parts in sorted_groups(batches, "shard"):
@@ -123,7 +134,8 @@ def shard_arrays(keys: np.ndarray, grams: np.ndarray, min_count: int) -> dict[st
     measures = {"total": counts, "pruned": counts * ~is_kept, **classes}
     sums = {name: np.add.reduceat(values, starts, dtype=np.int64) for name, values in measures.items()}
     is_useful = sums["pruned"] < sums["total"]
-    return {**arrays, "contexts": contexts[starts[is_useful]], **{name: _narrow(values[is_useful]) for name, values in sums.items()}}
+    useful = {name: _narrow(values[is_useful]) for name, values in sums.items()}
+    return {**arrays, "contexts": contexts[starts[is_useful]], **useful}
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

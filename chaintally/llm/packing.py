@@ -22,12 +22,8 @@ from chaintally.llm.tokenizing import TextEncoder, encodes_word_by_word
 
 _PIECES_PER_BATCH = 1024
 
-_PIECES = pa.schema(
-    [
-        *((name, pa.int64()) for name in ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")),
-        ("ids", pa.binary()),
-    ]
-)
+_NUMBERS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
+_PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -110,11 +106,15 @@ def pack_examples(
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_PIECES)
 
     prompt = F.col(prompt_column) if prompt_column else F.lit("")
-    needed = examples.select(F.col("doc_id").cast("long"), prompt.cast("string").alias("prompt"), F.col("text").cast("string"))
+    needed = examples.select(
+        F.col("doc_id").cast("long"), prompt.cast("string").alias("prompt"), F.col("text").cast("string")
+    )
     return needed.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
-def fill_sequences(examples: Iterable[Piece], limits: Limits, max_gap: int | None, pool_size: int) -> Iterator[list[Piece]]:
+def fill_sequences(
+    examples: Iterable[Piece], limits: Limits, max_gap: int | None, pool_size: int
+) -> Iterator[list[Piece]]:
     """Fill one sequence at a time from a pool that is topped up after each.
 
     Of the pieces that fit, the next is the one whose demand has the largest dot product with the room that

@@ -108,7 +108,9 @@ def text_statistics(docs: DataFrame, flagged_words: Sequence[str] = ()) -> DataF
         return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = with_fields(docs, let(words_of(text), lambda words: let(worded_lines, lambda lines: counts_of(words, lines))))
+    counted = with_fields(
+        docs, let(words_of(text), lambda words: let(worded_lines, lambda lines: counts_of(words, lines)))
+    )
     return counted.withColumns(
         {
             "symbol_share": ratio("n_symbols", "word_chars"),

@@ -54,7 +54,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     kinds = [shape.kind for shape in SHAPES]
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
@@ -99,8 +101,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.expr("crc32(cast(cast(doc_id as string) as binary)) % 7 <=> 2")
     model = fit_kneser_ney(docs.where(~held_out))
-    scores = score_texts(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,9 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """The pieces of `docs` in sequences of 4,096 tokens, with a checksum in place of their ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_examples(docs, tokenizer_file, end_id=2, limits=Limits(tokens=4096), max_gap=16)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +81,9 @@ def scan_secrets(
         found = [_shape_spans(text, shape, priority) for priority, shape in enumerate(shapes)]
         found += [_entropy_spans(text, kind, allow_list, priority) for priority, kind in enumerate(classes, len(found))]
         ordered = F.sort_array(F.concat(F.expr(_NO_SPANS), *found))
-        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        return F.transform(
+            ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+        )
 
     return with_fields(docs, F.struct(let(text_or_empty(), spans_of).alias("secrets")))
 
@@ -102,7 +106,9 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         counts, entering, leaving = state["counts"], step["entering"], step["leaving"]
         change = gain(F.get(counts, entering)) - gain(F.get(counts, leaving) - 1)
         total = state["total"] + F.when(entering == leaving, 0.0).otherwise(change)
-        moved = F.transform(counts, lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int"))
+        moved = F.transform(
+            counts, lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+        )
         return state_of(moved, total, F.when(step["is_full"], F.least(state["least"], total)))
 
     def steps_of(symbols: Column) -> Column:
@@ -114,23 +120,29 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
     empty = state_of(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    return F.aggregate(let(symbols, steps_of), empty, slide, lambda state: F.log2(F.lit(window)) - state["least"] / window)
+    return F.aggregate(
+        let(symbols, steps_of), empty, slide, lambda state: F.log2(F.lit(window)) - state["least"] / window
+    )
 
 
 def _shape_spans(text: Column, shape: Shape, priority: int) -> Column:
-    return _spans(text, shape.pattern, shape.group, lambda part: F.length(part) >= shape.min_length, shape.kind, priority)
+    return _spans(
+        text, shape.pattern, shape.group, lambda part: F.length(part) >= shape.min_length, shape.kind, priority
+    )
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str], priority: int) -> Column:
     def is_secret(candidate: Column) -> Column:
-        is_allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
+        is_allowed = reduce(or_, map(candidate.rlike, allow_list), F.lit(False))
         return ~is_allowed & (peak_entropy(candidate, characters.alphabet, characters.window) >= characters.min_bits)
 
     runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
     return _spans(text, runs, 0, is_secret, characters.kind, priority)
 
 
-def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column], kind: str, priority: int) -> Column:
+def _spans(
+    text: Column, pattern: str, group: int, accepts: Callable[[Column], Column], kind: str, priority: int
+) -> Column:
     """The matches of `pattern` whose `group` is accepted. Their positions follow from the lengths of the gaps."""
 
     def located(matches: Column) -> Column:
@@ -138,10 +150,12 @@ def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], C
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         parts = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
         judged = F.zip_with(F.zip_with(matches, ends, span), parts, lambda found, part: F.when(accepts(part), found))
-        return F.when(F.size(matches) == 0, F.expr(_NO_SPANS)).otherwise(F.filter(judged, lambda found: found.isNotNull()))
+        return F.when(F.size(matches) == 0, F.expr(_NO_SPANS)).otherwise(F.array_compact(judged))
 
     def span(match: Column, end: Column) -> Column:
         start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(priority).alias("priority"), end.alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(
+            start.alias("start"), F.lit(priority).alias("priority"), end.alias("end"), F.lit(kind).alias("kind")
+        )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

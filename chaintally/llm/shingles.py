@@ -11,13 +11,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from chaintally.llm.batches import bounded, list_array, offsets_of, run_starts, sequence_hashes, sorted_groups, split_words
+from chaintally.llm.batches import (
+    bounded,
+    list_array,
+    offsets_of,
+    run_starts,
+    sequence_hashes,
+    sorted_groups,
+    split_words,
+)
 
 Batches = Iterable[pa.RecordBatch]
 
 POSTINGS = pa.schema(
-    {"fragment": pa.int64(), "shingles": pa.binary(), "owners": pa.list_(pa.int64()), "run_lengths": pa.list_(pa.int32())}
+    {
+        "fragment": pa.int64(),
+        "shingles": pa.binary(),
+        "owners": pa.list_(pa.int64()),
+        "run_lengths": pa.list_(pa.int32()),
+    }
 )
+OVERLAPS = "low long, high long, n_low long, set_key array<long>, size array<long>, copies array<long>, overlaps binary"
 
 # Stands for the owner of a shingle that several sets of one batch hold.
 _SEVERAL = 0
@@ -27,7 +41,7 @@ _COLUMNS_PER_PRODUCT = 4096
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
-    """The sorted, distinct hashes of each text's shingles. A shorter text is one shingle; one without words has none."""
+    """The sorted, distinct hashes of each text's shingles. A shorter text is one shingle, unless it has no words."""
     words = split_words(pc.ascii_lower(texts))
     hashes = words.vocabulary_hashes()[words.codes]
     windows = sequence_hashes([np.roll(hashes, -shift) for shift in range(n_words)])
@@ -107,7 +121,9 @@ def count_partial_overlaps(batches: Batches) -> Iterator[pa.RecordBatch]:
         n_low = int((members["block"].to_numpy() == low).sum())
         overlaps = _overlaps(members["segment"], *_sides(n_low, low == high))
         lists = {name: list_array(members[name], [0, len(members)]) for name in ("set_key", "size", "copies")}
-        yield pa.record_batch({"low": [low], "high": [high], "n_low": [n_low], **lists, "overlaps": [overlaps.tobytes()]})
+        yield pa.record_batch(
+            {"low": [low], "high": [high], "n_low": [n_low], **lists, "overlaps": [overlaps.tobytes()]}
+        )
 
 
 def link_tiles(threshold: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:

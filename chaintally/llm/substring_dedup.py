@@ -57,7 +57,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int
         span = F.expr(f"struct(start, start + n_windows + {min_bytes - 1} as end)")
         covered = keep(windows.groupBy("owner", "version").agg(F.sort_array(F.collect_set(span)).alias("covered")))
     marked = texts.join(covered.rows, ["owner", "version"], "left").select("doc_id", "bytes", "covered")
-    return marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return marked.mapInArrow(
+        _cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    )
 
 
 def _repeated_windows(
@@ -70,8 +72,8 @@ def _repeated_windows(
     occurrences = every_segment.groupBy("anchor").agg(F.expr("sum(1 + int(may_loop)) as count"))
     repeated = workspace.store(occurrences.where("count > 1").select("anchor"))
     segments = every_segment.join(repeated.lookup(16), "anchor", "left_semi")
-    by_variant = segments.groupBy(*_VARIANT, "n_windows", "may_loop")
-    variants = workspace.store(by_variant.agg(F.expr("count(*) as copies"), F.expr("min(struct(owner, version, start)) as first"))).rows
+    copies, first = F.expr("count(*) as copies"), F.expr("min(struct(owner, version, start)) as first")
+    variants = workspace.store(segments.groupBy(*_VARIANT, "n_windows", "may_loop").agg(copies, first)).rows
 
     # There is something to find only for a variant without an exact copy: in another variant, or in itself.
     is_open = F.expr("min(copies) = 1 and (count(*) > 1 or bool_or(may_loop)) as is_open")
@@ -93,7 +95,9 @@ def _repeated_windows(
         map_groups(buckets, ["bucket"], search, "anchor long, content long, start long, n_windows long", ["anchor"]),
     ]
     if any_hot:
-        hot = workspace.store(pieces.where("is_hot").selectExpr("anchor as owner", "content as version", "bytes").distinct())
+        hot = workspace.store(
+            pieces.where("is_hot").selectExpr("anchor as owner", "content as version", "bytes").distinct()
+        )
         deeper = _repeated_windows(hot.rows, length, anchor_lengths[1:], max_anchor_bytes, workspace)
         found.append(deeper.withColumnsRenamed({"owner": "anchor", "version": "content"}))
     inside = union_all(found).withColumnRenamed("start", "shift")
@@ -123,7 +127,9 @@ def _cut_segments(length: int, anchor_length: int, batches: Iterable[pa.RecordBa
         if len(data) < length:
             continue
         symbols = np.frombuffer(data, np.uint8)
-        chunks = (symbols[at : at + _HASHED_AT_ONCE + length - 1] for at in range(0, len(data) - length + 1, _HASHED_AT_ONCE))
+        chunks = (
+            symbols[at : at + _HASHED_AT_ONCE + length - 1] for at in range(0, len(data) - length + 1, _HASHED_AT_ONCE)
+        )
         anchors = np.concatenate([window_anchors(chunk, length, anchor_length) for chunk in chunks])
 
         changes = np.union1d(run_starts(anchors), offsets)
@@ -159,14 +165,18 @@ def _search_buckets(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
     for _, parts in sorted_groups(batches, "bucket"):
         pieces = pa.concat_batches(list(parts))
         holders, starts, counts = repeated_ranges(pieces["bytes"].to_pylist(), length)
-        yield pa.record_batch({**{key: pieces[key].take(holders) for key in _VARIANT}, "start": starts, "n_windows": counts})
+        yield pa.record_batch(
+            {**{key: pieces[key].take(holders) for key in _VARIANT}, "start": starts, "n_windows": counts}
+        )
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "bytes"):
         texts = batch["bytes"].to_pylist()
         spans = [_maximal_runs(covered.values) if covered.is_valid else [] for covered in batch["covered"]]
-        columns = [batch["doc_id"], [len(text) for text in texts], pa.array(spans, _SPANS), list(map(_outside, texts, spans))]
+        columns = [
+            batch["doc_id"], [len(text) for text in texts], pa.array(spans, _SPANS), list(map(_outside, texts, spans))
+        ]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
 
 

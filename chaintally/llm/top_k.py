@@ -110,7 +110,9 @@ def _search_block(block: QueryBlock, rows: DataFrame, k: int, n_lists: int) -> D
     return answer
 
 
-def _scan(queries: Broadcast, phase: Phase, k: int, n_lists: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    queries: Broadcast, phase: Phase, k: int, n_lists: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Run `phase` over all tiles of one partition, and report the `k` best of its entries per query."""
     ids, vectors = queries.value
     best = Entries(*np.empty((3, 0), np.int64))
@@ -162,7 +164,8 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows of `width` components. Components beyond the widest query only ever meet zeros."""
     vectors = pc.list_slice(vectors, 0, max(width, 1))
     matrix = np.zeros((len(vectors), max(width, 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 

@@ -22,7 +22,9 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             n = Counter(counts.values())
-            estimated = [n[k] * n[k + 1] and k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+            estimated = [
+                n[k] * n[k + 1] and k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)
+            ]
             self.discounts[length] = estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
             counts = Counter(gram[1:] for gram in counts)
 
@@ -42,7 +44,8 @@ class TextbookModel:
     def scores(self, text: str | None) -> tuple:
         seen = [self.occurrences[gram[-1]] for gram in self.grams(text)]
         base = sum(math.log10((count + 1) / (self.occurrences.total() + len(self.occurrences) + 1)) for count in seen)
-        return len(seen), sum(map(bool, seen)), base, sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        score = sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        return len(seen), sum(map(bool, seen)), base, score
 
 
 def markov_text(rng: random.Random, n_words: int) -> str:

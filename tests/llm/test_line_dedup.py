@@ -13,12 +13,18 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, prose, runs_
 
 
 def plain_blocks(spark, lines: list[str], n_blocks: int, block_bits: int) -> dict[str, list[int]]:
-    vocabulary = spark.createDataFrame([(word,) for word in {word for line in lines for word in line.split(" ")}], "word string")
-    hashed = vocabulary.select("word", F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(n_blocks))))
+    vocabulary = spark.createDataFrame(
+        [(word,) for word in {word for line in lines for word in line.split(" ")}], "word string"
+    )
+    hashed = vocabulary.select(
+        "word", F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(n_blocks)))
+    )
     hashes, bits = dict(hashed.collect()), [lane + shift for lane in (0, 21, 42) for shift in range(block_bits // 3)]
 
     def block_of(distinct: set[str], block: int) -> int:
-        return sum(1 << bit for bit in bits if 2 * sum(hashes[word][block] >> bit & 1 for word in distinct) > len(distinct))
+        return sum(
+            1 << bit for bit in bits if 2 * sum(hashes[word][block] >> bit & 1 for word in distinct) > len(distinct)
+        )
 
     return {line: [block_of(set(line.split(" ")), block) for block in range(n_blocks)] for line in lines}
 

@@ -16,7 +16,9 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, max_rate: float)
     while True:
         rest = [source for source in sizes if source not in full]
         share = (budget * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in rest)
-        over = {source: max_rate * sizes[source] for source in rest if share * weights[source] > max_rate * sizes[source]}
+        over = {
+            source: max_rate * sizes[source] for source in rest if share * weights[source] > max_rate * sizes[source]
+        }
         if not over:
             return full | {source: share * weights[source] for source in rest}
         full |= over

@@ -34,7 +34,9 @@ def checked_sequences(pieces: list, limits: Limits) -> list[list]:
 def test_every_id_lies_in_exactly_one_piece(spark, name):
     rng = random.Random(8)
     rows = [(doc_id, prose(rng, rng.randint(40, 60))) for doc_id in range(400)]
-    rows += [*ODD_ROWS, (9100, prose(rng, 5000)), (9101, "It's ΟΔΟΣ 12,5 x<|endoftext|> 's <|ENDOFTEXT|> <|startoftext|>")]
+    rows += [
+        *ODD_ROWS, (9100, prose(rng, 5000)), (9101, "It's ΟΔΟΣ 12,5 x<|endoftext|> 's <|ENDOFTEXT|> <|startoftext|>")
+    ]
     limits = Limits(tokens=256)
     packed = pack_examples(documents(spark, rows), vocabulary(name), 2, limits, max_gap=2, pool_size=32)
     pieces, tokenizer = packed.collect(), Tokenizer.from_file(vocabulary(name))

@@ -20,7 +20,8 @@ def plain_statistics(text: str) -> tuple:
     counts = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
     failed = len(parts) < 50 or 2 * repeated > len(parts)
-    return len(parts), len("".join(parts)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(parts), len("".join(parts)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_statistics_match_plain_counting(spark):

@@ -25,7 +25,9 @@ def shaped_spans(text: str) -> list[tuple]:
 
 def test_shapes_match_a_plain_search(spark):
     rng = random.Random(2)
-    parts = ["token", "API_KEY", "ſecret", " = ", ":", "'", "😀", "é", "\n", " ", "AKIA", "QWERTY12", "deadbeef0123", "abc"]
+    parts = [
+        "token", "API_KEY", "ſecret", " = ", ":", "'", "😀", "é", "\n", " ", "AKIA", "QWERTY12", "deadbeef0123", "abc"
+    ]
     rows = [(doc_id, "".join(rng.choices(parts, k=60))) for doc_id in range(300)]
     rows += [*ODD_ROWS, (9100, "é token=abcdef " * 3000), (9101, "ab" * 20_000)]
     scanned = scan_secrets(documents(spark, rows).withColumn("secrets", F.lit(1)))
@@ -41,8 +43,11 @@ def test_incremental_entropy_equals_that_of_each_window(spark):
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
 
     rng = random.Random(3)
-    rows = [(at, "".join(rng.choices(string.hexdigits[: rng.randint(1, 22)], k=rng.randint(12, 90)))) for at in range(60)]
-    for text, peak in documents(spark, rows).select("text", peak_entropy(F.col("text"), string.hexdigits, 12)).collect():
+    rows = [
+        (at, "".join(rng.choices(string.hexdigits[: rng.randint(1, 22)], k=rng.randint(12, 90)))) for at in range(60)
+    ]
+    peaks = documents(spark, rows).select("text", peak_entropy(F.col("text"), string.hexdigits, 12))
+    for text, peak in peaks.collect():
         assert peak == pytest.approx(max(entropy(text[at : at + 12]) for at in range(len(text) - 11)), abs=1e-9)
 
 

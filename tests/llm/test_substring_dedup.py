@@ -60,9 +60,8 @@ def test_removal_equals_brute_force(spark, length, options):
     ]
     rows = [*enumerate(texts), *ODD_ROWS, *[(9100, prose(rng, 100))] * 2]
     found = remove_repeats(documents(spark, rows), length, **options).collect()
-    assert Counter((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found) == Counter(
-        brute_force(rows, length)
-    )
+    hashable = ((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found)
+    assert Counter(hashable) == Counter(brute_force(rows, length))
 
 
 def test_empty_table(spark):

@@ -35,7 +35,9 @@ def test_search_equals_brute_force(spark, magnitude, n_lists, block_bytes):
 
 
 def test_few_rows_all_rank_and_unusable_embeddings_take_no_part(spark):
-    rows = [(0, [1.0, -0.001]), (1, [-1.0, 0.5]), (2, None), (3, [math.nan, 0.0]), (4, [-math.inf, 0.0]), (5, [None, 1.0])]
+    rows = [
+        (0, [1.0, -0.001]), (1, [-1.0, 0.5]), (2, None), (3, [math.nan, 0.0]), (4, [-math.inf, 0.0]), (5, [None, 1.0])
+    ]
     vectors = quantize(documents(spark, rows, "vec_id long, embedding array<float>"), 256)
     assert sorted(map(tuple, top_k_search(vectors, vectors, 5).collect())) == [(0, 1, 1, -65664), (1, 1, 0, -65664)]
 

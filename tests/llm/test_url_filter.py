@@ -41,7 +41,8 @@ def test_the_model_judges_unseen_hosts_and_paths(spark):
     def example() -> tuple[str, bool]:
         topic = rng.choices(["casino", "pills", "news", "wiki", "shop"], [1, 1, 6, 6, 6])[0]
         folder = rng.choices(["jackpot", "articles", "help"], [1, 9, 9])[0]
-        return f"https://{prose(rng, 1)}{topic}.test/{folder}/{prose(rng, 1)}", topic in ("casino", "pills") or folder == "jackpot"
+        url = f"https://{prose(rng, 1)}{topic}.test/{folder}/{prose(rng, 1)}"
+        return url, topic in ("casino", "pills") or folder == "jackpot"
 
     training, held_out = (spark.createDataFrame([example() for _ in range(600)], LABELLED) for _ in range(2))
     judged = judge_urls(held_out, fit_url_model(training, max_labelled=500)).collect()
