@@ -9,6 +9,8 @@ from chaintally.graph.states import NodeStates
 from chaintally.operators.joins import splittable
 from chaintally.runtime import compact, materialize_counting
 
+_LOSS = ("to_address as from_address", "-1L as core_degree", "0L as degree")
+
 
 def k_core(flows: DataFrame, k: int = 3) -> DataFrame:
     """The core's addresses with their number of neighbours in the core and in the whole graph.
@@ -18,14 +20,15 @@ def k_core(flows: DataFrame, k: int = 3) -> DataFrame:
     """
     edges, n_edges = materialize_counting(neighbour_pairs(flows))
     degrees = NodeStates(["from_address"], "sum(core_degree) as core_degree", "sum(degree) as degree")
-    degrees.add(*materialize_counting(degrees.combined(edges.selectExpr("from_address", "1L core_degree", "1L degree"))))
+    ends = edges.selectExpr("from_address", "1L as core_degree", "1L as degree")
+    degrees.add(*materialize_counting(degrees.combined(ends)))
     leaving, n_leaving = materialize_counting(degrees.everything().where(f"degree < {k}").select("from_address"))
     for n_steps in step_budgets():
         with Links(compact(edges, n_edges), ["from_address"]) as links:
             for _ in range(n_steps):
                 if not n_leaving:
                     return _members(degrees, k).withColumnRenamed("from_address", "address")
-                cut = links.leaving(leaving, n_leaving).selectExpr("to_address from_address", "-1L core_degree", "0L degree")
+                cut = links.leaving(leaving, n_leaving).selectExpr(*_LOSS)
                 losses, n_losses = materialize_counting(degrees.combined(cut))
                 lost = compact(losses, n_losses).selectExpr("from_address", "-core_degree as lost")
                 falling = degrees.of(losses, n_losses).join(lost, "from_address")

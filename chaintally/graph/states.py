@@ -22,7 +22,7 @@ class NodeStates:
         self._layers: list[tuple[DataFrame, int]] = []
 
     def add(self, changes: DataFrame, n_rows: int) -> None:
-        """Add stored changes. The newest layers are merged among themselves, with older ones only if they are as small."""
+        """Add stored changes. New layers merge with each other, and with an older one only if it is as small."""
         self._layers.append((changes, n_rows))
         if len(self._layers) > MAX_LAYERS:
             merged = [self._layers.pop(), self._layers.pop()]

@@ -29,11 +29,12 @@ def deposit_counts(
     def level(amount: str) -> str:
         return f"floor(ln({amount}) / {-0.99 * math.log(min_share)}d)"
 
-    outside = only_unlisted(flows.select("asset", "from_address", "to_address", "time", "amount"), "from_address", wallets)
-    outside = materialize(outside)
+    flows = flows.select("asset", "from_address", "to_address", "time", "amount")
+    outside = materialize(only_unlisted(flows, "from_address", wallets))
     forwarded = (
         only_listed(outside, "to_address", wallets)
-        .selectExpr("asset as coin", "from_address as forwarder", "time as moment", "amount", f"{level('amount')} as cell")
+        .selectExpr("asset as coin", "from_address as forwarder", "time as moment", "amount")
+        .withColumn("cell", F.expr(level("amount")))
         .groupBy("coin", "forwarder", "cell", "moment")
         .agg(F.min("amount").alias("least"), F.max("amount").alias("most"))
     )

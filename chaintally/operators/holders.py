@@ -68,9 +68,8 @@ def holding_times(token_flows: DataFrame) -> DataFrame:
     moments = token_flows.selectExpr("time", sides).groupBy("address", "time")
     moments = materialize(moments.agg(token_total("received").alias("received"), token_total("sent").alias("sent")))
     summed = over_earlier(moments, ["address"], "time", in_before=total_of("received"), out_before=total_of("sent"))
-    running = materialize(
-        summed.selectExpr("address", "time", "nvl(in_before, 0) + received as inflow", "nvl(out_before, 0) + sent as outflow")
-    )
+    to_date = ("nvl(in_before, 0) + received as inflow", "nvl(out_before, 0) + sent as outflow")
+    running = materialize(summed.selectExpr("address", "time", *to_date))
     finals = running.groupBy("address").agg(
         F.expr("greatest(max(outflow - inflow), 0) as unbacked"),
         F.expr("max(outflow) - greatest(max(outflow - inflow), 0) as matched"),

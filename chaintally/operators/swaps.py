@@ -23,22 +23,25 @@ def trades(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
         for side, applies in (("sold", "is_loss"), ("bought", "not is_loss"))
         for name, column in (("contract", "contract_address"), ("raw", "magnitude"))
     }
-    swapped = (
-        _nets(transfers)
-        .groupBy(*_TRANSACTION, "trader")
-        .agg(F.expr("count(*) = 2 and count_if(is_loss) = 1 as is_swap"), *(F.expr(f"{sql} {name}") for name, sql in legs.items()))
-        .where("is_swap")
-    )
+    is_swap = F.expr("count(*) = 2 and count_if(is_loss) = 1 as is_swap")
+    parties = _nets(transfers).groupBy(*_TRANSACTION, "trader")
+    swapped = parties.agg(is_swap, *(F.expr(sql).alias(name) for name, sql in legs.items())).where("is_swap")
     counts = transfers.groupBy(*_TRANSACTION).agg(F.count("*").alias("n_transfers"))
     sent = transactions.withColumnRenamed("from_address", "trader").join(swapped, [*_TRANSACTION, "trader"])
-    return sent.join(counts, _TRANSACTION).select(*_TRANSACTION, "trader", "to_address", *legs, "n_transfers", "gas_fee")
+    return sent.join(counts, _TRANSACTION).select(
+        *_TRANSACTION, "trader", "to_address", *legs, "n_transfers", "gas_fee"
+    )
 
 
 def _nets(transfers: DataFrame) -> DataFrame:
     """Per transaction, party and contract, a net other than 0: whether it `is_loss`, and its `magnitude`."""
     sides = one_row_each({"trader": "to_address", "sign": "1Y"}, {"trader": "from_address", "sign": "-1Y"})
-    signed = transfers.selectExpr(*_TRANSACTION, "contract_address", "lpad(string(raw_amount), 38, '0') as digits", sides)
-    halves = (F.expr(f"sum(sign * cast({end}(digits, 19) as decimal(19, 0))) as {end}_sum") for end in ("left", "right"))
+    signed = transfers.selectExpr(
+        *_TRANSACTION, "contract_address", "lpad(string(raw_amount), 38, '0') as digits", sides
+    )
+    halves = (
+        F.expr(f"sum(sign * cast({end}(digits, 19) as decimal(19, 0))) as {end}_sum") for end in ("left", "right")
+    )
     return (
         signed.groupBy(*_TRANSACTION, "trader", "contract_address")
         .agg(*halves)

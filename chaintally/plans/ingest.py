@@ -141,7 +141,9 @@ def _ingest_ranges(
 ) -> None:
     """Validate and publish the open ranges of `settings.blocks`. A status notes the `head` that it was reached at."""
     in_range = bucket_start("block_number", range_blocks) == F.col("first_block")
-    earlier = store.read_blocks(statuses.name, settings.blocks).where("status = 'done'") if statuses.name in store else None
+    earlier = None
+    if statuses.name in store:
+        earlier = store.read_blocks(statuses.name, settings.blocks).where("status = 'done'")
     has_grown = F.col("head") < F.least(F.col("first_block") + range_blocks - 1, F.lit(head))
 
     def still_open(rows: DataFrame) -> DataFrame:

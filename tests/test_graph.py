@@ -76,7 +76,9 @@ CROWD, TAIL = range(1000, 4000), 30
 @pytest.mark.parametrize(("search", "column"), [(hops_from_listed, "hops"), (earliest_arrivals, "first_reached")])
 def test_a_long_tail_is_followed_without_rewriting_settled_addresses(spark, rows_written, search, column):
     edges = [(0, node, 1) for node in CROWD] + [(node, node + 1, node + 1) for node in range(TAIL)]
-    found = dict(search(flows(spark, edges), listing(spark, 0)).where(f"{column} > 0").select("address", column).collect())
+    found = dict(
+        search(flows(spark, edges), listing(spark, 0)).where(f"{column} > 0").select("address", column).collect()
+    )
     assert found == {address(receiver): time for _, receiver, time in edges}
     assert rows_written() < 4 * len(CROWD)
 

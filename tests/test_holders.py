@@ -14,7 +14,9 @@ from tests.test_boundaries import DAY, flows, mixer
 
 def first_in_first_out(holder, payments):
     lots, matched, unbacked, waited = deque(), 0, 0, 0
-    own = [(time, sender == holder, amount) for sender, receiver, time, amount in payments if holder in (sender, receiver)]
+    own = [
+        (time, sender == holder, amount) for sender, receiver, time, amount in payments if holder in (sender, receiver)
+    ]
     for time, is_outgoing, amount in sorted(own):
         if not is_outgoing:
             lots.extend([time] * amount)
