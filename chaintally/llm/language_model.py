@@ -135,7 +135,11 @@ def _score(model: KneserNeyModel, batches: Iterable[pa.RecordBatch]) -> Iterator
         for length in range(2, model.order + 1):
             _interpolate(model, folder, windows[-length:], probabilities)
         add_one = (occurrences + 1) / (model.n_tokens + model.n_types + 1)
-        per_token = {"n_known": (occurrences > 0).astype(np.int64), "base_score": np.log10(add_one), "score": np.log10(probabilities)}
+        per_token = {
+            "n_known": (occurrences > 0).astype(np.int64),
+            "base_score": np.log10(add_one),
+            "score": np.log10(probabilities),
+        }
         sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), **sums})
 

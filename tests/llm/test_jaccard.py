@@ -15,8 +15,8 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, lower_words,
 def brute_force(rows: list[tuple], n_words: int, percent: int) -> list[tuple]:
     parts = [lower_words(text) for _, text in rows]
     sets = [{tuple(own[at : at + n_words]) for at in range(max(len(own) - n_words + 1, bool(own)))} for own in parts]
-    pairs = combinations(range(len(rows)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = ((a, b) for a, b in combinations(range(len(rows)), 2) if sets[a] & sets[b])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     groups, degrees = group_of(range(len(rows)), links), Counter(end for link in links for end in link)
     firsts = [min((rows[at][0] for at in groups[own] if rows[at][0] is not None), default=None) for own in groups]
     return [(rows[at][0], len(sets[at]), firsts[at], degrees[at]) for at in groups]

@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 @given(st.lists(st.text("a\x00", min_size=1, max_size=40), min_size=1, max_size=7), st.integers(1, 13))
 def test_merged_transforms_find_exactly_the_repeated_strings(texts, length):
     strings = [text.encode() for text in texts]
-    found = {(holder, start + step) for holder, start, count in zip(*repeated_ranges(strings, length)) for step in range(count)}
+    runs = zip(*repeated_ranges(strings, length))
+    found = {(holder, start + step) for holder, start, count in runs for step in range(count)}
     assert found == {(holder, at) for holder, starts in enumerate(repeated_starts(strings, length)) for at in starts}
 
 
