@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chaintally.graph.links import Links, step_budgets
 from chaintally.graph.states import NodeStates
