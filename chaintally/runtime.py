@@ -32,20 +32,14 @@ SESSION_OPTIONS = {
 _scoped_root: ContextVar[files.TemporaryFolder | None] = ContextVar("scoped_root", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`. Only a local session may leave it unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chaintally-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache
