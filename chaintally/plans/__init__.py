@@ -37,6 +37,7 @@ from chaintally.plans.learning import (
     address_segments,
     gas_price_forecast,
     gas_used_model,
+    transaction_review_queue,
     unusual_transfer_scores,
 )
 from chaintally.plans.metrics import (
@@ -195,6 +196,7 @@ __all__ = [
     "top_tx_by_gas_fee",
     "top_tx_by_value",
     "transaction_grain_report",
+    "transaction_review_queue",
     "transaction_summaries",
     "tx_count",
     "unanswered_node_calls",

@@ -5,12 +5,13 @@ With `retrain=False` a job skips training and scores the input with the model sa
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.ledger import Ledger
-from chaintally.models import address_kinds, gas_price, gas_used, segments, unusual
+from chaintally.models import address_kinds, gas_price, gas_used, reviews, segments, unusual
 from chaintally.models.address_kinds import KindClassifier
 from chaintally.models.segments import Segmenter
 from chaintally.models.training import held_out_errors, load_model, save_model, with_time_split
@@ -125,3 +126,26 @@ def unusual_transfer_scores(
         threshold = scored.agg(F.percentile_approx("score", 1 - flagged_share)).first()[0]
         store.commit(Change(Table("transfer_histograms"), model), unusual_threshold=threshold or 0.0)
     return scored.withColumn("is_unusual", F.col("score") > store.progress["unusual_threshold"])
+
+
+def transaction_review_queue(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    retrain: bool = True,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Learn from the verdicts in `tx_reviews` which token transactions analysts find unusual, and score them all.
+
+    The rows whose split is `open`, by falling `chance_unusual`, are the ones to review next.
+    """
+    store, ledger = Store(spark, out_dir), Ledger.open(spark, data_dir, settings)
+    described = unusual.with_traits(materialize(ledger.token_rows))
+    rows = materialize(reviews.reviewed_transactions(described, ledger.records.raw["tx_reviews"]))
+    forest = reviews.fit(rows) if retrain else load_model(store, "review_forest", RandomForestClassificationModel)
+    scored = reviews.score(forest, rows)
+    if retrain:
+        results = Change(Table("review_test_results"), reviews.held_out_results(scored))
+        store.commit(results, **save_model(store, "review_forest", forest))
+    return scored

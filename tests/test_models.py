@@ -120,6 +120,7 @@ def test_planted_outliers_get_the_highest_scores(spark, tmp_path):
         (plans.address_kind_classifier, [(A, "unlabelled", None, None)]),
         (plans.address_segments, [(A, 0, 0.0)]),
         (plans.unusual_transfer_scores, []),
+        (plans.transaction_review_queue, []),
     ],
 )
 def test_single_transaction_leaves_nothing_to_learn(spark, tmp_path, job, wanted):
@@ -151,3 +152,11 @@ def test_gas_is_predicted_even_if_every_train_hash_is_also_a_test_hash(spark, tm
     chain.receipt(1, 99_000)
     rows = trained_and_reloaded(plans.gas_used_model, spark, chain.write(tmp_path), tmp_path / "out")
     assert list(rows.predicted_gas) == [21_000, 21_000]
+
+
+def test_held_out_unusual_transactions_come_first_in_the_review_queue(spark, samples, tmp_path):
+    rows = trained_and_reloaded(plans.transaction_review_queue, spark, samples / "sf0.1", tmp_path)
+    test = rows[rows.split == "test"]
+    odd, usual = (test[test.verdict == verdict].chance_unusual.to_numpy() for verdict in ("unusual", "usual"))
+    assert rows.transaction_hash.is_unique and rows[rows.split == "open"].verdict.isna().all()
+    assert np.mean(odd[:, None] > usual) > 0.75
