@@ -7,8 +7,6 @@ Jain and Das Sarma, WWW 2007). Lines link if they agree in a block and their edi
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,30 +17,30 @@ from chaintally.operators.joins import splittable
 
 LINES_PER_SHARD = 1024
 
-# One sum counts three bits of the hashes at once, in lanes of 21 bits.
-_LANE_SHIFTS = (0, 21, 42)
-_LANE_MASK = 2**21 - 1
+# One sum counts seven bits of the hashes at once, in lanes of nine bits.
+_LANES, _LANE_BITS = 7, 9
+_MAX_VOTES = 2**_LANE_BITS - 1
 
-# The edit distance is searched in bands of rising width, because most candidates are very close.
-_BANDS = (8, 40, 200, 1000)
+# Two lines are first compared piece by piece. A piece is found again by its first characters, near its own place.
+_PIECE, _LANDMARK, _DRIFT = 48, 12, 500
 
 _KEY_BYTES = 32
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5, block_bits: int = 33) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5, block_bits: int = 35) -> DataFrame:
     """`docs(doc_id, text, ...)` with one occurrence left of each connected group of linked lines.
 
-    Lines end at `\\n`. They are compared in lower case, by their runs of letters and digits. Their edit
+    Lines end at `\\n`. They are compared in lower case, without punctuation or extra spaces. Their edit
     similarity is 1 - Levenshtein distance / longer length. The occurrence with the smallest id, and then the
     earliest, stays as it was written. Adds or replaces `n_removed_lines`; other columns are unchanged.
 
     Lines without a letter or digit always stay. A null text stays null, a text that loses all lines becomes
     empty, and a null id comes last. Rows with the same id and text are one document and get the same result.
     An empty table gives no rows. Unrelated lines agree in a block by chance at a rate near 0.56 ** block_bits,
-    so raise `block_bits` (a multiple of 3, up to 63) by about 4 for each tenfold growth beyond 10^7 lines.
+    so raise `block_bits` (a multiple of 7, up to 63) by 7 for each fiftyfold growth beyond 10^7 lines.
     """
-    if block_bits % 3 or not 3 <= block_bits <= 63 or n_blocks < 1 or not 0 < min_similarity <= 1:
-        raise ValueError("block_bits must be a multiple of 3 up to 63, n_blocks positive and min_similarity in (0, 1]")
+    if block_bits % _LANES or not 0 < block_bits <= 63 or n_blocks < 1 or not 0 < min_similarity <= 1:
+        raise ValueError("block_bits must be a multiple of 7 up to 63, n_blocks positive and min_similarity in (0, 1]")
     rows = docs.select(*row_identity(), F.struct("*").alias("row"))
     with Workspace(docs.sparkSession) as workspace:
         occurrences = workspace.store(_occurrences(rows)).rows
@@ -59,26 +57,32 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5,
 
 
 def normalised(line: Column) -> Column:
-    """The line's runs of letters and digits in lower case, with single spaces between them."""
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), " ")
+    """The line in lower case, without punctuation, and with single spaces between its words."""
+    bare = F.regexp_replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), r"[\p{P}\r]", "")
+    return F.trim(F.when(bare.contains("  "), F.regexp_replace(bare, " +", " ")).otherwise(bare))
 
 
 def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFrame:
-    """`line_id`, `length` and `blocks`: each bit is a majority vote among the hashes of the distinct words."""
-    shifts, ones = range(block_bits // 3), sum(1 << lane for lane in _LANE_SHIFTS)
-    words = lines.selectExpr("line_id", "length(line) as length", "array_distinct(split(line, ' ')) as words")
-    hashes = words.withColumn("word", F.explode_outer("words")).withColumn("word", F.xxhash64("word"))
-    seeded = hashes.withColumns({f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)})
+    """`line_id`, `length` and `blocks`: each bit is a majority vote among the hashes of the distinct words.
+
+    Of more than 511 distinct words, those with the smallest hashes vote, wherever in the line they stand.
+    """
+    shifts, ones = range(block_bits // _LANES), sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+    words = lines.selectExpr("line_id", "length(line) as length", "transform(split(line, ' '), w -> xxhash64(w)) words")
+    words = splittable(words).withColumn("words", F.array_distinct("words"))
+    voter = F.expr(f"explode_outer(if(size(words) > {_MAX_VOTES}, slice(sort_array(words), 1, {_MAX_VOTES}), words))")
+    hashes = {f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)}
+    seeded = words.select("line_id", "length", voter.alias("word")).withColumns(hashes)
     votes = [
-        F.expr(f"try_sum(shiftright(hash_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
+        F.expr(f"sum(shiftright(hash_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
         for block in range(n_blocks)
         for shift in shifts
     ]
 
     def majority(block: int) -> Column:
         # Adding this bias carries into the top bit of exactly those lanes that hold a majority.
-        bias = f"({_LANE_MASK // 2} - least(n_words div 2, {_LANE_MASK // 2})) * {ones}"
-        won = [f"shiftright(nvl(try_add(votes_{block}_{shift}, {bias}), 0), 20) & {ones}" for shift in shifts]
+        bias = f"({_MAX_VOTES // 2} - n_words div 2) * {ones}"
+        won = [f"shiftright(votes_{block}_{shift} + {bias}, {_LANE_BITS - 1}) & {ones}" for shift in shifts]
         return F.expr(" | ".join(f"shiftleft({lanes}, {shift})" for shift, lanes in enumerate(won)))
 
     counted = seeded.groupBy("line_id", "length").agg(F.count("*").alias("n_words"), *votes)
@@ -88,7 +92,7 @@ def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFram
 def _occurrences(rows: DataFrame) -> DataFrame:
     raw = rows.select("owner", "version", F.posexplode(F.split("row.text", "\n")).alias("place", "raw"))
     lines = splittable(raw.select("owner", "version", "place", normalised(F.col("raw")).alias("line")))
-    return lines.where("line != ''").withColumn("line_id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("line_id", F.xxhash64("line"))
 
 
 def _fuzzy_groups(hashed: DataFrame, occurrences: DataFrame, min_similarity: float, workspace: Workspace) -> Table:
@@ -106,11 +110,13 @@ def _fuzzy_groups(hashed: DataFrame, occurrences: DataFrame, min_similarity: flo
     classed = members.withColumn("length_class", F.floor(F.log(1.1, "length")))
     pivots = classed.groupBy("bucket", "length_class").agg(F.min("line_id").alias("right"))
     to_pivots = classed.join(splittable(pivots), ["bucket", "length_class"]).selectExpr("line_id as left", "right")
-    groups = component_labels(_verified(to_pivots, texts, min_similarity), workspace)
+    tried = workspace.store(_unordered(to_pivots)).rows
+    groups = component_labels(_verified(tried, texts, min_similarity), workspace)
 
     labelled = members.join(groups.lookup(LABEL_BYTES), F.expr("line_id = node"), "left")
     labelled = labelled.selectExpr("bucket", "line_id", "length", "n_shards", "nvl(label, line_id) as label")
-    bridges = _verified(_pairs_across_groups(labelled, min_similarity), texts, min_similarity)
+    untried = _unordered(_pairs_across_groups(labelled, min_similarity)).join(tried, tried.columns, "left_anti")
+    bridges = _verified(untried, texts, min_similarity)
     return component_labels(bridges.union(groups.rows.selectExpr("node as left", "label as right")), workspace)
 
 
@@ -145,17 +151,38 @@ def _max_distance(longer: Column, min_similarity: float) -> Column:
     return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
 
+def _unordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("left != right").selectExpr("greatest(left, right) left", "least(left, right) right").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    pairs = pairs.where("left != right").selectExpr("greatest(left, right) as left", "least(left, right) as right")
-    sides = (texts.selectExpr(f"line_id as {end}", f"line as {end}_line") for end in ("left", "right"))
-    with_lines = reduce(lambda rows, side: rows.join(side, side.columns[0]), sides, pairs.distinct())
-    allowed = _max_distance(F.greatest(F.length("left_line"), F.length("right_line")), min_similarity)
+    """The pairs that are similar enough. The exact distance takes quadratic time, so a cheap bound is tried first."""
+    for end in ("left", "right"):
+        pairs = pairs.join(texts.selectExpr(f"line_id as {end}", f"line as {end}_line"), end)
+    left, right = F.col("left_line"), F.col("right_line")
+    allowed = _max_distance(F.greatest(F.length(left), F.length(right)), min_similarity)
+    is_similar = (_piecewise_distance(left, right) <= allowed) | (F.levenshtein(left, right) <= allowed)
+    return pairs.where(is_similar).select("left", "right")
+
+
+def _piecewise_distance(left: Column, right: Column) -> Column:
+    """An upper bound on the edit distance: both lines are cut at common landmarks, and the pieces' distances add up."""
+
+    def cut_at(place: Column) -> Column:
+        found = F.position(F.substring(left, place, _LANDMARK), right, F.greatest(place - _DRIFT, F.lit(1)))
+        return F.struct(place.alias("left"), found.alias("right"))
+
+    def pieces(line: Column, cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.length(line) + 1)
+        return F.zip_with(starts, ends, lambda start, end: F.substring(line, start, end - start))
 
-    def within(distance: Column) -> Column:
-        return F.call_function("levenshtein", F.col("left_line"), F.col("right_line"), distance) >= 0
+    def summed(cuts: Column) -> Column:
+        sides = pieces(left, cuts["left"]), pieces(right, F.sort_array(cuts["right"]))
+        distances = F.zip_with(*sides, lambda one, other: F.when(one == other, 0).otherwise(F.levenshtein(one, other)))
+        return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
-    narrow = (F.when(allowed <= band, within(allowed)).when(within(F.lit(band)), True) for band in _BANDS)
-    return with_lines.where(F.coalesce(*narrow, within(allowed))).select("left", "right")
+    places = F.sequence(F.lit(1), F.greatest(F.length(left) - _LANDMARK, F.lit(1)), F.lit(_PIECE))
+    return let(F.filter(F.transform(places, cut_at), lambda cut: cut["right"] > 0), summed)
 
 
 def _later_occurrences(occurrences: DataFrame, groups: Table, workspace: Workspace) -> DataFrame:

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import duckdb
-import regex
 from pyspark.sql import functions as F
 
 from chaintally.llm.line_dedup import dedup_lines, simhash_blocks
@@ -19,18 +18,18 @@ def plain_blocks(spark, lines: list[str], n_blocks: int, block_bits: int) -> dic
     hashed = vocabulary.select(
         "word", F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(n_blocks)))
     )
-    hashes, bits = dict(hashed.collect()), [lane + shift for lane in (0, 21, 42) for shift in range(block_bits // 3)]
+    hashes = dict(hashed.collect())
+    bits = [lane + shift for lane in range(0, 63, 9) for shift in range(block_bits // 7)]
+    order = dict(vocabulary.select("word", F.xxhash64("word")).collect())
 
-    def block_of(distinct: set[str], block: int) -> int:
-        return sum(
-            1 << bit for bit in bits if 2 * sum(hashes[word][block] >> bit & 1 for word in distinct) > len(distinct)
-        )
+    def blocks_of(line: str) -> list[int]:
+        voters = [hashes[word] for word in sorted(set(line.split(" ")), key=order.get)[:511]]
+        return [
+            sum(1 << bit for bit in bits if 2 * sum(value >> bit & 1 for value in block) > len(voters))
+            for block in zip(*voters)
+        ]
 
-    return {line: [block_of(set(line.split(" ")), block) for block in range(n_blocks)] for line in lines}
-
-
-def normal_form(line: str) -> str:
-    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+    return {line: blocks_of(line) for line in lines}
 
 
 def test_lane_arithmetic_gives_the_majority_of_each_bit(spark):
@@ -44,7 +43,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     rng = random.Random(12)
     bases = [prose(rng, 14) for _ in range(6)]
     lines = [edited(rng, rng.choice(bases), rng.randint(0, 5)) for _ in range(240)]
-    blocks = plain_blocks(spark, lines, 3, 6)
+    blocks = plain_blocks(spark, lines, 3, 7)
     candidates = [(a, b) for a, b in combinations(blocks, 2) if any(x == y for x, y in zip(blocks[a], blocks[b]))]
     query = "SELECT levenshtein(unnest(?), unnest(?))"
     distances = duckdb.execute(query, [list(side) for side in zip(*candidates)]).fetchall()
@@ -52,7 +51,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     stays = [not groups[line] & set(lines[:at]) for at, line in enumerate(lines)]
 
     rows = [(first, "\n".join(lines[first : first + 4])) for first in range(0, 240, 4)]
-    found = dedup_lines(documents(spark, rows), n_blocks=3, block_bits=6).collect()
+    found = dedup_lines(documents(spark, rows), n_blocks=3, block_bits=7).collect()
     assert {row.doc_id: row.text for row in found} == {
         first: "\n".join(lines[at] for at in range(first, first + 4) if stays[at]) for first, _ in rows
     }
