@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 Sample = Mapping[str, np.ndarray]
 
+_GAIN_SLACK = 0.02
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -42,14 +44,15 @@ def first_match(rules: Sequence[Rule]) -> Column:
 
 
 def learn_rules(
-    sample: Sample, is_positive: np.ndarray, min_precision: float = 0.8, min_support: int = 3
+    sample: Sample, is_positive: np.ndarray, min_precision: float = 0.9, min_share: float = 0.03
 ) -> list[Rule]:
     """Rules that cover the positive rows of `sample`, in the order in which they apply.
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
-    Learning ends at the first rule that covers fewer than `min_support` positives or is less precise than
-    `min_precision`. Without both positive and negative rows there are no rules.
+    Learning ends at the first rule that covers less than `min_share` of all positives, or only one, or that is
+    less precise than `min_precision`. Without both positive and negative rows there are no rules.
     """
+    min_support = max(2, min_share * is_positive.sum())
     rules, uncovered = [], np.argsort(is_positive, kind="stable")
     while is_positive[uncovered].any():
         for_pruning = np.arange(len(uncovered)) % 3 == 2
@@ -61,7 +64,8 @@ def learn_rules(
         hits = is_positive[uncovered[covered]]
         if hits.sum() < min_support or hits.mean() < min_precision:
             break
-        rules.append(rule)
+        tightest = {(condition.statistic, condition.above): condition for condition in rule}
+        rules.append(tuple(tightest.values()))
         uncovered = uncovered[~covered]
     return rules
 
@@ -90,7 +94,10 @@ def _grow(sample: Sample, is_positive: np.ndarray, rows: np.ndarray) -> Rule:
 def _best_threshold(
     name: str, above: bool, values: np.ndarray, is_positive: np.ndarray
 ) -> tuple[float, float, Condition | None]:
-    """The cut with the highest FOIL gain: its gain, the relative width of the gap that it lies in, and itself."""
+    """The highest FOIL gain of any cut, the relative width of the range that nearly reaches it, and its middle.
+
+    The middle keeps a margin on both sides, where the best cut itself would follow the last outlier.
+    """
     order = np.argsort(-values if above else values, kind="stable")
     ordered = values[order]
     cuts = np.flatnonzero(ordered[1:] != ordered[:-1])
@@ -98,7 +105,8 @@ def _best_threshold(
         return 0.0, 0.0, None
     positives = np.cumsum(is_positive[order])[cuts]
     gains = positives * (np.log2(np.maximum(positives, 1) / (cuts + 1)) - np.log2(is_positive.mean()))
-    inside, outside = ordered[cuts[gains.argmax()] :][:2]
+    nearly_best = cuts[gains >= gains.max() - _GAIN_SLACK * abs(gains.max())]
+    inside, outside = ordered[nearly_best[0]], ordered[nearly_best[-1] + 1]
     return float(gains.max()), abs(inside - outside) / values.std(), Condition(name, above, float(inside + outside) / 2)
 
 

@@ -16,15 +16,16 @@ from chaintally.llm.storage import Workspace
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+_BASE_FAILED = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+
 # What a rule may test.
 FEATURES = (
     "symbol_share",
-    "punctuation_share",
+    "odd_mark_share",
     "upper_share",
     "digit_share",
     "repeat_share",
     "dup_line_share",
-    "distinct_share",
     "mean_word_length",
     "n_flagged_words",
 )
@@ -42,8 +43,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 10
     """Learn to reject the documents that `labels(doc_id, quality, toxic)` calls low in quality (0) or toxic (1).
 
     At most `max_labelled` labelled documents are used, chosen by a hash of their id; only their statistics
-    leave the executors. A label row with no id, or with neither label, says nothing. If rows of one id
-    disagree, the worst counts. Without labels the model has no rules.
+    leave the executors, and only of those that pass the fixed checks of `judge_quality`.
+
+    A label row with no id, or with neither label, says nothing. If rows of one id disagree, the worst
+    counts. Without labels the model has no rules.
     """
     verdicts = (
         labels.where("quality is not null or toxic = 1")
@@ -56,8 +59,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 10
         chosen = F.broadcast(verdicts.orderBy(*draw).limit(max_labelled))
         sample = workspace.store(docs.select("doc_id", "text").join(chosen, "doc_id")).rows
         flagged_words = _words_of_toxic_texts(sample)
-        measured = text_statistics(sample, flagged_words).select("doc_id", "is_bad", *FEATURES)
-        rows = measured.orderBy(*draw, *FEATURES).limit(max_labelled).collect()
+        undecided = text_statistics(sample, flagged_words).where(f"not ({_BASE_FAILED})")
+        rows = undecided.select("doc_id", "is_bad", *FEATURES).orderBy(*draw, *FEATURES).limit(max_labelled).collect()
     statistics = {name: np.array([row[name] for row in rows], float) for name in FEATURES}
     return QualityModel(learn_rules(statistics, np.array([row.is_bad for row in rows], bool)), flagged_words)
 
@@ -69,9 +72,8 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A row is kept if it passes both. Every row is judged alone and nothing is shuffled. A null text has no
     words and fails, repeated rows stay repeated, and added columns replace those of the same name.
     """
-    base_failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     measured = text_statistics(docs, model.flagged_words)
-    judged = measured.withColumns({"base_failed": base_failed, "rule": first_match(model.rules)})
+    judged = measured.withColumns({"base_failed": F.expr(_BASE_FAILED), "rule": first_match(model.rules)})
     return judged.withColumn("kept", F.expr("not base_failed and rule is null"))
 
 
@@ -80,7 +82,7 @@ def text_statistics(docs: DataFrame, flagged_words: Sequence[str] = ()) -> DataF
 
     `word_chars` counts the code points in words, `n_symbols` the characters of `#*$%&|<>`, `n_dup_lines` the
     lines with a word that equal an earlier line, and `n_repeat_words` the words in 3-word windows that occur
-    more than once. A share of nothing is 0.
+    more than once. Odd marks are the ASCII punctuation that plain sentences do without. A share of nothing is 0.
     """
     text = text_or_empty()
 
@@ -88,7 +90,7 @@ def text_statistics(docs: DataFrame, flagged_words: Sequence[str] = ()) -> DataF
         return F.regexp_count(text, F.lit(characters))
 
     def counts_of(words: Column, lines: Column) -> Column:
-        flagged = F.array_intersect(words, F.lit(list(flagged_words)).cast("array<string>"))
+        flagged = F.array_distinct(F.filter(words, lambda word: word.isin(*flagged_words)))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -96,8 +98,7 @@ def text_statistics(docs: DataFrame, flagged_words: Sequence[str] = ()) -> DataF
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > 3, _words_in_repeated_windows(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_punctuation": count_of(r"\p{Punct}"),
+            "n_odd_marks": count_of(r"[!#$%&*+/<=>@\[\\\]^_`{|}~]"),
             "n_upper": count_of(r"\p{Lu}"),
             "n_digits": count_of("[0-9]"),
             "n_flagged_words": F.size(flagged),
@@ -114,12 +115,11 @@ def text_statistics(docs: DataFrame, flagged_words: Sequence[str] = ()) -> DataF
     return counted.withColumns(
         {
             "symbol_share": ratio("n_symbols", "word_chars"),
-            "punctuation_share": ratio("n_punctuation", "word_chars"),
+            "odd_mark_share": ratio("n_odd_marks", "word_chars"),
             "upper_share": ratio("n_upper", "word_chars"),
             "digit_share": ratio("n_digits", "word_chars"),
             "repeat_share": ratio("n_repeat_words", "n_words"),
             "dup_line_share": ratio("n_dup_lines", "n_lines"),
-            "distinct_share": ratio("n_distinct_words", "n_words"),
             "mean_word_length": ratio("word_chars", "n_words"),
         }
     )
@@ -136,17 +136,26 @@ def _words_in_repeated_windows(words: Column) -> Column:
         spans = F.transform(F.filter(windows, is_repeated), lambda window: F.sequence(window["at"], window["at"] + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
+    return let(F.sort_array(_windows(words)), covered)
+
+
+def _windows(words: Column) -> Column:
+    """For three or more words: the hash of the `words` in each 3-word window, and the place `at` which it starts."""
+
     def window_at(at: Column) -> Column:
         return F.struct(F.xxhash64(words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at)), covered)
+    return F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at)
+
 
+def _words_of_toxic_texts(sample: DataFrame, max_words: int = 2000) -> list[str]:
+    """The commonest words that stand in five or more toxic texts, and in at most a quarter as many others.
 
-def _words_of_toxic_texts(sample: DataFrame, max_words: int = 64) -> list[str]:
-    """The commonest words that stand in at least a tenth of the toxic texts, and five of them, but hardly elsewhere."""
-    texts = sample.select("text", "is_toxic").distinct()
-    min_texts = max(5, texts.where("is_toxic").count() / 10)
-    words = texts.select("is_toxic", F.explode(F.array_distinct(words_of(text_or_empty()))).alias("word"))
+    Texts with the same smallest window hash count as one, so that near copies do not flag their ordinary words.
+    """
+    texts = with_fields(sample, F.struct(words_of(text_or_empty()).alias("words"))).where("size(words) >= 3")
+    texts = with_fields(texts, F.struct(F.array_min(_windows(F.col("words"))["words"]).alias("family")))
+    words = texts.select("family", "is_toxic", F.explode(F.array_distinct("words")).alias("word")).distinct()
     counted = words.groupBy("word").agg(F.count("*").alias("n_texts"), F.count_if("is_toxic").alias("n_toxic"))
-    telling = counted.where(f"n_toxic >= {min_texts} and n_toxic >= 0.98 * n_texts")
+    telling = counted.where("n_toxic >= 5 and n_toxic >= 0.8 * n_texts")
     return [row.word for row in telling.orderBy(F.desc("n_toxic"), "word").limit(max_words).collect()]
