@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.models.training import SEED, in_repeatable_order, load_model, save_model, with_vector
+from chaintally.models.training import SEED, fit_forest, in_repeatable_order, load_model, save_model, with_vector
 from chaintally.operators.joins import splittable
 from chaintally.runtime import materialize
 from chaintally.sources.store import Store
@@ -109,7 +109,7 @@ class KindClassifier:
         forest = RandomForestClassifier(
             labelCol="class", weightCol="weight", numTrees=30, maxDepth=7, minInstancesPerNode=3, seed=SEED
         )
-        return cls(kinds, forest.fit(rows))
+        return cls(kinds, fit_forest(forest, rows))
 
     @classmethod
     def load(cls, store: Store) -> KindClassifier:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.hextext import bare_hash
-from chaintally.models.training import SEED, in_repeatable_order, with_vector
+from chaintally.models.training import SEED, fit_forest, in_repeatable_order, with_vector
 from chaintally.models.unusual import TRAITS
 
 # Aggregates over the transfers of a transaction.
@@ -40,7 +40,7 @@ def fit(transactions: DataFrame) -> RandomForestClassificationModel | None:
         return None
     rows = with_vector(in_repeatable_order(training, n_rows, "transaction_hash"), FEATURES)
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, featureSubsetStrategy="0.5", seed=SEED)
-    return forest.fit(rows.selectExpr("features", "double(verdict = 'unusual') as label"))
+    return fit_forest(forest, rows.selectExpr("features", "double(verdict = 'unusual') as label"))
 
 
 def score(forest: RandomForestClassificationModel | None, transactions: DataFrame) -> DataFrame:

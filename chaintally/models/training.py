@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.ordered import over_earlier, total_of
-from chaintally.runtime import materialize_counting
+from chaintally.runtime import materialize_counting, scratch_folder
 from chaintally.sources.store import Store
 
 SEED = 17
@@ -37,6 +38,16 @@ def with_vector(rows: DataFrame, features: Iterable[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
+def fit_forest(forest: RandomForestClassifier, rows: DataFrame) -> RandomForestClassificationModel:
+    """A forest of two classes is read back from files: its summary holds the session, which no task can take."""
+    model = forest.fit(rows)
+    if model.numClasses > 2:
+        return model
+    folder = scratch_folder(rows.sparkSession, "forest")
+    model.save(folder)
+    return RandomForestClassificationModel.load(folder)
+
+
 def held_out_errors(scored: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """One row with the mean absolute error on the test rows of the model and of a naive `baseline`."""
     return scored.where("split = 'test'").selectExpr(
