@@ -8,6 +8,8 @@ held records and the mark move in one commit, so a stop loses nothing and double
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,13 @@ def incremental_ingest(
     """Load what was fetched since the last run into `enriched`, and return control totals per block.
 
     The new rows are loaded in `increments` steps of equal duration. A collector must not add rows with a
-    `fetched_at` that an earlier run has passed; the streaming jobs have no such condition.
+    `fetched_at` that an earlier run has passed, and a warning says if it did. Streams have no such condition.
     """
     if settings.strict or not settings.blocks.is_everything or increments < 1:
         raise ValueError("an incremental load takes all blocks, in at least one step, and has no strict mode")
     store, folder = Store(spark, out_dir, settings.keep_versions), RawFolder(spark, data_dir, settings.file_format)
     raw = {name: folder[name] for name in FETCH_TABLES}
+    _warn_of_passed_rows(store, raw)
     times = union_all(_not_yet_loaded(fetches, store).select("fetched_at") for fetches in raw.values())
     first, last = times.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
     if first is not None:
@@ -74,6 +77,19 @@ def _not_yet_loaded(fetches: DataFrame, store: Store) -> DataFrame:
     return fetches if mark is None else fetches.where(f"fetched_at > timestamp_micros({mark})")
 
 
+def _warn_of_passed_rows(store: Store, raw: RawTables) -> None:
+    mark = store.progress.get("loaded_through")
+    if mark is None:
+        return
+    passed = union_all(raw[name].select("fetched_at") for name in FETCH_TABLES)
+    held = union_all(
+        store.read(name).select("fetched_at") for name in ("held_blocks", "held_receipts", "held_log_keys")
+    )
+    n_missed = passed.where(f"fetched_at <= timestamp_micros({mark})").count() - held.count()
+    if n_missed > 0:
+        warnings.warn(f"{n_missed} raw rows came after their fetched_at was passed and are not loaded", stacklevel=3)
+
+
 def _enriched_table(settings: Settings) -> Table:
     return Table.by_block("enriched", settings.live_part_blocks)
 

@@ -190,3 +190,11 @@ def test_two_adjacent_ranges_store_what_one_run_does(spark, messy_dir, tmp_path,
 
     in_two = stored("two", BlockRange(0, 100_004), BlockRange(100_005, 200_000))
     assert_same_rows(in_two, stored("one", BlockRange(0, 200_000)))
+
+
+def test_a_row_behind_the_mark_is_reported(spark, tmp_path):
+    chain, out_dir = chains.worked_example(), str(tmp_path / "out")
+    plans.incremental_ingest(spark, chain.write(tmp_path), out_dir)
+    chain.receipt(1, at=-1)
+    with pytest.warns(UserWarning, match="1 raw rows"):
+        plans.incremental_ingest(spark, chain.write(tmp_path), out_dir)
