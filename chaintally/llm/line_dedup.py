@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.components import LABEL_BYTES, component_labels
-from chaintally.llm.expressions import let, quoted, row_identity
+from chaintally.llm.expressions import let, quoted, row_identity, with_fields
 from chaintally.llm.storage import Table, Workspace, keep
 from chaintally.operators.joins import splittable
 
@@ -68,8 +68,8 @@ def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFram
     Of more than 511 distinct words, those with the smallest hashes vote, wherever in the line they stand.
     """
     shifts, ones = range(block_bits // _LANES), sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-    words = lines.selectExpr("line_id", "length(line) as length", "transform(split(line, ' '), w -> xxhash64(w)) words")
-    words = splittable(words).withColumn("words", F.array_distinct("words"))
+    measured = F.expr("struct(length(line) as length, transform(split(line, ' '), word -> xxhash64(word)) as words)")
+    words = with_fields(lines, measured).withColumn("words", F.array_distinct("words"))
     voter = F.expr(f"explode_outer(if(size(words) > {_MAX_VOTES}, slice(sort_array(words), 1, {_MAX_VOTES}), words))")
     hashes = {f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)}
     seeded = words.select("line_id", "length", voter.alias("word")).withColumns(hashes)
