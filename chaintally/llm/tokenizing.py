@@ -14,6 +14,9 @@ from chaintally.llm.batches import concatenated_ranges, offsets_of, split_words
 
 MAX_REMEMBERED_WORDS = 1_000_000
 
+_WORDS_PER_CALL = 128
+_DIVIDER = "^"
+
 # The split pattern of word-level BPE vocabularies. No match of it holds white space.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -53,6 +56,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._remembered: dict[str, bytes] = {}
+        self._divider = self._ids(_DIVIDER)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text. A null text has none."""
@@ -61,15 +65,24 @@ class TextEncoder:
         words = split_words(texts)
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        known = self._remembered
-        encoded = [
-            known.get(word) or known.setdefault(word, self._ids(word))
-            for word in words.vocabulary.to_numpy(zero_copy_only=False)
-        ]
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        unknown = [word for word in vocabulary if word not in self._remembered]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            some = unknown[first : first + _WORDS_PER_CALL]
+            self._remembered.update(zip(some, self._ids_of_each(some)))
+        encoded = [self._remembered[word] for word in vocabulary]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         positions = concatenated_ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
         ids = np.frombuffer(b"".join(encoded), np.uint32)[positions]
         return [ids[start:end] for start, end in pairwise(offsets_of(lengths[words.codes])[words.offsets])]
 
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """One call for all words, with a divider between them. If a word gives the divider's ids too, one call each."""
+        parts = self._ids(f" {_DIVIDER} ".join(words)).split(self._divider) if len(self._divider) == 4 else []
+        if len(parts) == len(words) and not any(len(part) % 4 for part in parts):
+            return parts
+        return [self._ids(word) for word in words]
+
     def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
