@@ -3,48 +3,43 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC, Lowercase, Sequence
 
-from chaintally.llm.batches import concatenated_ranges, offsets_of, split_words
+from chaintally.llm.batches import split_words
 
 MAX_REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 128
 _DIVIDER = "^"
 
-# The split pattern of word-level BPE vocabularies. No match of it holds white space.
+# The split pattern of word-level BPE vocabularies, and their normalizers. Neither acts across white space.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-# Pre-tokenizers that drop white space, and normalizers that never act across it.
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
-)
-_WORD_NORMALIZERS = (
-    None,
+_WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True}
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+
+# Latin letters and then perhaps commas or full stops. Such a vocabulary encodes the two parts apart, ignoring case.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,]*)$"
 
 
 def encodes_word_by_word(definition: str) -> bool:
-    """Whether the JSON `definition` of a tokenizer shows that a text's ids are those of its words, in a row."""
+    """Whether the JSON `definition` is that of a word-level tokenizer: a text's ids are those of its words."""
     settings = json.loads(definition)
-
-    def steps(name: str, plural: str) -> list:
-        return (settings.get(name) or {}).get(plural) or [settings.get(name)]
-
-    splits_words = steps("pre_tokenizer", "pretokenizers")[0] in _WORD_SPLITTERS
-    keeps_words = all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-    added = [token["content"] for token in settings.get("added_tokens", ())]
-    return splits_words and keeps_words and all(token.split() == [token] for token in added)
+    splitters = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    normalizers = (settings.get("normalizer") or {}).get("normalizers")
+    are_tags = all(re.fullmatch(r"<\S+>", token["content"]) for token in settings.get("added_tokens", ()))
+    return splitters[:1] == [_WORD_SPLITTER] and normalizers == _WORD_NORMALIZERS and are_tags
 
 
 class TextEncoder:
@@ -55,26 +50,34 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._remembered: dict[str, bytes] = {}
+        if by_word:
+            # Squeezing white space is wasted on words, whose white space is dropped anyway.
+            self._tokenizer.normalizer = Sequence([NFC(), Lowercase()])
         self._divider = self._ids(_DIVIDER)
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text. A null text has none."""
         if not self._by_word:
             return [np.frombuffer(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
         words = split_words(texts)
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in vocabulary if word not in self._remembered]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            self._remembered.update(zip(some, self._ids_of_each(some)))
-        encoded = [self._remembered[word] for word in vocabulary]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        positions = concatenated_ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[positions]
-        return [ids[start:end] for start, end in pairwise(offsets_of(lengths[words.codes])[words.offsets])]
+        plain = pc.extract_regex(words.vocabulary, _PLAIN_WORD)
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(plain, "stem")), words.vocabulary)
+        marks = pc.struct_field(plain, "marks").fill_null("")
+        parts, nothing = self._looked_up(pa.concat_arrays([stems, marks])), pa.scalar(b"", pa.large_binary())
+        per_word = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], nothing)
+        per_text = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, per_word.take(words.codes)), nothing)
+        return [np.frombuffer(ids, np.uint32) for ids in per_text.to_pylist()]
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Words that are not remembered yet are encoded."""
+        n_known = len(self._known) if len(self._known) <= MAX_REMEMBERED_WORDS else 0
+        coded = pa.concat_arrays([self._known[:n_known], words.cast(pa.large_string())]).dictionary_encode()
+        new = coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist()
+        calls = (self._ids_of_each(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = pa.array(list(chain.from_iterable(calls)), pa.large_binary())
+        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids[:n_known], new_ids])
+        return self._known_ids.take(coded.indices[n_known:])
 
     def _ids_of_each(self, words: list[str]) -> list[bytes]:
         """One call for all words, with a divider between them. If a word gives the divider's ids too, one call each."""

@@ -7,10 +7,12 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from chaintally.llm.packing import Limits, Piece, fill_sequences, pack_examples
+from chaintally.llm.tokenizing import TextEncoder, encodes_word_by_word
 from tests.llm.corpus import ODD_ROWS, documents, physical_plan, prose
 
 
@@ -51,6 +53,16 @@ def test_every_id_lies_in_exactly_one_piece(spark, name):
     assert "Exchange" not in physical_plan(packed)
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    rng, definition = random.Random(18), Path(vocabulary()).read_text(encoding="utf-8")
+    parts = [*"aBßÉ×Σİ.,,^'1   \n\u00a0\u0301\x1c", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    by_word, whole = TextEncoder(definition, True), TextEncoder(definition, False)
+    assert encodes_word_by_word(definition)
+    for length in (0, 3, 30, 30):
+        texts = pa.array([None, *("".join(rng.choices(parts, k=length)) for _ in range(500))])
+        assert [ids.tolist() for ids in by_word.encode(texts)] == [ids.tolist() for ids in whole.encode(texts)]
+
+
 def test_instructions_stay_whole_under_all_three_limits(spark):
     # The prompts and answers are made up for the test.
     rng = random.Random(9)
