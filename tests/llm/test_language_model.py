@@ -27,6 +27,7 @@ class TextbookModel:
             ]
             self.discounts[length] = estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
             counts = Counter(gram[1:] for gram in counts)
+        self.discounted = {context: self.discount(context) for context in self.followers}
 
     def grams(self, text: str | None) -> list[tuple]:
         tokens = [START] * (self.order - 1) + lower_words(text) + [END]
@@ -34,12 +35,15 @@ class TextbookModel:
 
     def probability(self, gram: tuple) -> float:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.occurrences) + 1)
-        counts = self.followers.get(gram[:-1])
-        if not counts:
+        if gram[:-1] not in self.followers:
             return lower
-        least, total = self.min_count if len(gram) > 1 else 1, sum(counts.values())
-        own = {word: n - self.discounts[len(gram)][min(n, 3) - 1] for word, n in counts.items() if n >= least}
-        return (own.get(gram[-1], 0) + (total - sum(own.values())) * lower) / total
+        own, freed, total = self.discounted[gram[:-1]]
+        return (own.get(gram[-1], 0) + freed * lower) / total
+
+    def discount(self, context: tuple) -> tuple[dict, float, int]:
+        counts, least = self.followers[context], self.min_count if context else 1
+        own = {word: n - self.discounts[len(context) + 1][min(n, 3) - 1] for word, n in counts.items() if n >= least}
+        return own, sum(counts.values()) - sum(own.values()), sum(counts.values())
 
     def scores(self, text: str | None) -> tuple:
         seen = [self.occurrences[gram[-1]] for gram in self.grams(text)]
