@@ -11,7 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-MAX_MAPPED_FILES = 512
+from chaintally.llm.batches import offsets_of, scramble
+
+# A quarter of the mappings that Linux allows one process by default.
+MAX_MAPPED_FILES = 16_384
+
+_KEYS_PER_SLOT = 8
 
 
 class ArrayFolder:
@@ -61,6 +66,36 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return hits, places[hits]
 
 
+def pack_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A set of keys in under 5 bytes each: where each slot of their sorted hashes starts, and the hashes' remainders.
+
+    A hash's first bits choose its slot, and the next 32 are its remainder. Slots are as many as to hold at most 8
+    keys on average, so `packed_contains` mistakes at most one absent key in 2^29 for a member, at any size.
+    """
+    slot_bits = (len(keys) // _KEYS_PER_SLOT).bit_length()
+    slots, remainders = _slots_and_remainders(np.sort(scramble(keys)), slot_bits)
+    return offsets_of(np.bincount(slots, minlength=2**slot_bits)).astype(np.min_scalar_type(len(keys))), remainders
+
+
+def packed_contains(slot_starts: np.ndarray, remainders: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each of the `wanted` keys is in a set of `pack_keys`, by a binary search within its slot."""
+    if not len(remainders):
+        return np.zeros(len(wanted), bool)
+    slots, sought = _slots_and_remainders(scramble(wanted), (len(slot_starts) - 2).bit_length())
+    places, ends = slot_starts[slots].astype(np.int64), slot_starts[slots + 1].astype(np.int64)
+    for power in reversed(range(int((ends - places).max(initial=0)).bit_length())):
+        probes = places + 2**power
+        places = np.where((probes < ends) & (remainders.take(probes, mode="clip") <= sought), probes, places)
+    return (places < ends) & (remainders.take(places, mode="clip") == sought)
+
+
+def _slots_and_remainders(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    leading = hashes >> np.uint64(32 - slot_bits)
+    return (leading >> np.uint64(32)).astype(np.int64), leading.astype(np.uint32)
+
+
 def _map_local(path: str) -> dict[str, np.ndarray]:
-    row = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+    """The mapping lasts as long as the arrays do, and needs no open file."""
+    with pa.memory_map(path) as source:
+        row = pa.ipc.open_file(source).get_batch(0)
     return {key: row[key].values.to_numpy() for key in row.schema.names}

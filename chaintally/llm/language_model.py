@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) for perplexity filtering.
 
-Spark counts all n-grams. Tasks store them in the shared folder as sorted arrays of 64-bit hashes, and the tasks that
-score memory-map those arrays. Only a few totals per order ever leave the executors.
+Spark counts all n-grams. Tasks store them in the shared folder as sorted arrays of hashes, and the tasks that score
+memory-map those arrays. Only a few totals per order ever leave the executors.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from pyspark.sql.types import StructType
 from chaintally import files
 from chaintally.llm import ngram_counts as counting
 from chaintally.llm.batches import bounded, map_groups
-from chaintally.llm.hash_arrays import ArrayFolder, find
+from chaintally.llm.hash_arrays import ArrayFolder, find, packed_contains
 from chaintally.llm.storage import Workspace, parts_for
 from chaintally.runtime import scratch_folder, union_all
 
-TEXT_BYTES_PER_SHARD = 8 * 2**20
-MIN_SHARDS = 64
+TEXT_BYTES_PER_SHARD = 4 * 2**20
+MIN_SHARDS = 128
 
 # Used for an order whose counts are too few to estimate its discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -39,6 +39,7 @@ class KneserNeyModel:
 
     layout: counting.Layout
     tallies: Sequence[Sequence[int]]
+    min_count: int
 
     @property
     def order(self) -> int:
@@ -63,12 +64,12 @@ class KneserNeyModel:
         return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, min_count: int = 2, folder: str | None = None) -> KneserNeyModel:
+def fit_kneser_ney(docs: DataFrame, order: int = 3, min_count: int = 1, folder: str | None = None) -> KneserNeyModel:
     """Count every whole `text` of `docs`. A text's tokens are its words, with A-Z lower-cased, and one end mark.
 
-    All n-grams shape the discounts, the context totals and the lower orders. Those of two or more words with a
-    count below `min_count` are then not stored, and their probability goes to the order below; `min_count=1`
-    stores all. The arrays go into `folder`, which must be new, or else last until the application ends.
+    By default every n-gram is stored. For a smaller model raise `min_count`: rarer n-grams of two or more words
+    still shape the discounts, the context totals and the lower orders, but their probability goes to the order
+    below. The arrays go into `folder`, which must be new, or else last until the application ends.
 
     A null text is empty, and repeated rows all count. A model of no rows gives every text the score 0.
     """
@@ -87,13 +88,13 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3, min_count: int = 2, folder:
 
     with Workspace(spark) as workspace:
         unigrams = []
-        for wave in range(2**counting.WAVE_BITS):
+        for wave in counting.WAVES:
             grams = texts.mapInArrow(partial(counting.count_wave, layout, order, wave), counting.GRAMS)
             for length in range(order, 1, -1):
                 grams = stored(grams, length)
             unigrams.append(workspace.store(grams).rows)
         workspace.store(stored(union_all(unigrams), 1))
-    return KneserNeyModel(layout, _sum_tallies(spark, layout, order))
+    return KneserNeyModel(layout, _sum_tallies(spark, layout, order), min_count)
 
 
 def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -132,8 +133,12 @@ def _score(model: KneserNeyModel, batches: Iterable[pa.RecordBatch]) -> Iterator
     for batch in bounded(batches):
         windows, offsets = counting.token_windows(batch["text"], model.order)
         probabilities, occurrences = _unigram_probabilities(model, folder, windows[-1])
+        counts = occurrences
         for length in range(2, model.order + 1):
-            _interpolate(model, folder, windows[-length:], probabilities)
+            # A token's context is the n-gram of the order below that ends just before it, or else only start marks.
+            has_context = np.roll(counts > 0, 1)
+            has_context[offsets[:-1]] = model.n_tokens > 0
+            probabilities, counts = _interpolated(model, folder, windows[-length:], probabilities, has_context)
         add_one = (occurrences + 1) / (model.n_tokens + model.n_types + 1)
         per_token = {
             "n_known": (occurrences > 0).astype(np.int64),
@@ -162,21 +167,30 @@ def _unigram_probabilities(
     return probabilities[type_of], occurrences[type_of]
 
 
-def _interpolate(
-    model: KneserNeyModel, folder: ArrayFolder, windows: list[np.ndarray], probabilities: np.ndarray
-) -> None:
-    """Raise `probabilities` in place from the order below to that of `windows`. An unknown context changes nothing."""
+def _interpolated(
+    model: KneserNeyModel, folder: ArrayFolder, windows: list[np.ndarray], lower: np.ndarray, has_context: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities and counts at the order of `windows`, given the `lower` probabilities of the order below.
+
+    A context without an entry was followed by one token once if `has_context` marks it, and else changes nothing.
+    """
     discounts = model.discounts(len(windows))
     contexts = counting.context_keys(windows[:-1])
     keys = counting.extended_keys(contexts, windows[-1])
+    counts, totals = np.zeros(len(keys), np.int64), np.ones(len(keys))
+    freed = np.where(has_context & (model.min_count == 1), discounts[1], 1.0)
     order = np.argsort(keys)
     for shard, part in model.layout.shard_slices(keys[order]):
-        arrays = folder.mapped(counting.file_name(len(windows), shard))
-        known, rows = find(arrays["contexts"], contexts[order[part]])
-        tokens = order[part][known]
-        freed = arrays["pruned"][rows] + sum(discounts[size] * arrays[f"n_{size}"][rows] for size in (1, 2, 3))
-        mass = freed * probabilities[tokens]
-        hits, places = find(arrays["keys"], keys[tokens])
-        counts = arrays["counts"][places]
-        mass[hits] += counts - discounts[np.minimum(counts, 3)]
-        probabilities[tokens] = mass / arrays["total"][rows]
+        arrays, tokens = folder.mapped(counting.file_name(len(windows), shard)), order[part]
+        known, rows = find(arrays["contexts"], contexts[tokens])
+        discounted = sum(discounts[size] * arrays[f"n_{size}"][rows] for size in (1, 2, 3))
+        freed[tokens[known]], totals[tokens[known]] = arrays["pruned"][rows] + discounted, arrays["total"][rows]
+        counts[tokens] = _stored_counts(arrays, keys[tokens])
+    return (counts - discounts[np.minimum(counts, 3)] + freed * lower) / totals, counts
+
+
+def _stored_counts(arrays: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    counts = packed_contains(arrays["single_starts"], arrays["single_remainders"], keys).astype(np.int64)
+    hits, places = find(arrays["keys"], keys)
+    counts[hits] = arrays["counts"][places]
+    return counts

@@ -24,12 +24,14 @@ from chaintally.llm.batches import (
     sorted_groups,
     split_words,
 )
-from chaintally.llm.hash_arrays import ArrayFolder
+from chaintally.llm.hash_arrays import ArrayFolder, pack_keys
 
 GRAMS = "shard long, grams binary"
 
-# The corpus is counted in 2^WAVE_BITS waves, by the word before the predicted one, to limit the shuffle on disk.
-WAVE_BITS = 2
+# To limit the shuffle on disk, the corpus is counted in waves, by the first bits of the hash of the word before the
+# predicted one. Waves shrink as the stored model grows, so that both together need about the same room throughout.
+WAVE_BITS = 4
+WAVES = tuple(range(first, end) for first, end in pairwise((0, 5, 9, 12, 14, 16)))
 
 _START, _END = scramble(np.array([1, 2], np.uint64))
 _BELOW_WAVE = np.uint64(64 - WAVE_BITS)
@@ -75,7 +77,7 @@ def token_windows(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.nda
 
 
 def context_keys(context: list[np.ndarray] | np.ndarray) -> np.ndarray:
-    """A hash of each context that begins with its wave."""
+    """A hash of each context that begins with the bits that choose its wave."""
     return context[-1] >> _BELOW_WAVE << _BELOW_WAVE | sequence_hashes(context) >> np.uint64(WAVE_BITS)
 
 
@@ -84,11 +86,12 @@ def extended_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return contexts ^ tokens >> np.uint64(_CONTEXT_ONLY_BITS)
 
 
-def count_wave(layout: Layout, order: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_wave(layout: Layout, order: int, wave: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each batch's n-grams of one wave, and address them to their shards."""
     for batch in bounded(batches):
         windows, _ = token_windows(batch["text"], order)
-        chosen = np.flatnonzero(windows[-2] >> _BELOW_WAVE == wave)
+        first_bits = windows[-2] >> _BELOW_WAVE
+        chosen = np.flatnonzero((first_bits >= wave.start) & (first_bits < wave.stop))
         once = np.ones(len(chosen), np.uint64)
         yield from _addressed(layout, np.stack([*(words[chosen] for words in windows), once, once]))
 
@@ -118,24 +121,39 @@ def store_shards(
 def shard_arrays(keys: np.ndarray, grams: np.ndarray, min_count: int) -> dict[str, np.ndarray]:
     """What is stored of one shard: its n-grams from `min_count` up, their contexts, and a `tally` of all n-grams.
 
+    Most n-grams of two or more words have the count 1. They are packed into a set that needs no counts, and a
+    context whose total is 1 gets no entry: the order below tells that it was seen.
+
     The tally holds the numbers of n-grams with the counts 1 to 4 and with more, then the sums of the last two rows.
     """
     counts, occurrences = grams[-2:].astype(np.int64)
-    is_kept = counts >= min_count
     tally = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], [counts.sum(), occurrences.sum()])
-    arrays = {"keys": keys[is_kept], "counts": _narrow(counts[is_kept]), "tally": tally}
     if len(grams) == 3:
-        return {**arrays, "occurrences": _narrow(occurrences[is_kept])}
-    contexts = context_keys(grams[:-3])
+        return {"keys": keys, "counts": _narrow(counts), "occurrences": _narrow(occurrences), "tally": tally}
+    is_kept = counts >= min_count
+    is_repeated = is_kept & (counts > 1)
+    slot_starts, remainders = pack_keys(keys[is_kept & (counts == 1)])
+    return {
+        "keys": keys[is_repeated],
+        "counts": _narrow(counts[is_repeated]),
+        "single_starts": slot_starts,
+        "single_remainders": remainders,
+        "tally": tally,
+        **_context_arrays(context_keys(grams[:-3]), counts, is_kept),
+    }
+
+
+def _context_arrays(contexts: np.ndarray, counts: np.ndarray, is_kept: np.ndarray) -> dict[str, np.ndarray]:
+    """Per context, the `total` and `pruned` counts, and how many kept n-grams have the count 1, 2, and 3 or more."""
     order = np.argsort(contexts, kind="stable")
     contexts, counts, is_kept = contexts[order], counts[order], is_kept[order]
     starts = run_starts(contexts)
     classes = {f"n_{size}": is_kept & (np.minimum(counts, 3) == size) for size in (1, 2, 3)}
     measures = {"total": counts, "pruned": counts * ~is_kept, **classes}
     sums = {name: np.add.reduceat(values, starts, dtype=np.int64) for name, values in measures.items()}
-    is_useful = sums["pruned"] < sums["total"]
+    is_useful = sums["total"] > np.maximum(sums["pruned"], 1)
     useful = {name: _narrow(values[is_useful]) for name, values in sums.items()}
-    return {**arrays, "contexts": contexts[starts[is_useful]], **useful}
+    return {"contexts": contexts[starts[is_useful]], **useful}
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

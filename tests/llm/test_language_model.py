@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from chaintally.llm.hash_arrays import pack_keys, packed_contains
 from chaintally.llm.language_model import FALLBACK_DISCOUNTS, fit_kneser_ney, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, lower_words
 
@@ -59,11 +61,11 @@ def markov_text(rng: random.Random, n_words: int) -> str:
     return " ".join(f"{rng.choice('wW')}{state}" for state in states[1:])
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1)])
+@pytest.mark.parametrize(("order", "min_count"), [(3, 1), (3, 2), (4, 1)])
 def test_scores_equal_the_textbook_model_and_beat_unigrams(spark, order, min_count):
     rng = random.Random(16)
     training = [*((at, markov_text(rng, rng.randint(0, 60))) for at in range(200)), *ODD_ROWS, (9100, "w1 " * 50_000)]
-    scored = [*((at, markov_text(rng, 80)) for at in range(20)), *ODD_ROWS]
+    scored = [*((at, markov_text(rng, 80)) for at in range(20)), *ODD_ROWS, *training[:40]]
     model = fit_kneser_ney(documents(spark, training), order, min_count)
     textbook = TextbookModel([text for _, text in training], order, min_count)
     found = score_texts(documents(spark, scored), model).collect()
@@ -76,6 +78,14 @@ def test_scores_equal_the_textbook_model_and_beat_unigrams(spark, order, min_cou
     assert sum(row.score for row in found[:20]) > sum(row.base_score for row in found[:20])
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 7, 8, 255, 256, 100_000])
+def test_a_packed_set_holds_its_keys_and_no_others(n_keys):
+    keys = np.arange(2 * n_keys + 10, dtype=np.uint64)
+    slot_starts, remainders = pack_keys(keys[:n_keys])
+    assert packed_contains(slot_starts, remainders, keys).tolist() == (keys < n_keys).tolist()
+    assert slot_starts.nbytes + remainders.nbytes <= 5 * n_keys + 4
+
+
 def test_empty_tables(spark, tmp_path):
     nothing, folder = documents(spark, []), str(tmp_path / "a model")
     model = fit_kneser_ney(nothing, folder=folder)
