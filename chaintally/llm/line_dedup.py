@@ -3,10 +3,15 @@
 Lines are normalised, and equal ones collapse. Each distinct line gets a SimHash of its words, cut into blocks. By
 the pigeonhole principle, two hashes that differ in fewer bits than there are blocks agree in a whole block (Manku,
 Jain and Das Sarma, WWW 2007). Lines link if they agree in a block and their edit similarity is high enough.
+
+In a short line one changed word would flip bits in every block. So each block leaves another stretch of the line
+out of its vote, and a typo, name or number that differs within that stretch cannot reach it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +50,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5,
     with Workspace(docs.sparkSession) as workspace:
         occurrences = workspace.store(_occurrences(rows)).rows
         lines = occurrences.select("line_id", "line").dropDuplicates(["line_id"])
-        hashed = workspace.store(simhash_blocks(lines, n_blocks, block_bits)).rows
+        hashed = workspace.store(simhash_blocks(lines, n_blocks, block_bits, min_similarity)).rows
         groups = _fuzzy_groups(hashed, occurrences, min_similarity, workspace)
         removals = keep(_later_occurrences(occurrences.drop("line"), groups, workspace)).rows
     marked = rows.join(removals, ["owner", "version"], "left")
@@ -62,17 +67,12 @@ def normalised(line: Column) -> Column:
     return F.trim(F.when(bare.contains("  "), F.regexp_replace(bare, " +", " ")).otherwise(bare))
 
 
-def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFrame:
-    """`line_id`, `length` and `blocks`: each bit is a majority vote among the hashes of the distinct words.
-
-    Of more than 511 distinct words, those with the smallest hashes vote, wherever in the line they stand.
-    """
+def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int, min_similarity: float = 0.8) -> DataFrame:
+    """`line_id`, `length` and `blocks`: each bit of block i is a majority vote among the words outside stretch i."""
     shifts, ones = range(block_bits // _LANES), sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-    measured = F.expr("struct(length(line) as length, transform(split(line, ' '), word -> xxhash64(word)) as words)")
-    words = with_fields(lines, measured).withColumn("words", F.array_distinct("words"))
-    voter = F.expr(f"explode_outer(if(size(words) > {_MAX_VOTES}, slice(sort_array(words), 1, {_MAX_VOTES}), words))")
-    hashes = {f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)}
-    seeded = words.select("line_id", "length", voter.alias("word")).withColumns(hashes)
+    hashes = [f"if(stretch = {block}, 0, xxhash64(word, {block})) as hash_{block}" for block in range(n_blocks)]
+    seeded = _voters(lines, n_blocks, min_similarity).selectExpr("*", *hashes)
+    turnouts = [F.expr(f"sum(int(stretch != {block})) as n_voters_{block}") for block in range(n_blocks)]
     votes = [
         F.expr(f"sum(shiftright(hash_{block}, {shift}) & {ones}) as votes_{block}_{shift}")
         for block in range(n_blocks)
@@ -81,14 +81,34 @@ def simhash_blocks(lines: DataFrame, n_blocks: int, block_bits: int) -> DataFram
 
     def majority(block: int) -> Column:
         # Adding this bias carries into the top bit of exactly those lanes that hold a majority.
-        bias = f"({_MAX_VOTES // 2} - n_words div 2) * {ones}"
+        bias = f"({_MAX_VOTES // 2} - n_voters_{block} div 2) * {ones}"
         won = [f"shiftright(votes_{block}_{shift} + {bias}, {_LANE_BITS - 1}) & {ones}" for shift in shifts]
         return F.expr(" | ".join(f"shiftleft({lanes}, {shift})" for shift, lanes in enumerate(won)))
 
-    counted = seeded.groupBy("line_id", "length").agg(F.count("*").alias("n_words"), *votes)
+    counted = seeded.groupBy("line_id", "length").agg(*turnouts, *votes)
     return counted.select("line_id", "length", F.array(*map(majority, range(n_blocks))).alias("blocks"))
 
 
+def _voters(lines: DataFrame, n_blocks: int, min_similarity: float) -> DataFrame:
+    """The hash of each distinct `word` of a line, and which of the line's equal stretches of such words holds it.
+
+    A `stretch` is no larger a share than may differ between linked lines. A word that is too long for that share,
+    or stands alone, is in none (-1), so that unlike values behind one label do not crowd a bucket. Of more than 511
+    distinct words, those with the smallest hashes vote, in that order, wherever in the line they stand.
+    """
+    n_stretches = max(n_blocks, math.ceil(1 / (1 - min_similarity + 1e-9)))
+    by_hash = "sort_array(transform(words, word -> struct(xxhash64(word) as hash, word as word))).word"
+    chosen = f"if(size(words) > {_MAX_VOTES}, slice({by_hash}, 1, {_MAX_VOTES}), words)"
+    words = (
+        with_fields(lines, F.expr("struct(length(line) as length, array_distinct(split(line, ' ')) as words)"))
+        .withColumn("n_words", F.expr(f"least(size(words), {_MAX_VOTES})"))
+        .selectExpr("line_id", "length", "n_words", f"posexplode_outer({chosen}) as (place, word)")
+    )
+    may_differ = F.expr("n_words > 1") & (F.length("word") <= _max_distance(F.col("length"), min_similarity))
+    stretch = F.when(may_differ, F.expr(f"place * {n_stretches}L div n_words")).otherwise(-1)
+    return words.select("line_id", "length", F.xxhash64("word").alias("word"), stretch.alias("stretch"))
+
+
 def _occurrences(rows: DataFrame) -> DataFrame:
     raw = rows.select("owner", "version", F.posexplode(F.split("row.text", "\n")).alias("place", "raw"))
     lines = splittable(raw.select("owner", "version", "place", normalised(F.col("raw")).alias("line")))

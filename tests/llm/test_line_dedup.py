@@ -22,14 +22,14 @@ def plain_blocks(spark, lines: list[str], n_blocks: int, block_bits: int) -> dic
     bits = [lane + shift for lane in range(0, 63, 9) for shift in range(block_bits // 7)]
     order = dict(vocabulary.select("word", F.xxhash64("word")).collect())
 
-    def blocks_of(line: str) -> list[int]:
-        voters = [hashes[word] for word in sorted(set(line.split(" ")), key=order.get)[:511]]
-        return [
-            sum(1 << bit for bit in bits if 2 * sum(value >> bit & 1 for value in block) > len(voters))
-            for block in zip(*voters)
-        ]
+    def block_of(line: str, block: int) -> int:
+        words = list(dict.fromkeys(line.split(" ")))
+        words = sorted(words, key=order.get)[:511] if len(words) > 511 else words
+        fifth = {word for at, word in enumerate(words) if 5 * at // len(words) == block and 5 * len(word) <= len(line)}
+        votes = [hashes[word][block] for word in words if word not in fifth or len(words) == 1]
+        return sum(1 << bit for bit in bits if 2 * sum(value >> bit & 1 for value in votes) > len(votes))
 
-    return {line: blocks_of(line) for line in lines}
+    return {line: [block_of(line, block) for block in range(n_blocks)] for line in lines}
 
 
 def test_lane_arithmetic_gives_the_majority_of_each_bit(spark):
@@ -73,5 +73,19 @@ def test_a_common_line_and_its_variants_stay_once(spark):
     assert result.columns == [*docs.columns, "n_removed_lines"] and not runs_python(result)
 
 
+def test_one_changed_word_is_found_in_short_lines_too(spark):
+    rng = random.Random(14)
+    originals = [*(prose(rng, n_words) for n_words in range(9, 60)), "Page 3 of 10", "Copyright 2019 Some Press"]
+    variants = [*(edited(rng, line, 1) for line in originals[:-2]), "Page 4 of 10", "Copyright 2024 Some Press"]
+    found = dedup_lines(documents(spark, list(enumerate([*originals, *variants])))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*originals, *[""] * len(variants)]
+
+
+def test_long_values_behind_one_label_share_no_block(spark):
+    lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
+    blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
+    assert len(set(blocks)) == len(blocks)
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
