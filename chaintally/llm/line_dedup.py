@@ -11,6 +11,7 @@ out of its vote, and a typo, name or number that differs within that stretch can
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,16 +98,22 @@ def _voters(lines: DataFrame, n_blocks: int, min_similarity: float) -> DataFrame
     distinct words, those with the smallest hashes vote, in that order, wherever in the line they stand.
     """
     n_stretches = max(n_blocks, math.ceil(1 / (1 - min_similarity + 1e-9)))
-    by_hash = "sort_array(transform(words, word -> struct(xxhash64(word) as hash, word as word))).word"
-    chosen = f"if(size(words) > {_MAX_VOTES}, slice({by_hash}, 1, {_MAX_VOTES}), words)"
+
+    def hashed(word: Column) -> Column:
+        """The word's hash, whose last bit tells whether the word is short enough to differ."""
+        return F.shiftleft(F.xxhash64(word), 1).bitwiseOR((F.length(word) <= F.col("allowed")).cast("long"))
+
+    allowed = _max_distance(F.length("line"), min_similarity)
+    measured = with_fields(lines, F.struct(F.length("line").alias("length"), allowed.alias("allowed")))
+    chosen = f"if(size(words) > {_MAX_VOTES}, slice(sort_array(words), 1, {_MAX_VOTES}), words)"
     words = (
-        with_fields(lines, F.expr("struct(length(line) as length, array_distinct(split(line, ' ')) as words)"))
+        with_fields(measured, F.struct(F.transform(F.split("line", " "), hashed).alias("words")))
+        .withColumn("words", F.array_distinct("words"))
         .withColumn("n_words", F.expr(f"least(size(words), {_MAX_VOTES})"))
         .selectExpr("line_id", "length", "n_words", f"posexplode_outer({chosen}) as (place, word)")
     )
-    may_differ = F.expr("n_words > 1") & (F.length("word") <= _max_distance(F.col("length"), min_similarity))
-    stretch = F.when(may_differ, F.expr(f"place * {n_stretches}L div n_words")).otherwise(-1)
-    return words.select("line_id", "length", F.xxhash64("word").alias("word"), stretch.alias("stretch"))
+    stretch = f"if(n_words > 1 and word & 1 = 1, place * {n_stretches}L div n_words, -1) as stretch"
+    return words.selectExpr("line_id", "length", "word", stretch)
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
@@ -176,21 +183,57 @@ def _unordered(pairs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar enough. The exact distance takes quadratic time, so a cheap bound is tried first."""
+    """The pairs that are similar enough."""
     for end in ("left", "right"):
         pairs = pairs.join(texts.selectExpr(f"line_id as {end}", f"line as {end}_line"), end)
-    left, right = F.col("left_line"), F.col("right_line")
+    return pairs.where(are_similar(F.col("left_line"), F.col("right_line"), min_similarity)).select("left", "right")
+
+
+def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two lines reach the edit similarity.
+
+    The exact distance takes quadratic time. So equal beginnings and ends, which add nothing to it, are cut off, and
+    a cheap bound is tried first.
+    """
     allowed = _max_distance(F.greatest(F.length(left), F.length(right)), min_similarity)
-    is_similar = (_piecewise_distance(left, right) <= allowed) | (F.levenshtein(left, right) <= allowed)
-    return pairs.where(is_similar).select("left", "right")
+
+    def is_within(rests: Column) -> Column:
+        return (_piecewise_distance(rests[0], rests[1]) <= allowed) | (F.levenshtein(rests[0], rests[1]) <= allowed)
+
+    ends = let(F.array(left, right), lambda pair: _without_shared(pair, F.left, F.right))
+    return let(let(ends, lambda pair: _without_shared(pair, F.right, F.left)), is_within)
+
+
+def _without_shared(pair: Column, side: Callable[..., Column], other_side: Callable[..., Column]) -> Column:
+    """Both strings of `pair` without the characters that they share on one `side`, found by binary search."""
+    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+
+    def extended(n_shared: Column, power: Column) -> Column:
+        tried = F.least(n_shared + F.pow(F.lit(2), power).cast("int"), shorter)
+        return let(tried, lambda n: F.when(side(pair[0], n) == side(pair[1], n), n).otherwise(n_shared))
+
+    def cut(n_shared: Column) -> Column:
+        return F.transform(pair, lambda line: other_side(line, F.length(line) - n_shared))
+
+    return F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0)), F.lit(0), extended, cut)
 
 
 def _piecewise_distance(left: Column, right: Column) -> Column:
     """An upper bound on the edit distance: both lines are cut at common landmarks, and the pieces' distances add up."""
 
-    def cut_at(place: Column) -> Column:
-        found = F.position(F.substring(left, place, _LANDMARK), right, F.greatest(place - _DRIFT, F.lit(1)))
-        return F.struct(place.alias("left"), found.alias("right"))
+    def cuts_for(growth: Column) -> Column:
+        """A landmark that is found too far from its place is another occurrence, and would shift all pieces between."""
+
+        def cut_at(place: Column) -> Column:
+            earliest = F.greatest(place - _DRIFT + F.least(growth, F.lit(0)), F.lit(1))
+            found = F.position(F.substring(left, place, _LANDMARK), right, earliest)
+            return F.struct(place.alias("left"), found.alias("right"))
+
+        def is_near(cut: Column) -> Column:
+            return cut["right"].between(1, cut["left"] + _DRIFT + F.greatest(growth, F.lit(0)))
+
+        places = F.sequence(F.lit(1), F.greatest(F.length(left) - _LANDMARK, F.lit(1)), F.lit(_PIECE))
+        return F.filter(F.transform(places, cut_at), is_near)
 
     def pieces(line: Column, cuts: Column) -> Column:
         starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.length(line) + 1)
@@ -201,8 +244,7 @@ def _piecewise_distance(left: Column, right: Column) -> Column:
         distances = F.zip_with(*sides, lambda one, other: F.when(one == other, 0).otherwise(F.levenshtein(one, other)))
         return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
-    places = F.sequence(F.lit(1), F.greatest(F.length(left) - _LANDMARK, F.lit(1)), F.lit(_PIECE))
-    return let(F.filter(F.transform(places, cut_at), lambda cut: cut["right"] > 0), summed)
+    return let(let(F.length(right) - F.length(left), cuts_for), summed)
 
 
 def _later_occurrences(occurrences: DataFrame, groups: Table, workspace: Workspace) -> DataFrame:

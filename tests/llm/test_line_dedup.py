@@ -7,26 +7,23 @@ from itertools import combinations
 import duckdb
 from pyspark.sql import functions as F
 
-from chaintally.llm.line_dedup import dedup_lines, simhash_blocks
+from chaintally.llm.line_dedup import are_similar, dedup_lines, simhash_blocks
 from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, prose, runs_python
 
 
 def plain_blocks(spark, lines: list[str], n_blocks: int, block_bits: int) -> dict[str, list[int]]:
-    vocabulary = spark.createDataFrame(
-        [(word,) for word in {word for line in lines for word in line.split(" ")}], "word string"
-    )
-    hashed = vocabulary.select(
-        "word", F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(n_blocks)))
-    )
-    hashes = dict(hashed.collect())
+    words = [(word, is_short) for word in set(" ".join(lines).split(" ")) for is_short in (False, True)]
+    vocabulary = spark.createDataFrame(words, "word string, is_short boolean")
+    key = F.expr("shiftleft(xxhash64(word), 1) + int(is_short)")
+    seeded = F.array(key, *(F.xxhash64(key, F.lit(block)) for block in range(n_blocks)))
+    hashes = {(word, is_short): values for word, is_short, values in vocabulary.select("*", seeded).collect()}
     bits = [lane + shift for lane in range(0, 63, 9) for shift in range(block_bits // 7)]
-    order = dict(vocabulary.select("word", F.xxhash64("word")).collect())
 
     def block_of(line: str, block: int) -> int:
-        words = list(dict.fromkeys(line.split(" ")))
-        words = sorted(words, key=order.get)[:511] if len(words) > 511 else words
-        fifth = {word for at, word in enumerate(words) if 5 * at // len(words) == block and 5 * len(word) <= len(line)}
-        votes = [hashes[word][block] for word in words if word not in fifth or len(words) == 1]
+        voters = [(word, 5 * len(word) <= len(line)) for word in dict.fromkeys(line.split(" "))]
+        voters = sorted(voters, key=hashes.get)[:511] if len(voters) > 511 else voters
+        fifth = {voter for at, voter in enumerate(voters) if 5 * at // len(voters) == block and voter[1]}
+        votes = [hashes[voter][1 + block] for voter in voters if voter not in fifth or len(voters) == 1]
         return sum(1 << bit for bit in bits if 2 * sum(value >> bit & 1 for value in votes) > len(votes))
 
     return {line: [block_of(line, block) for block in range(n_blocks)] for line in lines}
@@ -39,6 +36,19 @@ def test_lane_arithmetic_gives_the_majority_of_each_bit(spark):
     assert {lines[row.line_id]: row.blocks for row in found.collect()} == plain_blocks(spark, lines, 2, 63)
 
 
+def test_shortcuts_give_the_verdict_of_the_exact_distance(spark):
+    rng = random.Random(15)
+    lines = [prose(rng, rng.randint(4, 120)) for _ in range(100)]
+    pairs = [(line, edited(rng, line, rng.randint(0, line.count(" ") // 2))) for line in lines]
+    pairs += [(line, line[rng.randint(0, len(line) // 3) :]) for line in lines]
+    pairs += [tuple("".join(rng.choices("aaaaé😀", k=rng.randint(1, 9))) for _ in "lr") for _ in range(400)]
+    exact = F.expr("5 * levenshtein(one, other) <= greatest(length(one), length(other))")
+    both = spark.createDataFrame(pairs, "one string, other string").select(
+        are_similar(F.col("one"), F.col("other"), 0.8), exact
+    )
+    assert set(map(tuple, both.collect())) == {(True, True), (False, False)}
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     rng = random.Random(12)
     bases = [prose(rng, 14) for _ in range(6)]
