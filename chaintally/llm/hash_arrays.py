@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from chaintally.llm.batches import offsets_of, scramble
+from chaintally.llm.batches import offsets_of, run_starts, scramble
 
 # A quarter of the mappings that Linux allows one process by default.
 MAX_MAPPED_FILES = 16_384
@@ -58,6 +58,20 @@ class ArrayFolder:
             return _map_local(copy.name)
 
 
+def representatives(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions to look up instead of all `keys`, in the order of their leading bits, and which stands for each key.
+
+    Each position rides in the last bits of its key, since sorting values is much faster than sorting positions.
+    Keys that differ only in those bits may be represented more than once, but never by each other.
+    """
+    position_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~position_mask | np.arange(len(keys), dtype=np.uint64)) & position_mask).view(np.int64)
+    starts = run_starts(keys[order])
+    stands_for = np.empty(len(keys), np.int64)
+    stands_for[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return order[starts], stands_for
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions in `wanted` of the keys that `sorted_keys` holds, and their positions there."""
     places = np.searchsorted(sorted_keys, wanted)

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from chaintally import files
 from chaintally.llm import ngram_counts as counting
-from chaintally.llm.batches import bounded, map_groups
-from chaintally.llm.hash_arrays import ArrayFolder, find, packed_contains
+from chaintally.llm.batches import bounded, map_groups, run_starts
+from chaintally.llm.hash_arrays import ArrayFolder, find, packed_contains, representatives
 from chaintally.llm.storage import Workspace, parts_for
 from chaintally.runtime import scratch_folder, union_all
 
@@ -153,7 +153,8 @@ def _unigram_probabilities(
     model: KneserNeyModel, folder: ArrayFolder, tokens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each token's continuation probability, interpolated with the uniform one, and its occurrences in training."""
-    types, type_of = np.unique(tokens, return_inverse=True)
+    chosen, type_of = representatives(tokens)
+    types = tokens[chosen]
     counts, occurrences = np.zeros((2, len(types)), np.int64)
     for shard, part in model.layout.shard_slices(types):
         arrays = folder.mapped(counting.file_name(1, shard))
@@ -177,20 +178,32 @@ def _interpolated(
     discounts = model.discounts(len(windows))
     contexts = counting.context_keys(windows[:-1])
     keys = counting.extended_keys(contexts, windows[-1])
-    counts, totals = np.zeros(len(keys), np.int64), np.ones(len(keys))
-    freed = np.where(has_context & (model.min_count == 1), discounts[1], 1.0)
-    order = np.argsort(keys)
-    for shard, part in model.layout.shard_slices(keys[order]):
-        arrays, tokens = folder.mapped(counting.file_name(len(windows), shard)), order[part]
-        known, rows = find(arrays["contexts"], contexts[tokens])
-        discounted = sum(discounts[size] * arrays[f"n_{size}"][rows] for size in (1, 2, 3))
-        freed[tokens[known]], totals[tokens[known]] = arrays["pruned"][rows] + discounted, arrays["total"][rows]
-        counts[tokens] = _stored_counts(arrays, keys[tokens])
-    return (counts - discounts[np.minimum(counts, 3)] + freed * lower) / totals, counts
+    chosen, gram_of = representatives(keys)
+    keys, contexts = keys[chosen], contexts[chosen]
+    counts, (freed, totals) = np.zeros(len(keys), np.int64), np.zeros((2, len(keys)))
+    for shard, part in model.layout.shard_slices(keys):
+        arrays = folder.mapped(counting.file_name(len(windows), shard))
+        freed[part], totals[part] = _stored_contexts(arrays, contexts[part], discounts)
+        counts[part] = _stored_counts(arrays, keys[part])
+    without_entry = np.where(has_context[chosen] & (model.min_count == 1), discounts[1], 1.0)
+    freed, totals = np.where(totals > 0, freed, without_entry), np.maximum(totals, 1)
+    own = (counts - discounts.take(counts, mode="clip")) / totals
+    return own[gram_of] + (freed / totals)[gram_of] * lower, counts[gram_of]
+
+
+def _stored_contexts(arrays: dict[str, np.ndarray], contexts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """Two rows: the count that each context frees for the order below, and its total. Both are 0 without an entry."""
+    starts = run_starts(contexts)
+    known, rows = find(arrays["contexts"], contexts[starts])
+    measures = np.zeros((2, len(starts)))
+    measures[0, known] = arrays["pruned"][rows] + sum(discounts[size] * arrays[f"n_{size}"][rows] for size in (1, 2, 3))
+    measures[1, known] = arrays["total"][rows]
+    return np.repeat(measures, np.diff(starts, append=len(contexts)), axis=1)
 
 
 def _stored_counts(arrays: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    counts = packed_contains(arrays["single_starts"], arrays["single_remainders"], keys).astype(np.int64)
-    hits, places = find(arrays["keys"], keys)
-    counts[hits] = arrays["counts"][places]
+    is_single = packed_contains(arrays["single_starts"], arrays["single_remainders"], keys)
+    counts, others = is_single.astype(np.int64), np.flatnonzero(~is_single)
+    hits, places = find(arrays["keys"], keys[others])
+    counts[others[hits]] = arrays["counts"][places]
     return counts

@@ -14,17 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chaintally.llm.batches import (
-    bounded,
-    concatenated_ranges,
-    offsets_of,
-    run_starts,
-    scramble,
-    sequence_hashes,
-    sorted_groups,
-    split_words,
-)
+from chaintally.llm.batches import bounded, run_starts, scramble, sequence_hashes, sorted_groups
 from chaintally.llm.hash_arrays import ArrayFolder, pack_keys
+from chaintally.llm.word_hashes import word_hashes
 
 GRAMS = "shard long, grams binary"
 
@@ -66,14 +58,14 @@ def token_windows(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.nda
 
     A text's tokens are its words, with A-Z lower-cased, and an end mark. Start marks stand before the first.
     """
-    words = split_words(pc.ascii_lower(texts))
-    n_words = np.diff(words.offsets)
-    firsts = offsets_of(n_words + order)[:-1] + order - 1
-    padded = np.full(int(n_words.sum()) + order * len(texts), _START)
-    padded[concatenated_ranges(firsts, n_words)] = words.vocabulary_hashes()[words.codes]
-    padded[firsts + n_words] = _END
-    places = concatenated_ranges(firsts, n_words + 1)
-    return [padded[places - back] for back in reversed(range(order))], offsets_of(n_words + 1)
+    hashes, word_offsets = word_hashes(pc.ascii_lower(texts))
+    offsets = word_offsets + np.arange(len(word_offsets))
+    windows = [np.insert(hashes, word_offsets[1:], _END)]
+    while len(windows) < order:
+        earlier = np.roll(windows[0], 1)
+        earlier[offsets[:-1]] = _START
+        windows.insert(0, earlier)
+    return windows, offsets
 
 
 def context_keys(context: list[np.ndarray] | np.ndarray) -> np.ndarray:

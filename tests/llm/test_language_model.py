@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chaintally.llm.hash_arrays import pack_keys, packed_contains
+from chaintally.llm.hash_arrays import pack_keys, packed_contains, representatives
 from chaintally.llm.language_model import FALLBACK_DISCOUNTS, fit_kneser_ney, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, lower_words
 
@@ -86,6 +86,17 @@ def test_a_packed_set_holds_its_keys_and_no_others(n_keys):
     assert slot_starts.nbytes + remainders.nbytes <= 5 * n_keys + 4
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 2, 1023, 1024])
+def test_every_key_is_represented_by_an_equal_one(n_keys):
+    leading, last = np.random.default_rng(17).integers(0, 8, (2, n_keys), np.uint64)
+    far_apart = leading << np.uint64(61)
+    for keys in (far_apart, far_apart | last):
+        chosen, stands_for = representatives(keys)
+        assert keys[chosen][stands_for].tolist() == keys.tolist()
+        assert leading[chosen].tolist() == sorted(leading[chosen])
+    assert len(representatives(far_apart)[0]) == len(set(leading))
+
+
 def test_empty_tables(spark, tmp_path):
     nothing, folder = documents(spark, []), str(tmp_path / "a model")
     model = fit_kneser_ney(nothing, folder=folder)
