@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chaintally.functions.rows import one_row_each
 from chaintally.graph.links import Links
-from chaintally.runtime import materialize, materialize_counting, materialize_measuring
+from chaintally.runtime import Steps, materialize, materialize_counting
 
 
 def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -32,11 +32,11 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     def scored(passed: DataFrame, total: float) -> DataFrame:
         return passed.selectExpr("from_address", f"passed + {(1 - total) / max(n_addresses, 1)!r}d as score")
 
-    scores = scored(senders.selectExpr("from_address", "0d as passed"), 0.0)
+    scores, steps = scored(senders.selectExpr("from_address", "0d as passed"), 0.0), Steps(flows.sparkSession)
     with Links(materialize(shares), ["from_address"]) as links:
         for _ in range(iterations if n_addresses else 0):
             receivers = links.leaving(scores, n_addresses).groupBy(F.expr("to_address as from_address"))
-            received = receivers.agg(F.expr("sum(score * share) as passed"))
-            passed, measured = materialize_measuring(received, total=F.expr("sum(passed)"))
-            scores = scored(passed, measured["total"])
+            received, measured = receivers.agg(F.expr("sum(score * share) as passed")), Observation()
+            passed = steps.advance(received.observe(measured, F.expr("sum(passed) as total")))
+            scores = scored(passed, measured.get["total"])
     return scores.withColumnRenamed("from_address", "address")

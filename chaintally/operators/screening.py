@@ -9,7 +9,7 @@ from chaintally.functions.clock import DAY_SECONDS
 from chaintally.functions.rows import one_row_each
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.operators.watchlist import with_listed_ends
-from chaintally.runtime import materialize, union_all
+from chaintally.runtime import Steps, materialize, union_all
 
 # A pool is the deposits and payouts of one mixer in one asset and one exact amount.
 _POOL = ["asset", "mixer_address", "amount", "token_amount"]
@@ -120,10 +120,11 @@ def taint_shares(flows: DataFrame, watchlist: DataFrame, intermediaries: int = 5
     sender had received before it. Each pass carries the shares through one more intermediary.
     """
     payments = flows.groupBy("asset", "from_address", "to_address", "time").agg(F.sum("amount").alias("amount"))
-    shares = materialize(with_listed_ends(payments, watchlist).withColumn("share", F.expr("double(from_listed)")))
+    steps = Steps(flows.sparkSession)
+    shares = steps.advance(with_listed_ends(payments, watchlist).withColumn("share", F.expr("double(from_listed)")))
     for _ in range(intermediaries):
         passed_on = shares.drop("share").join(_tainted_holdings(shares), ["asset", "from_address", "time"], "left")
-        shares = materialize(passed_on.withColumn("share", F.expr("if(from_listed, 1, coalesce(share, 0))")))
+        shares = steps.advance(passed_on.withColumn("share", F.expr("if(from_listed, 1, coalesce(share, 0))")))
     return (
         shares.where("not to_listed")
         .groupBy("asset", F.col("to_address").alias("address"))

@@ -72,7 +72,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     columns, and it gives the planner a measured size instead of an estimate.
     """
     spark = reader or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _stored(rows, scratch_folder(spark, "rows"), spark)
+
+
+def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -92,6 +95,23 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, measured["n"]
 
 
+class Steps:
+    """Materializes an iteration in which each step replaces the one before, so that at most two lie on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, and only then remove the previous step. Its DataFrame cannot be read any more."""
+        folder = scratch_folder(self._spark, "step")
+        stored = _stored(rows, folder, self._spark)
+        if self._latest:
+            files.remove(self._spark, self._latest)
+        self._latest = folder
+        return stored
+
+
 def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     """Counted, narrow rows in no more partitions than their number calls for. That keeps late, small steps short."""
     return rows.coalesce(1 + n_rows // ROWS_PER_TASK)
