@@ -6,6 +6,10 @@ Jain and Das Sarma, WWW 2007). Lines link if they agree in a block and their edi
 
 In a short line one changed word would flip bits in every block. So each block leaves another stretch of the line
 out of its vote, and a typo, name or number that differs within that stretch cannot reach it.
+
+Edits that are scattered over a line reach every block, but leave runs of words between them intact. So lines are also
+compared if they share an anchor, one of the runs with the smallest hashes in each (Broder, "On the Resemblance and
+Containment of Documents"), and their whole SimHashes are near in Hamming distance.
 """
 
 from __future__ import annotations
@@ -33,7 +37,14 @@ _PIECE, _LANDMARK, _DRIFT = 48, 12, 500
 _KEY_BYTES = 32
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5, block_bits: int = 35) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    n_blocks: int = 5,
+    block_bits: int = 35,
+    n_anchors: int = 16,
+    anchor_chars: int = 16,
+) -> DataFrame:
     """`docs(doc_id, text, ...)` with one occurrence left of each connected group of linked lines.
 
     Lines end at `\\n`. They are compared in lower case, without punctuation or extra spaces. Their edit
@@ -43,16 +54,22 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = 5,
     Lines without a letter or digit always stay. A null text stays null, a text that loses all lines becomes
     empty, and a null id comes last. Rows with the same id and text are one document and get the same result.
     An empty table gives no rows. Unrelated lines agree in a block by chance at a rate near 0.56 ** block_bits,
-    so raise `block_bits` (a multiple of 7, up to 63) by 7 for each fiftyfold growth beyond 10^7 lines.
+    so raise `block_bits` (a multiple of 7, up to 63) by 7 for each fiftyfold growth beyond 10^7 lines, and
+    `anchor_chars` by 4. A pair that keeps a share s of its runs intact has no common anchor at a rate near
+    (1 - s) ** n_anchors, so raise `n_anchors` with `anchor_chars`, or for texts with a typo in most words.
     """
     if block_bits % _LANES or not 0 < block_bits <= 63 or n_blocks < 1 or not 0 < min_similarity <= 1:
         raise ValueError("block_bits must be a multiple of 7 up to 63, n_blocks positive and min_similarity in (0, 1]")
+    if n_anchors < 1 or anchor_chars < 1:
+        raise ValueError("n_anchors and anchor_chars must be positive")
     rows = docs.select(*row_identity(), F.struct("*").alias("row"))
     with Workspace(docs.sparkSession) as workspace:
         occurrences = workspace.store(_occurrences(rows)).rows
         lines = occurrences.select("line_id", "line").dropDuplicates(["line_id"])
         hashed = workspace.store(simhash_blocks(lines, n_blocks, block_bits, min_similarity)).rows
-        groups = _fuzzy_groups(hashed, occurrences, min_similarity, workspace)
+        members = _bucket_members(hashed, _anchors(occurrences, n_anchors, anchor_chars), workspace).rows
+        is_near = _differing_bits(n_blocks) <= _max_differing_bits(n_blocks * block_bits, min_similarity)
+        groups = _fuzzy_groups(members, hashed, occurrences, F.col("is_block") | is_near, min_similarity, workspace)
         removals = keep(_later_occurrences(occurrences.drop("line"), groups, workspace)).rows
     marked = rows.join(removals, ["owner", "version"], "left")
     shortened = let(F.split("row.text", "\n"), _without_removed)
@@ -122,56 +139,93 @@ def _occurrences(rows: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("line_id", F.xxhash64("line"))
 
 
-def _fuzzy_groups(hashed: DataFrame, occurrences: DataFrame, min_similarity: float, workspace: Workspace) -> Table:
+def _anchors(occurrences: DataFrame, n_anchors: int, anchor_chars: int) -> DataFrame:
+    """Per distinct line, the smallest hashes of its runs of `anchor_chars` characters that begin at a word."""
+    runs = F.regexp_extract_all(F.concat(F.lit(" "), "line", F.lit(" ")), F.lit(f"(?s) (?=(.{{{anchor_chars}}}))"), 1)
+    smallest = F.slice(F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))), 1, n_anchors)
+    anchored = occurrences.select("line_id", F.length("line").alias("length"), smallest.alias("anchors"))
+    return anchored.dropDuplicates(["line_id"])
+
+
+def _fuzzy_groups(
+    members: DataFrame,
+    hashed: DataFrame,
+    occurrences: DataFrame,
+    is_candidate: Column,
+    min_similarity: float,
+    workspace: Workspace,
+) -> Table:
     """A `label` for each `node`, a line id, that has a link.
 
-    A bucket holds the lines that agree in one block. Each is first compared with one pivot of about its own
-    length, which joins a crowd of near copies with linear work. Then only the pairs that are still in
-    different groups are compared, so the groups are exactly those that comparing all pairs would give.
+    A bucket holds the lines that agree in one block or anchor. Each is first compared with one pivot of about its
+    own length, which joins a crowd of near copies with linear work. Then only the pairs that are still in
+    different groups are compared, so the groups are exactly those that comparing all candidates would give.
     """
-    members = _bucket_members(hashed, workspace).compact()
-    wanted = workspace.store(members.select("line_id").distinct())
-    found = occurrences.join(wanted.lookup(_KEY_BYTES), "line_id", "left_semi")
-    texts = workspace.store(found.select("line_id", "line").dropDuplicates(["line_id"])).rows
-
     classed = members.withColumn("length_class", F.floor(F.log(1.1, "length")))
-    pivots = classed.groupBy("bucket", "length_class").agg(F.min("line_id").alias("right"))
-    to_pivots = classed.join(splittable(pivots), ["bucket", "length_class"]).selectExpr("line_id as left", "right")
-    tried = workspace.store(_unordered(to_pivots)).rows
-    groups = component_labels(_verified(tried, texts, min_similarity), workspace)
+    classes = classed.groupBy("bucket", "length_class").agg(F.min("line_id").alias("right"), F.count("*").alias("size"))
+    to_pivots = classed.join(splittable(classes.where("size > 1")), ["bucket", "length_class"])
+    pairs = to_pivots.where("line_id != right").selectExpr("line_id as left", "right", "is_block").distinct()
+    for end in ("left", "right"):
+        pairs = pairs.join(hashed.selectExpr(f"line_id as {end}", f"blocks as {end}_blocks"), end)
+    tried = workspace.store(_unordered(pairs.where(is_candidate))).rows
+    groups = component_labels(_verified(tried, occurrences, min_similarity, workspace), workspace)
 
     labelled = members.join(groups.lookup(LABEL_BYTES), F.expr("line_id = node"), "left")
-    labelled = labelled.selectExpr("bucket", "line_id", "length", "n_shards", "nvl(label, line_id) as label")
-    untried = _unordered(_pairs_across_groups(labelled, min_similarity)).join(tried, tried.columns, "left_anti")
-    bridges = _verified(untried, texts, min_similarity)
+    labelled = labelled.selectExpr(*members.columns, "nvl(label, line_id) as label")
+    mixed = workspace.store(_in_mixed_buckets(labelled).join(hashed.drop("length"), "line_id")).rows
+    across = _unordered(_pairs_across_groups(mixed, min_similarity).where(is_candidate))
+    untried = workspace.store(across.join(tried, tried.columns, "left_anti")).rows
+    bridges = _verified(untried, occurrences, min_similarity, workspace)
     return component_labels(bridges.union(groups.rows.selectExpr("node as left", "label as right")), workspace)
 
 
-def _bucket_members(hashed: DataFrame, workspace: Workspace) -> Table:
+def _bucket_members(hashed: DataFrame, anchored: DataFrame, workspace: Workspace) -> Table:
     """The lines of all buckets that hold more than one."""
     blocks = hashed.selectExpr("line_id", "length", "posexplode(blocks) as (block, bits)")
-    members = blocks.selectExpr("line_id", "length", "xxhash64(block, bits) as bucket")
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    shared = workspace.store(sizes.select("bucket", F.ceil(F.col("count") / LINES_PER_SHARD).alias("n_shards")))
-    return workspace.store(members.join(shared.lookup(_KEY_BYTES), "bucket"))
+    by_block = blocks.selectExpr("line_id", "length", "xxhash64(block, bits) as bucket", "true as is_block")
+    with Workspace(hashed.sparkSession) as scratch:
+        anchored = scratch.store(anchored).rows
+        members = by_block.union(anchored.selectExpr("line_id", "length", "explode(anchors) as bucket", "false"))
+        sizes = members.groupBy("bucket").count().where("count > 1")
+        shared = scratch.store(sizes.select("bucket", F.ceil(F.col("count") / LINES_PER_SHARD).alias("n_shards")))
+        return workspace.store(members.join(shared.lookup(_KEY_BYTES), "bucket"))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with the label of the `largest` group there."""
+    sizes = members.groupBy("bucket", "label").count()
+    buckets = sizes.groupBy("bucket").agg(F.expr("max(struct(count, label)).label as largest"), F.expr("count(*) as n"))
+    return members.join(splittable(buckets.where("n > 1").drop("n")), "bucket")
 
 
 def _pairs_across_groups(members: DataFrame, min_similarity: float) -> DataFrame:
     """Pair the lines outside the largest group of their bucket with the other groups there, shard by shard."""
-    sizes = members.groupBy("bucket", "label").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, label)).label as largest"))
-    outsiders = members.join(splittable(largest), "bucket").where("label != largest")
-    probes = outsiders.selectExpr(
+    probes = members.where("label != largest").selectExpr(
         "bucket",
         "line_id as left",
         "length as left_length",
         "label as left_label",
+        "blocks as left_blocks",
         "explode(sequence(0L, n_shards - 1)) as shard",
     )
-    shards = members.selectExpr("bucket", "pmod(line_id, n_shards) as shard", "line_id as right", "length", "label")
+    shards = members.selectExpr("*", "pmod(line_id, n_shards) as shard", "line_id as right", "blocks as right_blocks")
     longer = F.greatest("left_length", "length")
     could_link = F.abs(F.col("left_length") - F.col("length")) <= _max_distance(longer, min_similarity)
-    return probes.join(shards, ["bucket", "shard"]).where(F.expr("left_label != label") & could_link)
+    return probes.join(shards, ["bucket", "shard"]).where(F.expr("label = largest or left_label < label") & could_link)
+
+
+def _differing_bits(n_blocks: int) -> Column:
+    return F.expr(" + ".join(f"bit_count(left_blocks[{block}] ^ right_blocks[{block}])" for block in range(n_blocks)))
+
+
+def _max_differing_bits(n_bits: int, min_similarity: float) -> int:
+    """Three standard deviations above the mean Hamming distance of the SimHashes of lines that only just link.
+
+    A replaced word keeps its space and some letters, so half as many words again may differ as characters. A bit
+    differs with the probability of the angle between the two sets of words, over pi (Charikar, STOC 2002).
+    """
+    rate = math.acos(max(0, 1 - 1.5 * (1 - min_similarity))) / math.pi
+    return math.ceil(n_bits * rate + 3 * math.sqrt(n_bits * rate * (1 - rate)))
 
 
 def _max_distance(longer: Column, min_similarity: float) -> Column:
@@ -182,8 +236,13 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.where("left != right").selectExpr("greatest(left, right) left", "least(left, right) right").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, workspace: Workspace) -> DataFrame:
     """The pairs that are similar enough."""
+    wanted = workspace.store(pairs.selectExpr("explode(array(left, right)) as line_id").distinct())
+    found = occurrences.join(wanted.lookup(_KEY_BYTES), "line_id", "left_semi")
+    texts = workspace.store(found.select("line_id", "line").dropDuplicates(["line_id"])).rows
+    # A pair takes few bytes but much work, so the size of its file would give it too few tasks.
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "left", "right")
     for end in ("left", "right"):
         pairs = pairs.join(texts.selectExpr(f"line_id as {end}", f"line as {end}_line"), end)
     return pairs.where(are_similar(F.col("left_line"), F.col("right_line"), min_similarity)).select("left", "right")
@@ -192,13 +251,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two lines reach the edit similarity.
 
-    The exact distance takes quadratic time. So equal beginnings and ends, which add nothing to it, are cut off, and
-    a cheap bound is tried first.
+    The exact distance takes quadratic time. So equal beginnings and ends, which add nothing to it, are cut off, a
+    cheap bound is tried first, and no distance is followed beyond what is allowed.
     """
     allowed = _max_distance(F.greatest(F.length(left), F.length(right)), min_similarity)
 
     def is_within(rests: Column) -> Column:
-        return (_piecewise_distance(rests[0], rests[1]) <= allowed) | (F.levenshtein(rests[0], rests[1]) <= allowed)
+        def within(limit: Column) -> Column:
+            sides = rests[0], rests[1]
+            return (_piecewise_distance(*sides, limit) <= limit) | (_distance_up_to(*sides, limit) <= limit)
+
+        return let(allowed, within)
 
     ends = let(F.array(left, right), lambda pair: _without_shared(pair, F.left, F.right))
     return let(let(ends, lambda pair: _without_shared(pair, F.right, F.left)), is_within)
@@ -218,8 +281,13 @@ def _without_shared(pair: Column, side: Callable[..., Column], other_side: Calla
     return F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0)), F.lit(0), extended, cut)
 
 
-def _piecewise_distance(left: Column, right: Column) -> Column:
-    """An upper bound on the edit distance: both lines are cut at common landmarks, and the pieces' distances add up."""
+def _distance_up_to(left: Column, right: Column, limit: Column) -> Column:
+    """The edit distance, or `limit` + 1 if it is larger."""
+    return F.pmod(F.call_function("levenshtein", left, right, limit), limit + 2)
+
+
+def _piecewise_distance(left: Column, right: Column, limit: Column) -> Column:
+    """An upper bound on `_distance_up_to`: both lines are cut at common landmarks, and the pieces' distances add up."""
 
     def cuts_for(growth: Column) -> Column:
         """A landmark that is found too far from its place is another occurrence, and would shift all pieces between."""
@@ -239,10 +307,12 @@ def _piecewise_distance(left: Column, right: Column) -> Column:
         starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.length(line) + 1)
         return F.zip_with(starts, ends, lambda start, end: F.substring(line, start, end - start))
 
+    def distance_of(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(_distance_up_to(one, other, limit))
+
     def summed(cuts: Column) -> Column:
         sides = pieces(left, cuts["left"]), pieces(right, F.sort_array(cuts["right"]))
-        distances = F.zip_with(*sides, lambda one, other: F.when(one == other, 0).otherwise(F.levenshtein(one, other)))
-        return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
+        return F.aggregate(F.zip_with(*sides, distance_of), F.lit(0), lambda total, distance: total + distance)
 
     return let(let(F.length(right) - F.length(left), cuts_for), summed)
 

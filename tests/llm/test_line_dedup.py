@@ -53,11 +53,11 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     rng = random.Random(12)
     bases = [prose(rng, 14) for _ in range(6)]
     lines = [edited(rng, rng.choice(bases), rng.randint(0, 5)) for _ in range(240)]
-    blocks = plain_blocks(spark, lines, 3, 7)
-    candidates = [(a, b) for a, b in combinations(blocks, 2) if any(x == y for x, y in zip(blocks[a], blocks[b]))]
+    distinct = sorted(set(lines))
+    candidates = list(combinations(distinct, 2))
     query = "SELECT levenshtein(unnest(?), unnest(?))"
     distances = duckdb.execute(query, [list(side) for side in zip(*candidates)]).fetchall()
-    groups = group_of(blocks, [pair for pair, (d,) in zip(candidates, distances) if 5 * d <= max(map(len, pair))])
+    groups = group_of(distinct, [pair for pair, (d,) in zip(candidates, distances) if 5 * d <= max(map(len, pair))])
     stays = [not groups[line] & set(lines[:at]) for at, line in enumerate(lines)]
 
     rows = [(first, "\n".join(lines[first : first + 4])) for first in range(0, 240, 4)]
@@ -65,7 +65,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert {row.doc_id: row.text for row in found} == {
         first: "\n".join(lines[at] for at in range(first, first + 4) if stays[at]) for first, _ in rows
     }
-    assert 10 < sum(stays) < len(blocks) - 50
+    assert 10 < sum(stays) < len(distinct) - 50
 
 
 def test_a_common_line_and_its_variants_stay_once(spark):
@@ -91,6 +91,25 @@ def test_one_changed_word_is_found_in_short_lines_too(spark):
     assert [row.text for row in found] == [*originals, *[""] * len(variants)]
 
 
+def test_defaults_find_scattered_edits_like_comparing_all_pairs(spark):
+    rng, lines = random.Random(16), []
+    # The lines and their edits are made up for the test.
+    for n_words in (40, 70, 100, 150):
+        for percent in (3, 5, 10, 15, 20, 23, 35):
+            line = prose(rng, n_words)
+            lines += [line, edited(rng, line, n_words * percent // 100)]
+        line = prose(rng, n_words)
+        lines += [line, " ".join(word for at, word in enumerate(line.split(" ")) if at % 8)]
+    pairs = list(combinations(lines, 2))
+    distances = duckdb.execute("SELECT levenshtein(unnest(?), unnest(?))", list(map(list, zip(*pairs)))).fetchall()
+    groups = group_of(lines, [pair for pair, (d,) in zip(pairs, distances) if 5 * d <= max(map(len, pair))])
+    expected = ["" if groups[line] & set(lines[:at]) else line for at, line in enumerate(lines)]
+
+    found = dedup_lines(documents(spark, list(enumerate(lines)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+    assert 24 <= expected.count("") <= 28
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
