@@ -27,12 +27,17 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of `alphabet` is a secret if some `window` characters of it have `min_bits` of entropy per character."""
+    """A run of `alphabet` is a secret if some `window` characters of it have `min_bits` of entropy per character.
+
+    Random strings of fewer different characters have less entropy. So `narrower` pairs parts of the alphabet with
+    the bits that suffice for a window that keeps to such a part.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    narrower: tuple[tuple[str, float], ...] = ()
 
 
 SHAPES = (
@@ -41,15 +46,33 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{24,}"),
 )
 
+# About 99 in 100 random strings of 20 characters reach the bits of their alphabet. The last two are base32.
+KEY_ALPHABETS = (
+    (string.ascii_letters + string.digits, 3.6),
+    (string.ascii_lowercase + string.digits, 3.35),
+    (string.ascii_uppercase + string.digits, 3.35),
+    (string.ascii_lowercase + "234567", 3.3),
+    (string.ascii_uppercase + "234567", 3.3),
+)
+
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=24, min_bits=3.0),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.85),
+    CharacterClass(
+        "entropy_base64",
+        string.ascii_letters + string.digits + "+/_-",
+        window=20,
+        min_bits=3.85,
+        narrower=KEY_ALPHABETS,
+    ),
 )
 
+# A long lower-case run that goes from digits back to letters more than once is no word.
+_NO_KEY_RUN = r"(?!.*(?<![a-z0-9])(?=[a-z0-9]{20})[a-z]*+(?:[0-9]++[a-z]++){2})"
+
 # Strings with many different characters that are no secrets: words and identifiers, constants, numbers, UUIDs and
 # placeholders.
 ALLOW_LIST = (
-    r"^[_/+-]*+(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/+-]*+|[0-9]++(?:[_/+-]++|$))++$",
+    "^" + _NO_KEY_RUN + r"[_/+-]*+(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/+-]*+|[0-9]++(?:[_/+-]++|$))++$",
     r"^[A-Z]?[a-z_/+-]*$",
     r"^[A-Z_/+-]*$",
     r"^[0-9_/+-]*$",
@@ -132,12 +155,19 @@ def _shape_spans(text: Column, shape: Shape, priority: int) -> Column:
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str], priority: int) -> Column:
+    def runs_of(alphabet: str) -> str:
+        return f"[{re.escape(alphabet)}]{{{characters.window},}}"
+
+    def reaches(candidate: Column, alphabet: str, min_bits: float) -> Column:
+        runs = F.regexp_extract_all(candidate, F.lit(runs_of(alphabet)), 0)
+        return F.exists(runs, lambda run: peak_entropy(run, alphabet, characters.window) >= min_bits)
+
     def is_secret(candidate: Column) -> Column:
         is_allowed = reduce(or_, map(candidate.rlike, allow_list), F.lit(False))
-        return ~is_allowed & (peak_entropy(candidate, characters.alphabet, characters.window) >= characters.min_bits)
+        thresholds = [(characters.alphabet, characters.min_bits), *characters.narrower]
+        return ~is_allowed & reduce(or_, (reaches(candidate, *threshold) for threshold in thresholds))
 
-    runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
-    return _spans(text, runs, 0, is_secret, characters.kind, priority)
+    return _spans(text, runs_of(characters.alphabet), 0, is_secret, characters.kind, priority)
 
 
 def _spans(

@@ -67,5 +67,18 @@ def test_random_strings_are_found_unless_allowed(spark):
     assert scan_secrets(docs, allow_list=()).where("doc_id = 6").first().secrets
 
 
+def test_keys_of_narrow_alphabets_are_found(spark):
+    rng = random.Random(5)
+    alphabets = [letters + string.digits for letters in (string.ascii_lowercase, string.ascii_uppercase)]
+    alphabets += [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
+    kinds = [(alphabet, length) for alphabet in alphabets for length in (20, 32)]
+    rows = [(at, "".join(rng.choices(kind[0], k=kind[1]))) for at, kind in enumerate(kinds) for _ in range(200)]
+    harmless = ["internationalization2024", "convert_utf8to16be_with_sha256sum", "example_k3x9q0w7z5m1v8b2n6c4"]
+    scanned = scan_secrets(documents(spark, [*rows, *((-1, text) for text in harmless)])).collect()
+    found = Counter(row.doc_id for row in scanned if row.secrets)
+    assert all(found[at] >= (190 if length == 20 else 198) for at, (_, length) in enumerate(kinds))
+    assert not found[-1]
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
