@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -43,33 +44,41 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return F.lit(None).cast("string") if cases is None else cases
 
 
-def learn_rules(
-    sample: Sample, is_positive: np.ndarray, min_precision: float = 0.9, min_share: float = 0.03
-) -> list[Rule]:
+def learn_rules(sample: Sample, is_positive: np.ndarray, min_precision: float = 0.9) -> list[Rule]:
     """Rules that cover the positive rows of `sample`, in the order in which they apply.
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third.
-    Learning ends at the first rule that covers less than `min_share` of all positives, or only one, or that is
-    less precise than `min_precision`. Without both positive and negative rows there are no rules.
+    It is kept if it reaches `min_precision` and saves more bits than it takes to state, however small its share
+    of all positives. Otherwise the positives that it was grown for are set aside, and learning goes on with
+    the rest. Without both positive and negative rows there are no rules.
     """
-    min_support = max(2, min_share * is_positive.sum())
     rules, uncovered = [], np.argsort(is_positive, kind="stable")
-    while is_positive[uncovered].any():
-        for_pruning = np.arange(len(uncovered)) % 3 == 2
-        grown = _grow(sample, is_positive, uncovered[~for_pruning])
-        if not grown:
+    untried = uncovered
+    while is_positive[untried].any():
+        for_pruning = np.arange(len(untried)) % 3 == 2
+        grown = _grow(sample, is_positive, untried[~for_pruning])
+        if not grown or not (tried := _covers(grown, sample, untried) & is_positive[untried]).any():
             break
-        rule = _prune(grown, sample, is_positive, uncovered[for_pruning])
+        pruned = _prune(grown, sample, is_positive, untried[for_pruning])
+        rule = tuple({(condition.statistic, condition.above): condition for condition in pruned}.values())
         covered = _covers(rule, sample, uncovered)
-        hits = is_positive[uncovered[covered]]
-        if hits.sum() < min_support or hits.mean() < min_precision:
-            break
-        tightest = {(condition.statistic, condition.above): condition for condition in rule}
-        rules.append(tuple(tightest.values()))
-        uncovered = uncovered[~covered]
+        hits, others = is_positive[uncovered[covered]], is_positive[uncovered[~covered]]
+        saved_bits = _label_bits(is_positive[uncovered]) - _label_bits(hits) - _label_bits(others)
+        # A condition names a statistic, a direction and a place to cut.
+        rule_bits = len(rule) * math.log2(len(sample) * 2 * len(uncovered))
+        if hits.mean() >= min_precision and saved_bits > rule_bits:
+            rules.append(rule)
+            uncovered, untried = uncovered[~covered], untried[~_covers(rule, sample, untried)]
+        else:
+            untried = untried[~tried]
     return rules
 
 
+def _label_bits(is_positive: np.ndarray) -> float:
+    """The bits that it takes to say which rows are positive, given how many are."""
+    return math.log2(math.comb(len(is_positive), int(is_positive.sum())))
+
+
 def _covers(rule: Rule, sample: Sample, rows: np.ndarray) -> np.ndarray:
     return reduce(and_, (condition.holds(sample[condition.statistic][rows]) for condition in rule))
 

@@ -51,6 +51,26 @@ def test_rules_recover_a_noisy_union_of_boxes(spark):
     assert len(rules) <= 8
 
 
+def test_a_rare_kind_of_positive_gets_its_own_rule():
+    common, rare = np.random.default_rng(7).random((2, 10_000))
+    common[:1950] += 2
+    rare[1950:2000] += 2
+    rules = learn_rules({"common": common, "rare": rare}, np.arange(10_000) < 2000)
+    assert [[condition.statistic for condition in rule] for rule in rules] == [["common"], ["rare"]]
+
+
+def test_an_imprecise_rule_does_not_end_the_learning():
+    at = np.arange(3000)
+    vague, clear = at < 600, at >= 2970
+    rules = learn_rules({"vague": vague.astype(float), "clear": clear.astype(float)}, (at < 400) | clear)
+    assert [list(map(str, rule)) for rule in rules] == [["clear > 0.5"]]
+
+
+def test_random_labels_give_no_rules():
+    x, y, z, draw = np.random.default_rng(8).random((4, 2000))
+    assert learn_rules({"x": x, "y": y, "z": z}, draw < 0.1) == []
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, samples):
     docs, labels = (read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
