@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 from pyspark.sql import functions as F
 
+from chaintally.llm import line_dedup
 from chaintally.llm.line_dedup import are_similar, dedup_lines, simhash_blocks
 from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, prose, runs_python
 
@@ -110,6 +111,17 @@ def test_defaults_find_scattered_edits_like_comparing_all_pairs(spark):
     assert 24 <= expected.count("") <= 28
 
 
+def test_waves_of_buckets_and_pairs_lose_no_link(spark, monkeypatch):
+    rng = random.Random(20)
+    # The lines are made up for the test. All begin alike, but each links only with its own variant.
+    stock = prose(rng, 8)
+    originals = [f"{stock} {prose(rng, 30)}" for _ in range(30)]
+    variants = [edited(rng, line, 2) for line in originals]
+    monkeypatch.setattr(line_dedup, "LINES_PER_WAVE", 40)
+    found = dedup_lines(documents(spark, list(enumerate([*originals, *variants])))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*originals, *[""] * 30]
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
