@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chaintally import files
 from chaintally.functions.buckets import bucket_number
-from chaintally.runtime import run_together, scratch_folder
+from chaintally.runtime import PARQUET_CODEC, run_together, scratch_folder
 from chaintally.settings import BlockRange
 from chaintally.sources import patches
 from chaintally.sources.patches import Patch
@@ -213,12 +213,13 @@ class Store:
     def _write_parts(self, table: Table, rows: DataFrame) -> list[tuple[int, str]]:
         folder = self.new_folder(table.name)
         if table.key is None:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
             return [(0, folder)]
         # A rebalance, unlike a repartition, spreads a part that holds most of the rows over many tasks.
         rows = rows.withColumn("part", table.part()).hint("rebalance", "part")
         order = [F.expr(column) for column in ("part", table.cluster_by, table.key) if column]
-        rows.sortWithinPartitions(*order).write.parquet(f"{self.root}/{folder}", partitionBy="part")
+        writer = rows.sortWithinPartitions(*order).write
+        writer.parquet(f"{self.root}/{folder}", partitionBy="part", compression=PARQUET_CODEC)
         written = [name for name in files.subfolders(self.spark, f"{self.root}/{folder}") if name.startswith("part=")]
         return [(int(name.removeprefix("part=")), f"{folder}/{name}") for name in written]
 

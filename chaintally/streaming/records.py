@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.buckets import bucket_number
 from chaintally.operators import versions
+from chaintally.operators.joins import block_set
 from chaintally.settings import Settings
 from chaintally.sources.store import Store, Table, Update
 from chaintally.streaming.maintenance import Batch, routed, tagged
@@ -80,7 +81,7 @@ class LiveRecords:
         """The `block_number` of each block that was fetched, or whose receipts or logs changed."""
         homes = {"block": "block.block_number", "receipt": "receipt.block_number", "log": "log.home"}
         number = F.coalesce(*(home for kind, home in homes.items() if kind in self.batch.rows.columns))
-        return self.batch.rows.select(number.alias("block_number")).distinct()
+        return block_set(self.batch.rows.select(number.alias("block_number")))
 
     def amend(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> Update:
         """The update that puts `rows` in place of those with `keys`, by default of all rows of the touched blocks."""
@@ -88,12 +89,18 @@ class LiveRecords:
         return self.store.amend(live_table(name, self.settings), rows, keys, self.batch.parts)
 
     def _held(self, name: str, arrived: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
-        rows = self.store.merged(live_table(name, self.settings), arrived, self.batch.parts, drop=superseded)
-        return rows.join(self.touched, "block_number", "left_semi")
+        """`arrived`, and the stored rows of the touched blocks that are not `superseded`. No others are shuffled."""
+        arrived = arrived.join(self.touched, "block_number", "left_semi")
+        if name not in self.store:
+            return arrived
+        stored = self.store.read(name, self.batch.parts).join(self.touched, "block_number", "left_semi")
+        if superseded is not None:
+            stored = stored.join(superseded, superseded.columns, "left_anti")
+        return arrived.unionByName(stored)
 
     @cached_property
     def blocks(self) -> DataFrame:
-        current = versions.latest_per_block(self._held("held_blocks", self.batch.of("block")))
+        current = versions.without_older_fetches(self._held("held_blocks", self.batch.of("block")))
         self.updates.append(self.amend("held_blocks", current))
         return current
 
