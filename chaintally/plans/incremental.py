@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import token_total
 from chaintally.ledger import CollectedRecords, GivenRecords, Ledger
 from chaintally.operators import versions
-from chaintally.operators.joins import prefilter, splittable
+from chaintally.operators.joins import NUMBER_BYTES, lookup, prefilter, splittable
 from chaintally.runtime import materialize_measuring, run_together, union_all
 from chaintally.settings import DEFAULTS, Settings
 from chaintally.sources.raw import FETCH_TABLES, RawFolder, RawTables
@@ -126,7 +126,8 @@ class _Increment:
     def update(self) -> Update:
         """The change that replaces the enriched rows of every touched block."""
         table = _enriched_table(self.settings)
-        touched, found = materialize_measuring(self._touched_blocks(), parts=F.collect_set(table.part()))
+        stored, found = materialize_measuring(self._touched_blocks(), parts=F.collect_set(table.part()), n=F.count("*"))
+        touched = lookup(stored, found["n"], NUMBER_BYTES)
         blocks, transfers = (
             self._known(name, found["parts"]).join(touched, "block_number", "left_semi")
             for name in ("held_blocks", "held_transfers")

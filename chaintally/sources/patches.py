@@ -8,30 +8,43 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chaintally import files
+from chaintally.operators.joins import NUMBER_BYTES, lookup
+from chaintally.runtime import PARQUET_CODEC
 
 
 @dataclass(frozen=True)
 class Patch:
-    """A stored patch: where it is, the columns that it replaces rows by, the parts that it affects, and its size."""
+    """A stored patch: where it is, the columns that it replaces rows by, the parts that it affects, and its size.
+
+    `key_bytes` is the room that its keys take in memory, or None if that was not recorded.
+    """
 
     folder: str
     key_columns: list[str]
     parts: list[int]
     n_bytes: int
+    key_bytes: int | None = None
 
 
 def applied(base: DataFrame, root: str, stack: Sequence[Patch], parts: Collection[int] | None) -> DataFrame:
-    """The rows of `parts`, given their `base` rows and the patches from oldest to newest."""
+    """The rows of `parts`, given their `base` rows and the patches from oldest to newest.
+
+    Spark would judge a patch's keys by the size of the whole patch, and shuffle the table to meet them. So keys that
+    are known to be small are broadcast.
+    """
     relevant = [patch for patch in stack if parts is None or set(parts).intersection(patch.parts)]
     rows = base
     for patch in relevant:
         stored = _read(base.withColumn("part", F.lit(0).cast("long")), root, patch)
         added = stored.where(F.col("part").isNotNull() if parts is None else F.col("part").isin(*parts))
-        rows = _without(rows, stored.where("part is null").select(*patch.key_columns)).unionByName(added.drop("part"))
+        if patch.key_bytes != 0:
+            keys = stored.where("part is null").select(*patch.key_columns)
+            rows = _without(rows, keys if patch.key_bytes is None else lookup(keys, 1, patch.key_bytes))
+        rows = rows.unionByName(added.drop("part"))
     return rows
 
 
@@ -53,8 +66,13 @@ def pushed(
         older = _read(rows, root, patch)
         rows = rows.unionByName(_without(older.where("part is not null"), keys))
         keys, parts = keys.unionByName(older.where("part is null").select(*keys.columns)), {*parts, *patch.parts}
-    rows.unionByName(keys.distinct(), allowMissingColumns=True).hint("rebalance").write.parquet(f"{root}/{folder}")
-    written = Patch(folder, keys.columns, sorted(parts), files.size(rows.sparkSession, f"{root}/{folder}"))
+    widths = (F.octet_length(name) if kind == "string" else F.lit(0) for name, kind in keys.dtypes)
+    key_bytes = F.sum(F.when(F.col("part").isNull(), sum(F.nvl(width, F.lit(0)) + NUMBER_BYTES for width in widths)))
+    marked, measured = rows.unionByName(keys.distinct(), allowMissingColumns=True).hint("rebalance"), Observation()
+    writer = marked.observe(measured, F.nvl(key_bytes, F.lit(0)).alias("key_bytes")).write
+    writer.parquet(f"{root}/{folder}", compression=PARQUET_CODEC)
+    n_bytes = files.size(rows.sparkSession, f"{root}/{folder}")
+    written = Patch(folder, keys.columns, sorted(parts), n_bytes, measured.get["key_bytes"])
     return [*stack[: len(stack) - len(absorbed)], written]
 
 
