@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.clock import DAY_SECONDS
 from chaintally.functions.rows import one_row_each
+from chaintally.operators.numbering import Numbering
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
 from chaintally.operators.watchlist import with_listed_ends
 from chaintally.runtime import Steps, materialize, union_all
@@ -117,21 +118,22 @@ def taint_shares(flows: DataFrame, watchlist: DataFrame, intermediaries: int = 5
     """The share of each unlisted address's receipts that traces back to listed addresses.
 
     A flow from a listed address is wholly tainted. Any other flow carries the tainted share of what its
-    sender had received before it. Each pass carries the shares through one more intermediary.
+    sender had received before it. Each pass carries the shares through one more intermediary. The passes
+    shuffle and store one number in place of each asset and address.
     """
     payments = flows.groupBy("asset", "from_address", "to_address", "time").agg(F.sum("amount").alias("amount"))
-    steps = Steps(flows.sparkSession)
-    shares = steps.advance(with_listed_ends(payments, watchlist).withColumn("share", F.expr("double(from_listed)")))
+    numbers, steps = Numbering(materialize(with_listed_ends(payments, watchlist)), "asset"), Steps(flows.sparkSession)
+    shares = steps.advance(numbers.edges().withColumn("share", F.expr("double(from_listed)")))
     for _ in range(intermediaries):
-        passed_on = shares.drop("share").join(_tainted_holdings(shares), ["asset", "from_address", "time"], "left")
+        passed_on = shares.drop("share").join(_tainted_holdings(shares), ["from_address", "time"], "left")
         shares = steps.advance(passed_on.withColumn("share", F.expr("if(from_listed, 1, coalesce(share, 0))")))
-    return (
+    receivers = (
         shares.where("not to_listed")
-        .groupBy("asset", F.col("to_address").alias("address"))
+        .groupBy(F.col("to_address").alias("address"))
         .agg(F.sum("amount").alias("received"), F.expr("sum(amount * share) as tainted"))
         .where("tainted > 0")
-        .withColumn("taint_share", F.expr("least(tainted / received, 1)"))
     )
+    return numbers.named(receivers, "address").withColumn("taint_share", F.expr("least(tainted / received, 1)"))
 
 
 def _tainted_holdings(shares: DataFrame) -> DataFrame:
@@ -141,13 +143,11 @@ def _tainted_holdings(shares: DataFrame) -> DataFrame:
         {"address": "from_address", "pays": "true"},
     )
     moments = (
-        shares.selectExpr("asset", "time", sides)
-        .groupBy("asset", "address", "time")
+        shares.selectExpr("time", sides)
+        .groupBy("address", "time")
         .agg(*(F.sum(name).alias(name) for name in ("inflow", "tainted_inflow")), F.max("pays").alias("pays"))
     )
-    held = over_earlier(
-        moments, ["asset", "address"], "time", received=total_of("inflow"), tainted=total_of("tainted_inflow")
-    )
+    held = over_earlier(moments, ["address"], "time", received=total_of("inflow"), tainted=total_of("tainted_inflow"))
     return held.where("pays and tainted > 0").selectExpr(
-        "asset", "address as from_address", "time", "least(tainted / received, 1) as share"
+        "address as from_address", "time", "least(tainted / received, 1) as share"
     )

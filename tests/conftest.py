@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from chaintally.runtime import SESSION_OPTIONS
 from tests import chains
@@ -63,3 +63,16 @@ def conf(spark):
     yield set_options
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that a test writes as Parquet, in order."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames

@@ -94,6 +94,14 @@ def test_taint_is_diluted_by_earlier_receipts_only_and_ends_with_the_passes(spar
     assert_same_tuples(as_tuples(shares), [("a", 100.0, 10.0, 0.1), ("b", 8.0, 2.0, 0.25), ("c", 4.0, 1.0, 0.25)])
 
 
+def test_taint_passes_carry_numbers_that_keep_assets_apart(spark, written):
+    rows = [("eth", "m", "a", 1, 2.0), ("eth", "a", "b", 2, 1.0), ("usdt", "a", "b", 2, 1.0)]
+    payments = spark.createDataFrame(rows, ["asset", "from_address", "to_address", "time", "amount"])
+    shares = screening.taint_shares(payments, mixer(spark), intermediaries=1)
+    assert sorted(as_tuples(shares)) == [("eth", "a", 2.0, 2.0, 1.0), ("eth", "b", 1.0, 1.0, 1.0)]
+    assert "string" not in dict(written[-1].dtypes).values()
+
+
 def test_pause_of_exactly_a_minute_continues_a_burst(spark):
     rows = [("a", time, receiver, 1.0) for time, receiver in [(0, "x"), (60, "x"), (121, "y"), (182, None), (182, "z")]]
     schema = "from_address string, timestamp bigint, to_address string, gas_fee double"
