@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from chaintally.llm import language_model
 from chaintally.llm.hash_arrays import pack_keys, packed_contains, representatives
 from chaintally.llm.language_model import FALLBACK_DISCOUNTS, fit_kneser_ney, score_texts
-from tests.llm.corpus import ODD_ROWS, documents, lower_words
+from tests.llm.corpus import ODD_ROWS, documents, lower_words, runs_python
 
 START, END = " start", " end"
 
@@ -78,6 +79,24 @@ def test_scores_equal_the_textbook_model_and_beat_unigrams(spark, order, min_cou
     assert sum(row.score for row in found[:20]) > sum(row.base_score for row in found[:20])
 
 
+def test_a_large_model_gives_the_same_scores_from_a_few_shards_at_a_time(spark, monkeypatch):
+    class SmallMemory(language_model.ArrayFolder):
+        def mapped(self, name):
+            if len(self._mapped) > 16:
+                raise MemoryError("too many shards are mapped at once")
+            return super().mapped(name)
+
+    rng = random.Random(18)
+    rows = [*((at, markov_text(rng, rng.randint(0, 60))) for at in range(200)), *ODD_ROWS]
+    model = fit_kneser_ney(documents(spark, rows[40:]))
+    in_place = score_texts(documents(spark, rows), model).collect()
+
+    monkeypatch.setattr(language_model, "MAX_MAPPED_BYTES", 0)
+    monkeypatch.setattr(language_model, "ArrayFolder", SmallMemory)
+    assert Counter(score_texts(documents(spark, rows), model).collect()) == Counter(in_place)
+    assert not runs_python(score_texts(documents(spark, []), model))
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 7, 8, 255, 256, 100_000])
 def test_a_packed_set_holds_its_keys_and_no_others(n_keys):
     keys = np.arange(2 * n_keys + 10, dtype=np.uint64)

@@ -64,7 +64,7 @@ def test_repeated_passage_digests(spark, data_dir, texts):
 
 def test_held_out_texts_do_not_train_the_language_model(spark, data_dir, texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
-    model = TextbookModel([text for doc_id, text in texts.items() if not held_out[doc_id]], 3, 2)
+    model = TextbookModel([text for doc_id, text in texts.items() if not held_out[doc_id]], 3, 1)
     wanted = [(key, held_out[key], model.occurrences.total(), *model.scores(text)) for key, text in texts.items()]
     columns = ("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score")
     assert_same_tuples(as_tuples(queries.language_model_scores(spark, data_dir).select(*columns)), wanted)
