@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.rows import one_row_each
 from chaintally.graph.links import Links
-from chaintally.runtime import Steps, materialize, materialize_counting
+from chaintally.operators.numbering import Numbering
+from chaintally.runtime import Steps, materialize
 
 
 def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -15,16 +16,19 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A score is what the address was passed along links plus a base that is the same for all. Scores add
     up to 1, so the base, which includes the share of addresses without receivers, follows from the total
-    passed. A link of weight 0 from each address to itself keeps every address in every step.
+    passed. A link of weight 0 from each address to itself keeps every address in every step. The steps shuffle
+    and store numbers in place of the addresses.
     """
+    numbers = Numbering(materialize(flows.groupBy("from_address", "to_address").agg(F.count("*").alias("weight"))))
     links_and_loops = one_row_each(
-        {"from_address": "from_address", "to_address": "to_address", "weight": "1"},
-        {"from_address": "from_address", "to_address": "from_address", "weight": "0"},
-        {"from_address": "to_address", "to_address": "to_address", "weight": "0"},
+        {"from_address": "from_address", "to_address": "to_address", "weight": "weight"},
+        {"from_address": "from_address", "to_address": "from_address", "weight": "0L"},
+        {"from_address": "to_address", "to_address": "to_address", "weight": "0L"},
     )
-    pairs = flows.selectExpr(links_and_loops).groupBy("from_address", "to_address")
+    pairs = numbers.edges().selectExpr(links_and_loops).groupBy("from_address", "to_address")
     weights = materialize(pairs.agg(F.sum("weight").alias("weight")))
-    senders, n_addresses = materialize_counting(weights.groupBy("from_address").agg(F.sum("weight").alias("sent")))
+    senders = materialize(weights.groupBy("from_address").agg(F.sum("weight").alias("sent")))
+    n_addresses = numbers.size
     shares = weights.join(senders, "from_address").selectExpr(
         "from_address", "to_address", f"{damping}d * weight / greatest(sent, 1) as share"
     )
@@ -39,4 +43,4 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             received, measured = receivers.agg(F.expr("sum(score * share) as passed")), Observation()
             passed = steps.advance(received.observe(measured, F.expr("sum(passed) as total")))
             scores = scored(passed, measured.get["total"])
-    return scores.withColumnRenamed("from_address", "address")
+    return numbers.named(scores.withColumnRenamed("from_address", "address"), "address")

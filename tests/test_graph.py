@@ -111,6 +111,12 @@ def test_sharded_hubs_give_the_same_ranks(spark, monkeypatch, conf):
     assert sum(broadcast["score"].to_pylist()) == pytest.approx(1)
 
 
+def test_rank_steps_carry_numbers_in_place_of_addresses(spark, written):
+    scores = dict(page_rank(flows(spark, [(1, 2), (2, 3), (3, 1)]), iterations=4).collect())
+    assert scores == pytest.approx({address(number): 1 / 3 for number in (1, 2, 3)})
+    assert not any("string" in dict(rows.dtypes).values() for rows in written[-4:])
+
+
 def test_planted_communities_are_found_under_any_partitioning(spark):
     cliques = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 5), 2)]
     graph = flows(spark, cliques)
