@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.graph.contraction import final_groups, relabelled
-from chaintally.graph.links import neighbour_pairs
-from chaintally.operators.joins import splittable
-from chaintally.runtime import compact, materialize_counting
+from chaintally.operators.joins import lookup
+from chaintally.operators.numbering import Numbering
+from chaintally.runtime import compact, materialize, materialize_counting, materialize_measuring
+
+# An upper bound on what an edge looks up about one of its ends: two numbers and a flag.
+_END_BYTES = 48
 
 
 def modularity_communities(flows: DataFrame) -> DataFrame:
@@ -18,39 +21,54 @@ def modularity_communities(flows: DataFrame) -> DataFrame:
     mover joins the neighbouring stayer that adds the most modularity, and the graph is contracted. So
     communities are connected, and the same input gives the same result. Merging ends only when no merge
     of two communities adds modularity.
+
+    An edge is kept once, between the numbers of two different communities. Links inside one count only in its volume.
     """
-    edges, total_volume = materialize_counting(neighbour_pairs(flows).selectExpr("*", "1L as weight"))
-    levels, n_edges = [], total_volume
+    numbers = Numbering(materialize(_undirected(flows).distinct()))
+    edges, n_edges = materialize_counting(numbers.edges().selectExpr("*", "1L as weight"))
+    ends = edges.selectExpr("explode(array_distinct(array(from_address, to_address))) as node")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("volume")).selectExpr("*", "node as address")
+    addresses, measured = materialize_measuring(numbers.named(degrees, "address"), total=F.expr("nvl(sum(volume), 1)"))
+    levels, nodes, n_nodes = [], addresses, numbers.size
     while True:
-        edges = compact(edges, n_edges)
-        level, n_open = materialize_counting(_best_merges(edges, total_volume, seed=len(levels)), "best_gain > 0")
+        edges, nodes = compact(edges, n_edges), compact(nodes, n_nodes)
+        merges = _best_merges(edges, nodes, n_nodes, measured["total"], seed=len(levels))
+        level, n_open = materialize_counting(merges, "is_open")
         levels.append(level)
         if not n_open:
             break
-        merged = relabelled(edges, compact(level, n_edges)).groupBy("from_address", "to_address")
+        labels = lookup(level, n_nodes, _END_BYTES)
+        between = _undirected(relabelled(edges, labels), "weight").where("from_address != to_address")
+        merged = between.groupBy("from_address", "to_address")
         edges, n_edges = materialize_counting(merged.agg(F.expr("sum(weight) as weight")))
-    degrees = levels[0].selectExpr("node as address", "volume as degree")
-    return degrees.join(final_groups(levels, "community"), "address")
-
-
-def _best_merges(edges: DataFrame, total_volume: int, seed: int) -> DataFrame:
-    """One level: each community's `label`, its `volume` (sum of degrees) and the `best_gain` of any merge."""
-    volumes = splittable(edges.groupBy("from_address").agg(F.expr("sum(weight) as volume")))
-    peers = volumes.selectExpr("from_address as to_address", "volume as peer_volume")
-    offers = (
-        edges.join(volumes, "from_address")
-        .join(peers, "to_address")
-        .selectExpr(
-            "from_address as node",
-            "to_address as peer",
-            "volume",
-            f"""if(from_address = to_address, 0,
-                   2 * (weight - double(volume) * peer_volume / {total_volume}) / {total_volume}) as gain""",
-            f"xxhash64(from_address, {seed}) < 0 and xxhash64(to_address, {seed}) >= 0 as may_join",
+        members = nodes.join(labels, "node").groupBy(F.col("label").alias("node"))
+        nodes, n_nodes = materialize_counting(
+            members.agg(F.expr("sum(volume) as volume"), F.expr("max(if(node = label, address, null)) as address"))
         )
+    groups = final_groups(levels, "community")
+    named = numbers.named(groups.withColumnRenamed("address", "node"), "community")
+    return addresses.join(named, "node").selectExpr("address", "volume as degree", "community", "community_size")
+
+
+def _undirected(edges: DataFrame, *others: str) -> DataFrame:
+    ends = "from_address, to_address"
+    return edges.selectExpr(f"least({ends}) as from_address", f"greatest({ends}) as to_address", *others)
+
+
+def _best_merges(edges: DataFrame, nodes: DataFrame, n_nodes: int, total_volume: int, seed: int) -> DataFrame:
+    """One level: each community's `label`. One end of each edge along which a merge would add modularity `is_open`.
+
+    Each of the `nodes` has a `volume`, its sum of degrees, and the `address` whose number it bears.
+    """
+    sides = lookup(nodes.selectExpr("node", "volume", f"xxhash64(address, {seed}) < 0"), n_nodes, _END_BYTES)
+    for end in ("from", "to"):
+        edges = edges.join(sides.toDF(f"{end}_address", f"{end}_volume", f"{end}_moves"), f"{end}_address")
+    offers = edges.where("from_address != to_address").selectExpr(
+        "if(from_moves, from_address, to_address) as node",
+        "if(from_moves, to_address, from_address) as peer",
+        f"2 * (weight - double(from_volume) * to_volume / {total_volume}) / {total_volume} as gain",
+        "from_moves != to_moves as may_join",
     )
-    best = offers.groupBy("node", "volume").agg(
-        F.expr("max(if(may_join and gain > 0, struct(gain, peer), null)) as choice"),
-        F.expr("greatest(max(gain), 0) as best_gain"),
-    )
-    return best.selectExpr("node", "coalesce(choice.peer, node) as label", "volume", "best_gain")
+    best = offers.where("gain > 0").groupBy("node").agg(F.expr("max(if(may_join, struct(gain, peer), null)) as choice"))
+    decided = nodes.select("node").join(best.withColumn("is_open", F.lit(True)), "node", "left")
+    return decided.selectExpr("node", "coalesce(choice.peer, node) as label", "is_open")

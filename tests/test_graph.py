@@ -124,6 +124,14 @@ def test_planted_communities_are_found_under_any_partitioning(spark):
     assert sorted(as_tuples(modularity_communities(graph.repartition(5)))) == wanted
 
 
+def test_community_levels_store_each_edge_once_and_without_addresses(spark, written):
+    found = modularity_communities(flows(spark, combinations(range(5), 2)))
+    assert sorted(as_tuples(found)) == [(address(node), 4, address(0), 5) for node in range(5)]
+    _, *levels = (rows for rows in written if "to_address" in rows.columns)
+    assert not any("string" in dict(rows.dtypes).values() for rows in levels)
+    assert levels[0].count() == 10
+
+
 def test_ten_cliques_of_forty_are_ten_communities(spark):
     cliques = [pair for first in range(0, 400, 40) for pair in combinations(range(first, first + 40), 2)]
     found = modularity_communities(flows(spark, cliques))
