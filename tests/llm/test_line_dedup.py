@@ -111,6 +111,23 @@ def test_defaults_find_scattered_edits_like_comparing_all_pairs(spark):
     assert 24 <= expected.count("") <= 28
 
 
+def test_a_crowd_of_near_copies_and_its_strangers_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, measured, n_compared = random.Random(19), line_dedup._measured, []
+
+    def counting(pairs, *others):
+        n_compared.append(pairs.n_rows)
+        return measured(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_measured", counting)
+    # The near copies, and the strangers that share only half of their words, are made up for the test.
+    words = prose(rng, 60).split(" ")
+    crowd = [edited(rng, " ".join(words[: rng.randint(52, 60)]), 1) for _ in range(400)]
+    strangers = [" ".join([*words[:30], prose(rng, 28)]) for _ in range(10)]
+    found = dedup_lines(documents(spark, list(enumerate([*crowd, *strangers])))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [crowd[0], *[""] * 399, *strangers]
+    assert sum(n_compared) < 3 * len(crowd)
+
+
 def test_waves_of_buckets_and_pairs_lose_no_link(spark, monkeypatch):
     rng = random.Random(20)
     # The lines are made up for the test. All begin alike, but each links only with its own variant.
