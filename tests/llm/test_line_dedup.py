@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 from pyspark.sql import functions as F
 
 from chaintally.llm import line_dedup
 from chaintally.llm.line_dedup import are_similar, dedup_lines, simhash_blocks
+from chaintally.llm.storage import Table, Workspace
 from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, prose, runs_python
 
 
@@ -139,6 +140,47 @@ def test_waves_of_buckets_and_pairs_lose_no_link(spark, monkeypatch):
     assert [row.text for row in found] == [*originals, *[""] * 30]
 
 
+def test_lines_with_a_stock_passage_are_not_stored_pair_by_pair(spark, monkeypatch):
+    rng, store, n_stored = random.Random(21), Workspace.store, []
+
+    def counting(workspace, rows):
+        table = store(workspace, rows)
+        n_stored.append(table.n_rows)
+        return table
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 64)
+    # The lines and typos are made up for the test. A variant keeps no run of its original but those of the passage.
+    stock, own = prose(rng, 20), [prose(rng, 20) for _ in range(200)]
+    typos = [" ".join(f"x{word[1:]}" for word in text.split(" ")) for text in own[:20]]
+    lines = [f"{text} {stock}" for text in (*own, *typos)]
+    found = dedup_lines(documents(spark, list(enumerate(lines))), n_blocks=1, block_bits=7).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*lines[:200], *[""] * 20]
+    assert max(n_stored) <= 17 * len(lines)
+
+
+def test_cells_meet_once_whichever_group_is_largest_in_their_buckets(spark):
+    rng = random.Random(22)
+    # The lines are made up for the test. Cells 0 to 19 lie near 20 to 39, and each group is the largest in one bucket.
+    line, stranger = prose(rng, 20), prose(rng, 20)
+    rows = [(cell, cell // 20, [7, 8] if cell < 20 else [8, 7], line) for cell in range(40)]
+    rows += [(40, 0, [7], stranger), (41, 1, [8], stranger)]
+    cells = spark.createDataFrame(rows, "cell long, label long, buckets array<long>, line string").selectExpr(
+        "*", "1L as n_lines", "0 as radius", "length(line) as shortest", "length(line) as longest"
+    )
+    with Workspace(spark) as workspace:
+        near = line_dedup._near_cells(Table(cells, len(rows)), F.lit(True), 0.8, 50, workspace).rows.collect()
+    assert sorted((row.cell, row.host) for row in near) == list(product(range(20), range(20, 40)))
+
+
+def test_a_crowd_around_one_pivot_fills_few_cells(spark):
+    lines = spark.range(1000).selectExpr("id as line_id", "0L as label", "7L as bucket")
+    hashed = lines.selectExpr("line_id", "300 as length", "array(0L) as blocks")
+    spokes = spark.range(1, 1000).selectExpr("id as left", "0L as right", "int(id % 60) as distance")
+    cells = Counter(row.cell for row in line_dedup._in_cells(lines, hashed, Table(spokes, 999), 0.8).collect())
+    assert cells.total() == 1000 and len(cells) == 10
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
