@@ -181,6 +181,20 @@ def test_a_crowd_around_one_pivot_fills_few_cells(spark):
     assert cells.total() == 1000 and len(cells) == 10
 
 
+def test_one_end_rules_out_unrelated_lines_and_no_others(spark):
+    rng = random.Random(23)
+    # The lines are made up for the test. The first 200 pairs have only a passage at one end in common.
+    stock = prose(rng, 30)
+    pairs = [tuple(form.format(prose(rng, 30)) for _ in "lr") for form in (f"{stock} {{}}", f"{{}} {stock}") * 100]
+    pairs += [(stock, edited(rng, stock, rng.randint(0, 12))[rng.randint(0, 30) :]) for _ in range(300)]
+    pairs += [tuple("".join(rng.choices("aaaaaaé😀", k=rng.randint(0, 40))) for _ in "lr") for _ in range(500)]
+    limit = F.expr("int(greatest(length(one), length(other)) div 5)")
+    verdicts = line_dedup._ends_differ(F.col("one"), F.col("other"), limit), F.levenshtein("one", "other") > limit
+    found = list(map(tuple, spark.createDataFrame(pairs, "one string, other string").select(*verdicts).collect()))
+    assert (True, False) not in found and (False, False) in found
+    assert found[:200] == [(True, True)] * 200
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
