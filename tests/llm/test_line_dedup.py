@@ -195,6 +195,41 @@ def test_one_end_rules_out_unrelated_lines_and_no_others(spark):
     assert found[:200] == [(True, True)] * 200
 
 
+def test_the_other_end_is_tried_when_a_passage_reaches_into_the_first(spark):
+    rng = random.Random(24)
+    # The lines are made up for the test. Their common passage stands just behind one end, and far from the other.
+    stock = prose(rng, 60)
+    lines = [f"{prose(rng, 30)[:90]} {stock} {prose(rng, 50)}" for _ in range(200)]
+    pairs = [(one[::step], other[::step]) for one, other in zip(lines[:100], lines[100:]) for step in (1, -1)]
+    limit = F.expr("int(greatest(length(one), length(other)) div 5)")
+    ruled_out = line_dedup._ends_differ(F.col("one"), F.col("other"), limit)
+    assert spark.createDataFrame(pairs, "one string, other string").where(ruled_out).count() == len(pairs)
+
+
+def test_character_counts_rule_out_other_repeats_and_never_exceed_the_distance(spark):
+    rng = random.Random(25)
+    # The lines are made up for the test. The first two pairs repeat the same words, but not equally often.
+    pairs = [(a * 90 + b * 10, a * 10 + b * 90) for a, b in (("la ", "do "), ("да ", "не "))]
+    pairs += [(line, edited(rng, line, rng.randint(0, 9))) for line in (prose(rng, 60) for _ in range(100))]
+    pairs += [tuple("".join(rng.choices("aaab é😀", k=rng.randint(0, 60))) for _ in "lr") for _ in range(500)]
+    distances = line_dedup._bag_distance(F.col("one"), F.col("other")), F.levenshtein("one", "other")
+    found = spark.createDataFrame([*pairs, ("", "")], "one string, other string").select(*distances).collect()
+    assert found[:2] == [(160, 160)] * 2
+    assert all(bound <= exact for bound, exact in found)
+
+
+def test_repeated_phrases_do_not_throw_the_pieces_of_near_copies_out_of_step(spark):
+    rng = random.Random(26)
+    # The lines and their edits are made up for the test. One repeats single words, the other a refrain.
+    repeats, refrain = " ".join(word for word in prose(rng, 6).split(" ") for _ in range(150)), prose(rng, 6)
+    song = " ".join(f"{prose(rng, 10)} {refrain}" for _ in range(60))
+    pairs = [(line, edited(rng, line, 20)) for line in (repeats, song) for _ in range(5)]
+    limit = F.expr("int(length(one) div 5)")
+    bounds = F.levenshtein("one", "other"), line_dedup._piecewise_distance(F.col("one"), F.col("other"), limit), limit
+    found = spark.createDataFrame(pairs, "one string, other string").select(*bounds).collect()
+    assert all(exact <= bound <= allowed for exact, bound, allowed in found)
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
