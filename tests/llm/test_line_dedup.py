@@ -159,6 +159,26 @@ def test_lines_with_a_stock_passage_are_not_stored_pair_by_pair(spark, monkeypat
     assert max(n_stored) <= 17 * len(lines)
 
 
+def test_the_hashes_of_all_lines_are_read_only_to_fill_the_buckets(spark, monkeypatch):
+    rng, store, all_hashes, readers = random.Random(27), Workspace.store, set(), []
+    # The lines are made up for the test: many that share nothing, and a crowd of near copies.
+    single, original = [prose(rng, 12) for _ in range(1000)], prose(rng, 40)
+    crowd = [edited(rng, original, 1) for _ in range(20)]
+
+    def watching(workspace, rows):
+        if all_hashes.intersection(rows.inputFiles()):
+            readers.append(rows)
+        table = store(workspace, rows)
+        if "blocks" in rows.columns and table.n_rows == len(single) + len(crowd):
+            all_hashes.update(table.rows.inputFiles())
+        return table
+
+    monkeypatch.setattr(Workspace, "store", watching)
+    found = dedup_lines(documents(spark, list(enumerate([*single, *crowd])))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*single, crowd[0], *[""] * 19]
+    assert len(readers) == 2
+
+
 def test_cells_meet_once_whichever_group_is_largest_in_their_buckets(spark):
     rng = random.Random(22)
     # The lines are made up for the test. Cells 0 to 19 lie near 20 to 39, and each group is the largest in one bucket.
