@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter
 from itertools import combinations, product
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chaintally.llm import line_dedup
 from chaintally.llm.line_dedup import are_similar, dedup_lines, simhash_blocks
-from chaintally.llm.storage import Table, Workspace
-from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, prose, runs_python
+from chaintally.llm.storage import Table, Workspace, side_by_side
+from tests.llm.corpus import ODD_ROWS, documents, edited, group_of, physical_plan, prose, runs_python
 
 
 def plain_blocks(spark, lines: list[str], n_blocks: int, block_bits: int) -> dict[str, list[int]]:
@@ -250,6 +251,103 @@ def test_repeated_phrases_do_not_throw_the_pieces_of_near_copies_out_of_step(spa
     assert all(exact <= bound <= allowed for exact, bound, allowed in found)
 
 
+def test_single_lines_of_a_crowded_bucket_are_compared_only_once(spark, monkeypatch):
+    rng, is_within, comparisons = random.Random(28), line_dedup._is_within, []
+
+    def counting(*arguments):
+        comparisons.append(arguments)
+        return is_within(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_is_within", counting)
+    # The lines and typos are made up for the test. A variant meets its original only in the buckets of the passage.
+    stock, own = prose(rng, 20), [prose(rng, 20) for _ in range(60)]
+    typos = [" ".join(f"x{word[1:]}" for word in text.split(" ")) for text in own[:10]]
+    lines = [f"{text} {stock}" for text in (*own, *typos)]
+    found = dedup_lines(documents(spark, list(enumerate(lines))), n_blocks=1, block_bits=7).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*lines[:60], *[""] * 10]
+    assert len(comparisons) == 1
+
+
+def test_a_line_links_with_a_near_cell_only_through_one_of_its_lines(spark):
+    rng = random.Random(29)
+    # The lines are made up for the test. Of the guests 100 and 101, the first links with only the last line of cell 0.
+    hosts = [prose(rng, 30) for _ in range(20)]
+    rows = [(at, 0, line) for at, line in enumerate(hosts)]
+    rows += [(100, 100, edited(rng, hosts[-1], 1)), (101, 101, prose(rng, 30))]
+    lines = spark.createDataFrame(rows, "line_id long, cell long, line string").selectExpr(
+        "*", "cell + 5 as label", "length(line) as length", "array(7L) as buckets"
+    )
+    near = spark.range(100, 102).selectExpr(
+        "1L as n_lines", "id as cell", "id + 5 as label", "0L as host", "5L as host_label", "false as is_link"
+    )
+    with Workspace(spark) as workspace:
+        waves = line_dedup._links_between(Table(near, 2), lines, F.lit(True), 0.8, 50, workspace)
+        assert [tuple(link) for wave in waves for link in wave.collect()] == [(105, 5)]
+
+
+def test_typos_in_every_word_link_without_comparing_longer_pieces(spark, monkeypatch):
+    rng = random.Random(30)
+    monkeypatch.setattr(line_dedup, "_distance_up_to", lambda *_: F.raise_error("compared").cast("int"))
+    # The lines and typos are made up for the test. No landmark of a line stands in its variant.
+    lines = [prose(rng, 3000), " ".join(word for word in prose(rng, 20).split(" ") for _ in range(150))]
+    pairs = [(line, " ".join(f"x{word[1:]}" for word in line.split(" "))) for line in lines]
+    similar = are_similar(F.col("one"), F.col("other"), 0.8)
+    assert spark.createDataFrame(pairs, "one string, other string").where(similar).count() == 2
+
+
+def test_the_distances_of_the_words_never_fall_below_that_of_the_lines(spark):
+    rng = random.Random(31)
+    # The lines are made up for the test. Some have empty words, and some have words longer than a piece.
+    alphabets = ["aab é😀", "aé" * 40 + " "] * 500
+    pairs = [tuple("".join(rng.choices(chars, k=rng.randint(0, 70))) for _ in "lr") for chars in alphabets]
+    distances = line_dedup._wordwise_distance(F.col("one"), F.col("other")), F.levenshtein("one", "other")
+    found = spark.createDataFrame(pairs, "one string, other string").select(*distances).collect()
+    assert [bound is None for bound, _ in found] == [one.count(" ") != other.count(" ") for one, other in pairs]
+    assert all(bound >= exact for bound, exact in found if bound is not None)
+
+
+def test_the_quick_distance_is_exact_and_leaves_wide_characters_to_the_built_in_one(spark):
+    rng = random.Random(32)
+    # The lines are made up for the test.
+    alphabets = ["aab éд中", "aab é😀😁"] * 300
+    pairs = [tuple("".join(rng.choices(chars, k=rng.randint(0, 40))) for _ in "lr") for chars in alphabets]
+    sides, limit = (F.col("one"), F.col("other")), F.lit(10)
+    distances = line_dedup._quick_distance(*sides), line_dedup._distance_up_to(*sides, limit), F.levenshtein(*sides)
+    found = spark.createDataFrame(pairs, "one string, other string").select("*", *distances).collect()
+    for one, other, quick, limited, exact in found:
+        assert (quick, limited) == (None if set(one + other) & set("😀😁") else exact, min(exact, 11))
+
+
+def test_lines_are_compared_alike_where_spark_lacks_the_quick_distance(spark, monkeypatch):
+    rng = random.Random(33)
+    monkeypatch.setattr(line_dedup, "_QUICK_METHOD", ("no.such.Class", "distance"))
+    # The lines and their edits are made up for the test.
+    pairs = [(line, edited(rng, line, rng.randint(0, 20))[3:]) for line in (prose(rng, 40) for _ in range(100))]
+    exact = F.expr("5 * levenshtein(one, other) <= greatest(length(one), length(other))")
+    verdicts = are_similar(F.col("one"), F.col("other"), 0.8), exact
+    found = spark.createDataFrame(pairs, "one string, other string").select(*verdicts).collect()
+    assert set(map(tuple, found)) == {(True, True), (False, False)}
+
+
+def test_documents_are_not_shuffled_to_meet_a_few_removals(spark, conf):
+    conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = dedup_lines(documents(spark, [(1, "first line\nfooter"), (2, "something else\nFooter.")]))
+    assert "Exchange hashpartitioning" not in physical_plan(result)
+    assert sorted(row.text for row in result.collect()) == ["first line\nfooter", "something else"]
+
+
+def test_steps_side_by_side_overlap_and_leave_the_session_as_it_was(spark):
+    both_began, before = threading.Barrier(2, timeout=60), spark.conf.getAll
+
+    def stored(n_rows: int) -> Table:
+        both_began.wait()
+        return workspace.store(spark.range(n_rows))
+
+    with Workspace(spark) as workspace:
+        assert [table.n_rows for table in side_by_side(spark, lambda: stored(3), lambda: stored(5))] == [3, 5]
+    assert spark.conf.getAll == before
+
+
 def test_long_values_behind_one_label_share_no_block(spark):
     lines = spark.range(40).selectExpr("id as line_id", "concat('checksum ', md5(string(id))) as line")
     blocks = [block for row in simhash_blocks(lines, 5, 63).collect() for block in enumerate(row.blocks)]
