token_holder_concentration: stop ranking idle holders every day

Symptom: Task memory and shuffle grew with holders times days, which is what spills on a long history.
Evidence: On 0.10 GB one task expanded 78,250 holding spans into 6,153,343 daily rows and held 742 MB to group them. Those rows were then read three times and sorted.
Fix: Neighbouring holdings form bands of equal size. A band is summed only on days when it changes, in tasks sized by the rows they rank. Each day ranks the band sums and opens just the bands where the top ten and the richer half end. Nothing is estimated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 323 s, shuffle 6.31 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.11 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 843 -> 247 MB; at 6 GB of input CPU 4217 -> 999 s, shuffle 28.50 -> 20.55 GB, spill 3.07 -> 0.00 GB, read 7.99 -> 6.61 GB, longest task 173 -> 5 s, peak JVM execution memory of a task 1552 -> 600 MB; with hot keys, at 1 GB of input CPU 520 -> 286 s, shuffle 5.54 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 740 -> 247 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,32 +11,42 @@ from chaintally.functions.amounts import TOKEN_AMOUNT, token_total
 from chaintally.functions.rows import one_row_each
 from chaintally.operators.joins import splittable
 from chaintally.operators.ordered import greatest_of, over_earlier, total_of
-from chaintally.runtime import materialize
+from chaintally.runtime import ROWS_PER_TASK, materialize, materialize_counting
 from chaintally.settings import ZERO_ADDRESS
 
 TOP_HOLDERS = 10
 
-# Holdings within a thousandth of each other are ranked in one task.
-_RANK_SLICE = "floor(-1000 * ln(double(holding)))"
+_LACKING = "total_held - held_above - held_above"
+
+# Whether a ranked row starts among the largest holders, and within the richer half of the total.
+_STARTS_IN = {"top": f"n_above < {TOP_HOLDERS}", "half": f"{_LACKING} >= 0"}
 
 
 def concentration(positions: DataFrame) -> DataFrame:
     """Per day of `tokens.daily_positions`: the holders, their total, and three measures of how unevenly it is held.
 
     Equal holdings are ranked together as one level, so an airdrop to millions of addresses is a single row.
+
+    Idle holders are not ranked anew each day. Neighbouring levels form a band, which is summed up only on the days
+    on which it changes. A day ranks those sums, and then the levels of the two bands in which the largest holders
+    and the richer half end.
     """
     positions = materialize(positions.select("address", "day", "net_position"))
-    days = materialize(positions.select("day").distinct().withColumn("at", F.row_number().over(Window.orderBy("day"))))
-    levels = materialize(_levels_by_day(positions.join(days, "day"), days.count()))
-    totals = levels.groupBy("at").agg(F.sum("n").alias("n_holders"), token_total("n * holding").alias("total_held"))
-    richer = {"n_above": total_of("n"), "held_above": total_of("n * holding")}
-    ranked = over_earlier(levels.selectExpr("*", "0 - holding as place"), ["at"], "place", _RANK_SLICE, **richer)
-    ranked = ranked.withColumns({name: F.expr(f"nvl({name}, 0)") for name in richer})
-    lacking = "total_held - held_above - held_above"
-    measures = ranked.join(splittable(totals), "at").groupBy("at", "n_holders", "total_held").agg(
-        F.expr(f"double(sum(holding * least(n, greatest({TOP_HOLDERS} - n_above, 0)))) as top_held"),
-        F.expr(f"max(if({lacking} >= 0, n_above + ({lacking}) div holding div 2 + 1, null)) as n_majority"),
-        F.expr("sum(n * double(held_above - n_above * holding)) as differences"),
+    numbered = positions.select("day").distinct().withColumn("at", F.row_number().over(Window.orderBy("day")))
+    days, n_days = materialize_counting(numbered)
+
+    # A span is ranked about `width` times in its band, and a band once a day. The root keeps both small.
+    width = 2 * math.isqrt(n_days) + 1
+    spans = _level_spans(positions.join(days, "day"), n_days).orderBy(F.desc("holding"), "since")
+    spans, n_spans = materialize_counting(spans.selectExpr("*", f"monotonically_increasing_id() div {width} as band"))
+    sums = materialize(_band_sums(spans, n_tasks=1 + n_spans * width // ROWS_PER_TASK))
+    daily = materialize(_across_bands(sums.withColumn("at", F.explode(F.sequence("at", "through")))))
+
+    top_held = f"held_above + holding * least(n, {TOP_HOLDERS} - n_above)"
+    n_majority = f"n_above + ({_LACKING}) div holding div 2 + 1"
+    measures = _deciding_levels(spans, daily).groupBy("at", "n_holders", "total_held", "differences").agg(
+        F.expr(f"double(max(if({_STARTS_IN['top']}, {top_held}, null))) as top_held"),
+        F.expr(f"max(if({_STARTS_IN['half']}, {n_majority}, null)) as n_majority"),
     )
     return days.join(measures, "at", "left").selectExpr(
         "day",
@@ -46,13 +58,67 @@ def concentration(positions: DataFrame) -> DataFrame:
     )
 
 
-def _levels_by_day(positions: DataFrame, n_days: int) -> DataFrame:
-    """For each day's number `at` and each `holding` above 0, the `n` addresses that hold just that."""
-    until = F.lead("at", default=n_days + 1).over(Window.partitionBy("address").orderBy("at")) - 1
-    spans = positions.withColumn("until", until).where(f"net_position > 0 and address != '{ZERO_ADDRESS}'")
-    counted = spans.groupBy("net_position", "at", "until").count()
-    daily = counted.selectExpr("net_position as holding", "count", "explode(sequence(at, until)) as at")
-    return daily.groupBy("at", "holding").agg(F.sum("count").alias("n"))
+def _level_spans(positions: DataFrame, n_days: int) -> DataFrame:
+    """For each `holding` above 0, the runs of day numbers `since` to `until` in which `n` addresses hold just that."""
+    ends_at = F.lead("at", default=n_days + 1).over(Window.partitionBy("address").orderBy("at"))
+    held = positions.withColumn("ends_at", ends_at).where(f"net_position > 0 and address != '{ZERO_ADDRESS}'")
+    moves = one_row_each({"since": "at", "change": "1"}, {"since": "ends_at", "change": "-1"})
+    changes = held.selectExpr("net_position as holding", moves).groupBy("holding", "since")
+    changes = changes.agg(F.sum("change").alias("change")).where("change != 0")
+    to_date = Window.partitionBy("holding").orderBy("since")
+    spans = changes.withColumns({"until": F.lead("since").over(to_date) - 1, "n": F.sum("change").over(to_date)})
+    return spans.where("n > 0").drop("change")
+
+
+def _levels_by_day(spans: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The levels of each `wanted` band on its day `at`, with the holders and the amount above them in that band."""
+    levels = spans.join(wanted, "band").where("at between since and until").drop("since", "until")
+    richer = Window.partitionBy("band", "at").orderBy(F.desc("holding")).rowsBetween(Window.unboundedPreceding, -1)
+    above = {"n_above": "sum(n)", "held_above": "sum(n * holding)"}
+    return levels.withColumns({name: F.nvl(F.expr(total).over(richer), F.lit(0)) for name, total in above.items()})
+
+
+def _band_sums(spans: DataFrame, n_tasks: int) -> DataFrame:
+    """A band's holders, their amount and the differences among them, per unchanged run of days `at` to `through`."""
+    changes = spans.selectExpr("band", "explode(array(since, until + 1)) as at")
+    next_change = F.lead("at").over(Window.partitionBy("band").orderBy("at"))
+    runs = changes.withColumn("through", next_change - 1).where("through >= at")
+    # Spark would size these tasks by the few spans that they read, not by the rows that they rank.
+    spans, runs = (rows.repartition(n_tasks, "band") for rows in (spans, runs))
+    return _levels_by_day(spans.hint("shuffle_hash"), runs).groupBy("band", "at", "through").agg(
+        F.sum("n").alias("n"),
+        token_total("n * holding").alias("held"),
+        F.min("holding").alias("lowest"),
+        F.expr("sum(n * double(held_above - n_above * holding)) as differences"),
+    )
+
+
+def _across_bands(bands: DataFrame) -> DataFrame:
+    """Per day: the totals, the differences over all pairs of holders, and the last band to meet each `_STARTS_IN`."""
+    totals = bands.groupBy("at").agg(F.sum("n").alias("n_holders"), token_total("held").alias("total_held"))
+    richer = {"n_above": total_of("n"), "held_above": total_of("held")}
+    ranked = over_earlier(bands.drop("through"), ["at"], "band", **richer)
+    ranked = ranked.withColumns({name: F.expr(f"nvl({name}, 0)") for name in richer})
+    # Both sides are measured from the band's lowest holding, so that no exact product exceeds the day's total.
+    to_richer = "n * double(held_above - n_above * lowest) - n_above * double(held - n * lowest)"
+    last_bands = (
+        F.expr(f"max(if({condition}, {column}, null)) as {name}_{column}")
+        for name, condition in _STARTS_IN.items()
+        for column in ("band", *richer)
+    )
+    by_day = ranked.join(splittable(totals), "at").groupBy("at", "n_holders", "total_held")
+    return by_day.agg(F.expr(f"sum(differences + ({to_richer})) as differences"), *last_bands)
+
+
+def _deciding_levels(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """The levels of the bands that `_across_bands` names, ranked among all holders of their day."""
+    ends = (
+        {"band": f"{name}_band", "n_before": f"{name}_n_above", "held_before": f"{name}_held_above"}
+        for name in _STARTS_IN
+    )
+    wanted = daily.selectExpr("at", "n_holders", "total_held", "differences", one_row_each(*ends)).distinct()
+    overall = {"n_above": F.expr("n_before + n_above"), "held_above": F.expr("held_before + held_above")}
+    return _levels_by_day(spans, wanted).withColumns(overall)
 
 
 def holding_times(token_flows: DataFrame) -> DataFrame:
