incremental_ingest: read an increment's rows fewer times

Symptom: Loading 1,510,527 raw rows in three increments read 17,812,658 rows.
Evidence: Each later increment searched all raw logs for the token's transfers five times, picked the current blocks twice, and stored decoded rows that only one write used. The third also read and rewrote the held hashes, receipts and log keys, which only ever grow.
Fix: Find the transfers once and reuse them, decode both sides in one plan, and append to those three tables without rewriting or shuffling them. An increment releases its scratch copies and shuffle files as it ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 1019 s, shuffle 8.35 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 4.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 3871 -> 3265 s, shuffle 55.42 -> 46.71 GB, spill 0.00 -> 0.00 GB, read 39.11 -> 25.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 495 -> 495 MB; with hot keys, at 1 GB of input CPU 1235 -> 1011 s, shuffle 7.70 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -32,6 +32,8 @@ SESSION_OPTIONS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_root: ContextVar[files.TemporaryFolder | None] = ContextVar("scoped_root", default=None)
 
 
@@ -68,6 +70,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         root.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action inside as it ends, instead of at some garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there, in their own session or in `reader`.
 

@@ -49,12 +49,20 @@ def applied(base: DataFrame, root: str, stack: Sequence[Patch], parts: Collectio
 
 
 def pushed(
-    root: str, stack: Sequence[Patch], folder: str, rows: DataFrame, keys: DataFrame, parts: Collection[int]
+    root: str,
+    stack: Sequence[Patch],
+    folder: str,
+    rows: DataFrame,
+    keys: DataFrame,
+    parts: Collection[int],
+    *,
+    rebalance: bool = True,
 ) -> list[Patch]:
     """Write a patch to `folder` and return the new stack.
 
     It absorbs the newest patches once two of them are of like size. So the stack stays logarithmic in
-    height, and so does the number of times that a row is written again.
+    height, and so does the number of times that a row is written again. Without `rebalance`, rows are
+    written by the tasks that produce them, like those of a table that is a single part.
     """
     n_kept = len(stack) - 1
     while n_kept > 0 and stack[n_kept - 1].n_bytes <= 2 * sum(patch.n_bytes for patch in stack[n_kept:]):
@@ -68,7 +76,8 @@ def pushed(
         keys, parts = keys.unionByName(older.where("part is null").select(*keys.columns)), {*parts, *patch.parts}
     widths = (F.octet_length(name) if kind == "string" else F.lit(0) for name, kind in keys.dtypes)
     key_bytes = F.sum(F.when(F.col("part").isNull(), sum(F.nvl(width, F.lit(0)) + NUMBER_BYTES for width in widths)))
-    marked, measured = rows.unionByName(keys.distinct(), allowMissingColumns=True).hint("rebalance"), Observation()
+    marked, measured = rows.unionByName(keys.distinct(), allowMissingColumns=True), Observation()
+    marked = marked.hint("rebalance") if rebalance else marked
     writer = marked.observe(measured, F.nvl(key_bytes, F.lit(0)).alias("key_bytes")).write
     writer.parquet(f"{root}/{folder}", compression=PARQUET_CODEC)
     n_bytes = files.size(rows.sparkSession, f"{root}/{folder}")

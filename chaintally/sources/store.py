@@ -156,6 +156,9 @@ class Store:
         if table.name not in self:
             return Change(table, rows)
         earlier = self._patches(table.name)
+        if table.key is None and all(patch.key_bytes == 0 for patch in earlier):
+            # Rows that were only added to a single part are read as cheaply from patches as from the part.
+            return Amendment(table, rows, keys, parts)
         patched = {part for patch in earlier for part in patch.parts}
         n_bytes = sum(files.size(self.spark, folder) for folder in self.folders(table.name, patched))
         if earlier and sum(patch.n_bytes for patch in earlier) >= FOLDING_SHARE * n_bytes:
@@ -226,7 +229,8 @@ class Store:
     def _write_patch(self, change: Amendment) -> list[dict]:
         table, folder = change.table, self.new_folder(change.table.name)
         rows = change.rows.withColumn("part", table.part())
-        stack = patches.pushed(self.root, self._patches(table.name), folder, rows, change.keys, change.parts)
+        earlier, is_split = self._patches(table.name), table.key is not None
+        stack = patches.pushed(self.root, earlier, folder, rows, change.keys, change.parts, rebalance=is_split)
         self._own_folders[folder] = self.version
         return [asdict(patch) for patch in stack]
 
