@@ -1,6 +1,7 @@
 """Small keyed updates that lie on top of a stored table until they are folded into it.
 
 A patch holds new rows, each with its `part`, and one marker row without a part for each key that it replaces.
+Markers get files of their own, so a scan for one kind of row skips the other.
 """
 
 from __future__ import annotations
@@ -76,8 +77,8 @@ def pushed(
         keys, parts = keys.unionByName(older.where("part is null").select(*keys.columns)), {*parts, *patch.parts}
     widths = (F.octet_length(name) if kind == "string" else F.lit(0) for name, kind in keys.dtypes)
     key_bytes = F.sum(F.when(F.col("part").isNull(), sum(F.nvl(width, F.lit(0)) + NUMBER_BYTES for width in widths)))
+    rows = rows.hint("rebalance") if rebalance else rows
     marked, measured = rows.unionByName(keys.distinct(), allowMissingColumns=True), Observation()
-    marked = marked.hint("rebalance") if rebalance else marked
     writer = marked.observe(measured, F.nvl(key_bytes, F.lit(0)).alias("key_bytes")).write
     writer.parquet(f"{root}/{folder}", compression=PARQUET_CODEC)
     n_bytes = files.size(rows.sparkSession, f"{root}/{folder}")

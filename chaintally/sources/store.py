@@ -162,7 +162,8 @@ class Store:
         patched = {part for patch in earlier for part in patch.parts}
         n_bytes = sum(files.size(self.spark, folder) for folder in self.folders(table.name, patched))
         if earlier and sum(patch.n_bytes for patch in earlier) >= FOLDING_SHARE * n_bytes:
-            return self.upsert(table, rows, keys, parts)
+            # Keys that name their part match nothing in other parts, so one read serves all that are folded.
+            return self.upsert(table, rows, keys, {*parts, *patched} if table.key in keys.columns else parts)
         return Amendment(table, rows, keys, parts)
 
     def compacted(self, name: str) -> Change:

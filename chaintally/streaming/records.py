@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.buckets import bucket_number
 from chaintally.operators import versions
 from chaintally.operators.joins import block_set
+from chaintally.runtime import materialize
 from chaintally.settings import Settings
 from chaintally.sources.store import Store, Table, Update
 from chaintally.streaming.maintenance import Batch, routed, tagged
@@ -88,32 +89,41 @@ class LiveRecords:
         keys = self.touched if keys is None else keys
         return self.store.amend(live_table(name, self.settings), rows, keys, self.batch.parts)
 
-    def _held(self, name: str, arrived: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
-        """`arrived`, and the stored rows of the touched blocks that are not `superseded`. No others are shuffled."""
-        arrived = arrived.join(self.touched, "block_number", "left_semi")
+    def _held(
+        self, name: str, arrived: DataFrame, changed: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """`arrived` with the touched blocks' stored rows whose key has not `changed`, and the keys to replace.
+
+        Parts and patches are searched once, into a copy, and no other rows of theirs are shuffled. Most changed
+        keys are new. They replace nothing, so they are left out.
+        """
+        arrived = arrived.where("block_number is not null")
         if name not in self.store:
-            return arrived
+            return arrived, changed
         stored = self.store.read(name, self.batch.parts).join(self.touched, "block_number", "left_semi")
-        if superseded is not None:
-            stored = stored.join(superseded, superseded.columns, "left_anti")
-        return arrived.unionByName(stored)
+        if changed is None:
+            return arrived.unionByName(materialize(stored)), None
+        stored = materialize(stored.join(changed.withColumn("replaced", F.lit(True)), changed.columns, "left"))
+        kept = stored.where("replaced is null").drop("replaced")
+        return arrived.unionByName(kept), stored.where("replaced").select(*changed.columns)
 
     @cached_property
     def blocks(self) -> DataFrame:
-        current = versions.without_older_fetches(self._held("held_blocks", self.batch.of("block")))
+        fetches, _ = self._held("held_blocks", self.batch.of("block"))
+        current = versions.without_older_fetches(fetches)
         self.updates.append(self.amend("held_blocks", current))
         return current
 
     @cached_property
     def receipts(self) -> DataFrame:
         arrived = self.batch.of("receipt")
-        changed = arrived.select("block_number", "tx_hash")
-        self.updates.append(self.amend("held_receipts", arrived, changed))
-        held = self._held("held_receipts", arrived, changed).drop("block_number")
-        return versions.with_hash_key(held).dropDuplicates(["hash_key"])
+        held, replaced = self._held("held_receipts", arrived, arrived.select("block_number", "tx_hash"))
+        self.updates.append(self.amend("held_receipts", arrived, replaced))
+        return versions.with_hash_key(held.drop("block_number")).dropDuplicates(["hash_key"])
 
     @cached_property
     def transfer_logs(self) -> DataFrame:
-        arrived, changed = arrived_logs(self.batch), self.batch.of("log").select(*LOG_KEY)
-        self.updates.append(self.amend("held_logs", arrived, changed))
-        return versions.on_current_chain(self._held("held_logs", arrived, changed), self.blocks)
+        arrived = arrived_logs(self.batch)
+        held, replaced = self._held("held_logs", arrived, self.batch.of("log").select(*LOG_KEY))
+        self.updates.append(self.amend("held_logs", arrived, replaced))
+        return versions.on_current_chain(held, self.blocks)

@@ -1,11 +1,13 @@
-"""What a micro-batch shuffles and writes."""
+"""What a micro-batch reads, shuffles and writes."""
 
 import pyarrow.parquet as pq
 
+from chaintally import plans
 from chaintally.settings import DEFAULTS
 from chaintally.sources.store import Store
 from chaintally.streaming.maintenance import Batch
 from chaintally.streaming.records import LiveRecords, block_changes
+from tests.chains import AUTUMN, A, B, Chain, transaction, tx_hash
 from tests.test_scaling import NO_BROADCAST, executed_plan
 
 
@@ -21,3 +23,39 @@ def test_blocks_are_picked_in_the_scan_and_held_compactly(spark, conf):
     held = store.read("held_blocks")
     assert sorted(held.collect()) == [(1, "only", 5), (2, "new", 6), (3, "twice", 5)]
     assert pq.read_metadata(held.inputFiles()[0]).row_group(0).column(1).compression == "ZSTD"
+
+
+def test_a_batch_searches_held_rows_once_and_marks_only_replaced_receipts(spark, tmp_path, written):
+    first, second, out_dir = Chain(), Chain(), tmp_path / "out"
+    first.block(1, AUTUMN, [transaction(number, A, B) for number in range(5)])
+    first.receipt(0)
+    for number in range(5):
+        second.receipt(number, gas=50_000, at=1)
+    plans.stream_transactions(spark, first.deliver(tmp_path / "raw"), str(out_dir))
+    written.clear()
+    table = plans.stream_transactions(spark, second.deliver(tmp_path / "raw"), str(out_dir))
+
+    assert [row.gas_used for row in table.collect()] == [50_000] * 5
+    for name in ("held_blocks", "held_receipts"):
+        assert sum(any(f"/{name}/" in path for path in frame.inputFiles()) for frame in written) == 1
+    (patch,) = (out_dir / "held_receipts").glob("v000002-*")
+    assert [row["tx_hash"] for row in pq.read_table(patch).to_pylist() if row["part"] is None] == [tx_hash(0)]
+
+
+def test_batches_of_copies_nulls_and_corrections(spark, tmp_path):
+    # The repeated and damaged rows are made up for the test.
+    first, second, third = Chain(), Chain(), Chain()
+    shared, nameless = transaction(1, A, B), transaction(0, A, B) | {"tx_hash": None}
+    first.add("chain_blocks", first.block(1, AUTUMN, [shared, shared, nameless, None, transaction(2, A, B)]))
+    first.block(9, AUTUMN, [shared], block_number=None)
+    first.receipt(1)
+    second.block(20_000, AUTUMN + 12, [shared])
+    second.block(3, AUTUMN + 24, [])
+    second.add("tx_receipts", second.receipt(2, at=1))
+    third.receipt(1, gas=30_000, at=2)
+    third.receipt(2, at=2, gas_used=None)
+    found = []
+    for chain in (first, second, third):
+        table = plans.stream_transactions(spark, chain.deliver(tmp_path / "raw"), str(tmp_path / "out"))
+        found.append(sorted(table.select("block_number", "gas_used").collect()))
+    assert found == [[(1, 21_000)] * 2, [(1, 21_000)] * 3 + [(20_000, 21_000)], [(1, 30_000)] * 2 + [(20_000, 30_000)]]

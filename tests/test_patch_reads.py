@@ -1,5 +1,6 @@
 """Reading a patched table shuffles none of its rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from chaintally.sources.store import Change, Store, Table
@@ -15,3 +16,16 @@ def test_few_keys_are_sent_to_the_table(spark, conf, n_replaced):
     rows = Store(spark, store.root).read("numbers")
     assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString() + executed_plan(rows)
     assert sorted(row.id for row in rows.collect()) == list(range(n_replaced, 105))
+
+
+def test_keys_lie_apart_from_rows_and_folding_scans_each_once(spark, written):
+    store, table = Store(spark), Table("numbers", "id", 100)
+    store.commit(Change(table, spark.range(5)))
+    store.commit(store.amend(table, spark.range(3, 200), spark.range(3, 200), [0, 1]))
+    patch_files = [path for path in store.read("numbers").inputFiles() if "/part=" not in path]
+    for parts in (pq.read_table(path)["part"] for path in patch_files):
+        assert parts.null_count in (0, len(parts))
+
+    store.commit(store.amend(table, spark.range(199, 210), spark.range(198, 210), [1, 2]))
+    assert written[-1]._jdf.queryExecution().analyzed().toString().count("isnull(part") == 1
+    assert sorted(row.id for row in store.read("numbers").collect()) == [*range(198), *range(199, 210)]
